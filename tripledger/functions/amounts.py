@@ -15,19 +15,28 @@ OVERFLOW_MESSAGE = "a total exceeds 64 bits"
 def fixed_point(number: Column, digits: int) -> Column:
     """`number` times 10^digits, rounded as a decimal with halves away from zero.
 
-    A double counts as its shortest decimal form, so 1.005 gives 101 hundredths although the
-    nearest double lies just below. Null if the number is not finite or does not fit 64 bits.
+    Null if the number is not finite or the result does not fit 64 bits.
     """
     rounded = number.try_cast(f"decimal({19 + digits}, {digits})")
     return (rounded * 10**digits).try_cast("bigint")
 
 
+def fixed_point_double(number: Column, digits: int) -> Column:
+    """`fixed_point` of a double, or of text known to be a number, mostly without decimals.
+
+    A double counts as its shortest decimal form, so 1.005 gives 101 hundredths although the
+    nearest double lies just below. That only matters close to a half, or for huge values. All
+    others are rounded in floating point, which is several times faster.
+    """
+    scaled = number.try_cast("double") * 10.0**digits
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - nearest) < 0.49)
+    return F.when(is_clear, nearest.cast("bigint")).otherwise(fixed_point(number, digits))
+
+
 def fixed_point_text(text: Column, digits: int) -> Column:
     """`fixed_point` of a number written as text; null for any other text."""
-    # Settling zeros first keeps exponents such as 1e-999999999 away from decimal rounding,
-    # whose cost grows with the exponent.
-    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(digits + 1)
-    return F.when(text.rlike(NUMBER_TEXT), F.when(vanishes, 0).otherwise(fixed_point(text, digits)))
+    return F.when(text.rlike(NUMBER_TEXT), fixed_point_double(text, digits))
 
 
 def is_finite(number: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
@@ -56,18 +56,23 @@ def under_runs(events: DataFrame, file_runs: DataFrame) -> DataFrame:
 
 
 def deliver(
-    store: Store, events: DataFrame, file_runs: DataFrame, order: Sequence[str] = RUN_ORDER
+    store: Store,
+    events: DataFrame,
+    file_runs: DataFrame,
+    order: Sequence[str] = RUN_ORDER,
+    check: Callable[[], None] | None = None,
 ) -> Snapshot:
     """Commit distinct events under their files' open runs; those a run sent before are skipped.
 
     Runs of one dataset take their turns by `order`. Leave it empty if each dataset has one run.
+    `check` runs once all events are read, and can stop the commit by raising an error.
     """
     base = store.latest()
     outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
     trips = base.read_for(TRIPS, file_runs, ["dataset_id"])
     claimed = absent_from(under_runs(events, file_runs), outcomes, OUTCOMES.key)
     with cached(ledger.settle(claimed, trips, order)) as settled:
-        return base.commit(ledger_changes(base, settled, order))
+        return base.commit(ledger_changes(base, settled, order), check=check)
 
 
 def complete_runs(store: Store, expected: DataFrame) -> Snapshot:
@@ -80,6 +85,14 @@ def complete_runs(store: Store, expected: DataFrame) -> Snapshot:
     return base.commit({RUNS: runs.completed(base.read(RUNS), outcomes, expected)})
 
 
+def complete_files(store: Store, files: DataFrame) -> Snapshot:
+    """Complete the open runs that have as many outcomes as their file's `row_count`."""
+    base = store.latest()
+    sizes = files.selectExpr("source_sha256", "row_count AS expected_input_count")
+    file_runs = runs.open_runs(base.read(RUNS), base.read(DATASETS))
+    return complete_runs(store, lookup(file_runs, sizes, ["source_sha256"], "inner"))
+
+
 def cancel_runs(store: Store, chosen: DataFrame) -> Snapshot:
     """Cancel the chosen runs unless they have ended. Their trips and outcomes stay."""
     base = store.latest()
@@ -95,13 +108,11 @@ def replay_rows(store: Store, source: DataFrame, zones: DataFrame) -> Snapshot:
     return complete_runs(store, file_runs)
 
 
-def replay_folder(spark: SparkSession, folder: str, zones: DataFrame, store_root: str) -> Snapshot:
-    """Replay every supported Parquet file under `folder` into the store at `store_root`."""
-    store, files = Store(spark, store_root), TripFiles.scan(spark, folder)
+def replay_files(store: Store, files: TripFiles, zones: DataFrame) -> Snapshot:
+    """Replay every supported trip file. Nothing of it is committed if a file changes meanwhile."""
     events = files.events(zones)
     file_runs = start_runs(store, files.for_catalog())
-    deliver(store, events, file_runs, order=())
-    files.verify_unchanged()
+    deliver(store, events, file_runs, order=(), check=files.verify_unchanged)
     return complete_runs(store, file_runs)
 
 

@@ -1,10 +1,10 @@
 """How unusual a trip is as a whole, learned without labels.
 
-A trip is told as a chain of facts, each judged in the light of earlier ones: where it went given
+A trip is told as a chain of facts, each weighed in the light of earlier ones: where it went given
 where it began, how far given the route, what it cost given distance and duration. The model is
-just counts, so it is learned by grouping and applied by joining. A trip's score is the sum of
-its facts' surprises in bits. A $60 fare is ordinary for 15 miles and scores high for one, which
-no threshold on a single column can express.
+just counts, so it is learned by grouping and applied by joining. A trip's score sums how many
+bits more surprising than usual each fact is. A $60 fare is ordinary for 15 miles and scores high
+for one, which no threshold on a single column can express.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from tripledger.model import SOURCE_TIME_ZONE, TRIPS
 from tripledger.operators.keys import lookup
 
 BINS_PER_DOUBLING = 2
-# A context counts as much as the overall frequencies once it has this many trips.
-PRIOR_TRIPS = 5
+CELL = ("fact", "context", "value")
 
 
 class Fact(NamedTuple):
@@ -63,37 +62,50 @@ def _facts(trips: DataFrame) -> DataFrame:
 
 def fit(trips: DataFrame) -> DataFrame:
     """The model: how often each fact has each value in each context."""
-    return checkpointed(_facts(trips).groupBy("fact", "context", "value").count())
+    return checkpointed(_facts(trips).groupBy(*CELL).count())
 
 
-def score(trips: DataFrame, model: DataFrame, in_model: bool = False) -> DataFrame:
-    """Each trip's `anomaly_score` and the `main_factor` behind it.
+def _with_surprise(facts: DataFrame, model: DataFrame, in_model: bool) -> DataFrame:
+    """Add each fact's surprise in `bits`.
 
-    Set `in_model` if the model was fitted on these trips. Each is then left out of the counts
-    that judge it, so that an oddity cannot vouch for itself.
+    A context's counts are mixed with the overall frequencies, the more so the more different
+    values it has seen (Witten-Bell). A new destination then surprises little, a new fare much.
     """
-    counted_by = {
-        "in_context": ["fact", "context", "value"],
+    sizes = {
+        "in_context": CELL,
+        "in_all": ["fact", "value"],
         "context_size": ["fact", "context"],
-        "overall": ["fact", "value"],
         "model_size": ["fact"],
     }
-    facts = _facts(trips)
-    for name, key in counted_by.items():
-        counts = model.groupBy(*key).agg((F.sum("count") - int(in_model)).alias(name))
-        facts = lookup(facts, counts, key)
-    surprise = f"""-log2((in_context + {PRIOR_TRIPS} * (overall + 1) / (model_size + 2))
-                         / (context_size + {PRIOR_TRIPS}))"""
-    per_fact = (
-        facts.fillna(0, list(counted_by))
-        .withColumn("bits", F.expr(surprise))
-        .groupBy(*TRIPS.key)
-        .agg(*(F.expr(f"max(if(fact = '{f.name}', bits, NULL)) AS {f.name}_bits") for f in FACTS))
-    )
+    counted = F.expr(f"struct(sum(count) - {int(in_model)} AS trips, count(*) AS kinds)")
+    for name, key in sizes.items():
+        facts = lookup(facts, model.groupBy(*key).agg(counted.alias(name)), key)
+    overall = "(coalesce(in_all.trips, 0) + 1) / (coalesce(model_size.trips, 0) + 2)"
+    mixed = f"""(coalesce(in_context.trips, 0) + context_size.kinds * {overall})
+                / (context_size.trips + context_size.kinds)"""
+    return facts.withColumn("bits", F.expr(f"-log2(coalesce({mixed}, {overall}))")).drop(*sizes)
+
+
+def score(trips: DataFrame, model: DataFrame, in_model: bool = False) -> DataFrame:
+    """Each trip's `anomaly_score`, the `main_factor` behind it, and each fact's part in it.
+
+    Set `in_model` if the model was fitted on these trips. Each is then left out of the counts
+    that score it, so that an oddity cannot vouch for itself.
+    """
+    # Surprises are worked out per distinct cell, so the trips pass through a single join.
+    cells = checkpointed(_with_surprise(model, model, in_model=True))
+    usual = cells.groupBy("fact").agg(F.expr("sum(count * bits) / sum(count) AS usual_bits"))
+    if not in_model:
+        cells = _with_surprise(fit(trips), model, in_model=False)
+    parts = {
+        f"{fact.name}_bits": f"max(if(fact = '{fact.name}', bits - usual_bits, 0))" for fact in FACTS
+    }
     ranked = ", ".join(f"struct({f.name}_bits AS bits, '{f.name}' AS fact)" for f in FACTS)
-    return per_fact.selectExpr(
-        *TRIPS.key,
-        f"{' + '.join(f'{fact.name}_bits' for fact in FACTS)} AS anomaly_score",
-        f"greatest({ranked}).fact AS main_factor",
-        *(f"{fact.name}_bits" for fact in FACTS),
+    return (
+        lookup(_facts(trips), lookup(cells, usual, ["fact"]), CELL)
+        .groupBy(*TRIPS.key)
+        .agg(*(F.expr(excess).alias(name) for name, excess in parts.items()))
+        .withColumn("anomaly_score", F.expr(" + ".join(parts)))
+        .withColumn("main_factor", F.expr(f"if(anomaly_score > 0, greatest({ranked}).fact, NULL)"))
+        .select(*TRIPS.key, "anomaly_score", "main_factor", *parts)
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
 from tripledger.functions import display
+from tripledger.model import TOTALS
 from tripledger.operators.catalog import with_run_status
 from tripledger.operators.keys import with_figures
 from tripledger.operators.requests import MAX_RANGE_DAYS
-from tripledger.operators.totals import summed_totals, trip_totals
+from tripledger.operators.totals import trip_totals
 
 
 @dataclass(frozen=True)
@@ -34,26 +35,48 @@ class TimeRange:
         return (F.col(column) >= self.start) & (F.col(column) < self.end)
 
 
+def _headline() -> list[Column]:
+    """Totals and a count of `pickup_zones`, as they are shown."""
+    return [
+        F.col("trip_count").alias("trips"),
+        F.col("pickup_zones"),
+        display.miles(F.col("total_distance_milli_miles")).alias("miles"),
+        display.dollars(F.col("total_fare_cents")).alias("fare_dollars"),
+        F.col("fare_observed_count").alias("trips_with_fare"),
+    ]
+
+
 def dataset_summaries(
     datasets: DataFrame, runs: DataFrame, trips: DataFrame, alerts: DataFrame, pickups: TimeRange
 ) -> DataFrame:
     """One row per dataset: its trips picked up in the range, its alerts of any time, its size."""
     driven = (
         trips.where(pickups.holds("pickup_at"))
-        .groupBy("dataset_id", "pickup_zone_id")
-        .agg(*trip_totals())
         .groupBy("dataset_id")
-        .agg(*summed_totals(), F.count("*").alias("pickup_zones"))
+        .agg(*trip_totals(), F.count_distinct("pickup_zone_id").alias("pickup_zones"))
     )
     alerted = alerts.groupBy("dataset_id").agg(F.count("*").alias("alert_count"))
     return with_figures(with_run_status(datasets, runs), ["dataset_id"], driven, alerted).select(
         "dataset_id",
-        F.col("trip_count").alias("trips"),
-        "pickup_zones",
-        display.miles(F.col("total_distance_milli_miles")).alias("miles"),
-        display.dollars(F.col("total_fare_cents")).alias("fare_dollars"),
-        F.col("fare_observed_count").alias("trips_with_fare"),
+        *_headline(),
         "alert_count",
         F.col("has_completed_run").alias("dataset_complete"),
         display.size_label(F.col("source_size_bytes")).alias("size_label"),
     )
+
+
+def range_summary(totals: DataFrame) -> DataFrame:
+    """One row of headline figures for a selection of hourly totals; zeros if it is empty."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)
+    zones = F.count_distinct("pickup_zone_id").alias("pickup_zones")
+    return totals.agg(*sums, zones).select(*_headline())
+
+
+def trend_points(totals: DataFrame) -> DataFrame:
+    """The chart of a selection of hourly totals: labelled trips per hour, ascending."""
+    return (
+        totals.groupBy("pickup_hour_utc")
+        .agg(F.sum("trip_count").alias("trip_count"))
+        .withColumn("label", display.utc_label(F.col("pickup_hour_utc")))
+        .orderBy("pickup_hour_utc")
+    )

@@ -44,7 +44,7 @@ def latency_summary(requests: DataFrame, percents: Sequence[int] = (50, 95, 99))
 
 
 def release_gate(requests: DataFrame, thresholds: ReleaseThresholds) -> DataFrame:
-    """Judge each run by the throughput and latency of its batches and of its dataset's queries."""
+    """Pass or fail each run by its throughput, its batches' latency and its dataset's queries'."""
     timed = _timed(requests)
     batches = timed.where("operation = 'INGEST_BATCH' AND run_id IS NOT NULL")
     queries = timed.where("operation = 'ZONE_HOURLY'")

@@ -129,6 +129,13 @@ def with_group_commits(partitions: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def resume_positions(records: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each group's `start_offset` per partition: its last commit, or else the start of the log."""
+    commits = with_group_commits(partition_bounds(records), samples)
+    start = F.coalesce("committed_offset", "first_offset")
+    return commits.select(*CONSUMER_OFFSETS.key, start.alias("start_offset"))
+
+
 def unread_losses(records: DataFrame, cuts: DataFrame, samples: DataFrame) -> DataFrame:
     """Per group and partition, the `retention_cuts` and the `lost_records` that expire unread."""
     positions = with_group_commits(cuts, samples)

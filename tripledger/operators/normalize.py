@@ -195,6 +195,8 @@ def _zone_detail(zone: Column) -> Column:
 
 
 def _amount(value: Column, kind: str, digits: int) -> Column:
+    if kind in _FLOATING:
+        return amounts.fixed_point_double(value, digits)
     if kind in _NUMERIC:
         return amounts.fixed_point(value, digits)
     return amounts.fixed_point_text(value.cast("string"), digits)

@@ -73,10 +73,10 @@ def trip_matches(kind: Column, threshold: Column) -> Column:
 
 
 def evaluate(trips: DataFrame, rules: DataFrame) -> DataFrame:
-    """Judge each trip by each rule version from `with_thresholds`; the verdict is `is_caught`.
+    """Test each trip against each rule version from `with_thresholds`; the verdict is `is_caught`.
 
     Trips meet rules by an equi-join on the kind. While the rule table measures small, Spark
-    broadcasts it, and trips are judged where they are read.
+    broadcasts it, and trips are tested where they are read.
     """
     kinds = F.explode(F.lit([kind.name for kind in RULE_KINDS]))
     caught = trip_matches(F.col("kind"), F.col("threshold"))

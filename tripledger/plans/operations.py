@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripledger.execution import checkpointed, work_folder
 from tripledger.functions.times import instant_literal
@@ -43,9 +42,8 @@ def stream_lag_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every group from its last committed offsets, or from the log's start without any."""
     records, samples = read_tables(spark, data_dir, RAW_EVENTS, OFFSET_SAMPLES)
-    commits = log_admin.with_group_commits(log_admin.partition_bounds(records), samples)
     reader = GroupReader(working_store(spark))
-    reader.assign(commits.withColumn("start_offset", F.coalesce("committed_offset", "first_offset")))
+    reader.assign(log_admin.resume_positions(records, samples))
     return reader.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(READ_PROGRESS)
 
 

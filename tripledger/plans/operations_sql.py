@@ -120,11 +120,11 @@ REDELIVERY_PROFILE_SQL = """
 WITH placed AS (
     SELECT *, max(epoch_us(published_at)) OVER (PARTITION BY topic, partition_id ORDER BY offset_id)
                   - epoch_us(published_at) AS lateness,
-           row_number() OVER (PARTITION BY topic, partition_id, payload ORDER BY offset_id) AS copy_number
+           row_number() OVER (PARTITION BY topic, partition_id, payload ORDER BY offset_id) AS nth
     FROM (SELECT *, count(*) AS times FROM raw_events GROUP BY ALL)
 )
 SELECT topic, partition_id, sum(times)::BIGINT AS deliveries, count(*) AS records,
-       count(payload) FILTER (copy_number > 1) AS republished,
+       count(payload) FILTER (nth > 1) AS republished,
        count(*) FILTER (lateness > 0) AS late_records, max(lateness) AS max_lateness_micros,
        max(offset_id) - min(offset_id) + 1 - count(*) AS missing_offsets
 FROM placed GROUP BY ALL

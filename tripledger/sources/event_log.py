@@ -20,6 +20,10 @@ from tripledger.sources.tables import empty_table
 DEFAULT_PARTITIONS = 6
 
 
+def _segment_name(number: int) -> str:
+    return f"segments/{number:010d}"
+
+
 class SegmentFolder:
     """A folder that grows by whole segments, each of any number of Parquet files.
 
@@ -34,10 +38,11 @@ class SegmentFolder:
         self._segments = self._folder.make("segments")
 
     def read(self) -> DataFrame:
-        if not self._folder.count_entries("segments"):
-            return empty_table(self.spark, self.table)
-        reader = self.spark.read.schema(self.table.schema)
-        return reader.parquet(self._segments, recursiveFileLookup=True)
+        """The segments that are there now."""
+        names = map(_segment_name, range(self._folder.count_entries("segments")))
+        if paths := list(map(self._folder.path, names)):
+            return self.spark.read.schema(self.table.schema).parquet(*paths)
+        return empty_table(self.spark, self.table)
 
     def stream(self) -> DataFrame:
         """All segments from the first on. A batch holds those that arrived since the last one."""
@@ -54,7 +59,7 @@ class SegmentFolder:
     def release(self, staged: str) -> None:
         """Make a staged segment the folder's newest. One without rows leaves no trace."""
         if self._folder.exists(staged):
-            self._folder.publish(staged, f"segments/{self._folder.count_entries('segments'):010d}")
+            self._folder.publish(staged, _segment_name(self._folder.count_entries("segments")))
 
     def append(self, rows: DataFrame) -> None:
         draft = f"_drafts/{uuid.uuid4().hex}"

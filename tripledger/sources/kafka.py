@@ -30,7 +30,7 @@ def as_messages(events: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 
 class KafkaLog:
-    """A topic with the `publish` and `stream` of an `EventLog`."""
+    """A topic with the `publish`, `read` and `stream` of an `EventLog`."""
 
     def __init__(self, spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC):
         self.spark = spark
@@ -41,6 +41,10 @@ class KafkaLog:
         writer = as_messages(events, order).write.format("kafka").option("kafka.acks", "all")
         writer.save(topic=self.topic, **self._options)
 
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format("kafka")
+        return as_log_records(reader.load(subscribe=self.topic, **self._options))
+
     def stream(self, max_records_per_batch: int = 10_000_000) -> DataFrame:
         messages = self.spark.readStream.format("kafka").load(
             subscribe=self.topic,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ from tripledger.sources.tables import empty_table, table_path
 
 # Up to this size, reading a whole table is cheaper than working out which part is needed.
 SMALL_TABLE_BYTES = 64 * 1024**2
+# A commit to a table with this many folders merges the small ones, or streams would slow down.
+MAX_FOLDERS = 24
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,10 @@ class Snapshot:
         """The table's rows, or only those written after the snapshot `since`."""
         seen = since.folders.get(table.name, {}) if since else {}
         folders = [name for name in self.folders.get(table.name, {}) if name not in seen]
-        return _current(table, self._scan(table, folders), folders)
+        rows = self._scan(table, folders)
+        if since:
+            rows = rows.where(f"_version > {since.version}")
+        return _current(table, rows, folders)
 
     def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """At least the rows that share `key`, by default the table's, with a cached `batch`."""
@@ -63,16 +68,27 @@ class Snapshot:
         changes: Mapping[Table, DataFrame],
         replace: Collection[Table] = (),
         marks: Mapping[str, int] | None = None,
+        check: Callable[[], None] | None = None,
     ) -> Snapshot:
-        """Add rows to several tables, all or none. Tables in `replace` lose their older rows."""
+        """Add rows to several tables, all or none. Tables in `replace` lose their older rows.
+
+        `check` runs between writing the rows and showing them to readers.
+        """
         version = self.version + 1
 
         def write(table: Table) -> tuple[str, dict[str, int]]:
-            kept = {} if table in replace else self.folders.get(table.name, {})
-            name = self.store.write(table, changes[table], version)
+            kept = {} if table in replace else dict(self.folders.get(table.name, {}))
+            typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+            rows = changes[table].selectExpr(*typed, f"{version}L AS _version")
+            if len(kept) >= MAX_FOLDERS:
+                rows = self._folded(table, rows, _take_small_folders(kept))
+            name = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
+            rows.write.parquet(self.store.folder.path(name))
             return table.name, {**kept, name: self.store.folder.size_bytes(name)}
 
         folders = {**self.folders, **dict(concurrently(self.store.spark, write, changes))}
+        if check:
+            check()
         marks = {**self.marks, **(marks or {})}
         return self.store.publish(Snapshot(self.store, version, folders, marks))
 
@@ -83,6 +99,21 @@ class Snapshot:
         paths = [name if ":" in name else self.store.folder.path(name) for name in folders]
         return self.store.spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
+    def _folded(self, table: Table, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        """New rows together with those of older folders, clustered so that scans can skip files."""
+        rows = rows.unionByName(self._scan(table, folders))
+        if table.revisable:
+            rows = last_per_key(rows, table.key, ["_version"])
+        return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+
+
+def _take_small_folders(sizes: dict[str, int]) -> list[str]:
+    """Pop the newest folders, up to one that outweighs them all, so large ones are rarely moved."""
+    taken: dict[str, int] = {}
+    while sizes and (len(taken) < 2 or next(reversed(sizes.values())) <= sum(taken.values())):
+        taken.update([sizes.popitem()])
+    return list(taken)
+
 
 def _current(table: Table, rows: DataFrame, folders: Collection[str]) -> DataFrame:
     if table.revisable and len(folders) > 1:
@@ -118,24 +149,8 @@ class Store:
             folders[table.name] = {export.root: export.size_bytes()}
         return self.publish(Snapshot(self, base.version + 1, folders, base.marks))
 
-    def compact(self, *tables: Table) -> Snapshot:
-        """Rewrite tables into one folder each, clustered by key so that scans can skip files."""
-        base = self.latest()
-        clustered = {
-            table: base.read(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-            for table in tables
-        }
-        return base.commit(clustered, replace=tables)
-
-    def write(self, table: Table, rows: DataFrame, version: int) -> str:
-        """First half of a commit: write rows to a new folder that no reader knows yet."""
-        name = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        typed = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()]
-        rows.selectExpr(*typed, f"{version}L AS _version").write.parquet(self.folder.path(name))
-        return name
-
     def publish(self, snapshot: Snapshot) -> Snapshot:
-        """Second half of a commit: show readers the snapshot's folders."""
+        """The last step of a commit: show readers the snapshot's folders."""
         content = json.dumps({"folders": snapshot.folders, "marks": snapshot.marks}, indent=1)
         self.folder.publish_text(_commit_file(snapshot.version), content)
         return snapshot

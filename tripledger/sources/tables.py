@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripledger.model import SOURCE_TRIPS, Table
 
@@ -31,6 +36,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.schema).parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
+def literal_table(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
+    """A few rows given as dicts; columns that a dict lacks are null."""
+    schema = StructType.fromDDL(table.schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins it takes part in."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]

@@ -10,12 +10,15 @@ from urllib.parse import unquote
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField
 
 from tripledger.errors import UnusableSource
 from tripledger.execution import checkpointed
+from tripledger.functions.amounts import floor_div
+from tripledger.functions.times import to_utc_clock
 from tripledger.model import SOURCE_TRIPS, SOURCE_VALUES
 from tripledger.operators import normalize
 from tripledger.operators.keys import absent_from, first_per_key, lookup, union_all
@@ -68,9 +71,9 @@ class TripFiles:
         changed = F.raise_error(F.concat(F.lit(CHANGED_MESSAGE), "file_path"))
 
         def scan(types: str, paths: list[str]) -> DataFrame:
-            placed = spark.read.schema(types).parquet(*paths).selectExpr(
-                "*", *checksums.FILE_VERSION_COLUMNS, "_metadata.row_index AS source_row_number"
-            )
+            read = spark.read.schema(types).parquet(*paths)
+            place = [*checksums.FILE_VERSION_COLUMNS, "_metadata.row_index AS source_row_number"]
+            placed = read.select(*map(_as_stored, read.schema), *map(F.expr, place))
             bound = lookup(placed, hashed, checksums.FILE_VERSION)
             return bound.withColumn("source_sha256", F.coalesce("source_sha256", changed))
 
@@ -124,6 +127,21 @@ def _describe_footer(uri: str) -> tuple[int, str | None, str | None]:
 
     if missing := normalize.missing_columns(stored):
         return footer.num_rows, None, ", ".join(missing)
-    types = (from_arrow_type(stored[name], prefer_timestamp_ntz=True) for name in SOURCE_VALUES)
-    schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in zip(SOURCE_VALUES, types))
+    schema = ", ".join(f"{name} {_spark_type(stored[name])}" for name in SOURCE_VALUES)
     return footer.num_rows, schema, None
+
+
+def _spark_type(stored: pa.DataType) -> str:
+    """Spark reads nanosecond times only as integers; a comment keeps what they stand for."""
+    kind = from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
+    in_nanoseconds = pa.types.is_timestamp(stored) and stored.unit == "ns"
+    return f"bigint COMMENT '{kind}'" if in_nanoseconds else kind
+
+
+def _as_stored(field: StructField) -> Column:
+    """A column that was read by its `_spark_type`, in the type it stands for."""
+    kind = field.metadata.get("comment")
+    if kind is None:
+        return F.col(field.name)
+    instant = F.timestamp_micros(floor_div(F.col(field.name), 1000))
+    return (instant if kind == "timestamp" else to_utc_clock(instant)).alias(field.name)
