@@ -18,7 +18,7 @@ from tripledger.model import (
     TOTALS,
     TRIPS,
 )
-from tripledger.operators import keys, ledger
+from tripledger.operators import keys
 from tripledger.sources import store as store_module
 from tripledger.sources.event_log import EventLog
 from tripledger.sources.tables import literal_table
@@ -150,7 +150,7 @@ def test_crashes_on_both_sides_of_a_commit_leave_no_partial_or_repeated_rows(spa
 
 def test_a_storage_error_stops_the_stream_without_a_dead_letter(spark, store, log, tmp_path):
     log.append(records_of(spark, [trip_envelope("e")]))
-    obstacle = tmp_path / "store" / TRIPS.name
+    obstacle = tmp_path / "store" / HOURLY_TOTALS.name
     obstacle.write_text("a file where the table's folder belongs")
     with pytest.raises(StreamingQueryException):
         AnalyticsConsumer(store).drain(log.stream())
@@ -164,8 +164,8 @@ def test_a_storage_error_stops_the_stream_without_a_dead_letter(spark, store, lo
 def test_merging_the_same_log_again_adds_nothing(spark, store):
     records = records_of(spark, [trip_envelope("a"), rejection_envelope("b"), rejection_envelope("a")])
     for expected in (1, 0):
-        assert ingest.merge_trips(store, records).count() == expected
-        assert ingest.merge_rejections(store, records).count() == expected
+        assert ingest.merge_ledger(store, TRIPS, records).count() == expected
+        assert ingest.merge_ledger(store, REJECTIONS, records).count() == expected
 
 
 def test_a_redrive_applies_only_the_approved_version_and_only_once(spark, store):
@@ -180,7 +180,7 @@ def test_a_redrive_applies_only_the_approved_version_and_only_once(spark, store)
         in_version("v3", "waits"),
     ]
     records = records_of(spark, payloads)
-    ingest.apply_deliveries(store, ledger.deliveries(records))
+    ingest.apply_records(store, records)
     for fate_of_new in ("APPLIED", "RETRY"):
         answers = tuples(ingest.redrive(store, records, "v2"), "offset_id", "result")
         assert answers == [(0, "RETRY"), (2, fate_of_new), (3, "INVALID_RECORD")]

@@ -16,9 +16,8 @@ from tripledger.api import alerting as alerting_module
 from tripledger.api.alerting import Alerting
 from tripledger.api.ledgers import Ledgers
 from tripledger.errors import Conflict, InvalidArgument, NotFound
-from tripledger.jobs.ingest import apply_deliveries
+from tripledger.jobs.ingest import apply_records
 from tripledger.model import ALERTS, DATASETS, RAW_EVENTS, RUNS
-from tripledger.operators import ledger
 from tripledger.operators.dashboard import TimeRange
 from tripledger.sources.tables import literal_table
 
@@ -42,7 +41,7 @@ def test_a_run_from_registration_to_completion(spark, store):
 
     ids = {"DatasetID": dataset_id, "RunID": run_id}
     payloads = [trip_envelope("a", **ids), rejection_envelope("b", **ids), rejection_envelope("c", **ids)]
-    apply_deliveries(store, ledger.deliveries(literal_table(spark, RAW_EVENTS, log_records(payloads))))
+    apply_records(store, literal_table(spark, RAW_EVENTS, log_records(payloads)))
 
     hourly = api.zone_hourly(dataset_id, DAY)
     assert [row.trip_count for row in hourly.items] == [1] and not hourly.dataset_complete

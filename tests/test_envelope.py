@@ -40,6 +40,8 @@ STATUSES = [
     (trip_envelope("e", FareCents=2**63), "MALFORMED", "MALFORMED"),
     (trip_envelope("e", SourceRowNumber=-1), "MALFORMED", "MALFORMED"),
     (trip_envelope("e", RunID=5), "MALFORMED", "MALFORMED"),
+    (TRIP_TEXT.replace(b'"RunID": "r1"', rb'"\u0052unID" : true'), "MALFORMED", "MALFORMED"),
+    (trip_envelope("e", RunID="5", DatasetID='é"\x01😀'), "OK", "OK"),
     (trip_envelope("e", PickupAt="2024-01-01T12:15:00"), "MALFORMED", "MALFORMED"),
     ({**TRIP, "trip": ""}, "MALFORMED", "MALFORMED"),
     ({**TRIP, "trip": []}, "MALFORMED", "MALFORMED"),

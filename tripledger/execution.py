@@ -45,6 +45,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a plain scan among all cores ahead of costly work, if it has far fewer partitions.
+
+    A topic of six partitions would otherwise keep six cores of a whole cluster busy.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. Lost partitions are recomputed."""

@@ -10,7 +10,8 @@ from tripledger.model import IDENTITY_PREFIX
 
 def is_digest(text: Column) -> Column:
     """Whether `text` is a SHA-256 in 64 lower-case hex digits; false for null."""
-    return F.coalesce(text.rlike(r"\A[0-9a-f]{64}\z"), F.lit(False))
+    # Listed one by one, the digits become a table lookup, which is much faster than two ranges.
+    return F.coalesce(text.rlike(r"\A[0123456789abcdef]{64}\z"), F.lit(False))
 
 
 def event_id(source_sha256: Column, row_number: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.evaluation import once
 
+_LIKE_ANOTHER_TYPE = r"\A(?:[\[{]|(?:true|false|[-+.0-9eE]++)\z)"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,11 +19,10 @@ _STRICT = {
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add struct `name`: the `fields` (DDL) of `text`, or null unless it is one JSON object.
+    """Add struct `name`: the `fields` (DDL) of `text`, or null if it does not fit them.
 
-    It is also null if the text is not UTF-8, or if an integer or struct field holds another
-    type. Declare text fields as `variant` and check them with `all_text`, because `string`
-    accepts any value.
+    It must be valid UTF-8, exactly one JSON object, and hold each field's type or null. Only
+    `string` fields take any value, as text; `all_quoted` is the check for those.
 
     `from_json` ignores whatever follows the first value. So the text is read as the first item
     of an array whose second item holds the text's hash; only a whole value leads there.
@@ -30,20 +31,25 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     schema = f"items array<struct<{fields}, _seal string>>, corrupt string"
     is_whole = F.expr("_json.corrupt IS NULL") & (F.expr("get(_json.items, 1)._seal") == seal)
-    value = F.when(is_whole & F.is_valid_utf8(text), F.expr("get(_json.items, 0)"))
     return (
-        rows.withColumn("_json", once(F.from_json(wrapped, schema, _STRICT)))
-        .withColumn(name, once(value))
+        rows.withColumn("_json", F.when(F.is_valid_utf8(text), F.from_json(wrapped, schema, _STRICT)))
+        .withColumn(name, once(F.when(is_whole, F.expr("get(_json.items, 0)"))))
         .drop("_json")
     )
 
 
-def all_text(variants: Iterable[str]) -> Column:
-    """Whether each variant column is a JSON string, JSON null or missing."""
-    return F.forall(
-        F.array(*variants),
-        lambda value: value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"),
+def all_quoted(strings: Iterable[str], text: Column, fields: str) -> Column:
+    """Whether the columns `strings`, read from the `fields` of `text`, were JSON strings there.
+
+    Hardly any value looks as if it might have been something else. Only then is the text read
+    again, with variants in place of strings, which keep their type.
+    """
+    is_suspect = F.exists(F.array(*strings), lambda value: value.rlike(_LIKE_ANOTHER_TYPE))
+    as_strings, as_variants = (
+        F.to_json(F.from_json(text, schema), {"ignoreNullFields": "false"})
+        for schema in (fields, re.sub(r" string\b", " variant", fields))
     )
+    return F.when(is_suspect, as_strings == as_variants).otherwise(True)
 
 
 def whole_number(value: Column) -> Column:

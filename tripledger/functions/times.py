@@ -36,8 +36,8 @@ def instant_literal(moment: datetime) -> Column:
 
 def from_utc_clock(wall: Column) -> Column:
     """The instant at which a UTC clock shows `wall`."""
-    seconds = (wall - F.expr(_WALL_EPOCH)).cast("interval second").cast("decimal(19, 6)")
-    return F.timestamp_seconds(seconds)
+    # Given a format, Spark keeps a wall time's reading as it is; a cast would apply the session zone.
+    return F.try_to_timestamp(wall, F.lit("yyyy"))
 
 
 def to_utc_clock(instant: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,74 +22,82 @@ from tripledger.model import (
     Table,
 )
 from tripledger.operators import ledger
-from tripledger.operators.keys import absent_from
+from tripledger.operators.keys import absent_from, lookup, union_all
 from tripledger.operators.log_admin import advanced_offsets
 from tripledger.operators.totals import hourly_totals
-from tripledger.sources.store import Snapshot, Store
+from tripledger.sources.store import Changes, Snapshot, Staged, Store
+from tripledger.sources.tables import empty_table
+
+# A claim is written once, with the columns of all three ledgers, and each ledger lists the files
+# that concern it. So event ids are not stored twice, and no input is cached for several writes.
+CLAIMS = Table(
+    "claims",
+    key=OUTCOMES.key,
+    columns={**OUTCOMES.columns, **TRIPS.columns, **REJECTIONS.columns, **POSITION},
+)
+_KIND_OF_LEDGER = {TRIPS: "TRIP", REJECTIONS: "SOURCE_REJECTION"}
+
 
+def write_claims(base: Snapshot, settled: DataFrame) -> Staged:
+    """Write settled claims, with those that are new to a ledger in a part named after it."""
+    part = f"if(is_new, if(kind = 'TRIP', '{TRIPS.name}', '{REJECTIONS.name}'), 'repeats')"
+    # Claims that did not come through the log get null positions.
+    rows = union_all([ledger.stamped(settled), empty_table(settled.sparkSession, CLAIMS)])
+    return base.stage(CLAIMS, rows, F.expr(part), [TRIPS.name, REJECTIONS.name, "repeats"])
 
-def ledger_changes(base: Snapshot, settled: DataFrame, order: Sequence[str]) -> dict[Table, DataFrame]:
-    """What settled claims add to the three ledgers and the hourly totals. Commit it as a whole."""
-    trips = ledger.new_trips(settled).select(*TRIPS.columns)
+
+def ledger_changes(base: Snapshot, claims: Staged) -> Changes:
+    """What written claims add to the three ledgers and the hourly totals. Commit it as a whole."""
+    trips = claims.only(TRIPS.name)
     if base.has(HOURLY_TOTALS):
-        totals = raised_totals(base, trips)
+        totals = raised_totals(base, trips.read(TRIPS))
     else:
-        totals = hourly_totals(trips.unionByName(base.read(TRIPS)))
-    return {
-        OUTCOMES: ledger.new_outcomes(settled),
-        TRIPS: trips,
-        REJECTIONS: ledger.new_rejections(settled, base.read_for(REJECTIONS, settled), order),
-        HOURLY_TOTALS: totals,
-    }
+        totals = hourly_totals(trips.read(TRIPS).union(base.read(TRIPS)))
+    rejections = claims.only(REJECTIONS.name)
+    return {OUTCOMES: claims, TRIPS: trips, REJECTIONS: rejections, HOURLY_TOTALS: totals}
 
 
 def _admit(base: Snapshot, delivered: DataFrame) -> DataFrame:
     return ledger.admit(delivered, base.read(RUNS), base.read(DATASETS))
 
 
-def apply_deliveries(
-    store: Store, delivered: DataFrame, consumer_group: str = ANALYTICS_GROUP
-) -> Snapshot:
-    """Commit what `ledger.deliveries` cause: ledger rows, totals, dead letters and new offsets.
+def _settle(base: Snapshot, admitted: DataFrame, outcomes: DataFrame) -> Staged:
+    stored = (base.read_for(table, admitted) for table in (TRIPS, REJECTIONS))
+    return write_claims(base, ledger.settle(ledger.claims(admitted, outcomes), *stored))
+
 
-    Deliveries that were applied before find their outcomes stored, and change nothing.
+def apply_records(store: Store, records: DataFrame, consumer_group: str = ANALYTICS_GROUP) -> Snapshot:
+    """Commit what log records cause: ledger rows, totals, dead letters and the group's offsets.
+
+    Records that were applied before find their outcomes stored, and change nothing.
     """
     base = store.latest()
-    with cached(_admit(base, delivered)) as admitted:
+    with cached(_admit(base, ledger.deliveries(records))) as admitted:
         outcomes = base.read_for(OUTCOMES, admitted)
-        claimed = ledger.claims(admitted, outcomes)
-        with cached(ledger.settle(claimed, base.read_for(TRIPS, admitted))) as settled:
-            refused = absent_from(
-                ledger.dead_letters(admitted, settled, outcomes, consumer_group),
-                base.read_for(DEAD_LETTERS, admitted, LOG_ORDER),
-                DEAD_LETTERS.key,
-            )
-            offsets = base.read(CONSUMER_OFFSETS)
-            return base.commit(
-                {
-                    **ledger_changes(base, settled, LOG_ORDER),
-                    DEAD_LETTERS: refused.withColumn("failed_at", F.current_timestamp()),
-                    CONSUMER_OFFSETS: advanced_offsets(offsets, consumer_group, admitted, settled),
-                }
-            )
-
-
-def _claims_in_log(base: Snapshot, records: DataFrame) -> DataFrame:
-    return ledger.claims(_admit(base, ledger.deliveries(records)), base.read(OUTCOMES))
-
-
-def merge_trips(store: Store, records: DataFrame) -> DataFrame:
-    """Catch the trip ledger alone up with a log. Returns the trips that were inserted."""
-    base = store.latest()
-    added = ledger.new_trips(ledger.settle(_claims_in_log(base, records), base.read(TRIPS)))
-    return base.commit({TRIPS: added}).read(TRIPS, since=base)
-
-
-def merge_rejections(store: Store, records: DataFrame) -> DataFrame:
-    """Catch the rejection ledger alone up with a log. Returns the rows that were inserted."""
+        claims = _settle(base, admitted, outcomes)
+        applied = claims.read(CLAIMS)
+        refused = absent_from(
+            ledger.dead_letters(admitted, applied, outcomes, consumer_group),
+            base.read_for(DEAD_LETTERS, admitted, LOG_ORDER),
+            DEAD_LETTERS.key,
+        )
+        offsets = base.read(CONSUMER_OFFSETS)
+        return base.commit(
+            {
+                **ledger_changes(base, claims),
+                DEAD_LETTERS: refused.withColumn("failed_at", F.current_timestamp()),
+                CONSUMER_OFFSETS: advanced_offsets(offsets, consumer_group, admitted, applied),
+            }
+        )
+
+
+def merge_ledger(store: Store, table: Table, records: DataFrame) -> DataFrame:
+    """Catch the trip or the rejection ledger alone up with a log. Returns the inserted rows."""
     base = store.latest()
-    added = ledger.new_rejections(_claims_in_log(base, records), base.read(REJECTIONS))
-    return base.commit({REJECTIONS: added}).read(REJECTIONS, since=base)
+    claimed = ledger.claims(_admit(base, ledger.deliveries(records)), base.read(OUTCOMES))
+    of_ledger = claimed.where(F.col("kind") == _KIND_OF_LEDGER[table])
+    added = ledger.stamped(ledger.settle(of_ledger, base.read(table))).where("is_new")
+    return base.commit({table: added}).read(table, since=base)
 
 
 def redrive(store: Store, records: DataFrame, version: str) -> DataFrame:
@@ -100,13 +106,12 @@ def redrive(store: Store, records: DataFrame, version: str) -> DataFrame:
     Dead letters hold no payloads; those are fetched from the log's `records` by position.
     """
     base = store.latest()
-    fetched = records.join(base.read(DEAD_LETTERS), list(POSITION), "left_semi")
+    fetched = lookup(records, base.read(DEAD_LETTERS), POSITION, "left_semi")
     of_version = ledger.deliveries(fetched, version).where(
         "status NOT IN ('MALFORMED', 'UNSUPPORTED_VERSION')"
     )
     admitted = checkpointed(_admit(base, of_version))
     outcomes = base.read_for(OUTCOMES, admitted)
-    claimed = ledger.claims(admitted, outcomes)
-    settled = checkpointed(ledger.settle(claimed, base.read_for(TRIPS, admitted)))
-    base.commit(ledger_changes(base, settled, LOG_ORDER))
-    return ledger.resolve(admitted, settled, outcomes)
+    claims = _settle(base, admitted, outcomes)
+    base.commit(ledger_changes(base, claims))
+    return ledger.resolve(admitted, claims.read(CLAIMS), outcomes)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
 from tripledger.execution import cached, checkpointed
-from tripledger.jobs.ingest import ledger_changes
+from tripledger.jobs.ingest import ledger_changes, write_claims
 from tripledger.jobs.totals import stored_totals
-from tripledger.model import DATASETS, OUTCOMES, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
+from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
 from tripledger.operators import catalog, inspection, ledger, normalize, runs
 from tripledger.operators.keys import absent_from, first_per_key, lookup, union_all, with_figures
 from tripledger.operators.totals import summed_totals
@@ -69,10 +69,10 @@ def deliver(
     """
     base = store.latest()
     outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
-    trips = base.read_for(TRIPS, file_runs, ["dataset_id"])
+    stored = (base.read_for(table, file_runs, ["dataset_id"]) for table in (TRIPS, REJECTIONS))
     claimed = absent_from(under_runs(events, file_runs), outcomes, OUTCOMES.key)
-    with cached(ledger.settle(claimed, trips, order)) as settled:
-        return base.commit(ledger_changes(base, settled, order), check=check)
+    claims = write_claims(base, ledger.settle(claimed, *stored, order=order))
+    return base.commit(ledger_changes(base, claims), check=check)
 
 
 def complete_runs(store: Store, expected: DataFrame) -> Snapshot:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.evaluation import once
 from tripledger.functions.identity import is_digest
-from tripledger.functions.json_values import all_text, with_json_object
+from tripledger.functions.json_values import all_quoted, with_json_object
 from tripledger.functions.times import format_rfc3339, parse_rfc3339
 from tripledger.model import ENVELOPE_VERSION
 
@@ -21,7 +22,7 @@ class Field(NamedTuple):
     column: str
     key: str
     kind: str
-    default: str | None = None
+    default: str = "NULL"
 
     @property
     def camel_key(self) -> str:
@@ -143,56 +144,57 @@ def _header_status(version: str) -> Column:
 
 
 def _read_envelopes(records: DataFrame, branches: Sequence[str], status: Column) -> DataFrame:
-    """Add `status`, judged from `well_formed`, `has_<branch>` and the values, and those values."""
-    spread, sources = _spread(records, branches)
-
-    values = [f"{branch} IS NOT NULL AS has_{branch}" for branch in branches]
-    for field, names in sources.items():
-        if field.kind != "integer":
-            names = [f"try_cast({name} AS string)" for name in names]
-        target = f"{field.column}_text" if field.kind == "time" else field.column
-        owners = [branch for branch in branches if field in BRANCH_FIELDS[branch]]
-        defaults = [f"nvl2({owner}, {field.default}, NULL)" for owner in owners if field.default]
-        values.append(f"coalesce({', '.join(names + defaults)}) AS {target}")
-    texts = [name for f, names in sources.items() if f.kind != "integer" for name in names]
-    rows = [n for f, names in sources.items() if f.column == "source_row_number" for n in names]
-    typed = F.expr(f"body IS NOT NULL AND least(0, {', '.join(rows)}) = 0") & all_text(texts)
-    read = spread.select(*records.columns, *map(F.expr, values), typed.alias("well_formed"))
-
-    readable = ["well_formed"]
-    for name in (field.column for field in sources if field.kind == "time"):
-        read = read.withColumn(name, once(parse_rfc3339(F.col(f"{name}_text"))))
-        readable.append(f"({name} IS NULL) = ({name}_text IS NULL)")
-    judged = read.withColumn("well_formed", F.expr(" AND ".join(readable))).withColumn(
-        "status", once(status)
-    )
-    shown = [field.column for field in sources if field.column != "schema_version"]
-    return judged.selectExpr(
-        *records.columns, "status", *(f"if(status = 'OK', {n}, NULL) AS {n}" for n in shown)
+    """Add `status`, which may use all that `_with_fields` adds, and the fields where it is OK."""
+    fields = dict.fromkeys(field for branch in branches for field in BRANCH_FIELDS[branch])
+    read = _with_fields(records, branches)
+    for name in (field.column for field in fields if field.kind == "time"):
+        is_readable = F.expr(f"well_formed AND ({name} IS NULL OR instant IS NOT NULL)")
+        read = (
+            read.withColumn("instant", once(parse_rfc3339(F.col(name))))
+            .withColumns({"well_formed": is_readable, name: F.col("instant")})
+            .drop("instant")
+        )
+    shown = ["kind", *(field.column for field in fields)]
+    return read.withColumn("status", once(status)).selectExpr(
+        *records.columns, "status", *(f"if(status = 'OK', {name}, NULL) AS {name}" for name in shown)
     )
 
 
-def _spread(records: DataFrame, branches: Sequence[str]) -> tuple[DataFrame, dict[Field, list[str]]]:
-    """Give every key of every branch a column. Also returns each field's, the winning one first."""
-
+def _wire_schema(branches: Sequence[str]) -> str:
     def both_spellings(field: Field) -> str:
-        kind = "bigint" if field.kind == "integer" else "variant"
+        kind = "bigint" if field.kind == "integer" else "string"
         return f"{field.key} {kind}, {field.camel_key} {kind}"
 
-    schema = ["schema_version variant", "kind variant"] + [
+    structs = (
         f"{branch} struct<{', '.join(map(both_spellings, BRANCH_FIELDS[branch]))}>"
         for branch in branches
-    ]
-    text = F.col("payload").cast("string")
-    spread = with_json_object(records, "body", text, ", ".join(schema))
-    sources = {Field(name, name, "text"): [f"body.{name}"] for name in ("schema_version", "kind")}
+    )
+    return ", ".join(["schema_version string", "kind string", *structs])
+
+
+def _with_fields(records: DataFrame, branches: Sequence[str]) -> DataFrame:
+    """Add `well_formed`, the header, `has_<branch>` and a column per field, with times as text."""
+    text, schema = F.col("payload").cast("string"), _wire_schema(branches)
+    parsed = with_json_object(records, "body", text, schema)
+    candidates: dict[str, list[str]] = defaultdict(list)
+    strings = ["body.schema_version", "body.kind"]
     for branch in branches:
-        # The spellings differ only in case, so they can be told apart by position alone.
+        # The two spellings differ only in case, so their columns are named by position.
         names = []
         for field in BRANCH_FIELDS[branch]:
-            names += [f"{branch}_{field.column}", f"{branch}_{field.column}_camel"]
-            sources.setdefault(field, []).extend(names[-2:])
-        spread = spread.selectExpr(
-            "*", f"body.{branch}", f"inline(array(body.{branch})) AS ({', '.join(names)})"
-        )
-    return spread, sources
+            spellings = [f"{branch}_{field.column}", f"{branch}_{field.column}_camel"]
+            names += spellings
+            strings += spellings if field.kind != "integer" else []
+            candidates[field.column] += [*spellings, f"nvl2(body.{branch}, {field.default}, NULL)"]
+        parsed = parsed.selectExpr("*", f"inline(array(body.{branch})) AS ({', '.join(names)})")
+
+    row_numbers = ", ".join(candidates["source_row_number"])
+    fits = F.expr(f"body IS NOT NULL AND least(0, {row_numbers}) = 0")
+    return parsed.withColumn("well_formed", fits & all_quoted(strings, text, schema)).selectExpr(
+        *records.columns,
+        "well_formed",
+        "body.schema_version",
+        "body.kind",
+        *(f"body.{branch} IS NOT NULL AS has_{branch}" for branch in branches),
+        *(f"coalesce({', '.join(values)}) AS {column}" for column, values in candidates.items()),
+    )

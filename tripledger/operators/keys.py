@@ -12,6 +12,14 @@ MAX_PUSHED_VALUES = 200
 MAX_BROADCAST_HASHES = 2_000_000
 
 
+def finest_first(key: Iterable[str]) -> list[str]:
+    """A key, which is declared from coarse to fine, in the order that is fastest to sort by.
+
+    Sorts compare a prefix of the first column, and whole rows only where those prefixes tie.
+    """
+    return list(key)[::-1]
+
+
 def top_per_key(
     rows: DataFrame, key: Iterable[str], order: Iterable[Column | str], count: int
 ) -> DataFrame:
@@ -20,7 +28,7 @@ def top_per_key(
     For counts up to 1000 Spark applies the limit before the shuffle too, so a hot key sends no
     more than `count` rows per input task.
     """
-    ranked = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    ranked = F.row_number().over(Window.partitionBy(*finest_first(key)).orderBy(*order))
     return rows.withColumn("item_number", ranked).where(f"item_number <= {count}")
 
 
@@ -34,7 +42,7 @@ def last_per_key(rows: DataFrame, key: Iterable[str], order: Iterable[str]) -> D
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Iterable[str]) -> DataFrame:
     """The rows whose key `stored` does not hold."""
-    return rows.join(stored, list(key), "left_anti")
+    return rows.join(stored, finest_first(key), "left_anti").select(*rows.columns)
 
 
 def lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "left") -> DataFrame:
@@ -44,9 +52,15 @@ def lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "le
     hot keys over many tasks. It declines to split when the join shares its shuffle with a
     neighbouring aggregate or join on the same key, so this join is given a shuffle of its own.
     """
-    key = list(key)
-    fresh_key = {name: F.expr(f"element_at(array({name}), 1)") for name in key}
-    return rows.join(other.withColumns(fresh_key), key, how).withColumns(fresh_key)
+    fresh = {name: f"element_at(array({name}), 1) AS {name}" for name in key}
+
+    def with_fresh_key(side: DataFrame, columns: Iterable[str]) -> DataFrame:
+        return side.selectExpr(*(fresh.get(name, f"`{name}`") for name in columns))
+
+    # Where both sides have a column, that of `rows` is kept.
+    added = [name for name in other.columns if name not in rows.columns and how != "left_semi"]
+    joined = rows.join(with_fresh_key(other, [*fresh, *added]), finest_first(fresh), how)
+    return with_fresh_key(joined, [*rows.columns, *added])
 
 
 def flag_present(rows: DataFrame, other: DataFrame, key: Iterable[str], flag: str) -> DataFrame:

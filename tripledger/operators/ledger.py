@@ -22,12 +22,21 @@ from tripledger.model import (
     TRIPS,
 )
 from tripledger.operators import envelope
-from tripledger.operators.keys import absent_from, first_per_key, flag_present, lookup, union_all
+from tripledger.operators.keys import (
+    absent_from,
+    finest_first,
+    first_per_key,
+    flag_present,
+    lookup,
+    union_all,
+)
 
 # The two moments at which a producer hears back, by their wire names.
 PUBLISHED_STAGE = "ACK_STAGE_KAFKA_PUBLISHED"
 COMMITTED_STAGE = "ACK_STAGE_DATABASE_COMMITTED"
 
+_CLAIM_COLUMNS = [name for name in envelope.EVENT_COLUMNS if name != "source_sha256"]
+_FAILURE_COLUMNS = ["message_key", "payload_sha256", "published_at"]
 _PLACE_IN_LOG = f"struct({', '.join(LOG_ORDER)})"
 
 
@@ -38,58 +47,59 @@ def deliveries(records: DataFrame, version: str = ENVELOPE_VERSION) -> DataFrame
 
 
 def admit(delivered: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Add `refusal`: why a delivery cannot claim anything, or null if it is admissible."""
+    """Add `refusal`: why a delivery cannot claim anything, or null if it is admissible.
+
+    What only a dead letter needs is dropped from the others, as the result is usually cached.
+    """
     running = runs.where("state = 'RUNNING'")
-    checked = flag_present(delivered, running, ["run_id", "dataset_id"], "run_is_open")
+    checked = flag_present(delivered, running, ["dataset_id", "run_id"], "run_is_open")
     checked = flag_present(checked, datasets, ["dataset_id", "source_sha256"], "source_matches")
     refusal = """CASE WHEN fault IS NOT NULL THEN 'INVALID_RECORD'
                       WHEN NOT run_is_open THEN 'RUN_NOT_RUNNING'
                       WHEN kind = 'TRIP' AND NOT source_matches THEN 'SOURCE_MISMATCH' END"""
-    return checked.withColumn("refusal", F.expr(refusal)).drop("run_is_open", "source_matches")
+    return checked.withColumn("refusal", F.expr(refusal)).selectExpr(
+        *POSITION,
+        *_CLAIM_COLUMNS,
+        "refusal",
+        *(f"if(refusal IS NULL, NULL, {name}) AS {name}" for name in _FAILURE_COLUMNS),
+    )
 
 
 def claims(admitted: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The first admissible delivery in log order of each (run, event) without stored outcome."""
-    admissible = admitted.where("refusal IS NULL").select(*POSITION, *envelope.EVENT_COLUMNS)
+    admissible = admitted.where("refusal IS NULL").select(*POSITION, *_CLAIM_COLUMNS)
     return absent_from(first_per_key(admissible, OUTCOMES.key, LOG_ORDER), outcomes, OUTCOMES.key)
 
 
-def settle(claimed: DataFrame, trips: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """Add each claim's `outcome`, given the stored `trips`.
+def settle(claimed: DataFrame, *stored: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
+    """Add each claim's `outcome`, and whether its trip or rejection `is_new` to the ledgers.
 
-    `order` ranks the claims that several runs have on one (dataset, event), at most one each.
-    Leave it empty where each dataset has a single run; that saves a shuffle.
+    `stored` are the trip ledger, the rejection ledger or both. `order` ranks the claims that
+    several runs have on one event, at most one each. Leave it empty where each dataset has a
+    single run; that saves a shuffle.
     """
-    stored = trips.selectExpr(*TRIPS.key, "true AS is_stored")
-    is_duplicate = F.col("is_stored").isNotNull()
+    # A trip is keyed like a rejection under no policy, so one join serves both ledgers.
+    key = finest_first(["policy", *TRIPS.key])
+    policy = F.expr("coalesce('under ' || validation_policy_version, '')")
+    entries = union_all([claimed.select(*REJECTIONS.key).limit(0), *stored])
+    known = entries.withColumn("policy", policy).selectExpr(*key, "true AS is_stored")
+    is_new = F.col("is_stored").isNull()
     if order:
-        rivals = Window.partitionBy(*TRIPS.key, "kind").orderBy(*order)
-        is_duplicate |= F.row_number().over(rivals) > 1
-    outcome = F.when(F.col("kind") != "TRIP", "REJECTED").when(is_duplicate, "DUPLICATE")
+        is_new &= F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
+    outcome = "if(kind = 'TRIP', if(is_new, 'ACCEPTED', 'DUPLICATE'), 'REJECTED')"
     return (
-        claimed.join(stored, list(TRIPS.key), "left")
-        .withColumn("outcome", outcome.otherwise("ACCEPTED"))
-        .drop("is_stored")
+        claimed.withColumn("policy", policy)
+        .join(known, key, "left")
+        .withColumn("is_new", is_new)
+        .withColumn("outcome", F.expr(outcome))
+        .drop("policy", "is_stored")
     )
 
 
-def new_trips(settled: DataFrame) -> DataFrame:
-    return settled.where("outcome = 'ACCEPTED'").withColumn("ingested_at", F.current_timestamp())
-
-
-def new_outcomes(settled: DataFrame) -> DataFrame:
-    return settled.withColumn("recorded_at", F.current_timestamp())
-
-
-def new_rejections(
-    claimed: DataFrame, rejections: DataFrame, order: Sequence[str] = LOG_ORDER
-) -> DataFrame:
-    """The first claiming rejection of each (dataset, event, policy) that is not stored yet."""
-    rejected = claimed.where("kind = 'SOURCE_REJECTION'")
-    if order:
-        rejected = first_per_key(rejected, REJECTIONS.key, order)
-    added = absent_from(rejected, rejections, REJECTIONS.key)
-    return added.withColumn("rejected_at", F.current_timestamp())
+def stamped(settled: DataFrame) -> DataFrame:
+    """Add the time of writing, under the name that each ledger has for it."""
+    now = F.current_timestamp()
+    return settled.withColumns({"ingested_at": now, "rejected_at": now, "recorded_at": now})
 
 
 def resolve(admitted: DataFrame, claimed: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -101,12 +111,12 @@ def resolve(admitted: DataFrame, claimed: DataFrame, outcomes: DataFrame) -> Dat
     """
     answers = union_all([outcomes, claimed.withColumn("claimed_at", F.expr(_PLACE_IN_LOG))])
     answers = answers.selectExpr(*OUTCOMES.key, "struct(claimed_at, outcome, reason_code) AS first")
-    result = f"""CASE WHEN fault IS NOT NULL OR first IS NULL THEN refusal
+    result = f"""CASE WHEN refusal = 'INVALID_RECORD' OR first IS NULL THEN refusal
                       WHEN first.claimed_at > {_PLACE_IN_LOG} THEN refusal
                       WHEN first.claimed_at = {_PLACE_IN_LOG} THEN 'APPLIED'
                       ELSE 'RETRY' END"""
-    described = [*POSITION, "message_key", "payload_sha256", "published_at", "run_id", "kind"]
-    records = admitted.select(*described, "event_id", "fault", "refusal").distinct()
+    described = [*POSITION, *_FAILURE_COLUMNS, "run_id", "kind"]
+    records = admitted.select(*described, "event_id", "refusal").distinct()
     return (
         lookup(records, answers, OUTCOMES.key)
         .withColumn("result", F.expr(result))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import UnusableSource
 from tripledger.functions import amounts, times
+from tripledger.functions.evaluation import once
 from tripledger.functions.identity import event_id
 from tripledger.model import (
     SOURCE_ROW,
@@ -49,6 +50,7 @@ FAULTS = (
     "fare_fault",
 )
 
+_ENDS = ("pickup", "dropoff")
 _FLOATING = ("float", "double")
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "decimal", *_FLOATING)
 
@@ -85,24 +87,19 @@ def with_faults(rows: DataFrame, zones: DataFrame) -> DataFrame:
     def source(name: str) -> tuple[Column, str]:
         return F.col(name), types[name]
 
-    no_pickup, no_dropoff = MISSING_TIME_REASONS
-    pickup_at, pickup_fault = _time(*source("tpep_pickup_datetime"), no_pickup)
-    dropoff_at, dropoff_fault = _time(*source("tpep_dropoff_datetime"), no_dropoff)
+    for end, missing_code in zip(_ENDS, MISSING_TIME_REASONS):
+        rows = _with_time(rows, end, *source(f"tpep_{end}_datetime"), missing_code)
     rows = rows.withColumns(
         {
-            "pickup_at": pickup_at,
-            "dropoff_at": dropoff_at,
             "pickup_zone_id": _zone(*source("pulocationid")),
             "dropoff_zone_id": _zone(*source("dolocationid")),
             "distance_milli_miles": _amount(*source("trip_distance"), digits=3),
             "fare_cents": _amount(*source("fare_amount"), digits=2),
-            "pickup_time_fault": pickup_fault,
-            "dropoff_time_fault": dropoff_fault,
         }
     )
 
     approved = approved_zone_ids(zones)
-    for end in ("pickup", "dropoff"):
+    for end in _ENDS:
         known = approved.selectExpr(f"location_id AS {end}_zone_id", f"true AS {end}_approved")
         rows = rows.join(known, f"{end}_zone_id", "left")
 
@@ -168,21 +165,23 @@ def _fault(code: str, detail: Column | str) -> Column:
     return F.struct(F.lit(code).alias("code"), F.lit(detail).alias("detail"))
 
 
-def _time(value: Column, kind: str, missing_code: str) -> tuple[Column, Column]:
-    """A time as an instant, and its fault. Only wall times can run into a clock change."""
+def _with_time(rows: DataFrame, end: str, value: Column, kind: str, missing_code: str) -> DataFrame:
+    """Add one end's instant and its fault. Only wall times can run into a clock change."""
     fault = F.when(value.isNull(), _fault(missing_code, TIME_REQUIRED))
     if kind == "timestamp":
-        return value, fault
-    if kind != "timestamp_ntz":
-        unusable = _fault("UNUSABLE_VALUE", TIME_UNUSABLE)
-        return F.lit(None).cast("timestamp"), fault.otherwise(unusable)
-
-    local = times.localize(times.from_utc_clock(value), SOURCE_TIME_ZONE)
-    shown = F.replace(F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
-    skipped, repeated = CLOCK_REASONS
-    fault = fault.when(local.skipped, _fault(skipped, F.format_string(TIME_SKIPPED, shown)))
-    fault = fault.when(local.repeated, _fault(repeated, F.format_string(TIME_REPEATED, shown)))
-    return local.instant, fault
+        instant = value
+    elif kind == "timestamp_ntz":
+        rows = rows.withColumn("reading", once(times.from_utc_clock(value)))
+        instant, is_skipped, is_repeated = times.localize(F.col("reading"), SOURCE_TIME_ZONE)
+        shown = F.replace(F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+        skipped, repeated = CLOCK_REASONS
+        fault = fault.when(is_skipped, _fault(skipped, F.format_string(TIME_SKIPPED, shown)))
+        fault = fault.when(is_repeated, _fault(repeated, F.format_string(TIME_REPEATED, shown)))
+    else:
+        instant = F.lit(None).cast("timestamp")
+        fault = fault.otherwise(_fault("UNUSABLE_VALUE", TIME_UNUSABLE))
+    timed = rows.withColumn(f"{end}_at", instant).withColumn(f"{end}_time_fault", once(fault))
+    return timed.drop("reading")
 
 
 def _zone(value: Column, kind: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.cursors import decode_cursor, encode_cursor
 from tripledger.functions.evaluation import once
-from tripledger.functions.times import DAY
+from tripledger.functions.times import DAY, utc_date
 from tripledger.model import TOTALS
 from tripledger.operators.catalog import with_run_status
 from tripledger.operators.keys import flag_present, lookup, union_all, with_figures
@@ -123,6 +123,7 @@ def range_totals(requests: DataFrame, datasets: DataFrame, totals: DataFrame) ->
         union_all([needed, edges]),
         series,
         ["pickup_hour_utc", F.asc_nulls_last("request_id")],
+        F.trunc(utc_date("pickup_hour_utc"), "month"),
         # A running total may pass 64 bits although no range does.
         **{name: sum_before(F.col(name).cast("decimal(20, 0)")) for name in TOTALS},
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.execution import checkpointed, work_folder
+from tripledger.execution import checkpointed, spread, work_folder
 from tripledger.jobs import ingest
 from tripledger.model import (
     ALERTS_GROUP,
@@ -23,16 +23,20 @@ from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_table, read_tables
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, RAW_EVENTS))
+
+
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's envelope status and, if that is OK, its fields as typed columns."""
-    decoded = envelope.decode(read_table(spark, data_dir, RAW_EVENTS))
+    decoded = envelope.decode(_log(spark, data_dir))
     return decoded.select(*POSITION, "status", *envelope.EVENT_COLUMNS).distinct()
 
 
 def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable record's first field fault. Faulty ones are written apart, with payloads."""
     checked = (
-        envelope.validate(read_table(spark, data_dir, RAW_EVENTS))
+        envelope.validate(_log(spark, data_dir))
         .where("status = 'OK'")
         .selectExpr(
             *POSITION,
@@ -50,8 +54,8 @@ def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded log, kept because both the claims and the answers are derived from it."""
-    records, runs, datasets = read_tables(spark, data_dir, RAW_EVENTS, RUNS, DATASETS)
-    return checkpointed(ledger.admit(ledger.deliveries(records), runs, datasets))
+    runs, datasets = read_tables(spark, data_dir, RUNS, DATASETS)
+    return checkpointed(ledger.admit(ledger.deliveries(_log(spark, data_dir)), runs, datasets))
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +77,19 @@ def delivery_ack_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the log's trips that the trip ledger lacks, and return them."""
     store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS)
-    return ingest.merge_trips(store, read_table(spark, data_dir, RAW_EVENTS)).drop("ingested_at")
+    return ingest.merge_ledger(store, TRIPS, _log(spark, data_dir)).drop("ingested_at")
 
 
 def rejection_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the log's rejections that the rejection ledger lacks, and return them."""
     store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, REJECTIONS)
-    added = ingest.merge_rejections(store, read_table(spark, data_dir, RAW_EVENTS))
+    added = ingest.merge_ledger(store, REJECTIONS, _log(spark, data_dir))
     return added.drop("rejected_at")
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest records that each consumer would quarantine, and how common their reasons are."""
-    records, outcomes = read_tables(spark, data_dir, RAW_EVENTS, OUTCOMES)
+    records, outcomes = _log(spark, data_dir), read_table(spark, data_dir, OUTCOMES)
     admitted = _admitted(spark, data_dir)
     claimed = ledger.claims(admitted, outcomes)
     failures = ledger.dead_letters(admitted, claimed, outcomes, ANALYTICS_GROUP).unionByName(
@@ -100,6 +104,6 @@ def dead_letter_redrive(
 ) -> DataFrame:
     """Apply the log, then the dead letters of a newly approved envelope version."""
     store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS)
-    records = read_table(spark, data_dir, RAW_EVENTS)
-    ingest.apply_deliveries(store, ledger.deliveries(records))
+    records = _log(spark, data_dir)
+    ingest.apply_records(store, records)
     return ingest.redrive(store, records, approved_version).select(*POSITION, "result", "outcome")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.execution import checkpointed
+from tripledger.execution import checkpointed, spread
 from tripledger.model import (
     DATASETS,
     HOURLY_TOTALS,
@@ -64,7 +64,7 @@ def ledger_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_log_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every difference between the stored trips and the first record of each logged trip."""
     records, trips = read_tables(spark, data_dir, RAW_EVENTS, TRIPS)
-    logged = first_per_key(envelope.sound_trips(records), TRIPS.key, LOG_ORDER)
+    logged = first_per_key(envelope.sound_trips(spread(records)), TRIPS.key, LOG_ORDER)
     compared = logged.select(*TRIPS.key, "source_row_number", *TRIP_VALUES)
     return reconcile.trip_differences(checkpointed(compared), trips)
 

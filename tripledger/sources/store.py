@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripledger.errors import Conflict, NotFound
 from tripledger.execution import concurrently, work_folder
@@ -63,9 +63,17 @@ class Snapshot:
             rows = narrow(rows, batch, key or table.key)
         return _current(table, rows, folders)
 
+    def stage(self, layout: Table, rows: DataFrame, part: Column, parts: Sequence[str]) -> Staged:
+        """Write rows once, split by `part`, for several tables of the next commit to share."""
+        name, folder = self._new_folder(layout), self.store.folder
+        split = rows.withColumn("part", part).selectExpr(*self._stored_columns(layout), "part")
+        split.write.partitionBy("part").parquet(folder.path(name))
+        folders = {value: f"{name}/part={value}" for value in parts}
+        return Staged(self, {value: path for value, path in folders.items() if folder.exists(path)})
+
     def commit(
         self,
-        changes: Mapping[Table, DataFrame],
+        changes: Changes,
         replace: Collection[Table] = (),
         marks: Mapping[str, int] | None = None,
         check: Callable[[], None] | None = None,
@@ -74,23 +82,38 @@ class Snapshot:
 
         `check` runs between writing the rows and showing them to readers.
         """
-        version = self.version + 1
-
-        def write(table: Table) -> tuple[str, dict[str, int]]:
-            kept = {} if table in replace else dict(self.folders.get(table.name, {}))
-            typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-            rows = changes[table].selectExpr(*typed, f"{version}L AS _version")
-            if len(kept) >= MAX_FOLDERS:
-                rows = self._folded(table, rows, _take_small_folders(kept))
-            name = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-            rows.write.parquet(self.store.folder.path(name))
-            return table.name, {**kept, name: self.store.folder.size_bytes(name)}
-
-        folders = {**self.folders, **dict(concurrently(self.store.spark, write, changes))}
+
+        def extend(table: Table) -> tuple[str, dict[str, int]]:
+            sizes = {} if table in replace else dict(self.folders.get(table.name, {}))
+            change = changes[table]
+            if isinstance(change, Staged):
+                sizes |= self._sizes(change.folders.values())
+            else:
+                sizes |= self._write(table, change.selectExpr(*self._stored_columns(table)))
+            if len(sizes) > MAX_FOLDERS:
+                sizes |= self._write(table, self._merged(table, _take_small_folders(sizes)))
+            return table.name, sizes
+
+        folders = {**self.folders, **dict(concurrently(self.store.spark, extend, changes))}
         if check:
             check()
         marks = {**self.marks, **(marks or {})}
-        return self.store.publish(Snapshot(self.store, version, folders, marks))
+        return self.store.publish(Snapshot(self.store, self.version + 1, folders, marks))
+
+    def _stored_columns(self, table: Table) -> list[str]:
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        return [*typed, f"{self.version + 1}L AS _version"]
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        name = self._new_folder(table)
+        rows.write.parquet(self.store.folder.path(name))
+        return self._sizes([name])
+
+    def _sizes(self, folders: Collection[str]) -> dict[str, int]:
+        return {name: self.store.folder.size_bytes(name) for name in folders}
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -99,18 +122,35 @@ class Snapshot:
         paths = [name if ":" in name else self.store.folder.path(name) for name in folders]
         return self.store.spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
-    def _folded(self, table: Table, rows: DataFrame, folders: Collection[str]) -> DataFrame:
-        """New rows together with those of older folders, clustered so that scans can skip files."""
-        rows = rows.unionByName(self._scan(table, folders))
+    def _merged(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows of several folders, clustered by key so that scans can skip files."""
+        rows = self._scan(table, folders)
         if table.revisable:
             rows = last_per_key(rows, table.key, ["_version"])
         return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written but not yet committed, with the folder of each of their parts."""
+
+    base: Snapshot
+    folders: Mapping[str, str]
+
+    def only(self, part: str) -> Staged:
+        return Staged(self.base, {name: path for name, path in self.folders.items() if name == part})
+
+    def read(self, table: Table) -> DataFrame:
+        return self.base._scan(table, self.folders.values()).drop("_version")
+
+
+Changes = Mapping[Table, DataFrame | Staged]
+
+
 def _take_small_folders(sizes: dict[str, int]) -> list[str]:
     """Pop the newest folders, up to one that outweighs them all, so large ones are rarely moved."""
     taken: dict[str, int] = {}
-    while sizes and (len(taken) < 2 or next(reversed(sizes.values())) <= sum(taken.values())):
+    while len(sizes) >= MAX_FOLDERS or sizes and next(reversed(sizes.values())) <= sum(taken.values()):
         taken.update([sizes.popitem()])
     return list(taken)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.execution import cached
+from tripledger.execution import cached, spread
 from tripledger.model import LOG_ORDER, POSITION, TRIP_VALUES, TRIPS, Table
 from tripledger.operators.envelope import TRIP_FIELDS, sound_trips
 from tripledger.operators.keys import absent_from, first_per_key
@@ -42,12 +42,10 @@ class ExactDeduplicator(Consumer):
     def __init__(self, store: Store, name: str = "exact-dedup"):
         super().__init__(store, name)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return sound_trips(stream).select(*FIRST_TRIPS.columns)
-
     def apply(self, batch: DataFrame) -> None:
         base = self.store.latest()
-        with cached(first_per_key(batch, FIRST_TRIPS.key, LOG_ORDER)) as firsts:
+        trips = sound_trips(spread(batch)).select(*FIRST_TRIPS.columns)
+        with cached(first_per_key(trips, FIRST_TRIPS.key, LOG_ORDER)) as firsts:
             unseen = absent_from(firsts, base.read_for(FIRST_TRIPS, firsts), FIRST_TRIPS.key)
             base.commit(self.changes(base, unseen))
 
