@@ -147,6 +147,19 @@ def test_a_running_consumer_picks_up_rule_changes(store, log):
     assert tuples(outcomes, "offset_id", "outcome") == [(0, "NO_ALERT"), (1, "ALERT_GENERATED")]
 
 
+def test_a_rule_change_in_the_middle_of_a_batch_restarts_the_batch(store, log, monkeypatch):
+    pending, publish = [rule(parameters='{"threshold_cents": 1000}')], store.publish
+
+    def publish_after_someone_else(snapshot):
+        if pending:
+            add_rules(store, pending.pop())
+        return publish(snapshot)
+
+    monkeypatch.setattr(store, "publish", publish_after_someone_else)
+    done = AlertConsumer(store).drain(send(log, [trip_envelope("e")]))
+    assert tuples(done.read(ALERT_OUTCOMES), "outcome") == [("ALERT_GENERATED",)]
+
+
 def test_a_rolled_out_version_sees_only_records_published_since(store, log):
     low = '{"threshold_cents": 1000}'
     add_rules(

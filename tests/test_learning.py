@@ -110,6 +110,15 @@ def test_the_forecast_holds_up_on_sparse_zones(spark, data_dir):
     assert model <= min(baselines)
 
 
+def test_the_forecast_takes_neither_copies_nor_a_burst_for_a_rhythm(spark, data_dir):
+    trips, zones = read_tables(spark, data_dir, TRIPS, ZONES)
+    copied = trips.withColumn("copy", F.explode(F.lit(list(range(10)))))
+    with_burst = trips.union(literal_table(spark, TRIPS, [trip("parade")] * 2000))
+    for rows in (copied, with_burst):
+        model, *baselines = forecast_errors(rows, zones)
+        assert model <= 1.05 * min(baselines)
+
+
 def test_the_forecast_follows_busy_zones_with_rhythms_of_their_own(spark, zones):
     random = np.random.default_rng(6)
     trips = [

@@ -45,6 +45,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, whose true size Spark knows when it plans a join.
+
+    A small result can then be broadcast before the join's large side has been shuffled in vain.
+    """
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a plain scan among all cores ahead of costly work, if it has far fewer partitions.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
-from tripledger.execution import cached, checkpointed
+from tripledger.execution import cached, materialized
 from tripledger.jobs.ingest import ledger_changes, write_claims
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
@@ -37,7 +37,7 @@ def start_runs(store: Store, files: DataFrame) -> DataFrame:
     added = catalog.unregistered(files, registered)
     left_open = first_per_key(base.read(RUNS).where("state = 'RUNNING'"), ["dataset_id"], RUN_ORDER)
     new_run = runs.new_run(F.current_timestamp(), F.lit(f"commit {base.version + 1}"))
-    file_runs = checkpointed(
+    file_runs = materialized(
         files.select("source_sha256", F.col("row_count").alias("expected_input_count"))
         .join(union_all([registered, added]).select("source_sha256", "dataset_id"), "source_sha256")
         .join(left_open.select("dataset_id", F.struct("*").alias("open_run")), "dataset_id", "left")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.execution import checkpointed
+from tripledger.execution import materialized
 from tripledger.functions.times import duration_seconds, local_hour
 from tripledger.model import SOURCE_TIME_ZONE, TRIPS
 from tripledger.operators.keys import lookup
@@ -62,7 +62,7 @@ def _facts(trips: DataFrame) -> DataFrame:
 
 def fit(trips: DataFrame) -> DataFrame:
     """The model: how often each fact has each value in each context."""
-    return checkpointed(_facts(trips).groupBy(*CELL).count())
+    return materialized(_facts(trips).groupBy(*CELL).count())
 
 
 def _with_surprise(facts: DataFrame, model: DataFrame, in_model: bool) -> DataFrame:
@@ -93,7 +93,7 @@ def score(trips: DataFrame, model: DataFrame, in_model: bool = False) -> DataFra
     that score it, so that an oddity cannot vouch for itself.
     """
     # Surprises are worked out per distinct cell, so the trips pass through a single join.
-    cells = checkpointed(_with_surprise(model, model, in_model=True))
+    cells = _with_surprise(model, model, in_model=True)
     usual = cells.groupBy("fact").agg(F.expr("sum(count * bits) / sum(count) AS usual_bits"))
     if not in_model:
         cells = _with_surprise(fit(trips), model, in_model=False)
@@ -102,7 +102,7 @@ def score(trips: DataFrame, model: DataFrame, in_model: bool = False) -> DataFra
     }
     ranked = ", ".join(f"struct({f.name}_bits AS bits, '{f.name}' AS fact)" for f in FACTS)
     return (
-        lookup(_facts(trips), lookup(cells, usual, ["fact"]), CELL)
+        lookup(_facts(trips), materialized(lookup(cells, usual, ["fact"])), CELL)
         .groupBy(*TRIPS.key)
         .agg(*(F.expr(excess).alias(name) for name, excess in parts.items()))
         .withColumn("anomaly_score", F.expr(" + ".join(parts)))

@@ -13,6 +13,7 @@ from tripledger.functions.times import local_hour
 from tripledger.model import SOURCE_TIME_ZONE
 
 MAX_ITERATIONS = 1_000
+TOLERANCE = 1e-12
 SEEDS = range(20)
 
 
@@ -71,7 +72,7 @@ def _settled_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
     """Run k-means until no centre moves; start anew in the rare case that a cluster empties."""
     points = profiles.select(array_to_vector("profile").alias("features"))
     for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
         summary = model.summary
         if summary.numIter < MAX_ITERATIONS and sum(map(bool, summary.clusterSizes)) == clusters:
             return [centre.tolist() for centre in model.clusterCenters()]

@@ -2,8 +2,8 @@
 
 A zone's forecast is its own volume spread over the hours of the day. A busy zone's history shows
 its daily rhythm well; a quiet zone's is mostly noise, and the city's rhythm is the better guide.
-How far to trust each is estimated from the data: counts that vary no more than Poisson noise
-would are shrunk all the way (James-Stein).
+How far to trust each is estimated from the data (James-Stein): hours that differ from each other
+no more than one hour differs from day to day show no rhythm, and nor does a single burst.
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ from tripledger.functions.times import HOUR, hour_number, instant_literal
 from tripledger.operators.keys import lookup, with_figures
 
 
-def _trust(chi_square: Column, cells: Column | int) -> Column:
-    """The share of the counts' variation that noise does not explain, from 0 to 1."""
-    return F.greatest(1 - F.try_divide(F.lit(cells), chi_square), F.lit(0.0))
-
-
 def hourly_forecast(
     trips: DataFrame, zones: DataFrame, start: datetime, learn_days: int, forecast_days: int
 ) -> DataFrame:
@@ -31,8 +26,8 @@ def hourly_forecast(
 
     The `actual_trips` of those hours come along for comparison and affect no prediction.
     """
-    if min(learn_days, forecast_days) < 1:
-        raise InvalidArgument("learning and forecast must each span at least a day")
+    if learn_days < 2 or forecast_days < 1:
+        raise InvalidArgument("learning takes at least two days, and a forecast at least one")
     first_hour = hour_number(instant_literal(start))
     learn_hours, all_hours = 24 * learn_days, 24 * (learn_days + forecast_days)
 
@@ -45,7 +40,7 @@ def hourly_forecast(
         .groupBy("pickup_zone_id", (hour_number("pickup_at") - first_hour).alias("hour"))
         .agg(F.count("*").alias("actual_trips"))
     )
-    day = _typical_day(counts.where(F.col("hour") < learn_hours), zone_ids)
+    day = _typical_day(counts.where(F.col("hour") < learn_hours), zone_ids, learn_days)
     hours = zone_ids.selectExpr("*", f"explode(sequence({learn_hours}L, {all_hours - 1}L)) AS hour")
     return (
         with_figures(hours, ["pickup_zone_id", "hour"], counts)
@@ -60,23 +55,30 @@ def hourly_forecast(
     )
 
 
-def _typical_day(history: DataFrame, zone_ids: DataFrame) -> DataFrame:
+def _typical_day(history: DataFrame, zone_ids: DataFrame, days: int) -> DataFrame:
     """Per zone and hour of day, the `smoothed` number of trips over all learning days."""
     seen = history.groupBy("pickup_zone_id", F.expr("hour % 24 AS hour_of_day")).agg(
-        F.sum("actual_trips").alias("seen")
+        F.expr("sum(actual_trips) AS seen"),
+        # The variance of that sum, estimated from how the days differ.
+        F.expr(f"({days} * sum(pow(actual_trips, 2)) - pow(sum(actual_trips), 2)) / {days - 1} AS noise"),
     )
-    # Each window below holds the 24 hours of one zone.
-    zone = Window.partitionBy("pickup_zone_id")
     cells = zone_ids.selectExpr("*", "explode(sequence(0L, 23L)) AS hour_of_day")
     cells = with_figures(cells, ["pickup_zone_id", "hour_of_day"], seen)
-    city = cells.groupBy("hour_of_day").agg(F.sum("seen").alias("city"))
-    cells = lookup(cells, city, ["hour_of_day"]).withColumns(
-        {"city_mean": F.avg("city").over(zone), "zone_mean": F.avg("seen").over(zone)}
-    )
+    city = cells.groupBy("hour_of_day").agg(F.expr("sum(seen) AS city"), F.expr("sum(noise) AS city_noise"))
 
-    city_misfit = F.sum(F.expr("try_divide(pow(city - city_mean, 2), city_mean)")).over(zone)
-    swing = F.expr("coalesce(try_divide(city, city_mean) - 1, 0)")
-    cells = cells.withColumn("prior", F.col("zone_mean") * (1 + _trust(city_misfit, 23) * swing))
-    zone_misfit = F.sum(F.expr("try_divide(pow(seen - prior, 2), prior)")).over(zone)
-    smoothed = F.col("prior") + _trust(zone_misfit, 23) * F.expr("seen - prior")
-    return cells.select("pickup_zone_id", "hour_of_day", smoothed.alias("smoothed"))
+    # The window holds the 24 hours of one zone.
+    zone = Window.partitionBy("pickup_zone_id")
+
+    def shrunk(counts: str, noise: str, toward: str) -> Column:
+        gap = F.col(counts) - F.col(toward)
+        noise_share = F.try_divide(F.avg(noise).over(zone), F.var_samp(gap).over(zone))
+        return F.col(toward) + F.greatest(1 - noise_share, F.lit(0.0)) * gap
+
+    return (
+        lookup(cells, city, ["hour_of_day"])
+        .withColumns({"city_mean": F.avg("city").over(zone), "zone_mean": F.avg("seen").over(zone)})
+        .withColumn("city", shrunk("city", "city_noise", toward="city_mean"))
+        .withColumn("like_city", F.expr("coalesce(try_divide(zone_mean * city, city_mean), 0)"))
+        .withColumn("smoothed", shrunk("seen", "noise", toward="like_city"))
+        .select("pickup_zone_id", "hour_of_day", "smoothed")
+    )

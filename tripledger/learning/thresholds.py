@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.execution import checkpointed
+from tripledger.execution import materialized
 from tripledger.functions.times import duration_seconds
 from tripledger.operators.keys import lookup
 
@@ -44,7 +44,7 @@ def clipped_fares(trips: DataFrame, max_fares_per_task: int = MAX_FARES_PER_TASK
     The trips are first reduced to a histogram of distinct fares. A zone with few of those is
     then clipped in one task; a wider one is clipped by one distributed pass per step.
     """
-    histogram = checkpointed(
+    histogram = materialized(
         trips.where("fare_cents IS NOT NULL").groupBy("pickup_zone_id", "fare_cents").count()
     )
     zones = histogram.groupBy("pickup_zone_id").agg(
@@ -118,7 +118,7 @@ def _clip_in_passes(histogram: DataFrame) -> DataFrame:
             .withColumn("spread", spread("kept_count", "total", "squares"))
             .withColumn("drops", F.expr("least_fare < spread.lowest OR greatest_fare > spread.highest"))
         )
-        state = checkpointed(
+        state = materialized(
             moments.selectExpr(
                 "pickup_zone_id",
                 "kept_count",

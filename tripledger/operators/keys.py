@@ -48,9 +48,9 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Iterable[str]) -> DataF
 def lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "left") -> DataFrame:
     """Join many `rows` per key to the one or few rows that `other` has for it.
 
-    Spark broadcasts `other` if it measures small enough, and otherwise splits the partitions of
-    hot keys over many tasks. It declines to split when the join shares its shuffle with a
-    neighbouring aggregate or join on the same key, so this join is given a shuffle of its own.
+    Spark broadcasts `other` if it measures small enough, and otherwise splits partitions that
+    are large in bytes over many tasks. It declines to split when the join shares its shuffle with
+    a neighbouring aggregate or join on the same key, so this join is given a shuffle of its own.
     """
     fresh = {name: f"element_at(array({name}), 1) AS {name}" for name in key}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.execution import checkpointed
+from tripledger.execution import materialized
 from tripledger.operators.keys import lookup
 
 # Inside a struct, null equals null in joins as well.
@@ -47,7 +47,7 @@ def dataset_groups(trips: DataFrame) -> DataFrame:
     """
     holdings = _with_ride(trips).groupBy(*RIDE, "dataset_id").count()
     owners = holdings.groupBy(*RIDE).agg(F.min("dataset_id").alias("owner"))
-    links = checkpointed(
+    links = materialized(
         lookup(holdings, owners, RIDE)
         .groupBy("dataset_id", "owner")
         .agg(F.expr("sum(count) AS trips"), F.expr("count_if(dataset_id = owner) AS rides"))
@@ -75,7 +75,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("high <> low")
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges
 
 

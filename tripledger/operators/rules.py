@@ -75,12 +75,14 @@ def trip_matches(kind: Column, threshold: Column) -> Column:
 def evaluate(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """Test each trip against each rule version from `with_thresholds`; the verdict is `is_caught`.
 
-    Trips meet rules by an equi-join on the kind. While the rule table measures small, Spark
-    broadcasts it, and trips are tested where they are read.
+    Trips meet rules by an equi-join with one lane per kind. While the rule table measures small,
+    Spark broadcasts it, and trips are tested where they are read. Versions of an unknown kind
+    share the first lane and catch nothing.
     """
-    kinds = F.explode(F.lit([kind.name for kind in RULE_KINDS]))
-    caught = trip_matches(F.col("kind"), F.col("threshold"))
-    return trips.withColumn("kind", kinds).join(rules, "kind").withColumn("is_caught", caught)
+    lanes = F.explode(F.lit(list(range(len(RULE_KINDS)))))
+    in_lanes = rules.withColumn("lane", F.zeroifnull(_by_kind(F.col("kind"), RULE_KINDS.index)))
+    paired = trips.drop("kind").withColumn("lane", lanes).join(in_lanes, "lane").drop("lane")
+    return paired.withColumn("is_caught", trip_matches(F.col("kind"), F.col("threshold")))
 
 
 def latest_versions(rules: DataFrame) -> DataFrame:

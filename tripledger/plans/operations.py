@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.execution import checkpointed, work_folder
+from tripledger.execution import materialized, work_folder
 from tripledger.functions.times import instant_literal
 from tripledger.model import OFFSET_SAMPLES, RAW_EVENTS, REQUESTS
 from tripledger.operators import lag, latency, log_admin
@@ -60,7 +60,7 @@ def log_retention_expiry(
 ) -> DataFrame:
     """Write the log without its expired records, and show which groups had not read them."""
     records, samples = read_tables(spark, data_dir, RAW_EVENTS, OFFSET_SAMPLES)
-    cuts = checkpointed(log_admin.retention_cuts(records, retention))
+    cuts = materialized(log_admin.retention_cuts(records, retention))
     EventLog(spark, work_folder(spark, "log")).append(log_admin.retained(records, cuts))
     return log_admin.unread_losses(records, cuts, samples)
 

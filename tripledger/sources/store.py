@@ -117,7 +117,7 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.store.spark, table)
+            return empty_table(self.store.spark, table).selectExpr("*", "0L AS _version")
         # The store's own folders are named relative to it, adopted ones by their URI.
         paths = [name if ":" in name else self.store.folder.path(name) for name in folders]
         return self.store.spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
 
 from tripledger.errors import UnusableSource
-from tripledger.execution import checkpointed
+from tripledger.execution import materialized
 from tripledger.functions.amounts import floor_div
 from tripledger.functions.times import to_utc_clock
 from tripledger.model import SOURCE_TRIPS, SOURCE_VALUES
@@ -48,7 +48,7 @@ class TripFiles:
         footer = F.pandas_udf(_describe_footers, _FOOTER_SCHEMA)("file_path")
         files = checksums.file_checksums(spark, folder, PATTERN)
         described = files.withColumn("footer", footer).select(*files.columns, "footer.*")
-        return cls(folder, checkpointed(described))
+        return cls(folder, materialized(described))
 
     def supported(self) -> DataFrame:
         return self.manifest.where("missing_columns IS NULL")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.errors import Conflict
 from tripledger.sources.store import Snapshot, Store
 
+MAX_CONFLICTS = 5
+
 
 class Consumer(ABC):
     """Applies each batch of a stream to a store in one commit.
@@ -39,7 +43,7 @@ class Consumer(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._apply_despite_conflicts)
             .option("checkpointLocation", self.store.folder.path(f"_positions/{self.name}"))
             .trigger(**trigger)
             .start()
@@ -49,3 +53,10 @@ class Consumer(ABC):
         """Read until nothing is left unread, and return the store's state then."""
         self.start(stream).awaitTermination()
         return self.store.latest()
+
+    def _apply_despite_conflicts(self, batch: DataFrame, _batch_id: int) -> None:
+        """Start a batch over if, say, a rule was changed or a run ended while it was at work."""
+        for _ in range(MAX_CONFLICTS):
+            with suppress(Conflict):
+                return self.apply(batch)
+        return self.apply(batch)

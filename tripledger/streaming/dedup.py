@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ FILTERED_TRIPS = Table(
     columns={**FIRST_TRIPS.columns, "source_sha256": "string"},
     revisable=True,
 )
+_TRIP_CONTENT = [field.column for field in TRIP_FIELDS]
 
 
 class ExactDeduplicator(Consumer):
@@ -67,12 +71,21 @@ class BoundedDeduplicator(Consumer):
         self.memory = memory
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        trips = sound_trips(stream).select(*FILTERED_TRIPS.columns)
         return (
-            sound_trips(stream)
-            .select(*FILTERED_TRIPS.columns, F.current_timestamp().alias("arrived_at"))
+            trips.mapInArrow(_without_nearby_repeats, trips.schema)
+            .withColumn("arrived_at", F.current_timestamp())
             .withWatermark("arrived_at", self.memory)
-            .dropDuplicatesWithinWatermark([field.column for field in TRIP_FIELDS])
+            .dropDuplicatesWithinWatermark(_TRIP_CONTENT)
         )
 
     def apply(self, batch: DataFrame) -> None:
         self.store.latest().commit({FILTERED_TRIPS: batch})
+
+
+def _without_nearby_repeats(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream deduplication has no step before its shuffle. This one thins out a flood of copies."""
+    for chunk in chunks:
+        placed = pa.table(chunk).append_column("place", pa.arange(0, len(chunk)))
+        firsts = placed.group_by(_TRIP_CONTENT, use_threads=False).aggregate([("place", "min")])
+        yield chunk.take(firsts["place_min"].combine_chunks())
