@@ -91,8 +91,7 @@ def test_inspection_counts_repeated_rows_once(spark, zones):
 def test_gaps_in_row_numbers_shrink_neither_batches_nor_slices(spark, zones):
     numbers = [0, 63, 64, 20_000, 20_001, 2**40, 2**63 - 1]
     source = literal_table(spark, SOURCE_TRIPS, [source_row(number) for number in numbers * 2])
-    events = normalize.normalize(normalize.distinct_rows(source), zones)
-    batches = inspection.delivery_batches(events, 3)
+    batches = inspection.delivery_batches(source, zones, 3)
     assert tuples(batches, "batch_number", "first_row_number", "last_row_number", "trip_rows") == [
         (0, 0, 64, 3),
         (1, 20_000, 2**40, 3),
@@ -106,4 +105,4 @@ def test_gaps_in_row_numbers_shrink_neither_batches_nor_slices(spark, zones):
     assert tuples(inspection.file_row_counts(source), "row_count") == [(7,)]
     for size in (0, 501):
         with pytest.raises(InvalidArgument):
-            inspection.delivery_batches(events, size)
+            inspection.delivery_batches(source, zones, size)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
-from tripledger.execution import cached, materialized
+from tripledger.execution import checkpointed, materialized
 from tripledger.jobs.ingest import ledger_changes, write_claims
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
@@ -21,7 +21,7 @@ from tripledger.sources.trip_files import TripFiles
 
 def source_files(source: DataFrame) -> DataFrame:
     """Describe the files of a table of source rows, which keeps neither their names nor sizes."""
-    return inspection.file_row_counts(source).selectExpr(
+    return checkpointed(inspection.file_row_counts(source)).selectExpr(
         "*", "concat(source_sha256, '.parquet') AS filename", "0L AS source_size_bytes"
     )
 
@@ -102,8 +102,7 @@ def cancel_runs(store: Store, chosen: DataFrame) -> Snapshot:
 def replay_rows(store: Store, source: DataFrame, zones: DataFrame) -> Snapshot:
     """Replay every file in a table of source rows. Doing so again changes no total."""
     events = normalize.normalize(normalize.distinct_rows(source), zones)
-    with cached(source_files(source)) as files:
-        file_runs = start_runs(store, files)
+    file_runs = start_runs(store, source_files(source))
     deliver(store, events, file_runs, order=())
     return complete_runs(store, file_runs)
 

@@ -80,12 +80,18 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     return numbered(rows, ["source_sha256"], ["source_row_number"], blocks)
 
 
-def delivery_batches(events: DataFrame, batch_size: int = MAX_BATCH_SIZE) -> DataFrame:
-    """Cut each file into units of `batch_size` events, trips and rejections counted together."""
+def events_in_file_order(source: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each distinct source row as an event, with its `position` and its file's `group_size`."""
+    placed = in_file_order(normalize.distinct_rows(source))
+    return normalize.normalize(placed, zones, keep=["position", "group_size"])
+
+
+def delivery_batches(source: DataFrame, zones: DataFrame, batch_size: int = MAX_BATCH_SIZE) -> DataFrame:
+    """Cut each file into units of `batch_size` rows, trips and rejections counted together."""
     if not 1 <= batch_size <= MAX_BATCH_SIZE:
         raise InvalidArgument(f"batch size must be between 1 and {MAX_BATCH_SIZE}")
     return (
-        in_file_order(events)
+        events_in_file_order(source, zones)
         .groupBy("source_sha256", F.expr(f"position DIV {batch_size} AS batch_number"))
         .agg(
             F.expr("min(source_row_number) AS first_row_number"),

@@ -128,11 +128,12 @@ def with_faults(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return rows.withColumns(faults).drop("pickup_approved", "dropoff_approved")
 
 
-def normalize(rows: DataFrame, zones: DataFrame) -> DataFrame:
+def normalize(rows: DataFrame, zones: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One event per source row: a TRIP with its values, or a SOURCE_REJECTION with its reason.
 
     `rows` holds `source_sha256`, `source_row_number` and the six required columns; it may be a
-    stream. `zones` holds each approved `location_id` once.
+    stream. Its other columns are dropped unless named in `keep`. `zones` holds each approved
+    `location_id` once.
     """
     judged = with_faults(rows, zones).withColumns(
         {
@@ -142,6 +143,7 @@ def normalize(rows: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return judged.selectExpr(
         *SOURCE_ROW,
+        *keep,
         "event_id",
         "if(fault IS NULL, 'TRIP', 'SOURCE_REJECTION') AS kind",
         *(f"if(fault IS NULL, {name}, NULL) AS {name}" for name in TRIP_VALUES),

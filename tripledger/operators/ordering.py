@@ -126,8 +126,10 @@ def seek(
     before an equal item. This answers any number of range lookups in one sort, where a join on
     the group would pair every probe with every item.
     """
-    merged = union_all([items.withColumn("_item", F.lit(1)), probes.withColumn("_item", F.lit(0))])
-    placed = running(merged, group, [*order, "_item"], position=sum_before(F.col("_item")))
+    # Equal probes may stand in any order, and a hash lets a crowd of them span several blocks.
+    scattered = probes.selectExpr("*", "0 AS _item", "hash(*) AS _scatter")
+    merged = union_all([items.selectExpr("*", "1 AS _item"), scattered])
+    placed = running(merged, group, [*order, "_item", "_scatter"], position=sum_before(F.col("_item")))
     return (
         placed.where("_item = 1").select(*items.columns, "position"),
         placed.where("_item = 0").select(*probes.columns, "position"),

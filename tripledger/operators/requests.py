@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.cursors import decode_cursor, encode_cursor
 from tripledger.functions.evaluation import once
-from tripledger.functions.times import DAY, utc_date
-from tripledger.model import TOTALS
+from tripledger.functions.times import DAY, HOUR, hour_number, hour_start
+from tripledger.model import HOURLY_TOTALS, TOTALS
 from tripledger.operators.catalog import with_run_status
 from tripledger.operators.keys import flag_present, lookup, union_all, with_figures
-from tripledger.operators.ordering import running, seek, sum_before
+from tripledger.operators.ordering import integer_blocks, running, seek, sum_before
 from tripledger.operators.totals import average_fare
 
 
@@ -116,19 +116,14 @@ def range_totals(requests: DataFrame, datasets: DataFrame, totals: DataFrame) ->
         ["dataset_id"],
         "inner",
     )
-    edges = union_all([asked.where("pickup_zone_id IS NOT NULL"), of_all_zones]).selectExpr(
-        "request_id", *series, _RANGE_EDGES
-    )
-    probed = running(
-        union_all([needed, edges]),
-        series,
-        ["pickup_hour_utc", F.asc_nulls_last("request_id")],
-        F.trunc(utc_date("pickup_hour_utc"), "month"),
-        # A running total may pass 64 bits although no range does.
-        **{name: sum_before(F.col(name).cast("decimal(20, 0)")) for name in TOTALS},
+    next_hour = hour_start(F.timestamp_micros(F.unix_micros("pickup_hour_utc") + HOUR - 1))
+    edges = (
+        union_all([asked.where("pickup_zone_id IS NOT NULL"), of_all_zones])
+        .selectExpr("request_id", *series, _RANGE_EDGES)
+        .withColumn("pickup_hour_utc", next_hour)
     )
     covered = (
-        probed.where("request_id IS NOT NULL")
+        lookup(edges, _totals_before(edges, needed), HOURLY_TOTALS.key)
         .groupBy("request_id", "pickup_zone_id")
         .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in TOTALS))
         .groupBy("request_id")
@@ -142,6 +137,16 @@ def range_totals(requests: DataFrame, datasets: DataFrame, totals: DataFrame) ->
     )
 
 
+def _totals_before(probes: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each dataset, zone and hour that either input has, the sums of all earlier hours."""
+    *series, hour = HOURLY_TOTALS.key
+    # A running total may pass 64 bits although no range does.
+    wide = (F.expr(f"CAST(sum({name}) AS decimal(20, 0)) AS {name}") for name in TOTALS)
+    hours = union_all([totals, probes]).groupBy(*series, hour).agg(*wide)
+    sums = {name: sum_before(F.col(name)) for name in TOTALS}
+    return running(hours, series, [hour], integer_blocks(hour_number(hour)), **sums)
+
+
 def rejection_pages(requests: DataFrame, datasets: DataFrame, rejections: DataFrame) -> DataFrame:
     """Answer LIST_REJECTIONS requests with the newest rejections below their cursor.
 

@@ -16,10 +16,14 @@ from tripledger.sources.tables import read_source_rows, read_table, stream_table
 from tripledger.streaming.live_totals import ARRIVAL_TOTALS, SourceArrivals
 
 
-def source_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct source row as a trip or a rejection, with all that a ledger needs of it."""
-    rows = normalize.distinct_rows(read_source_rows(spark, data_dir))
-    return normalize.normalize(rows, read_table(spark, data_dir, ZONES))
+def source_and_zones(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_source_rows(spark, folder), read_table(spark, folder, ZONES)
+
+
+def source_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct source row of a data folder as a trip or a rejection."""
+    source, zones = source_and_zones(spark, folder)
+    return normalize.normalize(normalize.distinct_rows(source), zones)
 
 
 def trip_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +48,15 @@ def inspect_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every kind of fault per file, not only each row's first."""
-    rows = normalize.distinct_rows(read_source_rows(spark, data_dir))
-    return inspection.quality_profile(rows, read_table(spark, data_dir, ZONES))
+    source, zones = source_and_zones(spark, data_dir)
+    return inspection.quality_profile(normalize.distinct_rows(source), zones)
 
 
 def replay_batches(
     spark: SparkSession, data_dir: str, batch_size: int = inspection.MAX_BATCH_SIZE
 ) -> DataFrame:
     """The bounded units in which each file would be delivered."""
-    return inspection.delivery_batches(source_events(spark, data_dir), batch_size)
+    return inspection.delivery_batches(*source_and_zones(spark, data_dir), batch_size)
 
 
 def source_first_rows(

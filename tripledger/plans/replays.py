@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.execution import cached, work_folder
+from tripledger.execution import materialized, work_folder
 from tripledger.jobs import replay
 from tripledger.model import (
     ALERTS,
@@ -17,15 +17,14 @@ from tripledger.model import (
     RUN_ORDER,
     RUNS,
     TOTALS,
-    ZONES,
 )
 from tripledger.operators import inspection, reconcile, runs
 from tripledger.operators.keys import first_per_key, lookup, union_all, with_figures
-from tripledger.plans.intake import source_events
+from tripledger.plans.intake import source_and_zones, source_events
 from tripledger.sources.event_log import EventLog
 from tripledger.sources.reports import write_report
 from tripledger.sources.store import Store, working_store
-from tripledger.sources.tables import read_source_rows, read_table, read_tables
+from tripledger.sources.tables import read_source_rows, read_tables
 from tripledger.streaming.replay import replay_through
 
 _ENVELOPE_HEAD = "kind string, trip struct<RunID string>, rejection struct<RunID string>"
@@ -34,8 +33,7 @@ _ENVELOPE_HEAD = "kind string, trip struct<RunID string>, rejection struct<RunID
 def replay_end_to_end(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The main job: replay all files into a store and return its hourly totals per file and zone."""
     store = Store(spark, store_root) if store_root else working_store(spark)
-    source, zones = read_source_rows(spark, data_dir), read_table(spark, data_dir, ZONES)
-    done = replay.replay_rows(store, source, zones)
+    done = replay.replay_rows(store, *source_and_zones(spark, data_dir))
     return lookup(done.read(HOURLY_TOTALS), done.read(DATASETS), ["dataset_id"], "inner").select(
         "source_sha256", "pickup_zone_id", "pickup_hour_utc", *TOTALS
     )
@@ -56,22 +54,21 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Every step reads its state from storage, as it would in a new process.
     """
     store = working_store(spark)
-    with (
-        cached(replay.source_files(read_source_rows(spark, data_dir))) as files,
-        cached(inspection.in_file_order(source_events(spark, data_dir))) as events,
-    ):
-
-        def send(file_runs: DataFrame, thirds: int) -> None:
-            sent = events.where(f"position < group_size * {thirds} DIV 3")
-            replay.deliver(store, sent, file_runs, order=())
-
-        first = replay.start_runs(store, files)
-        send(first, thirds=1)
-        restarted = store.latest()
-        send(runs.open_runs(restarted.read(RUNS), restarted.read(DATASETS)), thirds=2)
-        replay.cancel_runs(store, first)
-        second = replay.start_runs(store, files)
-        send(second, thirds=3)
+    source, zones = source_and_zones(spark, data_dir)
+    files = replay.source_files(source)
+    events = materialized(inspection.events_in_file_order(source, zones))
+
+    def send(file_runs: DataFrame, thirds: int) -> None:
+        sent = events.where(f"position < group_size * {thirds} DIV 3")
+        replay.deliver(store, sent, file_runs, order=())
+
+    first = replay.start_runs(store, files)
+    send(first, thirds=1)
+    restarted = store.latest()
+    send(runs.open_runs(restarted.read(RUNS), restarted.read(DATASETS)), thirds=2)
+    replay.cancel_runs(store, first)
+    second = replay.start_runs(store, files)
+    send(second, thirds=3)
     done = replay.complete_runs(store, second)
 
     both = union_all(
@@ -106,8 +103,8 @@ def replay_through_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system in stream mode, and report per file from the stored tables."""
     log = EventLog(spark, work_folder(spark, "log"))
     core, alerting = working_store(spark), working_store(spark, data_dir, RULES)
-    with cached(replay.source_files(read_source_rows(spark, data_dir))) as files:
-        done = replay_through(log, files, source_events(spark, data_dir), core, alerting)
+    files = replay.source_files(read_source_rows(spark, data_dir))
+    done = replay_through(log, files, source_events(spark, data_dir), core, alerting)
     alerted = alerting.latest().read(ALERTS).groupBy("dataset_id").agg(F.expr("count(*) alert_count"))
     return with_figures(replay.run_report(done), ["dataset_id"], alerted).select(
         "source_sha256",

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripledger.execution import cached
 from tripledger.jobs.totals import raised_totals
-from tripledger.model import HOURLY_TOTALS, QUARANTINE, SOURCE_ROW, TOTALS, Table
+from tripledger.model import HOURLY_TOTALS, QUARANTINE, SOURCE_ROW, TOTALS, TRIP_VALUES, Table
 from tripledger.operators import normalize
 from tripledger.operators.keys import absent_from
 from tripledger.operators.totals import sliding_totals
@@ -34,7 +34,7 @@ ARRIVAL_TOTALS = Table(
     columns={"pickup_zone_id": "bigint", "pickup_hour_utc": "timestamp", **TOTALS},
     revisable=True,
 )
-ARRIVED_ROWS = Table("arrived_rows", key=tuple(SOURCE_ROW), columns=SOURCE_ROW)
+ARRIVED_ROWS = Table("arrived_rows", key=tuple(SOURCE_ROW), columns={**QUARANTINE.columns, **TRIP_VALUES})
 
 
 class ProvisionalTotals(ExactDeduplicator):
@@ -77,11 +77,13 @@ class SourceArrivals(Consumer):
         base = self.store.latest()
         seen = base.read_for(ARRIVED_ROWS, batch)
         unseen = absent_from(normalize.distinct_rows(batch), seen, ARRIVED_ROWS.key)
-        with cached(normalize.normalize(unseen, self.zones)) as events:
-            base.commit(
-                {
-                    ARRIVED_ROWS: events,
-                    QUARANTINE: normalize.rejected(events),
-                    ARRIVAL_TOTALS: raised_totals(base, normalize.accepted(events), ARRIVAL_TOTALS),
-                }
-            )
+        events = normalize.normalize(unseen, self.zones)
+        arrived = base.stage(ARRIVED_ROWS, events, F.col("kind"), ["TRIP", "SOURCE_REJECTION"])
+        trips = arrived.only("TRIP").read(ARRIVED_ROWS)
+        base.commit(
+            {
+                ARRIVED_ROWS: arrived,
+                QUARANTINE: arrived.only("SOURCE_REJECTION"),
+                ARRIVAL_TOTALS: raised_totals(base, trips, ARRIVAL_TOTALS),
+            }
+        )
