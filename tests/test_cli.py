@@ -60,4 +60,14 @@ def test_queries_by_name_and_errors_as_exit_status(spark, command, data_dir, tmp
     command(f"query rule_catalog --data {data_dir} --output @report")
     assert spark.read.json(str(tmp_path / "report")).count() == 16
     command(f"query nothing --data {data_dir}", status=1)
+    command(f"query rule_catalog --data {data_dir} --keep @nothing", status=1)
     command("inspect --files @in --zones @zones.csv", status=1)
+    write_trip_file(tmp_path / "other.parquet", [{"trip_distance": 1.0}])
+    command("complete --files @other.parquet --store @core", status=1)
+
+
+def test_a_query_goes_on_from_the_tables_it_kept(command, data_dir):
+    seed = f"query rule_seed_defaults --data {data_dir} --keep @rules"
+    first, second = command(seed), command(seed)
+    assert len(first) == len(second)
+    assert any(rule["is_new"] for rule in first) and not any(rule["is_new"] for rule in second)

@@ -84,8 +84,12 @@ def test_each_file_is_read_with_its_own_column_types(spark, zones, tmp_path):
 
 def test_a_folder_of_refused_files_is_reported_rather_than_failed(spark, zones, tmp_path):
     write_trip_file(tmp_path / "other.parquet", [{"trip_distance": 1.0}])
-    [row] = records(intake.inspect(TripFiles.scan(spark, str(tmp_path)), zones))
-    assert row["total_rows"] is None and row["missing_columns"].startswith("dolocationid, fare_amount")
+    (tmp_path / "text.parquet").write_text("not Parquet, on purpose")
+    report = records(intake.inspect(TripFiles.scan(spark, str(tmp_path)), zones), "file_name")
+    assert [(row["total_rows"], len(row["missing_columns"].split(", "))) for row in report] == [
+        (None, 5),
+        (None, 6),
+    ]
 
 
 def test_landing_writes_rows_and_a_manifest(spark, tmp_path):

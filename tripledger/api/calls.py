@@ -35,7 +35,7 @@ class Page(NamedTuple):
 def checked_uuid(text: str) -> str:
     if not _UUID.fullmatch(text):
         raise InvalidArgument(f"{text!r} is not a UUID")
-    return text
+    return text.lower()
 
 
 def checked_limit(limit: int | None, bounds: PageLimit) -> int:

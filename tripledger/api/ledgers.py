@@ -143,7 +143,7 @@ class Ledgers:
         self, dataset_id: str, limit: int | None = None, cursor: str | None = None
     ) -> Page:
         count = checked_limit(limit, REJECTION_LIMIT)
-        self.get_dataset(dataset_id)
+        dataset_id = self.get_dataset(dataset_id).dataset_id
         rejections = matching(self.store.latest().read(REJECTIONS), dataset_id=dataset_id)
         newest = calls.newest_below(rejections, "rejected_at", rejection_key(), cursor, count)
         return calls.as_page(newest, count)

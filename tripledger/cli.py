@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import plans
-from tripledger.errors import InvalidArgument, TripLedgerError
+from tripledger.errors import InvalidArgument, TripLedgerError, UnusableSource
 from tripledger.jobs import admin, intake, recovery, replay, totals
 from tripledger.model import ALERTS_GROUP, ANALYTICS_GROUP, CONSUMER_OFFSETS
 from tripledger.operators import lag, log_admin
@@ -47,6 +47,15 @@ def named_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def _files(spark: SparkSession, args: Namespace) -> TripFiles:
+    files = TripFiles.scan(spark, args.files)
+    for refused in files.manifest.where("missing_columns IS NOT NULL").toLocalIterator():
+        print(f"skipping {refused.file_name}: it lacks {refused.missing_columns}", file=sys.stderr)
+    if files.supported().isEmpty():
+        raise UnusableSource(f"there is no usable trip file under {args.files}")
+    return files
+
+
 def _zones(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.zones.endswith(".csv"):
         return spark.read.parquet(args.zones)
@@ -68,13 +77,13 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay trip files straight into a store."""
-    files = TripFiles.scan(spark, args.files)
+    files = _files(spark, args)
     return replay.run_report(replay.replay_files(Store(spark, args.store), files, _zones(spark, args)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Open runs for trip files and publish their rows to the log."""
-    files = TripFiles.scan(spark, args.files)
+    files = _files(spark, args)
     events = files.events(_zones(spark, args))
     file_runs = replay.start_runs(Store(spark, args.store), files.for_catalog())
     _log(spark, args).publish(replay.under_runs(events, file_runs))
@@ -97,7 +106,7 @@ def _consume_alerts(spark: SparkSession, args: Namespace) -> None:
 
 def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
     """Complete the open runs that have an outcome for every row of their trip file."""
-    files = TripFiles.scan(spark, args.files).for_catalog()
+    files = _files(spark, args).for_catalog()
     return replay.run_report(replay.complete_files(Store(spark, args.store), files))
 
 
@@ -135,7 +144,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     known = named_plans()
     if args.name not in known:
         raise InvalidArgument(f"no query is called {args.name}; try {', '.join(sorted(known))}")
-    return known[args.name](spark, args.data)
+    query = known[args.name]
+    if not args.keep:
+        return query(spark, args.data)
+    if "output" not in inspect.signature(query).parameters:
+        raise InvalidArgument(f"{args.name} writes nothing that could be kept")
+    return query(spark, args.data, output=args.keep)
 
 
 _OPTIONS = {
@@ -151,6 +165,7 @@ _OPTIONS = {
     "--group": {"help": "the consumer group"},
     "--interval": {"help": "keep running, e.g. '10 seconds'; without it, stop at the log's end"},
     "--to": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time with offset"},
+    "--keep": {"help": "where the query puts the tables and reports that it writes on its way"},
     "--output": {"help": "write the result as JSON to this new folder instead of printing it"},
 }
 _SOURCE = ("--files", "--zones", "--zones-sha256")
@@ -166,7 +181,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backup": (_backup, ["--store", "--backup", "--output"]),
     "restore": (_restore, ["--backup", "--target"]),
     "rewind": (_rewind, ["--store", "--to", "--target"]),
-    "query": (_query, ["name", "--data", "--output"]),
+    "query": (_query, ["name", "--data", "--keep", "--output"]),
 }
 
 

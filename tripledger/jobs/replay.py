@@ -108,7 +108,7 @@ def replay_rows(store: Store, source: DataFrame, zones: DataFrame) -> Snapshot:
 
 
 def replay_files(store: Store, files: TripFiles, zones: DataFrame) -> Snapshot:
-    """Replay every supported trip file. Nothing of it is committed if a file changes meanwhile."""
+    """Replay every supported trip file. No row is committed if a file changes meanwhile."""
     events = files.events(zones)
     file_runs = start_runs(store, files.for_catalog())
     deliver(store, events, file_runs, order=(), check=files.verify_unchanged)

@@ -12,22 +12,22 @@ from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_table, read_tables
 
 
-def rule_seed_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_seed_defaults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rule table after the default rules that it lacked were added."""
-    store = working_store(spark, data_dir, RULES)
+    store = working_store(spark, data_dir, RULES, root=output)
     added = admin.seed_rules(store)
     return flag_present(store.latest().read(RULES), added, RULES.key, "is_new").drop("created_at")
 
 
-def rule_create_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_create_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store valid rule definitions under the version asked for or the next one."""
-    store = working_store(spark, data_dir, RULES)
+    store = working_store(spark, data_dir, RULES, root=output)
     return admin.create_rules(store, read_table(spark, data_dir, REQUESTS)).drop("created_at")
 
 
-def rule_set_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_set_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enable and disable rule versions as requested."""
-    store = working_store(spark, data_dir, RULES)
+    store = working_store(spark, data_dir, RULES, root=output)
     return admin.switch_rules(store, read_table(spark, data_dir, REQUESTS)).drop("received_at")
 
 
@@ -41,9 +41,9 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.backtest(*read_tables(spark, data_dir, TRIPS, RULES))
 
 
-def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the alerts that outages or newer rules left missing, and return them."""
-    store = working_store(spark, data_dir, RULES, ALERTS)
+    store = working_store(spark, data_dir, RULES, ALERTS, root=output)
     return alerting.backfill(store, read_table(spark, data_dir, TRIPS)).drop("created_at")
 
 

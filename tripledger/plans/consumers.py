@@ -41,8 +41,10 @@ from tripledger.streaming.analytics import AnalyticsConsumer
 from tripledger.streaming.drills import Playback, crash
 
 
-def _analytics(spark: SparkSession, data_dir: str, group: str = ANALYTICS_GROUP) -> AnalyticsConsumer:
-    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS)
+def _analytics(
+    spark: SparkSession, data_dir: str, root: str | None = None, group: str = ANALYTICS_GROUP
+) -> AnalyticsConsumer:
+    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS, root=root)
     return AnalyticsConsumer(store, group)
 
 
@@ -55,30 +57,31 @@ def _playback(spark: SparkSession, data_dir: str, segments: int = 2) -> Playback
 
 
 def stream_analytics_consumer(
-    spark: SparkSession, data_dir: str, consumer_group: str = ANALYTICS_GROUP
+    spark: SparkSession, data_dir: str, consumer_group: str = ANALYTICS_GROUP, output: str | None = None
 ) -> DataFrame:
     """The hourly totals of the whole trip ledger once the log has been applied to it."""
-    return stored_totals(_analytics(spark, data_dir, consumer_group).drain(_log(spark, data_dir)))
+    consumer = _analytics(spark, data_dir, output, consumer_group)
+    return stored_totals(consumer.drain(_log(spark, data_dir)))
 
 
-def stream_analytics_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_analytics_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that the analytics consumer quarantines."""
-    done = _analytics(spark, data_dir).drain(_log(spark, data_dir))
+    done = _analytics(spark, data_dir, output).drain(_log(spark, data_dir))
     return done.read(DEAD_LETTERS).drop("failed_at")
 
 
-def stream_analytics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_analytics_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: crash the analytics consumer on both sides of a commit. Returns the added outcomes."""
-    consumer, log = _analytics(spark, data_dir), _playback(spark, data_dir)
+    consumer, log = _analytics(spark, data_dir, output), _playback(spark, data_dir)
     before = consumer.store.latest()
     crash(consumer, log.advance(), "before_commit")
     crash(consumer, log.stream(), "after_commit")
     return consumer.drain(log.finish()).read(OUTCOMES, since=before).drop("recorded_at")
 
 
-def stream_drain_and_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drain_and_complete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drain the log, then complete the open runs that have as many outcomes as their clients say."""
-    consumer = _analytics(spark, data_dir)
+    consumer = _analytics(spark, data_dir, output)
     drained = consumer.drain(_log(spark, data_dir))
     expected = runs.expected_counts(read_table(spark, data_dir, REQUESTS))
     done = complete_runs(consumer.store, expected)
@@ -90,9 +93,9 @@ def stream_drain_and_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_full_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_full_log_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: the ledgers' sizes before the log, after it, and after a new consumer read it again."""
-    first = _analytics(spark, data_dir)
+    first = _analytics(spark, data_dir, output)
     second = AnalyticsConsumer(first.store, "analytics-replay")
     passes = [first.store.latest(), *(each.drain(_log(spark, data_dir)) for each in (first, second))]
 
@@ -111,32 +114,33 @@ def stream_full_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_consumer(
-    spark: SparkSession, data_dir: str, consumer_group: str = ALERTS_GROUP
+    spark: SparkSession, data_dir: str, consumer_group: str = ALERTS_GROUP, output: str | None = None
 ) -> DataFrame:
     """The alerts that the log adds to the stored ones."""
-    store = working_store(spark, data_dir, RULES, ALERTS)
+    store = working_store(spark, data_dir, RULES, ALERTS, root=output)
     before = store.latest()
     done = AlertConsumer(store, consumer_group).drain(_log(spark, data_dir))
     added = absent_from(done.read(ALERTS, since=before), before.read(ALERTS), ALERTS.key)
     return added.drop("created_at")
 
 
-def stream_alert_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that the alert consumer cannot read."""
-    done = AlertConsumer(working_store(spark)).drain(_log(spark, data_dir))
+    done = AlertConsumer(working_store(spark, root=output)).drain(_log(spark, data_dir))
     return done.read(ALERT_DEAD_LETTERS).drop("failed_at")
 
 
-def stream_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: crash the alert consumer after a commit. Returns its outcome per log position."""
-    consumer, log = AlertConsumer(working_store(spark, data_dir, RULES)), _playback(spark, data_dir)
+    consumer = AlertConsumer(working_store(spark, data_dir, RULES, root=output))
+    log = _playback(spark, data_dir)
     crash(consumer, log.advance(), "after_commit")
     return consumer.drain(log.finish()).read(ALERT_OUTCOMES)
 
 
-def stream_alerts_rule_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts_rule_rollout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each enabled rule version saw and raised of the records published since it exists."""
-    consumer = RolloutConsumer(working_store(spark, data_dir, RULES))
+    consumer = RolloutConsumer(working_store(spark, data_dir, RULES, root=output))
     consumer.drain(_log(spark, data_dir))
     return consumer.report()
 

@@ -33,7 +33,7 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*POSITION, "status", *envelope.EVENT_COLUMNS).distinct()
 
 
-def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each decodable record's first field fault. Faulty ones are written apart, with payloads."""
     checked = (
         envelope.validate(_log(spark, data_dir))
@@ -47,7 +47,7 @@ def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
     )
-    path = work_folder(spark, "validation")
+    path = output or work_folder(spark, "validation")
     checked.write.partitionBy("verdict").parquet(path)
     return spark.read.schema(checked.schema).parquet(path).select(*POSITION, "kind", "fault")
 
@@ -74,15 +74,15 @@ def delivery_ack_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.acknowledgements(_resolved(spark, data_dir))
 
 
-def trip_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_ledger_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert the log's trips that the trip ledger lacks, and return them."""
-    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS)
+    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, root=output)
     return ingest.merge_ledger(store, TRIPS, _log(spark, data_dir)).drop("ingested_at")
 
 
-def rejection_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_ledger_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert the log's rejections that the rejection ledger lacks, and return them."""
-    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, REJECTIONS)
+    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, REJECTIONS, root=output)
     added = ingest.merge_ledger(store, REJECTIONS, _log(spark, data_dir))
     return added.drop("rejected_at")
 
@@ -100,10 +100,10 @@ def dead_letter_triage(spark: SparkSession, data_dir: str, count: int = 10) -> D
 
 
 def dead_letter_redrive(
-    spark: SparkSession, data_dir: str, approved_version: str = "raw-event:v2"
+    spark: SparkSession, data_dir: str, approved_version: str = "raw-event:v2", output: str | None = None
 ) -> DataFrame:
     """Apply the log, then the dead letters of a newly approved envelope version."""
-    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS)
+    store = working_store(spark, data_dir, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS, root=output)
     records = _log(spark, data_dir)
     ingest.apply_records(store, records)
     return ingest.redrive(store, records, approved_version).select(*POSITION, "result", "outcome")

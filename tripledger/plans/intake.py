@@ -33,16 +33,16 @@ def trip_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_rejection_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_rejection_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the rejected source rows, each with its reason and an explanation."""
     rejected = normalize.rejected(source_events(spark, data_dir))
-    return working_store(spark).latest().commit({QUARANTINE: rejected}).read(QUARANTINE)
+    return working_store(spark, root=output).latest().commit({QUARANTINE: rejected}).read(QUARANTINE)
 
 
-def inspect_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_source_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report per file how many rows a replay would accept and reject, and why."""
     report = inspection.inspection_report(source_events(spark, data_dir))
-    written = write_report(report, work_folder(spark, "inspection"))
+    written = write_report(report, output or work_folder(spark, "inspection"))
     return written.withColumn("rejection_counts", F.to_json("rejection_counts"))
 
 
@@ -60,16 +60,16 @@ def replay_batches(
 
 
 def source_first_rows(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1_000, 10_000)
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1_000, 10_000), output: str | None = None
 ) -> DataFrame:
     """Write the leading rows of each file as slices for trial replays, and describe them."""
     slices = inspection.first_rows(read_source_rows(spark, data_dir), sizes)
-    path = work_folder(spark, "slices")
+    path = output or work_folder(spark, "slices")
     slices.write.partitionBy("slice_size").parquet(path)
     return inspection.slice_summary(spark.read.schema(slices.schema).parquet(path))
 
 
-def stream_source_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly zone totals over all files, kept up as source rows land."""
-    arrivals = SourceArrivals(working_store(spark), read_table(spark, data_dir, ZONES))
+    arrivals = SourceArrivals(working_store(spark, root=output), read_table(spark, data_dir, ZONES))
     return arrivals.drain(stream_table(spark, data_dir, SOURCE_TRIPS)).read(ARRIVAL_TOTALS)

@@ -10,27 +10,29 @@ from tripledger.sources.tables import stream_table
 from tripledger.streaming import dedup, live_totals
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first record of each logged trip."""
-    consumer = dedup.ExactDeduplicator(working_store(spark))
+    consumer = dedup.ExactDeduplicator(working_store(spark, root=output))
     return consumer.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(dedup.FIRST_TRIPS)
 
 
-def stream_bounded_dedup(spark: SparkSession, data_dir: str, memory: str = "24 hours") -> DataFrame:
+def stream_bounded_dedup(
+    spark: SparkSession, data_dir: str, memory: str = "24 hours", output: str | None = None
+) -> DataFrame:
     """The trips that a filter with a limited memory for repeats passes on to the ledger."""
-    consumer = dedup.BoundedDeduplicator(working_store(spark), memory)
+    consumer = dedup.BoundedDeduplicator(working_store(spark, root=output), memory)
     passed = consumer.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(dedup.FILTERED_TRIPS)
     return passed.drop(*dedup.FILTERED_TRIPS.key)
 
 
-def stream_hourly_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Provisional hourly zone totals straight from the log."""
-    consumer = live_totals.ProvisionalTotals(working_store(spark))
+    consumer = live_totals.ProvisionalTotals(working_store(spark, root=output))
     done = consumer.drain(stream_table(spark, data_dir, RAW_EVENTS))
     return done.read(live_totals.PROVISIONAL_TOTALS)
 
 
-def stream_sliding_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_zone_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-hour totals per pickup zone, starting every quarter hour."""
-    consumer = live_totals.SlidingTotals(working_store(spark))
+    consumer = live_totals.SlidingTotals(working_store(spark, root=output))
     return consumer.drain(stream_table(spark, data_dir, TRIPS)).read(live_totals.SLIDING_TOTALS)

@@ -10,9 +10,9 @@ from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_table
 
 
-def dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register files once per type and checksum, and answer each request."""
-    store = working_store(spark, data_dir, DATASETS)
+    store = working_store(spark, data_dir, DATASETS, root=output)
     return admin.register_datasets(store, read_table(spark, data_dir, REQUESTS)).selectExpr(
         "request_id",
         "result",
@@ -23,15 +23,15 @@ def dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_create(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open a run for each request that names a registered dataset."""
-    store = working_store(spark, data_dir, DATASETS, RUNS)
+    store = working_store(spark, data_dir, DATASETS, RUNS, root=output)
     return admin.create_runs(store, read_table(spark, data_dir, REQUESTS)).select(
         "request_id", "dataset_id", "result", "run.run_id", "run.state", "run.started_at"
     )
 
 
-def run_lifecycle_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_lifecycle_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start, fail, cancel and complete runs as far as their states and counts allow."""
-    store = working_store(spark, data_dir, RUNS, OUTCOMES)
+    store = working_store(spark, data_dir, RUNS, OUTCOMES, root=output)
     return admin.move_runs(store, read_table(spark, data_dir, REQUESTS))

@@ -33,12 +33,12 @@ def clipped_fare_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.clipped_fares(read_table(spark, data_dir, TRIPS))
 
 
-def fare_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_model_residuals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store a fare model, and flag the trips that cost over twice its value."""
     trips = read_table(spark, data_dir, TRIPS)
     model = fare_model.fit(trips)
     if model:
-        model.save(working_store(spark))
+        model.save(working_store(spark, root=output))
     return fare_model.score(trips, model)
 
 

@@ -33,35 +33,38 @@ def lag_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.drain_rates(consumer_lag(spark, data_dir))
 
 
-def stream_lag_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_alarm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alarm per episode in which a group's lag stayed too high for too long."""
     samples = stream_table(spark, data_dir, OFFSET_SAMPLES)
-    return LagAlarms(working_store(spark)).drain(samples).read(LAG_ALARMS)
+    return LagAlarms(working_store(spark, root=output)).drain(samples).read(LAG_ALARMS)
 
 
-def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume_from_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every group from its last committed offsets, or from the log's start without any."""
     records, samples = read_tables(spark, data_dir, RAW_EVENTS, OFFSET_SAMPLES)
-    reader = GroupReader(working_store(spark))
+    reader = GroupReader(working_store(spark, root=output))
     reader.assign(log_admin.resume_positions(records, samples))
     return reader.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(READ_PROGRESS)
 
 
 def offset_reset_to_time(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 6, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2025, 3, 6, tzinfo=UTC),
+    output: str | None = None,
 ) -> DataFrame:
     """Write the start positions from which a consumer sees everything published since `moment`."""
     cuts = log_admin.split_at_time(read_table(spark, data_dir, RAW_EVENTS), instant_literal(moment))
-    return write_report(cuts, work_folder(spark, "start-positions"))
+    return write_report(cuts, output or work_folder(spark, "start-positions"))
 
 
 def log_retention_expiry(
-    spark: SparkSession, data_dir: str, retention: timedelta = log_admin.RETENTION
+    spark: SparkSession, data_dir: str, retention: timedelta = log_admin.RETENTION, output: str | None = None
 ) -> DataFrame:
     """Write the log without its expired records, and show which groups had not read them."""
     records, samples = read_tables(spark, data_dir, RAW_EVENTS, OFFSET_SAMPLES)
     cuts = materialized(log_admin.retention_cuts(records, retention))
-    EventLog(spark, work_folder(spark, "log")).append(log_admin.retained(records, cuts))
+    EventLog(spark, output or work_folder(spark, "log")).append(log_admin.retained(records, cuts))
     return log_admin.unread_losses(records, cuts, samples)
 
 
@@ -80,7 +83,7 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_summary(read_table(spark, data_dir, REQUESTS))
 
 
-def replay_throughput_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_throughput_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report whether each run met the release thresholds."""
     report = latency.release_gate(read_table(spark, data_dir, REQUESTS), latency.ReleaseThresholds())
-    return write_report(report, work_folder(spark, "release-gate"))
+    return write_report(report, output or work_folder(spark, "release-gate"))

@@ -23,16 +23,16 @@ from tripledger.operators.keys import first_per_key, lookup, union_all, with_fig
 from tripledger.plans.intake import source_and_zones, source_events
 from tripledger.sources.event_log import EventLog
 from tripledger.sources.reports import write_report
-from tripledger.sources.store import Store, working_store
+from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_source_rows, read_tables
 from tripledger.streaming.replay import replay_through
 
 _ENVELOPE_HEAD = "kind string, trip struct<RunID string>, rejection struct<RunID string>"
 
 
-def replay_end_to_end(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def replay_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: replay all files into a store and return its hourly totals per file and zone."""
-    store = Store(spark, store_root) if store_root else working_store(spark)
+    store = working_store(spark, root=output)
     done = replay.replay_rows(store, *source_and_zones(spark, data_dir))
     return lookup(done.read(HOURLY_TOTALS), done.read(DATASETS), ["dataset_id"], "inner").select(
         "source_sha256", "pickup_zone_id", "pickup_hour_utc", *TOTALS
@@ -40,20 +40,24 @@ def replay_end_to_end(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def replay_to_ledger(
-    spark: SparkSession, data_dir: str, dataset_id: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    dataset_id: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Replay files under their open runs, and report each run's outcomes."""
-    store = working_store(spark, data_dir, DATASETS, RUNS)
+    store = working_store(spark, data_dir, DATASETS, RUNS, root=output)
     report = replay.replay_open_runs(store, source_events(spark, data_dir), dataset_id, run_id)
     return write_report(report, store.folder.path("run_reports"))
 
 
-def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_resume_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: a run stops after a third of each file and is cancelled after two; a new one finishes.
 
     Every step reads its state from storage, as it would in a new process.
     """
-    store = working_store(spark)
+    store = working_store(spark, root=output)
     source, zones = source_and_zones(spark, data_dir)
     files = replay.source_files(source)
     events = materialized(inspection.events_in_file_order(source, zones))
@@ -79,10 +83,10 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.join(counted, "run_id").select("source_sha256", "run_number", "state", *RUN_COUNTERS)
 
 
-def replay_publish_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_publish_to_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the files of all open runs to a log, and return its records."""
     open_runs = runs.open_runs(*read_tables(spark, data_dir, RUNS, DATASETS))
-    log = EventLog(spark, work_folder(spark, "log"))
+    log = EventLog(spark, output or work_folder(spark, "log"))
     log.publish(replay.under_runs(source_events(spark, data_dir), open_runs), RUN_ORDER)
     return (
         log.read()
@@ -99,10 +103,11 @@ def replay_publish_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_through_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_through_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole system in stream mode, and report per file from the stored tables."""
-    log = EventLog(spark, work_folder(spark, "log"))
-    core, alerting = working_store(spark), working_store(spark, data_dir, RULES)
+    root = output or work_folder(spark, "stream-mode")
+    log, core = EventLog(spark, f"{root}/log"), working_store(spark, root=f"{root}/core")
+    alerting = working_store(spark, data_dir, RULES, root=f"{root}/alerts")
     files = replay.source_files(read_source_rows(spark, data_dir))
     done = replay_through(log, files, source_events(spark, data_dir), core, alerting)
     alerted = alerting.latest().read(ALERTS).groupBy("dataset_id").agg(F.expr("count(*) alert_count"))
@@ -117,9 +122,9 @@ def replay_through_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def baseline_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay each file that has an open run, and hold what was stored against the source."""
-    store, events = working_store(spark), source_events(spark, data_dir)
+    store, events = working_store(spark, root=output), source_events(spark, data_dir)
     open_runs = runs.open_runs(*read_tables(spark, data_dir, RUNS, DATASETS))
     file_runs = first_per_key(open_runs, ["source_sha256"], RUN_ORDER)
     done = replay.deliver(store, events, file_runs, order=())

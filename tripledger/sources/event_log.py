@@ -44,9 +44,15 @@ class SegmentFolder:
             return self.spark.read.schema(self.table.schema).parquet(*paths)
         return empty_table(self.spark, self.table)
 
-    def stream(self) -> DataFrame:
-        """All segments from the first on. A batch holds those that arrived since the last one."""
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """All segments from the first on. A batch holds those that arrived since the last one.
+
+        With `max_files_per_batch` it may end inside a segment. That is safe where order does not
+        matter, or where records that compete share a file, as those of one `publish` do.
+        """
         reader = self.spark.readStream.schema(self.table.schema)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self._segments, recursiveFileLookup=True)
 
     def stage(self, rows: DataFrame, segment: Column, count: int) -> list[str]:

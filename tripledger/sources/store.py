@@ -200,9 +200,12 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def working_store(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Store:
-    """A new store in the shared folder that starts from the given exports, if any."""
-    store = Store(spark, work_folder(spark, "store"))
-    if tables:
-        store.adopt(data_dir, *tables)
+def working_store(
+    spark: SparkSession, data_dir: str | None = None, *tables: Table, root: str | None = None
+) -> Store:
+    """The store at `root`, or a new one in the shared folder. Tables it lacks start from exports."""
+    store = Store(spark, root or work_folder(spark, "store"))
+    latest = store.latest()
+    if lacking := [table for table in tables if not latest.has(table)]:
+        store.adopt(data_dir, *lacking)
     return store

@@ -118,7 +118,11 @@ def _describe_footers(uris: pd.Series) -> pd.DataFrame:
 
 def _describe_footer(uri: str) -> tuple[int, str | None, str | None]:
     with checksums.open_in_task(uri) as file:
-        footer = pq.read_metadata(file)
+        try:
+            footer = pq.read_metadata(file)
+        except pa.ArrowInvalid:
+            # Whatever this is, it is not Parquet, and so lacks every column.
+            return 0, None, ", ".join(normalize.missing_columns([]))
     stored = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
     # The legacy timestamp encoding holds instants, although Arrow shows it without a zone.
     for column in footer.schema:
