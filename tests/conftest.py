@@ -11,7 +11,8 @@ from tripledger.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

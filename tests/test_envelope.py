@@ -1,4 +1,7 @@
 import json
+import re
+from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from tripledger.sources.tables import literal_table
 
 TRIP, REJECTION = trip_envelope("e"), rejection_envelope("e")
 TRIP_TEXT = json.dumps(TRIP).encode()
+ORIGINALS = [TRIP_TEXT, json.dumps(REJECTION).encode()]
+RFC3339 = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 
 # Payloads damaged on purpose, with their status under the strict and the loose reading.
 STATUSES = [
@@ -81,6 +86,48 @@ def test_statuses(spark, read, place):
     assert tuples(decoded, "offset_id", "status") == list(enumerate(case[place] for case in STATUSES))
 
 
+def is_well_formed(payload):
+    """The same rule on top of Python's JSON parser."""
+
+    def fits(value, field):
+        if field.kind == "integer":
+            lowest = 0 if field.column == "source_row_number" else -(2**63)
+            return type(value) is int and lowest <= value < 2**63
+        if field.kind == "time":
+            return re.fullmatch(RFC3339, value) and datetime.fromisoformat(value)
+        return isinstance(value, str)
+
+    try:
+        body = json.loads(payload.decode(), parse_constant=int)
+        header = [body.get("schema_version"), body.get("kind")]
+        return all(isinstance(value, str | None) for value in header) and all(
+            fits(body[branch][key], field)
+            for branch, fields in envelope.BRANCH_FIELDS.items()
+            if body.get(branch) is not None
+            for field in fields
+            for key in (field.key, field.camel_key)
+            if body[branch].get(key) is not None
+        )
+    except (ValueError, TypeError, AttributeError):
+        return False
+
+
+def test_randomly_damaged_payloads_are_malformed_exactly_when_python_says_so(spark):
+    random = Random(8)
+    scraps = [b"", b"null", b"true", b"-", b"1e3", b"0.5", b"{}", b"[]", b"NaN", b'"7"', b"\\u0041", b"\xff"]
+    scraps += [bytes([char]) for char in b'{}[]",:\\ \n\t\x00/Z+']
+    payloads = []
+    for _ in range(4000):
+        pieces = re.findall(rb'"[^"]*"|\d+|.' if random.random() < 0.5 else rb".", random.choice(ORIGINALS))
+        place = random.randrange(len(pieces) + 1)
+        pieces[place : place + random.randrange(2)] = [random.choice(scraps)]
+        payloads.append(b"".join(pieces))
+
+    statuses = records(envelope.decode(log_of(spark, payloads)).select("payload", "status"))
+    assert 500 < sum(row["status"] == "MALFORMED" for row in statuses) < 3500
+    assert [row for row in statuses if is_well_formed(row["payload"]) == (row["status"] == "MALFORMED")] == []
+
+
 def test_field_faults(spark):
     checked = envelope.validate(log_of(spark, [payload for payload, _ in FAULTS]))
     assert tuples(checked, "offset_id", "fault") == list(enumerate(fault for _, fault in FAULTS))

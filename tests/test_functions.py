@@ -40,6 +40,8 @@ def test_event_id_ignores_checksum_case_and_refuses_bad_inputs(apply):
     found = apply(lambda checksum: identity.try_event_id(checksum, F.lit(42)), checksums)
     assert found == [expected, expected, None, None]
     assert apply(lambda row: identity.try_event_id(F.lit(CHECKSUM), row), [-1]) == [None]
+    with pytest.raises(Exception, match="an event id needs"):
+        apply(lambda checksum: identity.event_id(checksum, F.lit(42)), checksums)
 
 
 def test_alert_id_known_answer(apply):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.samples import at, dataset, hundred_trips, run, source_row, write_trip_file
@@ -63,6 +64,25 @@ def test_an_interrupted_run_stays_open_and_is_finished_by_the_next_replay(store,
     assert tuples(report, "state", *RUN_COUNTERS, *TOTALS) == [("COMPLETED", 100, 90, 0, 10, *KNOWN_TOTALS)]
 
 
+def test_a_run_that_was_cancelled_meanwhile_gets_no_events(store, source, zones):
+    file_runs = replay.start_runs(store, replay.source_files(source))
+    replay.cancel_runs(store, file_runs)
+    assert replay.deliver(store, normalize.normalize(source, zones), file_runs).read(OUTCOMES).isEmpty()
+
+
+def test_tasks_that_die_while_writing_leave_no_rows_behind(spark, store, source, zones):
+    def die_on_first_attempt(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, on purpose")
+
+    file_runs = replay.start_runs(store, replay.source_files(source))
+    events = normalize.normalize(source, zones)
+    replay.deliver(store, events.mapInArrow(die_on_first_attempt, events.schema), file_runs, order=())
+    report = replay.run_report(replay.complete_runs(store, file_runs))
+    assert tuples(report, "state", *RUN_COUNTERS, *TOTALS) == [("COMPLETED", 100, 90, 0, 10, *KNOWN_TOTALS)]
+
+
 def test_a_named_run_replays_alone_and_must_be_open(spark, store, source, zones):
     runs = [run("early"), run("late", created_at=at(hours=1)), run("over", "CANCELLED")]
     store.latest().commit(

@@ -31,6 +31,8 @@ class AlertPage(NamedTuple):
 
 
 class Alerting:
+    """Calls against the store that the alert consumer writes."""
+
     def __init__(self, store: Store):
         self.store = store
 

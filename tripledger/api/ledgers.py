@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -38,7 +39,17 @@ class HourlyPage(NamedTuple):
     dataset_complete: bool
 
 
+@lru_cache(maxsize=1024)
+def _dataset_at(store: Store, version: int, dataset_id: str) -> Row:
+    """Every read of a dataset's rows starts with this lookup, and a commit never changes."""
+    snapshot = store.at(version)
+    datasets, runs = (matching(snapshot.read(table), dataset_id=dataset_id) for table in (DATASETS, RUNS))
+    return calls.found(with_run_status(datasets, runs), f"dataset {dataset_id}")
+
+
 class Ledgers:
+    """Calls against the store that replays and the analytics consumer write."""
+
     def __init__(self, store: Store):
         self.store = store
 
@@ -63,12 +74,8 @@ class Ledgers:
         return row.dataset, row.result == "CREATED"
 
     def get_dataset(self, dataset_id: str) -> Row:
-        snapshot = self.store.latest()
-        datasets, runs = (
-            matching(snapshot.read(table), dataset_id=checked_uuid(dataset_id))
-            for table in (DATASETS, RUNS)
-        )
-        return calls.found(with_run_status(datasets, runs), f"dataset {dataset_id}")
+        """The dataset, with whether a run has completed and the state of its latest run."""
+        return _dataset_at(self.store, self.store.latest().version, checked_uuid(dataset_id))
 
     def list_datasets(self, limit: int | None = None, cursor: str | None = None) -> Page:
         snapshot, count = self.store.latest(), checked_limit(limit, CATALOG_LIMIT)

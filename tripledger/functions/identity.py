@@ -14,15 +14,17 @@ def is_digest(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A[0123456789abcdef]{64}\z"), F.lit(False))
 
 
-def event_id(source_sha256: Column, row_number: Column) -> Column:
-    """The id of a source row: it depends on the file's bytes and the row's place, nothing else."""
-    return F.sha2(F.concat_ws(":", F.lit(IDENTITY_PREFIX), F.lower(source_sha256), row_number), 256)
-
-
 def try_event_id(source_sha256: Column, row_number: Column) -> Column:
     """`event_id`, or null if the checksum is not 64 hex digits or the row number is negative."""
-    derivable = is_digest(F.lower(source_sha256)) & (row_number >= 0)
-    return F.when(derivable, event_id(source_sha256, row_number))
+    checksum = F.lower(source_sha256)
+    identity = F.concat_ws(":", F.lit(IDENTITY_PREFIX), checksum, row_number)
+    return F.when(is_digest(checksum) & (row_number >= 0), F.sha2(identity, 256))
+
+
+def event_id(source_sha256: Column, row_number: Column) -> Column:
+    """The id of a source row: it depends on the file's bytes and the row's place, nothing else."""
+    refusal = F.raise_error("an event id needs a SHA-256 checksum and a row number of 0 or more")
+    return F.coalesce(try_event_id(source_sha256, row_number), refusal)
 
 
 def alert_id(event: Column, rule_id: Column, rule_version: Column) -> Column:

@@ -62,12 +62,14 @@ def deliver(
     order: Sequence[str] = RUN_ORDER,
     check: Callable[[], None] | None = None,
 ) -> Snapshot:
-    """Commit distinct events under their files' open runs; those a run sent before are skipped.
+    """Commit distinct events under their files' runs, as far as those are still RUNNING.
 
-    Runs of one dataset take their turns by `order`. Leave it empty if each dataset has one run.
-    `check` runs once all events are read, and can stop the commit by raising an error.
+    Events that a run has sent before are skipped. Runs of one dataset take their turns by `order`;
+    leave it empty if each dataset has one run. `check` runs once all events are read, and can stop
+    the commit by raising an error.
     """
     base = store.latest()
+    file_runs = file_runs.join(base.read(RUNS).where("state = 'RUNNING'"), "run_id", "left_semi")
     outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
     stored = (base.read_for(table, file_runs, ["dataset_id"]) for table in (TRIPS, REJECTIONS))
     claimed = absent_from(under_runs(events, file_runs), outcomes, OUTCOMES.key)

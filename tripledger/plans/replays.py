@@ -124,8 +124,9 @@ def replay_through_log(spark: SparkSession, data_dir: str, output: str | None =
 
 def baseline_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay each file that has an open run, and hold what was stored against the source."""
-    store, events = working_store(spark, root=output), source_events(spark, data_dir)
-    open_runs = runs.open_runs(*read_tables(spark, data_dir, RUNS, DATASETS))
+    store = working_store(spark, data_dir, DATASETS, RUNS, root=output)
+    events = source_events(spark, data_dir)
+    open_runs = runs.open_runs(*map(store.latest().read, (RUNS, DATASETS)))
     file_runs = first_per_key(open_runs, ["source_sha256"], RUN_ORDER)
     done = replay.deliver(store, events, file_runs, order=())
     measured = reconcile.stored_measures(file_runs, done.read(OUTCOMES), done.read(HOURLY_TOTALS))

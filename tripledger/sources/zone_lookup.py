@@ -6,8 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.errors import UnusableSource
+from tripledger.execution import materialized
+from tripledger.model import ZONES
 from tripledger.sources.checksums import file_checksums
 
 # The required headers, and the column of the zone table that each one fills.
@@ -17,9 +21,8 @@ HEADERS = {
     "Zone": "zone_name",
     "service_zone": "service_zone",
 }
-MAX_COLUMNS = 32
 
-_DIALECT = {"multiLine": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -42,18 +45,17 @@ def load_zone_lookup(spark: SparkSession, path: str, pinned_sha256: Collection[s
     if len(found) != 1 or found[0].file_sha256 not in pinned_sha256:
         return ZoneLookup("CHECKSUM_MISMATCH")
 
-    # Cells are declared by position and as text: headers may come in any order, and a bad id
-    # must be seen rather than turned into null.
-    cells = ", ".join(f"cell_{place} string" for place in range(MAX_COLUMNS))
-    first_line = spark.read.csv(path, cells, header=False, **_DIALECT).first() or ()
-    headers = [(cell or "").removeprefix(_BYTE_ORDER_MARK).strip('"') for cell in first_line]
+    names = spark.read.csv(path, **_DIALECT).columns
+    headers = [name.removeprefix(_BYTE_ORDER_MARK).strip('"') for name in names]
     if not set(HEADERS) <= set(headers):
         return ZoneLookup("MISSING_COLUMNS")
 
-    rows = spark.read.csv(path, cells, header=True, **_DIALECT).selectExpr(
-        *(f"cell_{headers.index(header)} AS {column}" for header, column in HEADERS.items())
-    )
-    zones = rows.withColumn("location_id", rows["location_id"].try_cast("bigint"))
+    # Every cell is declared as text, so that a bad id is seen rather than dropped by the reader.
+    schema = StructType([StructField(name, StringType()) for name in names])
+    cells = spark.read.csv(path, schema, **_DIALECT).toDF(*(HEADERS.get(name, "unused") for name in headers))
+    typed = cells.select(*ZONES.columns).withColumn("location_id", F.col("location_id").try_cast("bigint"))
+    # A copy is checked and handed out, so later changes to the file cannot slip in.
+    zones = materialized(typed)
     count, usable_ids = zones.selectExpr(
         "count(*)", "count(DISTINCT if(location_id >= 1, location_id, NULL))"
     ).first()
