@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import tuples
@@ -25,6 +26,20 @@ def test_reports_are_json_with_sorted_keys(spark, data_dir, output):
         assert list(keyed) == sorted(keyed)
 
 
+def test_trips_and_rejections_are_separate_outputs(spark, data_dir, output):
+    events = intake.trip_normalize(spark, data_dir, str(output))
+    for kind, condition in (("TRIP", "reason_code IS NULL"), ("SOURCE_REJECTION", "reason_code IS NOT NULL")):
+        written = spark.read.parquet(f"{output}/kind={kind}")
+        assert tuples(written, "event_id") == tuples(events.where(condition), "event_id")
+
+
+def test_partition_lag_is_written_in_partition_order(spark, data_dir, output):
+    operations.consumer_lag(spark, data_dir, str(output))
+    written = pq.read_table(output, columns=["consumer_group", "observed_at", "partition_id"])
+    assert written.num_rows > 0
+    assert written == written.sort_by([(name, "ascending") for name in written.column_names])
+
+
 def test_slices_keep_all_source_columns_and_nest(spark, data_dir, output):
     intake.source_first_rows(spark, data_dir, (3, 10), str(output))
     source = read_source_rows(spark, data_dir)

@@ -71,7 +71,8 @@ def test_a_small_batch_narrows_the_scan_of_a_ledger(spark, data_dir, capsys):
 
 
 def test_scans_are_pruned_and_filtered(spark, data_dir, capsys):
-    assert "meter_note" not in plan_of(intake.trip_normalize(spark, data_dir), capsys)
+    plan = plan_of(intake.source_events(spark, data_dir), capsys)
+    assert "fare_amount" in plan and "meter_note" not in plan
     plan = plan_of(reading.dashboard_summary(spark, data_dir), capsys)
     assert "GreaterThanOrEqual(pickup_at" in plan and "event_id" not in plan
 

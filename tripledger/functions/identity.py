@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tripledger.model import IDENTITY_PREFIX
 
 
+def _is_64_hex_digits(text: Column) -> Column:
+    return F.octet_length(text).eqNullSafe(64) & F.unhex(text).isNotNull()
+
+
 def is_digest(text: Column) -> Column:
     """Whether `text` is a SHA-256 in 64 lower-case hex digits; false for null."""
-    # Listed one by one, the digits become a table lookup, which is much faster than two ranges.
-    return F.coalesce(text.rlike(r"\A[0123456789abcdef]{64}\z"), F.lit(False))
+    return _is_64_hex_digits(text) & (F.lower(text) == text)
 
 
 def try_event_id(source_sha256: Column, row_number: Column) -> Column:
     """`event_id`, or null if the checksum is not 64 hex digits or the row number is negative."""
-    checksum = F.lower(source_sha256)
-    identity = F.concat_ws(":", F.lit(IDENTITY_PREFIX), checksum, row_number)
-    return F.when(is_digest(checksum) & (row_number >= 0), F.sha2(identity, 256))
+    identity = F.concat_ws(":", F.lit(IDENTITY_PREFIX), F.lower(source_sha256), row_number)
+    return F.when(_is_64_hex_digits(source_sha256) & (row_number >= 0), F.sha2(identity, 256))
 
 
 def event_id(source_sha256: Column, row_number: Column) -> Column:

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They read no tables and store no results."""
+"""Transformations from DataFrames to DataFrames, which neither read nor change a store.
+
+Those that need an intermediate result twice compute it at once, into the shared folder.
+"""

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
+from tripledger.execution import materialized
 from tripledger.operators import normalize
-from tripledger.operators.ordering import integer_blocks, numbered
+from tripledger.operators.keys import lookup
+from tripledger.operators.ordering import integer_blocks, numbered, running, sum_before
 
 MAX_BATCH_SIZE = 500
 
+_WORD = "shiftright(source_row_number, 6)"
+
 
 def inspection_report(events: DataFrame) -> DataFrame:
     """Per file: accepted and rejected rows, and a sorted map from reason to count."""
@@ -64,16 +68,19 @@ def quality_profile(rows: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def file_row_counts(source: DataFrame) -> DataFrame:
-    """The number of distinct rows per file. Row numbers cross the shuffle as bits, 64 a word."""
-    return (
-        source.groupBy("source_sha256", F.expr("shiftright(source_row_number, 6)"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(source_row_number & 63))) AS present"))
-        .groupBy("source_sha256")
-        .agg(F.expr("sum(bit_count(present)) AS row_count"))
+def _rows_per_word(source: DataFrame) -> DataFrame:
+    """The distinct rows in each `word` of 64 row numbers, which cross the shuffle as 64 bits."""
+    present = "bit_or(shiftleft(1L, int(source_row_number & 63)))"
+    return source.groupBy("source_sha256", F.expr(f"{_WORD} AS word")).agg(
+        F.expr(f"bit_count({present}) AS row_count")
     )
 
 
+def file_row_counts(source: DataFrame) -> DataFrame:
+    """The number of distinct rows per file."""
+    return _rows_per_word(source).groupBy("source_sha256").agg(F.expr("sum(row_count) AS row_count"))
+
+
 def in_file_order(rows: DataFrame) -> DataFrame:
     """Add to distinct rows their `position` by row number and their file's `group_size`."""
     blocks = integer_blocks("source_row_number")
@@ -103,15 +110,24 @@ def delivery_batches(source: DataFrame, zones: DataFrame, batch_size: int = MAX_
 
 
 def first_rows(source: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """For each `slice_size`, that many leading rows of each file, with all their columns."""
+    """For each `slice_size`, that many leading rows of each file, with all their columns.
+
+    Where the largest slice ends is found from row numbers alone, so the rest is never shuffled.
+    """
     if not sizes or min(sizes) < 1:
         raise InvalidArgument("slice sizes must be positive")
+    file, counted = ["source_sha256"], sum_before(F.col("row_count"))
+    words = running(_rows_per_word(source), file, ["word"], integer_blocks("word"), before=counted)
+    files = words.groupBy(*file).agg(
+        F.expr(f"max(if(before < {max(sizes)}, word, NULL)) AS last_word"),
+        F.expr("sum(row_count) AS file_rows"),
+    )
+    leading = lookup(source, materialized(files), file).where(f"{_WORD} <= last_word")
     return (
-        in_file_order(source.distinct())
+        in_file_order(leading.distinct())
         .withColumn("slice_size", F.explode(F.lit(sorted(set(sizes)))))
         .where("position < slice_size")
-        .withColumn("whole_file", F.expr("group_size <= slice_size"))
-        .drop("position", "group_size")
+        .select(*source.columns, "slice_size", F.expr("file_rows <= slice_size AS whole_file"))
     )
 
 

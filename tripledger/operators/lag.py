@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.times import SECOND, utc_date
 from tripledger.model import TOPIC
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import absent_from, lookup
 from tripledger.operators.ordering import Figure, group_max, max_before, running, sum_before
 
 POLL = ("consumer_group", "observed_at")
@@ -66,13 +66,9 @@ def poll_lag(samples: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 def partition_lag(samples: DataFrame, topic: str = TOPIC) -> DataFrame:
     """The lag of each partition in the polls that succeeded, in partition order."""
-    succeeded = poll_lag(samples, topic).where("status = 'OK'")
-    return (
-        _with_lag(samples, topic)
-        .where(F.col("topic") == topic)
-        .join(succeeded, list(POLL), "left_semi")
-        .orderBy(*POLL, "partition_id")
-    )
+    on_topic = _with_lag(samples, topic).where(F.col("topic") == topic)
+    failed = on_topic.where("lag IS NULL")
+    return absent_from(on_topic, failed, POLL).orderBy(*POLL, "partition_id")
 
 
 def _along_polls(polls: DataFrame, **figures: Figure) -> DataFrame:

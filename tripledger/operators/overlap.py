@@ -27,7 +27,7 @@ def copies_in_other_datasets(trips: DataFrame) -> DataFrame:
         .where("dataset_count > 1")
     )
     return (
-        lookup(rides, shared, RIDE, "inner")
+        lookup(rides, materialized(shared), RIDE, "inner")
         .where("dataset_id <> original.dataset_id")
         .selectExpr(
             "dataset_id",

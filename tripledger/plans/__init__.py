@@ -1,7 +1,9 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 The data folder is never changed. A query that stores tables or writes a report does so under
-`output`, or without one in a new place in the cluster's shared folder. Beside each module, a
-`_sql` module states the same results in DuckDB SQL, independently of the Spark code; the tests
-hold the two against each other.
+`output`, or without one in a new place in the cluster's shared folder. Failure drills always
+start in a new place.
+
+Beside each module, a `_sql` module states the same results in DuckDB SQL, independently of the
+Spark code; the tests hold the two against each other.
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.execution import checkpointed, spread, work_folder
+from tripledger.execution import checkpointed, materialized, spread, work_folder
 from tripledger.jobs import ingest
 from tripledger.model import (
     ALERTS_GROUP,
@@ -18,7 +18,9 @@ from tripledger.model import (
     TRIPS,
 )
 from tripledger.operators import alerts, envelope, ledger
+from tripledger.operators.keys import lookup
 from tripledger.operators.log_admin import newest_dead_letters
+from tripledger.sources.reports import write_apart
 from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_table, read_tables
 
@@ -47,9 +49,8 @@ def event_validate(spark: SparkSession, data_dir: str, output: str | None = None
         )
         .distinct()
     )
-    path = output or work_folder(spark, "validation")
-    checked.write.partitionBy("verdict").parquet(path)
-    return spark.read.schema(checked.schema).parquet(path).select(*POSITION, "kind", "fault")
+    written = write_apart(checked, "verdict", output or work_folder(spark, "validation"))
+    return written.select(*POSITION, "kind", "fault")
 
 
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +90,14 @@ def rejection_ledger_merge(spark: SparkSession, data_dir: str, output: str | Non
 
 def dead_letter_triage(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest records that each consumer would quarantine, and how common their reasons are."""
-    records, outcomes = _log(spark, data_dir), read_table(spark, data_dir, OUTCOMES)
+    records, outcomes = read_tables(spark, data_dir, RAW_EVENTS, OUTCOMES)
     admitted = _admitted(spark, data_dir)
     claimed = ledger.claims(admitted, outcomes)
-    failures = ledger.dead_letters(admitted, claimed, outcomes, ANALYTICS_GROUP).unionByName(
-        alerts.dead_letters(alerts.deliveries(records), ALERTS_GROUP)
-    )
-    stamped = failures.withColumnRenamed("published_at", "failed_at")
-    return newest_dead_letters(checkpointed(stamped), count)
+    refused = materialized(ledger.dead_letters(admitted, claimed, outcomes, ANALYTICS_GROUP))
+    # Alerting's check is the looser one, so only what analytics refuses needs a second reading.
+    suspects = lookup(records, refused, POSITION, "left_semi")
+    failures = refused.unionByName(alerts.dead_letters(alerts.deliveries(suspects), ALERTS_GROUP))
+    return newest_dead_letters(failures.withColumnRenamed("published_at", "failed_at"), count)
 
 
 def dead_letter_redrive(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripledger.execution import work_folder
 from tripledger.model import QUARANTINE, SOURCE_TRIPS, TRIP_VALUES, ZONES
 from tripledger.operators import inspection, normalize
-from tripledger.sources.reports import write_report
+from tripledger.sources.reports import write_apart, write_report
 from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_source_rows, read_table, stream_table
 from tripledger.streaming.live_totals import ARRIVAL_TOTALS, SourceArrivals
@@ -26,11 +26,13 @@ def source_events(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.normalize(normalize.distinct_rows(source), zones)
 
 
-def trip_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source row with its event id and either canonical values or a rejection reason."""
-    return source_events(spark, data_dir).select(
-        "source_sha256", "event_id", "reason_code", "source_row_number", *TRIP_VALUES
-    )
+def trip_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every source row with its event id and either canonical values or a rejection reason.
+
+    Trips and rejections are written as separate outputs on the way.
+    """
+    events = write_apart(source_events(spark, data_dir), "kind", output or work_folder(spark, "events"))
+    return events.select("source_sha256", "event_id", "reason_code", "source_row_number", *TRIP_VALUES)
 
 
 def source_rejection_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,9 +66,8 @@ def source_first_rows(
 ) -> DataFrame:
     """Write the leading rows of each file as slices for trial replays, and describe them."""
     slices = inspection.first_rows(read_source_rows(spark, data_dir), sizes)
-    path = output or work_folder(spark, "slices")
-    slices.write.partitionBy("slice_size").parquet(path)
-    return inspection.slice_summary(spark.read.schema(slices.schema).parquet(path))
+    written = write_apart(slices, "slice_size", output or work_folder(spark, "slices"))
+    return inspection.slice_summary(written)
 
 
 def stream_source_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,9 +18,11 @@ from tripledger.streaming.lag_alarm import LAG_ALARMS, LagAlarms
 from tripledger.streaming.resume import READ_PROGRESS, GroupReader
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group was behind at every poll."""
-    return lag.poll_lag(read_table(spark, data_dir, OFFSET_SAMPLES))
+def consumer_lag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How far each consumer group was behind at every poll. Also writes the lag per partition."""
+    samples = read_table(spark, data_dir, OFFSET_SAMPLES)
+    lag.partition_lag(samples).write.parquet(output or work_folder(spark, "partition-lag"))
+    return lag.poll_lag(samples)
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each group works off its backlog, and when it would reach zero."""
-    return lag.drain_rates(consumer_lag(spark, data_dir))
+    return lag.drain_rates(lag.poll_lag(read_table(spark, data_dir, OFFSET_SAMPLES)))
 
 
 def stream_lag_alarm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
