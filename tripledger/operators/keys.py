@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_PUSHED_VALUES = 200
 MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def finest_first(key: Iterable[str]) -> list[str]:
@@ -63,6 +64,21 @@ def lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "le
     return with_fresh_key(joined, [*rows.columns, *added])
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of plain columns: 16 bytes for each value, and the bytes of its texts."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(16 * len(rows.columns)))
+    return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def measured_lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "left") -> DataFrame:
+    """A `lookup` that measures `other` first and broadcasts it if it fits, sparing `rows` a shuffle.
+
+    `other` is read twice, so it should be a stored or cached table.
+    """
+    return lookup(rows, F.broadcast(other) if fits_broadcast(other) else other, key, how)
+
+
 def flag_present(rows: DataFrame, other: DataFrame, key: Iterable[str], flag: str) -> DataFrame:
     """Add boolean `flag`: whether `other`, which holds each key at most once, has the row's key."""
     key = list(key)
