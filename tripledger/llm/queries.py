@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm.embedding_dedup import near_duplicate_vectors
+from tripledger.llm.extraction import extract_main_text
 from tripledger.llm.language import LanguageModel, with_language
+from tripledger.llm.licenses import scan_licenses
 from tripledger.llm.packing import pack_documents
+from tripledger.llm.pitman_yor import score_documents
 from tripledger.llm.quality import with_quality
 from tripledger.llm.segments import read_vocabulary
 from tripledger.llm.text_dedup import Resemblance, near_duplicate_groups
+from tripledger.llm.token_counts import count_tokens
+from tripledger.llm.unigram import UnigramModel, with_decoded_text, with_piece_ids
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 HELD_OUT_FOLD = 2
+TOKEN_LIMIT = 512
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,11 @@ def retrieval_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def pitman_yor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability and perplexity of every document, under a model of six sevenths of them."""
+    return score_documents(read_documents(spark, data_dir), is_held_out(7))
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links and group among the vectors of its label at a cosine of 0.98 or more."""
     return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
@@ -49,6 +61,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.selectExpr("doc_id", "held_out", "language.lang AS lang_pred", "language.score")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    texts = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its SentencePiece ids, and whether decoding them gives its text back."""
+    model = UnigramModel.load(read_vocabulary(PIECE_VOCABULARY, tokenizer_dir))
+    encoded = with_piece_ids(read_documents(spark, data_dir).select("doc_id", "text"), model)
+    return with_decoded_text(encoded, model, output="decoded").selectExpr(
+        "doc_id", "ids", "CAST(coalesce(array_size(ids), 0) AS long) AS n_tokens", "decoded <=> text AS round_trip"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its canonical digest and the known licences that it is or states."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group among those that share 80 percent of their word pairs."""
     return near_duplicate_groups(read_documents(spark, data_dir), Resemblance(shingle_words=2))
@@ -57,3 +89,9 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures, how much of it is its source's boilerplate, and whether it stays."""
     return with_quality(read_documents(spark, data_dir)).select("doc_id", "quality.*").drop("clean_text")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it has more than 512 tokens."""
+    counts = count_tokens(read_documents(spark, data_dir), read_vocabulary(BPE_VOCABULARY, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
