@@ -1,4 +1,4 @@
-"""Small rows for tests. Every value here is made up."""
+"""Small rows for tests. They describe no real trips; `hundred_trips` is the known-answer fixture."""
 
 from __future__ import annotations
 

@@ -15,8 +15,9 @@ from tests.samples import (
     trip_envelope,
 )
 from tests.support import records, tuples
+from tripledger.functions.times import duration_seconds
 from tripledger.model import RAW_EVENTS, SOURCE_TRIPS
-from tripledger.operators import envelope, normalize
+from tripledger.operators import alerts, envelope, normalize
 from tripledger.sources import kafka
 from tripledger.sources.tables import literal_table
 
@@ -173,3 +174,15 @@ def test_events_survive_the_way_through_a_topic(events):
 def test_an_event_with_a_blank_id_is_not_published(events):
     with pytest.raises(Exception, match="blank id"):
         envelope.encode(events.withColumn("run_id", F.lit(""))).collect()
+
+
+def test_times_are_compared_to_their_last_digit(spark):
+    fractions = [("000000900", "000000100"), ("0000009", "000000900"), ("000000900", "000001"), ("0000000000001", "0")]
+    payloads = [
+        trip_envelope("e", PickupAt=f"2024-01-01T12:00:00.{start}Z", DropoffAt=f"2024-01-01T13:00:00.{end}+01:00")
+        for start, end in fractions
+    ]
+    logged = literal_table(spark, RAW_EVENTS, log_records(payloads))
+    assert [row["fault"] for row in records(envelope.validate(logged), "offset_id")] == ["BAD_TIME", None, None, "BAD_TIME"]
+    durations = alerts.deliveries(logged).select("offset_id", duration_seconds())
+    assert tuples(durations) == [(0, -1), (1, 0), (2, 0), (3, -1)]

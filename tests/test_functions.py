@@ -95,6 +95,18 @@ def test_overflow_fails_without_ansi_mode(spark):
         spark.range(2).select(amounts.exact_sum(F.lit(2**62))).collect()
 
 
+def test_a_total_that_fits_is_found_in_any_order(spark):
+    for numbers in ([2**63 - 1, 5, -10], [-10, 5, 2**63 - 1]):
+        rows = spark.tvf.explode(F.lit(numbers))
+        assert rows.select(amounts.exact_sum("col")).first()[0] == 2**63 - 6
+
+
+def test_offsets_of_up_to_a_day_are_applied(apply):
+    texts = ["2024-01-08T19:00:00.1234569+19:00", "2024-01-07T00:01:00.123456-23:59", "2024-01-08T00:00:00+24:00"]
+    midnight = datetime(2024, 1, 8, 0, 0, 0, 123_456, tzinfo=UTC)
+    assert apply(times.parse_rfc3339, texts) == [midnight, midnight, None]
+
+
 def test_wall_times_around_clock_changes_agree_with_the_zone_database(apply):
     zone = ZoneInfo("America/New_York")
     days = [(2024, 3, 10), (2024, 11, 3), (2024, 10, 6), (2005, 4, 3), (2041, 11, 3), (1883, 11, 18)]

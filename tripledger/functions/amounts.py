@@ -51,8 +51,12 @@ def floor_div(number: Column, divisor: int) -> Column:
 
 
 def exact_sum(number: Column | str) -> Column:
-    """Aggregate: the sum of a group, nulls as 0. Overflow fails the job, ANSI mode or not."""
-    return F.coalesce(F.try_sum(F.zeroifnull(number)), F.raise_error(OVERFLOW_MESSAGE))
+    """Aggregate: the sum of a group, nulls as 0. A total beyond 64 bits fails the job, ANSI mode or not.
+
+    Partial sums are wider, so the order in which rows are added does not matter.
+    """
+    total = F.zeroifnull(F.sum(F.zeroifnull(number).cast("decimal(28, 0)")))
+    return F.coalesce(total.try_cast("bigint"), F.raise_error(OVERFLOW_MESSAGE))
 
 
 def exact_add(left: Column | str, right: Column | str) -> Column:

@@ -16,7 +16,7 @@ HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_RFC3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_RFC3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 
 class LocalTime(NamedTuple):
@@ -100,5 +100,16 @@ def format_rfc3339(instant: Column) -> Column:
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """The instant that `text` names, or null unless it is RFC 3339 within 18 hours of UTC."""
-    return F.when(text.rlike(_RFC3339), text.try_cast("timestamp"))
+    """The instant that `text` names, rounded down to microseconds, or null unless it is RFC 3339."""
+    # Spark's own parser stops at offsets of 18 hours, so an offset is applied by arithmetic.
+    clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    minutes = 60 * F.substring(text, -5, 2).try_cast("bigint") + F.substring(text, -2, 2).try_cast("bigint")
+    offset = F.when(F.substring(text, -6, 1) == "-", -minutes).otherwise(minutes) * 60 * SECOND
+    shifted = F.timestamp_micros(F.unix_micros(clock) - offset)
+    return F.when(text.rlike(_RFC3339), F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(shifted))
+
+
+def below_microseconds(text: Column) -> Column:
+    """The digits of an RFC 3339 time that an instant cannot hold, as text that sorts like their value."""
+    is_long = F.octet_length(text) > len("2024-01-08T13:00:00.000001Z")
+    return F.when(is_long, F.regexp_extract(text, r"\.\d{6}(\d*[1-9])", 1)).otherwise("")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.evaluation import once
 from tripledger.functions.identity import is_digest
 from tripledger.functions.json_values import all_quoted, with_json_object
-from tripledger.functions.times import format_rfc3339, parse_rfc3339
+from tripledger.functions.times import below_microseconds, format_rfc3339, parse_rfc3339
 from tripledger.model import ENVELOPE_VERSION
 
 
@@ -91,7 +91,8 @@ def decode(records: DataFrame, version: str = ENVELOPE_VERSION) -> DataFrame:
     """Add `status` and, where it is OK, the typed `EVENT_COLUMNS` of each `payload`.
 
     The other statuses are MALFORMED, UNSUPPORTED_VERSION, UNSUPPORTED_KIND and BRANCH_MISMATCH:
-    an envelope must hold the branch of its kind and no other.
+    an envelope must hold the branch of its kind and no other. A trip also gets `elapsed_micros`,
+    its dropoff minus its pickup with all the digits that they were written with, rounded down.
     """
     mismatch = F.expr("has_trip <> (kind = 'TRIP') OR has_trip = has_rejection")
     status = _header_status(version).when(mismatch, "BRANCH_MISMATCH").otherwise("OK")
@@ -108,6 +109,12 @@ def decode_trips(records: DataFrame) -> DataFrame:
     return _read_envelopes(records, ["trip"], status)
 
 
+def with_claimed_version(records: DataFrame) -> DataFrame:
+    """Add the `schema_version` that each well-formed payload states, whether or not it is known."""
+    read = _read_envelopes(records, ["trip", "rejection"], F.expr("if(well_formed, schema_version, NULL)"))
+    return read.selectExpr(*records.columns, "status AS schema_version")
+
+
 def field_fault() -> Column:
     """The first reason why a decoded event may not touch a ledger, or null."""
     has_ids = F.expr("(dataset_id <> '' AND run_id <> '') IS TRUE") & is_digest(F.col("event_id"))
@@ -117,7 +124,7 @@ def field_fault() -> Column:
         F.when(~has_ids, "BAD_ID")
         .when(F.expr("kind = 'SOURCE_REJECTION'"), F.when(unexplained, "BAD_REJECTION"))
         .when(~is_digest(F.col("source_sha256")), "BAD_CHECKSUM")
-        .when(F.expr("(dropoff_at >= pickup_at) IS NOT TRUE"), "BAD_TIME")
+        .when(F.expr("(elapsed_micros >= 0) IS NOT TRUE"), "BAD_TIME")
         .when(out_of_range, "BAD_MEASURE")
     )
 
@@ -146,7 +153,8 @@ def _header_status(version: str) -> Column:
 def _read_envelopes(records: DataFrame, branches: Sequence[str], status: Column) -> DataFrame:
     """Add `status`, which may use all that `_with_fields` adds, and the fields where it is OK."""
     fields = dict.fromkeys(field for branch in branches for field in BRANCH_FIELDS[branch])
-    read = _with_fields(records, branches)
+    borrows = below_microseconds(F.col("dropoff_at")) < below_microseconds(F.col("pickup_at"))
+    read = _with_fields(records, branches).withColumn("borrows", borrows)
     for name in (field.column for field in fields if field.kind == "time"):
         is_readable = F.expr(f"well_formed AND ({name} IS NULL OR instant IS NOT NULL)")
         read = (
@@ -156,7 +164,10 @@ def _read_envelopes(records: DataFrame, branches: Sequence[str], status: Column)
         )
     shown = ["kind", *(field.column for field in fields)]
     return read.withColumn("status", once(status)).selectExpr(
-        *records.columns, "status", *(f"if(status = 'OK', {name}, NULL) AS {name}" for name in shown)
+        *records.columns,
+        "status",
+        *(f"if(status = 'OK', {name}, NULL) AS {name}" for name in shown),
+        "if(status = 'OK', unix_micros(dropoff_at) - unix_micros(pickup_at) - int(borrows), NULL) AS elapsed_micros",
     )
 
 
