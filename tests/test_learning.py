@@ -40,23 +40,26 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir,
             assert min(abs(rank - fraction * len(values)) for rank in ranks) <= 0.001 * len(values) + 1
 
 
-@pytest.mark.parametrize("max_fares_per_task", [1, 3, 1000])
-def test_clipping_is_exact_in_one_task_and_in_distributed_passes(spark, max_fares_per_task):
+def test_clipping_is_exact_and_takes_fares_of_any_size(spark):
     fares = {
         1: [700],
         2: [100] * 9 + [113, None],
         3: [-10, 10] * 10 + [1000, 10**6, -(10**12)],
+        4: [-9 * 10**18, 9 * 10**18],
+        5: [9 * 10**18 + 100] * 18 + [9 * 10**18 + 113] * 2 + [-9 * 10**18],
     }
     trips = [
         trip((zone, place), pickup_zone_id=zone, fare_cents=fare)
         for zone, held in fares.items()
         for place, fare in enumerate(held)
     ]
-    clipped = thresholds.clipped_fares(literal_table(spark, TRIPS, trips), max_fares_per_task)
-    single, exactly_three_deviations, layered = tuples(clipped)
+    clipped = thresholds.clipped_fares(literal_table(spark, TRIPS, trips))
+    single, exactly_three_deviations, layered, far_apart, close_together = tuples(clipped)
     assert single == (1, 1, 1, 0, 700, 0, 700)
     assert exactly_three_deviations == pytest.approx((2, 10, 10, 0, 101.3, 3.9, 113))
     assert layered == (3, 23, 20, 3, 0, 10, 30)
+    assert far_apart == pytest.approx((4, 2, 2, 0, 0, 9e18, 27e18))
+    assert close_together == pytest.approx((5, 21, 20, 1, 9e18, 3.9, 9e18))
 
 
 def metered(event, miles, minutes, **changes):

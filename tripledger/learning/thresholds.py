@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.execution import materialized
 from tripledger.functions.times import duration_seconds
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import lookup, union_all
 
 # The sketch's rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 5_000
 DEVIATIONS = 3
-MAX_FARES_PER_TASK = 500_000
 
-_CLIPPED_SCHEMA = (
-    "pickup_zone_id bigint, kept_count bigint, rounds int, mean_cents double, stddev_cents double"
-)
+# A fare's distance from the least one still kept in its zone.
+_RISE = "(CAST({fare} AS decimal(20, 0)) - least)"
+
+# With n fares, `spread` is n squared times their variance. It is an exact integer as long as that
+# fits 38 digits, so a fare of just three deviations is kept. Beyond, doubles decide.
+_DISTANCE = f"try_subtract(try_multiply(kept_count, {_RISE}), rises)"
+_IS_OUTLIER = f"""coalesce(try_multiply({_DISTANCE}, {_DISTANCE}) > try_multiply({DEVIATIONS**2}, spread),
+                           abs(double({_RISE}) - double(rises) / kept_count) > {DEVIATIONS} * stddev_cents)"""
 
 
 def high_quantiles(trips: DataFrame) -> DataFrame:
@@ -38,97 +37,54 @@ def high_quantiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def clipped_fares(trips: DataFrame, max_fares_per_task: int = MAX_FARES_PER_TASK) -> DataFrame:
+def clipped_fares(trips: DataFrame) -> DataFrame:
     """Per zone, mean plus three deviations of its fares after clipping outliers until none is left.
 
-    The trips are first reduced to a histogram of distinct fares. A zone with few of those is
-    then clipped in one task; a wider one is clipped by one distributed pass per step.
-    """
-    histogram = materialized(
-        trips.where("fare_cents IS NOT NULL").groupBy("pickup_zone_id", "fare_cents").count()
-    )
-    zones = histogram.groupBy("pickup_zone_id").agg(
-        F.sum("count").alias("fare_count"), (F.count("*") > max_fares_per_task).alias("is_wide")
-    )
-    sized = lookup(histogram, zones.select("pickup_zone_id", "is_wide"), ["pickup_zone_id"])
-    clipped = (
-        sized.where("NOT is_wide").groupBy("pickup_zone_id").applyInPandas(_clip, _CLIPPED_SCHEMA)
-    )
-    if not zones.where("is_wide").isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(sized.where("is_wide")))
-    return zones.join(clipped, "pickup_zone_id").selectExpr(
-        "* EXCEPT (is_wide)", f"mean_cents + {DEVIATIONS} * stddev_cents AS threshold_cents"
-    )
-
-
-def _spread(count: int, total: int, squares: int) -> tuple[float, float, int, int]:
-    """Mean, deviation, and the lowest and highest whole fare within reach of the mean.
-
-    The bounds use unbounded integers, so a fare of exactly three deviations is always kept.
+    The trips are first reduced to a histogram of distinct fares. Each round is one distributed
+    pass over it, in which only the zones that still have outliers take part.
     """
-    scaled_variance = count * squares - total * total
-    reach = math.isqrt(DEVIATIONS**2 * scaled_variance)
-    lowest, highest = -((reach - total) // count), (total + reach) // count
-    deviation = math.sqrt(scaled_variance) / count
-    return total / count, deviation, max(lowest, -(2**63)), min(highest, 2**63 - 1)
-
-
-def _clip(histogram: pd.DataFrame) -> pd.DataFrame:
-    """Clip one zone. The kept fares are always a slice of the sorted ones."""
-    ordered = histogram.sort_values("fare_cents")
-    fares, counts = ordered["fare_cents"].tolist(), ordered["count"].tolist()
-    sums = [
-        list(accumulate((n * fare**power for fare, n in zip(fares, counts)), initial=0))
-        for power in range(3)
-    ]
-    start, stop, steps = 0, len(fares), 0
+    zone = ["pickup_zone_id"]
+    histogram = materialized(trips.where("fare_cents IS NOT NULL").groupBy(*zone, "fare_cents").count())
+    drops = F.expr(" OR ".join(_IS_OUTLIER.format(fare=end) for end in ("least", "greatest")))
+    kept, settled = histogram, []
     while True:
-        count, total, squares = (prefix[stop] - prefix[start] for prefix in sums)
-        mean, deviation, lowest, highest = _spread(count, total, squares)
-        kept = bisect_left(fares, lowest, start, stop), bisect_right(fares, highest, start, stop)
-        if kept == (start, stop):
-            return pd.DataFrame([(ordered["pickup_zone_id"].iat[0], count, steps, mean, deviation)])
-        (start, stop), steps = kept, steps + 1
+        moments = materialized(_moments(kept).withColumn("drops", drops))
+        settled.append(moments.where("NOT drops").withColumn("rounds", F.lit(len(settled))))
+        unsettled = moments.where("drops")
+        if unsettled.isEmpty():
+            break
+        stays = f"fare_cents BETWEEN least AND greatest AND NOT {_IS_OUTLIER.format(fare='fare_cents')}"
+        kept = lookup(histogram, unsettled, zone, "inner").where(stays).select(*histogram.columns)
+    sizes = histogram.groupBy(*zone).agg(F.sum("count").alias("fare_count"))
+    return sizes.join(union_all(settled), zone).selectExpr(
+        *sizes.columns,
+        "kept_count",
+        "rounds",
+        "mean_cents",
+        "stddev_cents",
+        f"mean_cents + {DEVIATIONS} * stddev_cents AS threshold_cents",
+    )
 
 
-def _clip_in_passes(histogram: DataFrame) -> DataFrame:
-    """Clip zones of any width: each pass sums the fares within the last pass's bounds."""
-    spread = F.udf(
-        lambda *moments: _spread(*map(int, moments)),
-        "mean_cents double, stddev_cents double, lowest bigint, highest bigint",
-    )
-    state = histogram.groupBy("pickup_zone_id").agg(
-        F.expr("min(fare_cents) AS lowest"),
-        F.expr("max(fare_cents) AS highest"),
-        F.expr("0 AS rounds"),
-    )
-    while True:
-        moments = (
-            lookup(histogram, state, ["pickup_zone_id"])
-            .where("fare_cents BETWEEN lowest AND highest")
-            .withColumn("fare", F.col("fare_cents").cast("decimal(19, 0)"))
-            .groupBy("pickup_zone_id", "rounds")
-            .agg(
-                F.expr("sum(count) AS kept_count"),
-                F.expr("sum(count * fare) AS total"),
-                F.expr("sum(count * fare * fare) AS squares"),
-                F.expr("min(fare_cents) AS least_fare"),
-                F.expr("max(fare_cents) AS greatest_fare"),
-            )
-            .withColumn("spread", spread("kept_count", "total", "squares"))
-            .withColumn("drops", F.expr("least_fare < spread.lowest OR greatest_fare > spread.highest"))
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Sums are taken above each zone's least fare, which keeps them small and well conditioned."""
+    lows = histogram.groupBy("pickup_zone_id").agg(F.min("fare_cents").alias("least"))
+    return (
+        lookup(histogram, lows, ["pickup_zone_id"])
+        .withColumn("rise", F.expr(_RISE.format(fare="fare_cents")))
+        .groupBy("pickup_zone_id", "least")
+        .agg(
+            F.expr("max(fare_cents) AS greatest"),
+            F.expr("sum(count) AS kept_count"),
+            F.expr("sum(count * rise) AS rises"),
+            F.expr("try_sum(try_multiply(count * rise, rise)) AS squares"),
+            F.expr("sum(count * pow(rise, 2)) AS rough_squares"),
         )
-        state = materialized(
-            moments.selectExpr(
-                "pickup_zone_id",
-                "kept_count",
-                "rounds + int(drops) AS rounds",
-                "spread.mean_cents",
-                "spread.stddev_cents",
-                "greatest(spread.lowest, least_fare) AS lowest",
-                "least(spread.highest, greatest_fare) AS highest",
-                "drops",
-            )
+        .withColumn("is_exact", F.expr("kept_count * rough_squares < 1e37"))
+        .withColumn("spread", F.expr("if(is_exact, try_multiply(kept_count, squares) - try_multiply(rises, rises), NULL)"))
+        .selectExpr(
+            "*",
+            "double(kept_count * CAST(least AS decimal(20, 0)) + rises) / kept_count AS mean_cents",
+            "sqrt(coalesce(double(spread), kept_count * rough_squares - pow(rises, 2))) / kept_count AS stddev_cents",
         )
-        if state.where("drops").isEmpty():
-            return state.drop("lowest", "highest", "drops")
+    )
