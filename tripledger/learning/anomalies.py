@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripledger.execution import materialized
 from tripledger.functions.times import duration_seconds, local_hour
 from tripledger.model import SOURCE_TIME_ZONE, TRIPS
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import lookup, measured_lookup
 
 BINS_PER_DOUBLING = 2
 CELL = ("fact", "context", "value")
@@ -102,7 +102,7 @@ def score(trips: DataFrame, model: DataFrame, in_model: bool = False) -> DataFra
     }
     ranked = ", ".join(f"struct({f.name}_bits AS bits, '{f.name}' AS fact)" for f in FACTS)
     return (
-        lookup(_facts(trips), materialized(lookup(cells, usual, ["fact"])), CELL)
+        measured_lookup(_facts(trips), materialized(lookup(cells, usual, ["fact"])), CELL)
         .groupBy(*TRIPS.key)
         .agg(*(F.expr(excess).alias(name) for name, excess in parts.items()))
         .withColumn("anomaly_score", F.expr(" + ".join(parts)))

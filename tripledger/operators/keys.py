@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_PUSHED_VALUES = 200
+MAX_PUSHED_VALUES = 2_000
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -67,7 +67,7 @@ def lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "le
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of plain columns: 16 bytes for each value, and the bytes of its texts."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(16 * len(rows.columns)))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(16 * len(rows.columns)))
     return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -90,7 +90,7 @@ def narrow(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     """Cheaply drop most rows of a large table that share no `key` with a cached `batch`.
 
     Every row that does share one is kept. The batch's values of the first key column, or their
-    range if they are many, are pushed into the scan, which skips row groups. If the batch has
+    range if they are many, are pushed into the scan, which skips row groups and pages. If the batch has
     few rows, 8-byte hashes of its keys are broadcast too, which spares the table its shuffle. A
     larger batch is left to an ordinary shuffled join.
     """

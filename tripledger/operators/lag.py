@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.execution import materialized
 from tripledger.functions.times import SECOND, utc_date
 from tripledger.model import TOPIC
-from tripledger.operators.keys import absent_from, lookup
+from tripledger.operators.keys import absent_from, measured_lookup
 from tripledger.operators.ordering import Figure, group_max, max_before, running, sum_before
 
 POLL = ("consumer_group", "observed_at")
@@ -102,11 +103,11 @@ def alarms(polls: DataFrame, policy: AlarmPolicy) -> DataFrame:
         episode=sum_before((~policy.is_breached()).cast("int")),
         latest_poll_at=group_max(observed_at),
     )
-    breaching, episode = marked.where(policy.is_breached()), ["consumer_group", "episode"]
+    breaching, episode = materialized(marked.where(policy.is_breached())), ["consumer_group", "episode"]
     starts = breaching.groupBy(*episode).agg(F.min(observed_at).alias("first_poll_at"))
     waited = F.unix_micros(observed_at) - F.unix_micros("first_poll_at")
     return (
-        lookup(breaching, starts, episode)
+        measured_lookup(breaching, starts, episode)
         .groupBy("consumer_group", "first_poll_at")
         .agg(
             F.max(observed_at).alias("last_poll_at"),

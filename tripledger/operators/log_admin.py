@@ -7,10 +7,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.execution import materialized
 from tripledger.functions.times import utc_date
 from tripledger.model import CONSUMER_OFFSETS, LOG_ORDER, PARTITION, POSITION
-from tripledger.operators.keys import lookup, top_per_key, union_all, with_figures
-from tripledger.operators.ordering import integer_blocks, max_before, running
+from tripledger.operators.keys import measured_lookup, top_per_key, union_all
+from tripledger.operators.ordering import integer_blocks, max_before, running, sum_before
 
 RETENTION = timedelta(days=7)
 GROUP_BUCKETS = 8
@@ -45,15 +46,15 @@ def advanced_offsets(
     )
 
 
-def sample_offsets(records: DataFrame, offsets: DataFrame, consumer_group: str) -> DataFrame:
+def sample_offsets(bounds: DataFrame, offsets: DataFrame, consumer_group: str) -> DataFrame:
     """A poll of one group, taken now, in the form that the lag operators read.
 
-    A group that has not read a partition yet would begin at its first offset.
+    `bounds` are the log's `partition_bounds`. A group that has not read a partition yet would begin
+    at its first offset.
     """
     committed = offsets.where(F.col("consumer_group") == consumer_group)
     return (
-        partition_bounds(records)
-        .join(committed, list(PARTITION), "left")
+        bounds.join(committed, list(PARTITION), "left")
         .select(
             F.lit(consumer_group).alias("consumer_group"),
             F.lit(datetime.now(UTC)).alias("observed_at"),
@@ -78,7 +79,7 @@ def split_at_time(records: DataFrame, moment: Column) -> DataFrame:
         F.expr("coalesce(min(if(is_recent, offset_id, NULL)), max(offset_id) + 1) AS reset_offset")
     )
     return (
-        lookup(stamps, cuts, PARTITION)
+        measured_lookup(stamps, materialized(cuts), PARTITION)
         .groupBy(*PARTITION, "reset_offset")
         .agg(
             F.expr("count_if(offset_id >= reset_offset) AS records_to_read"),
@@ -101,7 +102,7 @@ def retention_cuts(records: DataFrame, retention: timedelta = RETENTION) -> Data
 
 def retained(records: DataFrame, cuts: DataFrame) -> DataFrame:
     """Each record that survives the `retention_cuts`, once. A log expires only from its start."""
-    kept = lookup(records, cuts, PARTITION).where("offset_id >= first_kept_offset")
+    kept = measured_lookup(records, cuts, PARTITION).where("offset_id >= first_kept_offset")
     return kept.select(*records.columns).distinct()
 
 
@@ -136,16 +137,32 @@ def resume_positions(records: DataFrame, samples: DataFrame) -> DataFrame:
     return commits.select(*CONSUMER_OFFSETS.key, start.alias("start_offset"))
 
 
+def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add to each start the `records` at or above its `offset_id`, their `bytes` and `last_offset`.
+
+    Each record comes once, with its `size`. Starts stand among the records and read off running
+    figures, so the work is that of records plus starts, not records times starts.
+    """
+    placed = running(
+        union_all([records.selectExpr(*POSITION, "size", "true AS is_record"), starts]),
+        PARTITION,
+        [F.desc("offset_id"), F.desc_nulls_last("is_record")],
+        -integer_blocks("offset_id"),
+        records=sum_before(F.expr("int(is_record)")),
+        bytes=sum_before(F.col("size")),
+        last_offset=max_before(F.expr("if(is_record, offset_id, NULL)")),
+    )
+    return placed.where("is_record IS NULL").drop("size", "is_record")
+
+
 def unread_losses(records: DataFrame, cuts: DataFrame, samples: DataFrame) -> DataFrame:
     """Per group and partition, the `retention_cuts` and the `lost_records` that expire unread."""
     positions = with_group_commits(cuts, samples)
-    lost = (
-        lookup(records.select(*POSITION).distinct(), positions, PARTITION, "inner")
-        .where("offset_id < first_kept_offset AND (offset_id < committed_offset) IS NOT TRUE")
-        .groupBy(*CONSUMER_OFFSETS.key)
-        .agg(F.expr("count(*) AS lost_records"))
+    starts = positions.withColumn("offset_id", F.least("committed_offset", "first_kept_offset"))
+    unread = records_from(records.selectExpr(*POSITION, "0 AS size").distinct(), starts)
+    return unread.selectExpr(
+        *positions.columns, "nvl2(committed_offset, records - kept_records, expired_records) AS lost_records"
     )
-    return with_figures(positions, CONSUMER_OFFSETS.key, lost)
 
 
 def redelivery_profile(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.execution import materialized
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import lookup, measured_lookup
 
 # Inside a struct, null equals null in joins as well.
 RIDE = ("pickup_at", "dropoff_at", "pickup_zone_id", "distance_milli_miles", "optional_values")
@@ -45,10 +45,11 @@ def dataset_groups(trips: DataFrame) -> DataFrame:
     Each ride is owned by the least dataset that holds it. Linking holders to the owner connects
     what linking all pairs would, and counting rides at their owner counts each once.
     """
-    holdings = _with_ride(trips).groupBy(*RIDE, "dataset_id").count()
-    owners = holdings.groupBy(*RIDE).agg(F.min("dataset_id").alias("owner"))
+    holdings = materialized(_with_ride(trips).groupBy(*RIDE, "dataset_id").count())
+    owners = holdings.groupBy(*RIDE).agg(F.min("dataset_id").alias("owner"), F.count("*").alias("holders"))
     links = materialized(
-        lookup(holdings, owners, RIDE)
+        measured_lookup(holdings, materialized(owners.where("holders > 1")), RIDE)
+        .withColumn("owner", F.coalesce("owner", "dataset_id"))
         .groupBy("dataset_id", "owner")
         .agg(F.expr("sum(count) AS trips"), F.expr("count_if(dataset_id = owner) AS rides"))
     )

@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.execution import checkpointed
 from tripledger.functions.cursors import decode_cursor, encode_cursor
 from tripledger.functions.evaluation import once
 from tripledger.functions.times import DAY, HOUR, hour_number, hour_start
 from tripledger.model import HOURLY_TOTALS, TOTALS
 from tripledger.operators.catalog import with_run_status
-from tripledger.operators.keys import flag_present, lookup, union_all, with_figures
+from tripledger.operators.keys import flag_present, lookup, measured_lookup, union_all, with_figures
 from tripledger.operators.ordering import integer_blocks, running, seek, sum_before
 from tripledger.operators.totals import average_fare
 
@@ -48,6 +49,19 @@ def _with_item_numbers(pages: DataFrame) -> DataFrame:
     return pages.where("items > 0").selectExpr("*", "explode(sequence(1, int(items))) item_number")
 
 
+def requested(rows: DataFrame, requests: DataFrame, time: str) -> DataFrame:
+    """The trips or totals whose `time` lies within the span of hours that their dataset was asked for.
+
+    The span of all requests together is pushed into the scan.
+    """
+    asked = requests.where(f"operation = 'ZONE_HOURLY' AND {_RANGE_IS_VALID}")
+    ends = F.expr("min(range_start) AS since"), F.expr("max(range_end) + INTERVAL 1 HOUR AS until")
+    spans = checkpointed(asked.groupBy("dataset_id").agg(*ends))
+    in_any_span = F.col(time).between(spans.select(F.min("since")).scalar(), spans.select(F.max("until")).scalar())
+    own = measured_lookup(rows.where(in_any_span), spans, ["dataset_id"], "inner")
+    return own.where(f"{time} BETWEEN since AND until").select(*rows.columns)
+
+
 def hourly_pages(
     requests: DataFrame, datasets: DataFrame, runs: DataFrame, totals: DataFrame
 ) -> DataFrame:

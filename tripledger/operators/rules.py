@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,33 +14,33 @@ from pyspark.sql import functions as F
 from tripledger.functions.json_values import whole_number, with_json_object
 from tripledger.functions.times import duration_seconds
 from tripledger.model import REQUEST_ORDER, RULES
-from tripledger.operators.keys import first_per_key, last_per_key, lookup, union_all, with_figures
+from tripledger.operators.keys import first_per_key, fits_broadcast, last_per_key, lookup, union_all, with_figures
 from tripledger.operators.ordering import integer_blocks, max_before, running, sum_before
 
 
 @dataclass(frozen=True)
 class RuleKind:
-    """A kind of rule: the JSON key and default of its threshold, and its test of a trip."""
+    """A kind of rule: the JSON key and default of its threshold, and what it measures of a trip.
+
+    `test` says whether a measured value breaks a threshold.
+    """
 
     name: str
     parameter: str
     default: int
-    test: Callable[[Column], Column]
+    measure: Callable[[], Column]
+    test: Callable[[Column, Column], Column] = operator.gt
 
 
 RULE_KINDS = (
-    RuleKind("HIGH_FARE", "threshold_cents", 10_000, lambda limit: F.col("fare_cents") > limit),
-    RuleKind(
-        "LONG_DISTANCE",
-        "threshold_milli_miles",
-        50_000,
-        lambda limit: F.col("distance_milli_miles") > limit,
-    ),
+    RuleKind("HIGH_FARE", "threshold_cents", 10_000, lambda: F.col("fare_cents")),
+    RuleKind("LONG_DISTANCE", "threshold_milli_miles", 50_000, lambda: F.col("distance_milli_miles")),
     RuleKind(
         "UNUSUAL_DURATION",
         "max_duration_seconds",
         10_800,
-        lambda limit: ~duration_seconds().between(0, limit),
+        duration_seconds,
+        lambda seconds, limit: ~seconds.between(0, limit),
     ),
 )
 
@@ -67,21 +69,34 @@ def with_thresholds(rules: DataFrame) -> DataFrame:
     return _with_setting(rules).withColumns(in_effect).drop("settings", "setting")
 
 
+def measured_value(kind: Column) -> Column:
+    """What a rule of this kind measures of the row's trip."""
+    return _by_kind(kind, lambda known: known.measure())
+
+
 def trip_matches(kind: Column, threshold: Column) -> Column:
     """Whether the row's trip is caught by a rule of this kind and threshold."""
-    return F.coalesce(_by_kind(kind, lambda known: known.test(threshold)), F.lit(False))
+    return F.coalesce(_by_kind(kind, lambda known: known.test(known.measure(), threshold)), F.lit(False))
 
 
 def evaluate(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """Test each trip against each rule version from `with_thresholds`; the verdict is `is_caught`.
 
-    Trips meet rules by an equi-join with one lane per kind. While the rule table measures small,
-    Spark broadcasts it, and trips are tested where they are read. Versions of an unknown kind
-    share the first lane and catch nothing.
+    A rule table that measures small is sent to every task as an array, and trips are tested where
+    they are read. A larger one meets the trips in the cells of a grid, which are all alike in size.
     """
-    lanes = F.explode(F.lit(list(range(len(RULE_KINDS)))))
-    in_lanes = rules.withColumn("lane", F.zeroifnull(_by_kind(F.col("kind"), RULE_KINDS.index)))
-    paired = trips.drop("kind").withColumn("lane", lanes).join(in_lanes, "lane").drop("lane")
+    trips = trips.drop("kind")
+    if fits_broadcast(rules):
+        versions = rules.select(F.collect_list(F.struct("*"))).scalar()
+        paired = trips.withColumn("_versions", versions).select(*trips.columns, F.inline("_versions"))
+    else:
+        side = 4 * math.isqrt(int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        own, every = f"pmod(hash(*), {side})", f"explode(sequence(0, {side - 1}))"
+        paired = (
+            trips.selectExpr("*", f"{own} AS _row", f"{every} AS _column")
+            .join(rules.selectExpr("*", f"{own} AS _column", f"{every} AS _row"), ["_row", "_column"])
+            .drop("_row", "_column")
+        )
     return paired.withColumn("is_caught", trip_matches(F.col("kind"), F.col("threshold")))
 
 

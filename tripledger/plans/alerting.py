@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.jobs import admin, alerting
 from tripledger.model import ALERTS, REQUESTS, RULES, TRIPS, ZONES
-from tripledger.operators import rules, zones
+from tripledger.operators import alerts, rules, zones
 from tripledger.operators.keys import flag_present
 from tripledger.sources.store import working_store
 from tripledger.sources.tables import read_table, read_tables
@@ -47,6 +47,11 @@ def alert_backfill(spark: SparkSession, data_dir: str, output: str | None = None
     return alerting.backfill(store, read_table(spark, data_dir, TRIPS)).drop("created_at")
 
 
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts behind each stored alert: its trip's measured value and its version's threshold."""
+    return alerts.evidence(*read_tables(spark, data_dir, ALERTS, RULES, TRIPS))
+
+
 def alert_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where alerts concentrate, relative to each pickup zone's traffic."""
     return zones.alert_rates(*read_tables(spark, data_dir, TRIPS, ALERTS, ZONES))

@@ -1,6 +1,6 @@
 """The results of `alerting`, stated in DuckDB SQL."""
 
-from tripledger.plans.shared_sql import ALERT_COLUMNS, CATCHES, RULE_VERSIONS
+from tripledger.plans.shared_sql import ALERT_COLUMNS, CATCHES, DURATION, RULE_VERSIONS
 
 SEEDED_RULES_SQL = """
 SELECT rule_id, rule_version, kind, parameters, enabled, false AS is_new FROM alert_rules
@@ -116,3 +116,14 @@ SELECT pickup_zone_id, zone_name, borough, count(DISTINCT trip) AS trips,
 FROM pairs LEFT JOIN taxi_zones ON location_id = pickup_zone_id
 GROUP BY pickup_zone_id, zone_name, borough
 """
+
+ALERT_EVIDENCE_SQL = f"""
+WITH {RULE_VERSIONS}
+SELECT alert_id, dataset_id, event_id, rule_id, rule_version, kind, threshold,
+       CASE kind WHEN 'HIGH_FARE' THEN fare_cents WHEN 'LONG_DISTANCE' THEN distance_milli_miles
+                 WHEN 'UNUSUAL_DURATION' THEN {DURATION} END AS measured_value,
+       pickup_at, pickup_zone_id,
+       CASE WHEN kind IS NULL THEN 'NO_RULE' WHEN pickup_at IS NULL THEN 'NO_TRIP'
+            WHEN {CATCHES} THEN 'CONFIRMED' ELSE 'NOT_MATCHED' END AS status
+FROM alerts LEFT JOIN versions v USING (rule_id, rule_version) LEFT JOIN trip_events USING (dataset_id, event_id)
+"""

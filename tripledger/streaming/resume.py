@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.model import CONSUMER_OFFSETS, PARTITION, POSITION, Table
-from tripledger.operators.keys import lookup, union_all
+from tripledger.operators.keys import absent_from, measured_lookup
+from tripledger.operators.log_admin import records_from
 from tripledger.sources.store import Snapshot, Store
 from tripledger.streaming.consumer import Consumer
 
@@ -31,7 +32,7 @@ def from_offsets(stream: DataFrame, positions: DataFrame, offset: str = "next_of
     from its start.
     """
     starts = positions.select(*PARTITION, F.col(offset).alias("_start"))
-    taken = lookup(stream, starts, PARTITION).where("(offset_id < _start) IS NOT TRUE")
+    taken = measured_lookup(stream, starts, PARTITION).where("(offset_id < _start) IS NOT TRUE")
     return taken.select(*stream.columns)
 
 
@@ -46,36 +47,24 @@ class GroupReader(Consumer):
         super().__init__(store, name)
 
     def assign(self, starts: DataFrame) -> Snapshot:
-        """Set each group's `start_offset` in each partition, and its meters to 0."""
-        progress = starts.selectExpr(
+        """Give each group a `start_offset` in the partitions where it has no stored offset yet."""
+        base = self.store.latest()
+        progress = absent_from(starts, base.read(READ_PROGRESS), READ_PROGRESS.key).selectExpr(
             "*", "0 AS records_read", "0 AS payload_bytes", "start_offset AS next_offset"
         )
-        return self.store.latest().commit({READ_PROGRESS: progress}, replace=[READ_PROGRESS])
+        return base.commit({READ_PROGRESS: progress})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(*POSITION, "coalesce(length(payload), 0) AS size")
 
     def apply(self, batch: DataFrame) -> None:
         base = self.store.latest()
-        before = base.read(READ_PROGRESS)
-        taken = (
-            lookup(batch.distinct(), before, PARTITION, "inner")
-            .where("offset_id >= next_offset")
-            .selectExpr(
-                *READ_PROGRESS.key,
-                "start_offset",
-                "1 AS records_read",
-                "size AS payload_bytes",
-                "offset_id + 1 AS next_offset",
-            )
-        )
-        after = (
-            union_all([before, taken])
-            .groupBy(*READ_PROGRESS.key, "start_offset")
-            .agg(
-                F.expr("sum(records_read) AS records_read"),
-                F.expr("sum(payload_bytes) AS payload_bytes"),
-                F.expr("max(next_offset) AS next_offset"),
-            )
+        before = base.read(READ_PROGRESS).withColumn("offset_id", F.col("next_offset"))
+        after = records_from(batch.distinct(), before).selectExpr(
+            *READ_PROGRESS.key,
+            "start_offset",
+            "records_read + records AS records_read",
+            "payload_bytes + bytes AS payload_bytes",
+            "coalesce(last_offset + 1, next_offset) AS next_offset",
         )
         base.commit({READ_PROGRESS: after}, replace=[READ_PROGRESS])
