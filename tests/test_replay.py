@@ -115,7 +115,7 @@ def test_publishing_again_continues_the_offsets_and_changes_no_ledger(spark, sto
     assert log.read().select("message_key", "partition_id").distinct().count() == 100
 
     before = store.latest().version
-    assert AnalyticsConsumer(store).drain(log.stream(max_files_per_batch=1)).version > before + 1
+    assert AnalyticsConsumer(store).work_off(log, max_bytes=1).version > before + 2
     report = replay.run_report(replay.complete_runs(store, file_runs))
     assert tuples(report, "state", *RUN_COUNTERS, *TOTALS) == [("COMPLETED", 100, 90, 0, 10, *KNOWN_TOTALS)]
 

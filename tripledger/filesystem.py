@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ class Folder:
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(location).toString()
 
+    @property
+    def uri(self) -> str:
+        """The root with special characters escaped, as Spark reports the paths of files."""
+        return self._hadoop_path(self.root).toUri().toString()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -33,8 +40,12 @@ class Folder:
         self._fs.mkdirs(self._locate(name))
         return self.path(name)
 
-    def count_entries(self, name: str) -> int:
-        return len(self._fs.listStatus(self._locate(name))) if self.exists(name) else 0
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many entries there are that are numbered from 0 without gaps, found without a listing."""
+        beyond = 1
+        while self.exists(name_of(beyond - 1)):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self.exists(name_of(number)))
 
     def size_bytes(self, name: str = "") -> int:
         return self._fs.getContentSummary(self._locate(name)).getLength()

@@ -65,13 +65,15 @@ class Table:
     """A table's name, key and column types.
 
     Rows of a `revisable` table can be written again under the same key, and the latest write
-    wins. Other tables only ever gain new keys.
+    wins. Other tables only ever gain new keys. A store keeps the rows of one `owner`, such as a
+    dataset, together, because that is how they are asked for.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str] = field(compare=False)
     revisable: bool = False
+    owner: str | None = None
 
     @property
     def schema(self) -> str:
@@ -176,6 +178,7 @@ TRIPS = Table(
         **TRIP_VALUES,
         "ingested_at": "timestamp",
     },
+    owner="dataset_id",
 )
 REJECTIONS = Table(
     "rejected_events",
@@ -189,6 +192,7 @@ REJECTIONS = Table(
         "detail": "string",
         "rejected_at": "timestamp",
     },
+    owner="dataset_id",
 )
 QUARANTINE = Table(
     "quarantined_rows",
@@ -211,6 +215,7 @@ OUTCOMES = Table(
         "reason_code": "string",
         "recorded_at": "timestamp",
     },
+    owner="run_id",
 )
 HOURLY_TOTALS = Table(
     "hourly_zone_stats",
@@ -222,6 +227,7 @@ HOURLY_TOTALS = Table(
         **TOTALS,
     },
     revisable=True,
+    owner="dataset_id",
 )
 
 # Alerting.
@@ -252,6 +258,7 @@ ALERTS = Table(
         "created_at": "timestamp",
     },
     revisable=True,
+    owner="dataset_id",
 )
 ALERT_OUTCOMES = Table(
     "alert_event_outcomes",

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
+from tripledger.execution import materialized
 from tripledger.filesystem import Folder
 from tripledger.model import PARTITION, RAW_EVENTS, TOPIC, Table
 from tripledger.operators import envelope
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import measured_lookup, union_all
 from tripledger.operators.log_admin import partition_bounds
 from tripledger.operators.ordering import running, sum_before
 from tripledger.sources.tables import empty_table
 
 DEFAULT_PARTITIONS = 6
+SEGMENT_RECORDS = 50_000_000
+
+PARTITION_BOUNDS = Table(
+    "partition_bounds", key=tuple(PARTITION), columns={**PARTITION, "first_offset": "bigint", "end_offset": "bigint"}
+)
 
 
 def _segment_name(number: int) -> str:
@@ -36,36 +43,49 @@ class SegmentFolder:
         self.table = table
         self._folder = Folder(spark, root)
         self._segments = self._folder.make("segments")
+        self.root = self._folder.root
+
+    def count_segments(self) -> int:
+        return self._folder.count_numbered(_segment_name)
 
     def read(self) -> DataFrame:
         """The segments that are there now."""
-        names = map(_segment_name, range(self._folder.count_entries("segments")))
+        names = map(_segment_name, range(self.count_segments()))
         if paths := list(map(self._folder.path, names)):
             return self.spark.read.schema(self.table.schema).parquet(*paths)
         return empty_table(self.spark, self.table)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """All segments from the first on. A batch holds those that arrived since the last one.
+    def stream(self) -> DataFrame:
+        """All segments from the first on. A batch holds all those that arrived since the last one."""
+        return self.spark.readStream.schema(self.table.schema).parquet(self._segments, recursiveFileLookup=True)
 
-        With `max_files_per_batch` it may end inside a segment. That is safe where order does not
-        matter, or where records that compete share a file, as those of one `publish` do.
-        """
-        reader = self.spark.readStream.schema(self.table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self._segments, recursiveFileLookup=True)
+    def backlog(self, first: int, max_bytes: int) -> Iterator[tuple[DataFrame, int]]:
+        """Cut the segments from number `first` on into streams of `max_bytes`, or of one segment.
 
-    def stage(self, rows: DataFrame, segment: Column, count: int) -> list[str]:
-        """Write rows aside by their `segment` number, below `count`; returns what to `release`."""
+        Each comes with the number of the segment after it. A consumer may read them, and then the
+        whole `stream`, under one saved position. Spark's own bounds on a batch count files, and
+        would end it inside a segment, whose files are in no order.
+        """
+        reader, count = self.spark.readStream.schema(self.table.schema), self.count_segments()
+        while first < count:
+            end, size = first + 1, self._folder.size_bytes(_segment_name(first))
+            while end < count and (size := size + self._folder.size_bytes(_segment_name(end))) <= max_bytes:
+                end += 1
+            names = ",".join(map(_segment_name, range(first, end)))
+            yield reader.parquet(self._folder.path(f"{{{names}}}"), recursiveFileLookup=True), end
+            first = end
+
+    def stage(self, rows: DataFrame, segment: Column) -> Iterator[str]:
+        """Write rows aside by their `segment` number. Returns what to `release` for 0, 1, and so on."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         numbered = rows.select(*self.table.columns, segment.alias("segment"))
         numbered.write.partitionBy("segment").parquet(self._folder.path(draft))
-        return [f"{draft}/segment={number}" for number in range(count)]
+        return (f"{draft}/segment={number}" for number in itertools.count())
 
     def release(self, staged: str) -> None:
         """Make a staged segment the folder's newest. One without rows leaves no trace."""
         if self._folder.exists(staged):
-            self._folder.publish(staged, _segment_name(self._folder.count_entries("segments")))
+            self._folder.publish(staged, _segment_name(self.count_segments()))
 
     def append(self, rows: DataFrame) -> None:
         draft = f"_drafts/{uuid.uuid4().hex}"
@@ -74,37 +94,63 @@ class SegmentFolder:
 
 
 class EventLog(SegmentFolder):
-    """Keyed records at consecutive offsets in numbered partitions. It has one producer at a time."""
+    """Keyed records at consecutive offsets in numbered partitions. It has one producer at a time.
+
+    Every segment names a small table of the partitions' offsets up to it, so neither publishing
+    nor measuring lag reads any old record.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, topic: str = TOPIC, partitions: int = DEFAULT_PARTITIONS
+        self,
+        spark: SparkSession,
+        root: str,
+        topic: str = TOPIC,
+        partitions: int = DEFAULT_PARTITIONS,
+        segment_records: int = SEGMENT_RECORDS,
     ):
-        if not topic.strip() or partitions < 1:
-            raise InvalidArgument("a log needs a topic and at least one partition")
+        if not topic.strip() or not 1 <= partitions <= segment_records:
+            raise InvalidArgument("a log needs a topic, at least one partition, and room for each in a segment")
         super().__init__(spark, root, RAW_EVENTS)
         self.topic = topic
         self.partitions = partitions
+        self._segment_offsets = segment_records // partitions
 
-    def publish(self, events: DataFrame, order: Sequence[str] = ()) -> None:
-        """Append events as envelopes keyed by event id.
+    def bounds(self) -> DataFrame:
+        """Each partition's `first_offset`, and its `end_offset`, the next one to be written."""
+        if not (count := self.count_segments()):
+            return empty_table(self.spark, PARTITION_BOUNDS)
+        name = self._folder.read_text(f"{_segment_name(count - 1)}/_bounds")
+        return self.spark.read.schema(PARTITION_BOUNDS.schema).parquet(self._folder.path(name))
 
-        Equal keys share a partition and follow each other there by the columns `order`.
+    def release(self, staged: str) -> None:
+        if self._folder.exists(staged):
+            added = partition_bounds(self.spark.read.schema(self.table.schema).parquet(self._folder.path(staged)))
+            widest = F.expr("min(first_offset) AS first_offset"), F.expr("max(end_offset) AS end_offset")
+            name = f"bounds/{uuid.uuid4().hex}"
+            union_all([self.bounds(), added]).groupBy(*PARTITION).agg(*widest).write.parquet(self._folder.path(name))
+            self._folder.publish_text(f"{staged}/_bounds", name)
+        super().release(staged)
+
+    def publish(self, events: DataFrame, order: Sequence[str] = (), check: Callable[[], None] | None = None) -> None:
+        """Append events as envelopes keyed by event id, in segments of consecutive offsets.
+
+        Equal keys share a partition and follow each other there by the columns `order`. `check`
+        runs before any record shows, and can stop them all by raising an error.
         """
-        keyed = events.withColumns(
-            {
-                "topic": F.lit(self.topic),
-                "partition_id": F.pmod(F.xxhash64("event_id"), F.lit(self.partitions)),
-            }
-        )
+        partition = {"topic": F.lit(self.topic), "partition_id": F.pmod(F.xxhash64("event_id"), F.lit(self.partitions))}
+        # Offsets take two passes, of which the first needs only the ids of the stored events.
+        carried = [name for name in events.columns if name in (*envelope.EVENT_COLUMNS, *order)]
+        keyed = materialized(events.select(*carried)).withColumns(partition)
         # Records are free to stand in any order of keys, so a second hash cuts each partition
         # into as many even blocks as the session has shuffle tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         block = F.pmod(F.hash("event_id"), F.lit(tasks))
         queued = running(keyed, PARTITION, ["event_id", *order], block, ahead=sum_before(F.lit(1)))
-        placed = lookup(queued, partition_bounds(self.read()), PARTITION).withColumns(
-            {
-                "offset_id": F.expr("coalesce(end_offset, 0) + ahead"),
-                "published_at": F.current_timestamp(),
-            }
+        placed = measured_lookup(queued, self.bounds(), PARTITION).withColumns(
+            {"offset_id": F.expr("coalesce(end_offset, 0) + ahead"), "published_at": F.current_timestamp()}
         )
-        self.append(envelope.encode(placed))
+        segments = self.stage(envelope.encode(placed), F.expr(f"ahead DIV {self._segment_offsets}"))
+        if check:
+            check()
+        for staged in itertools.takewhile(self._folder.exists, segments):
+            self.release(staged)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.model import TOPIC
 from tripledger.operators import envelope
+from tripledger.operators.log_admin import partition_bounds
 
 
 def as_log_records(messages: DataFrame) -> DataFrame:
@@ -30,14 +31,16 @@ def as_messages(events: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 
 class KafkaLog:
-    """A topic with the `publish`, `read` and `stream` of an `EventLog`."""
+    """A topic with the `publish`, `read`, `bounds` and `stream` of an `EventLog`."""
 
     def __init__(self, spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC):
         self.spark = spark
         self.topic = topic
         self._options = {"kafka.bootstrap.servers": bootstrap_servers}
 
-    def publish(self, events: DataFrame, order: Sequence[str] = ()) -> None:
+    def publish(self, events: DataFrame, order: Sequence[str] = (), check: Callable[[], None] | None = None) -> None:
+        if check:
+            check()
         writer = as_messages(events, order).write.format("kafka").option("kafka.acks", "all")
         writer.save(topic=self.topic, **self._options)
 
@@ -45,6 +48,10 @@ class KafkaLog:
         reader = self.spark.read.format("kafka")
         return as_log_records(reader.load(subscribe=self.topic, **self._options))
 
+    def bounds(self) -> DataFrame:
+        """The connector shows offsets only with their records, so this reads the topic."""
+        return partition_bounds(self.read())
+
     def stream(self, max_records_per_batch: int = 10_000_000) -> DataFrame:
         messages = self.spark.readStream.format("kafka").load(
             subscribe=self.topic,

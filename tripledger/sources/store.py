@@ -5,6 +5,9 @@ transaction across tables. So every write goes to a new folder, and a small comm
 last lists the folders of each table. A job that dies earlier leaves nothing that a reader
 follows. Nothing is overwritten or deleted, so older commits stay readable.
 
+Each write gathers the rows of one dataset or run and sorts them, so Parquet's own statistics let
+a scan for that dataset or run skip nearly all other rows.
+
 A store has one writer at a time; a commit on top of an outdated snapshot is refused.
 """
 
@@ -13,21 +16,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict, NotFound
-from tripledger.execution import concurrently, work_folder
+from tripledger.execution import concurrently, materialized, work_folder
 from tripledger.filesystem import Folder
 from tripledger.model import Table
 from tripledger.operators.keys import last_per_key, narrow
-from tripledger.sources.tables import empty_table, table_path
+from tripledger.sources.tables import empty_table, read_table, table_path
 
 # Up to this size, reading a whole table is cheaper than working out which part is needed.
 SMALL_TABLE_BYTES = 64 * 1024**2
 # A commit to a table with this many folders merges the small ones, or streams would slow down.
 MAX_FOLDERS = 24
+# The finest unit that a scan can skip.
+PAGE_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -35,13 +41,15 @@ class Snapshot:
     """All tables of a store as of one commit.
 
     `folders` maps each table name to the size in bytes of each of its folders. `marks` are
-    numbers that writers keep with their data, such as the last increment they applied.
+    numbers that writers keep with their data, such as the last increment they applied. `tables`
+    holds the definitions, so that a store can be copied without knowing who wrote it.
     """
 
     store: Store
     version: int = 0
     folders: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
+    tables: Mapping[str, Table] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -56,18 +64,26 @@ class Snapshot:
         return _current(table, rows, folders)
 
     def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """At least the rows that share `key`, by default the table's, with a cached `batch`."""
-        folders = self.folders.get(table.name, {})
+        """At least the rows that share `key`, by default the table's, with `batch`."""
+        folders, key = self.folders.get(table.name, {}), key or table.key
         rows = self._scan(table, folders)
         if sum(folders.values()) > SMALL_TABLE_BYTES:
-            rows = narrow(rows, batch, key or table.key)
+            rows = narrow(rows, materialized(batch.select(*key).distinct()), key)
         return _current(table, rows, folders)
 
+    def read_with_repeats(self, table: Table) -> DataFrame:
+        """Like `read`, but a key that its latest write holds twice is shown twice. For audits."""
+        rows = self._scan(table, self.folders.get(table.name, {}))
+        if table.revisable:
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*table.columns)
+
     def stage(self, layout: Table, rows: DataFrame, part: Column, parts: Sequence[str]) -> Staged:
         """Write rows once, split by `part`, for several tables of the next commit to share."""
         name, folder = self._new_folder(layout), self.store.folder
         split = rows.withColumn("part", part).selectExpr(*self._stored_columns(layout), "part")
-        split.write.partitionBy("part").parquet(folder.path(name))
+        _laid_out(layout, split, "part").parquet(folder.path(name))
         folders = {value: f"{name}/part={value}" for value in parts}
         return Staged(self, {value: path for value, path in folders.items() if folder.exists(path)})
 
@@ -98,7 +114,8 @@ class Snapshot:
         if check:
             check()
         marks = {**self.marks, **(marks or {})}
-        return self.store.publish(Snapshot(self.store, self.version + 1, folders, marks))
+        tables = {**self.tables, **{table.name: table for table in changes}}
+        return self.store.publish(Snapshot(self.store, self.version + 1, folders, marks, tables))
 
     def _stored_columns(self, table: Table) -> list[str]:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
@@ -109,7 +126,7 @@ class Snapshot:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
         name = self._new_folder(table)
-        rows.write.parquet(self.store.folder.path(name))
+        _laid_out(table, rows).parquet(self.store.folder.path(name))
         return self._sizes([name])
 
     def _sizes(self, folders: Collection[str]) -> dict[str, int]:
@@ -123,11 +140,10 @@ class Snapshot:
         return self.store.spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
     def _merged(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows of several folders, clustered by key so that scans can skip files."""
         rows = self._scan(table, folders)
         if table.revisable:
             rows = last_per_key(rows, table.key, ["_version"])
-        return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        return rows if table.owner else rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
 
 
 @dataclass(frozen=True)
@@ -147,6 +163,28 @@ class Staged:
 Changes = Mapping[Table, DataFrame | Staged]
 
 
+def describe(tables: Collection[Table]) -> list[dict]:
+    """Table definitions as JSON values."""
+    return [asdict(table) for table in tables]
+
+
+def described(definitions: list[dict]) -> dict[str, Table]:
+    return {table["name"]: Table(**{**table, "key": tuple(table["key"])}) for table in definitions}
+
+
+def _laid_out(table: Table, rows: DataFrame, *parts: str) -> DataFrameWriter:
+    """Rebalancing gathers each owner's rows, but lets those of a large one fill many files."""
+    if not table.owner:
+        return rows.write.partitionBy(*parts)
+    gathered = rows.hint("rebalance", table.owner).sortWithinPartitions(*parts, table.owner)
+    writer = gathered.write.partitionBy(*parts).option("parquet.page.row.count.limit", PAGE_ROWS)
+    if table.key[0] != table.owner:
+        # Such a table is also probed by a key that its order says nothing about.
+        writer.option(f"parquet.bloom.filter.enabled#{table.key[0]}", True)
+        writer.option("parquet.bloom.filter.adaptive.enabled", True)
+    return writer
+
+
 def _take_small_folders(sizes: dict[str, int]) -> list[str]:
     """Pop the newest folders, up to one that outweighs them all, so large ones are rarely moved."""
     taken: dict[str, int] = {}
@@ -169,14 +207,15 @@ class Store:
         self.folder = Folder(spark, root)
 
     def latest(self) -> Snapshot:
-        return self.at(self.folder.count_entries("_commits"))
+        return self.at(self.folder.count_numbered(lambda earlier: _commit_file(earlier + 1)))
 
     def at(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self)
         if not self.folder.exists(_commit_file(version)):
             raise NotFound(f"{self.folder.root} has no version {version}")
-        return Snapshot(self, version, **json.loads(self.folder.read_text(_commit_file(version))))
+        commit = json.loads(self.folder.read_text(_commit_file(version)))
+        return Snapshot(self, version, commit["folders"], commit["marks"], described(commit.get("tables", [])))
 
     def adopt(self, data_dir: str, *tables: Table) -> Snapshot:
         """Start tables from their exports in `data_dir`, which are neither copied nor changed."""
@@ -187,12 +226,18 @@ class Store:
                 raise Conflict(f"{self.folder.root} already has a table {table.name}")
             export = Folder(self.spark, table_path(data_dir, table))
             folders[table.name] = {export.root: export.size_bytes()}
-        return self.publish(Snapshot(self, base.version + 1, folders, base.marks))
+        defined = {**base.tables, **{table.name: table for table in tables}}
+        return self.publish(Snapshot(self, base.version + 1, folders, base.marks, defined))
+
+    def load(self, data_dir: str, *tables: Table) -> Snapshot:
+        """Copy the exports of the tables that the store lacks, laid out for reading by key."""
+        base = self.latest()
+        return base.commit({table: read_table(self.spark, data_dir, table) for table in tables if not base.has(table)})
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """The last step of a commit: show readers the snapshot's folders."""
-        content = json.dumps({"folders": snapshot.folders, "marks": snapshot.marks}, indent=1)
-        self.folder.publish_text(_commit_file(snapshot.version), content)
+        content = {"folders": snapshot.folders, "marks": snapshot.marks, "tables": describe(snapshot.tables.values())}
+        self.folder.publish_text(_commit_file(snapshot.version), json.dumps(content, indent=1))
         return snapshot
 
 

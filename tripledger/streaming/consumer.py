@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import deque
+from collections.abc import Iterator
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.errors import Conflict
+from tripledger.sources.event_log import SegmentFolder
 from tripledger.sources.store import Snapshot, Store
 
 MAX_CONFLICTS = 5
+MAX_BATCH_BYTES = 8 << 30
 
 
 class Consumer(ABC):
@@ -54,6 +58,24 @@ class Consumer(ABC):
         self.start(stream).awaitTermination()
         return self.store.latest()
 
+    def batches(self, log: SegmentFolder, max_bytes: int = MAX_BATCH_BYTES) -> Iterator[Snapshot]:
+        """Read a backlog in order, in batches of whole segments, and yield the store's state after each.
+
+        The store itself notes how far this has come, so a restored backup goes on from there too.
+        """
+        mark = f"segments read by {self.name} from {log.root}"
+        for stream, end in log.backlog(self.store.latest().marks.get(mark, 0), max_bytes):
+            done = self.drain(stream)
+            # A mark that is lost to another writer only means that these segments are offered again.
+            with suppress(Conflict):
+                done = done.commit({}, marks={mark: end})
+            yield done
+
+    def work_off(self, log: SegmentFolder, max_bytes: int = MAX_BATCH_BYTES) -> Snapshot:
+        """Take all `batches` of a backlog."""
+        deque(self.batches(log, max_bytes), maxlen=0)
+        return self.store.latest()
+
     def _apply_despite_conflicts(self, batch: DataFrame, _batch_id: int) -> None:
         """Start a batch over if, say, a rule was changed or a run ended while it was at work."""
         for _ in range(MAX_CONFLICTS):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ FILTERED_TRIPS = Table(
     columns={**FIRST_TRIPS.columns, "source_sha256": "string"},
     revisable=True,
 )
-_TRIP_CONTENT = [field.column for field in TRIP_FIELDS]
 
 
 class ExactDeduplicator(Consumer):
@@ -71,12 +71,14 @@ class BoundedDeduplicator(Consumer):
         self.memory = memory
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trips = sound_trips(stream).select(*FILTERED_TRIPS.columns)
+        content = [F.unix_micros(field.column) if field.kind == "time" else field.column for field in TRIP_FIELDS]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
+        trips = sound_trips(stream).select(*FILTERED_TRIPS.columns, digest.alias("digest"))
         return (
             trips.mapInArrow(_without_nearby_repeats, trips.schema)
             .withColumn("arrived_at", F.current_timestamp())
             .withWatermark("arrived_at", self.memory)
-            .dropDuplicatesWithinWatermark(_TRIP_CONTENT)
+            .dropDuplicatesWithinWatermark(["digest"])
         )
 
     def apply(self, batch: DataFrame) -> None:
@@ -86,6 +88,4 @@ class BoundedDeduplicator(Consumer):
 def _without_nearby_repeats(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream deduplication has no step before its shuffle. This one thins out a flood of copies."""
     for chunk in chunks:
-        placed = pa.table(chunk).append_column("place", pa.arange(0, len(chunk)))
-        firsts = placed.group_by(_TRIP_CONTENT, use_threads=False).aggregate([("place", "min")])
-        yield chunk.take(firsts["place_min"].combine_chunks())
+        yield chunk.take(pc.index_in(chunk["digest"].unique(), chunk["digest"]))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import deque
 from copy import copy
+from itertools import islice
 from typing import Literal
 
 from pyspark.errors import StreamingQueryException
@@ -12,35 +12,39 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import TripLedgerError
 from tripledger.execution import work_folder
-from tripledger.model import Table
-from tripledger.sources.event_log import SegmentFolder
+from tripledger.model import RAW_EVENTS, Table
+from tripledger.sources.event_log import EventLog, SegmentFolder
 from tripledger.sources.store import Snapshot, Store
 from tripledger.streaming.consumer import Consumer
 
 
-class Playback(SegmentFolder):
-    """A table's rows, unchanged, as segments of about equal size that arrive on demand.
+class Playback:
+    """A table's rows, unchanged, as segments of about equal size that arrive in `folder` on demand.
 
     Segments are consecutive ranges of the column `along`, so a log played back along its offsets
     arrives in log order.
     """
 
     def __init__(self, rows: DataFrame, table: Table, along: str, segments: int = 2):
-        super().__init__(rows.sparkSession, work_folder(rows.sparkSession, "playback"), table)
+        spark, root = rows.sparkSession, work_folder(rows.sparkSession, "playback")
+        self.folder = EventLog(spark, root) if table == RAW_EVENTS else SegmentFolder(spark, root, table)
         fractions = [number / segments for number in range(1, segments + 1)]
         ends = rows.select(F.percentile_approx(along, fractions)).scalar()
         passed = F.expr(f"least(size(filter(_ends, last -> {along} > last)), {segments - 1})")
-        self._waiting = deque(self.stage(rows.withColumn("_ends", ends), passed, segments))
+        self._waiting = islice(self.folder.stage(rows.withColumn("_ends", ends), passed), segments)
+
+    def stream(self) -> DataFrame:
+        return self.folder.stream()
 
     def advance(self) -> DataFrame:
         """Let the next segment arrive. Returns the stream."""
-        self.release(self._waiting.popleft())
+        self.folder.release(next(self._waiting))
         return self.stream()
 
     def finish(self) -> DataFrame:
         """Let all remaining segments arrive. Returns the stream."""
-        while self._waiting:
-            self.release(self._waiting.popleft())
+        for staged in self._waiting:
+            self.folder.release(staged)
         return self.stream()
 
 
