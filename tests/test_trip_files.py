@@ -1,9 +1,12 @@
 import hashlib
 import json
+import os
 from datetime import UTC, datetime
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import digest, hundred_trips, source_values, write_trip_file
@@ -11,7 +14,9 @@ from tests.support import records, settings, tuples
 from tripledger.errors import UnusableSource
 from tripledger.jobs import intake, replay
 from tripledger.model import TRIPS
-from tripledger.sources.checksums import file_checksums
+from tripledger.sources import checksums
+from tripledger.sources.event_log import EventLog
+from tripledger.sources.task_files import TaskFiles
 from tripledger.sources.trip_files import TripFiles
 from tripledger.sources.zone_lookup import load_zone_lookup
 
@@ -34,13 +39,13 @@ def test_rows_keep_their_position_however_the_file_is_split(spark, zones, tmp_pa
         ]
 
 
-def test_large_files_are_hashed_in_chunks_to_the_same_checksum(spark, tmp_path):
+def test_large_files_are_hashed_in_chunks_to_the_same_checksum(spark, tmp_path, monkeypatch):
     expected = [
         ("a b.parquet", write_trip_file(tmp_path / "a b.parquet", hundred_trips())),
         ("c.parquet", write_trip_file(tmp_path / "c.parquet", [source_values()])),
     ]
-    limit = (tmp_path / "c.parquet").stat().st_size
-    found = file_checksums(spark, str(tmp_path), max_whole_bytes=limit)
+    monkeypatch.setattr(checksums, "CHUNK_BYTES", 100)
+    found = checksums.file_checksums(spark, str(tmp_path))
     assert tuples(found, "file_name", "file_sha256") == expected
 
 
@@ -114,6 +119,52 @@ def test_a_file_replaced_after_its_checksum_never_reaches_the_ledger(spark, stor
     assert store.latest().read(TRIPS).isEmpty()
 
 
+def test_a_rewrite_of_equal_size_and_time_is_neither_read_nor_committed_nor_published(spark, store, zones, tmp_path):
+    path = tmp_path / "in" / "january.parquet"
+    write_trip_file(path, [source_values(fare_amount="10.00")])
+    files, before = TripFiles.scan(spark, str(path.parent)), path.stat()
+    write_trip_file(path, [source_values(fare_amount="99.00")])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert path.stat().st_size == before.st_size
+
+    assert tuples(files.events(zones), "fare_cents") == [(1000,)]
+    with pytest.raises(UnusableSource, match="changed after its checksum"):
+        replay.replay_files(store, files, zones)
+    log, file_runs = EventLog(spark, str(tmp_path / "log")), replay.start_runs(store, files.for_catalog())
+    with pytest.raises(UnusableSource, match="changed after its checksum"):
+        log.publish(replay.under_runs(files.events(zones), file_runs), check=files.verify_unchanged)
+    assert store.latest().read(TRIPS).isEmpty() and log.read().isEmpty()
+
+
+def test_unsigned_columns_are_read_and_odd_files_refused_one_by_one(spark, zones, tmp_path):
+    def write(name, **columns):
+        plain = {column: [value] for column, value in source_values().items()}
+        pq.write_table(pa.table({**plain, **columns}), tmp_path / name)
+
+    write("unsigned.parquet", pulocationid=pa.array([1], pa.uint16()), dolocationid=pa.array([2], pa.uint64()))
+    write("duration.parquet", trip_distance=pa.array([1], pa.duration("s")))
+    (tmp_path / "empty.parquet").touch()
+    # Damaged on purpose: the footer is whole, the first page is not.
+    sound = (tmp_path / "unsigned.parquet").read_bytes()
+    (tmp_path / "torn.parquet").write_bytes(sound[:4] + b"\xff" * 40 + sound[44:])
+    report = records(intake.inspect(TripFiles.scan(spark, str(tmp_path)), zones), "file_name")
+    assert [(row["accepted_rows"], len((row["missing_columns"] or "").split())) for row in report] == [
+        (None, 1),
+        (None, 6),
+        (None, 6),
+        (1, 0),
+    ]
+
+
+def test_tasks_open_files_under_the_settings_of_the_session(spark):
+    # The endpoints are made up.
+    endpoints = {"spark.hadoop.fs.s3a.endpoint": "general.invalid", "fs.s3a.bucket.trips.endpoint": "own.invalid"}
+    with settings(spark, endpoints):
+        storage = TaskFiles.of(spark)
+    assert storage.s3_options("trips") == {"endpoint_override": "own.invalid"}
+    assert storage.s3_options("other") == {"endpoint_override": "general.invalid"}
+
+
 def load(spark, tmp_path, text, pinned_text=None):
     path = tmp_path / "zones.csv"
     path.write_bytes(text.encode())

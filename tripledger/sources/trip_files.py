@@ -2,53 +2,84 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from functools import partial
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
 
 from tripledger.errors import UnusableSource
-from tripledger.execution import materialized
+from tripledger.execution import materialized, work_folder
+from tripledger.filesystem import Folder
 from tripledger.functions.amounts import floor_div
 from tripledger.functions.times import to_utc_clock
 from tripledger.model import SOURCE_TRIPS, SOURCE_VALUES
 from tripledger.operators import normalize
-from tripledger.operators.keys import absent_from, first_per_key, lookup, union_all
+from tripledger.operators.keys import absent_from, first_per_key, measured_lookup, union_all
 from tripledger.sources import checksums
 from tripledger.sources.tables import empty_table
+from tripledger.sources.task_files import TaskFiles
 
 PATTERN = "*.parquet"
 CHANGED_MESSAGE = "a source file changed after its checksum was taken: "
 
-_FOOTER_SCHEMA = "row_count bigint, column_types string, missing_columns string"
+# The Spark type that holds each plain type of a file. Decimals and times are read too.
+SPARK_TYPES = {
+    pa.null(): "void",
+    pa.bool_(): "boolean",
+    pa.int8(): "tinyint",
+    pa.int16(): "smallint",
+    pa.int32(): "int",
+    pa.int64(): "bigint",
+    pa.uint8(): "smallint",
+    pa.uint16(): "int",
+    pa.uint32(): "bigint",
+    pa.uint64(): "decimal(20,0)",
+    pa.float32(): "float",
+    pa.float64(): "double",
+    pa.date32(): "date",
+    pa.string(): "string",
+    pa.large_string(): "string",
+    pa.string_view(): "string",
+    pa.binary(): "binary",
+}
+
+_MANIFEST_COLUMNS = f"{checksums.CHECKSUM_COLUMNS}, row_count bigint, column_types string, missing_columns string"
 
 
 @dataclass(frozen=True)
 class TripFiles:
-    """The files of a folder as they were when `scan` was called.
+    """Trip files as they were when they were taken.
 
-    `manifest` has a row per file: name, checksum, size, row count, and either the
-    `column_types` of the required columns or the `missing_columns` for which it is refused.
+    Each file is copied to the shared folder as it is hashed, and rows are only ever read from that
+    copy, so they cannot belong to other bytes than their checksum names.
+
+    `manifest` has a row per file: name, checksum, size, row count, and either the `column_types`
+    of the required columns or the `missing_columns` for which it is refused. A column of an
+    unreadable type counts as missing, and a file that is not sound Parquet lacks them all.
     """
 
-    folder: str
+    copies: str
     manifest: DataFrame
 
     @classmethod
     def scan(cls, spark: SparkSession, folder: str) -> TripFiles:
-        """Hash every file and read its footer, in parallel."""
-        footer = F.pandas_udf(_describe_footers, _FOOTER_SCHEMA)("file_path")
-        files = checksums.file_checksums(spark, folder, PATTERN)
-        described = files.withColumn("footer", footer).select(*files.columns, "footer.*")
-        return cls(folder, materialized(described))
+        """Take every file of a folder."""
+        return cls.take(checksums.list_files(spark, folder, PATTERN))
+
+    @classmethod
+    def take(cls, listing: DataFrame) -> TripFiles:
+        """Copy, hash and try out the listed files, in parallel."""
+        spark = listing.sparkSession
+        copies = Folder(spark, work_folder(spark, "source-copies"))
+        take_one = partial(_take_file, TaskFiles.of(spark), copies.uri)
+        return cls(copies.root, materialized(checksums.for_each_file(listing, take_one, _MANIFEST_COLUMNS)))
 
     def supported(self) -> DataFrame:
         return self.manifest.where("missing_columns IS NULL")
@@ -57,33 +88,23 @@ class TripFiles:
         """The supported files' rows with `file_name`, `source_sha256` and `source_row_number`.
 
         Files with equal column types are scanned together, and `prepare` sees each such scan
-        with its own types. The job fails if a file is no longer the one that was hashed.
+        with its own types.
         """
         spark = self.manifest.sparkSession
-        # A scan is planned from a list of paths, so the paths, but no rows, have to come here.
-        paths_by_types: dict[str, list[str]] = {}
-        for types, uri in self.supported().select("column_types", "file_path").toLocalIterator():
-            paths_by_types.setdefault(types, []).append(_as_load_path(uri))
-
-        hashed = self.manifest.selectExpr(
-            *checksums.FILE_VERSION, "file_name", "file_sha256 AS source_sha256"
-        )
-        changed = F.raise_error(F.concat(F.lit(CHANGED_MESSAGE), "file_path"))
+        files = self.supported().selectExpr("file_sha256 AS source_sha256", "file_name", "file_size_bytes")
 
-        def scan(types: str, paths: list[str]) -> DataFrame:
-            read = spark.read.schema(types).parquet(*paths)
-            place = [*checksums.FILE_VERSION_COLUMNS, "_metadata.row_index AS source_row_number"]
-            placed = read.select(*map(_as_stored, read.schema), *map(F.expr, place))
-            bound = lookup(placed, hashed, checksums.FILE_VERSION)
-            return bound.withColumn("source_sha256", F.coalesce("source_sha256", changed))
+        def scan(types: str) -> DataFrame:
+            read = spark.read.schema(types).parquet(f"{self.copies}/{_layout_name(types)}")
+            place = "left(_metadata.file_name, 64) AS source_sha256", "_metadata.row_index AS source_row_number"
+            return read.select(*map(_as_stored, read.schema), *map(F.expr, place))
 
-        nothing = empty_table(spark, SOURCE_TRIPS).join(hashed, "source_sha256")
-        scans = [scan(types, paths) for types, paths in paths_by_types.items()] or [nothing]
-        return union_all(map(prepare, scans))
+        layouts = self.supported().select("column_types").distinct().toLocalIterator()
+        scans = [scan(layout.column_types) for layout in layouts] or [empty_table(spark, SOURCE_TRIPS)]
+        return union_all(prepare(measured_lookup(rows, files, ["source_sha256"], "inner")) for rows in scans)
 
     def distinct(self) -> TripFiles:
-        """The supported files, those with equal bytes once."""
-        return TripFiles(self.folder, first_per_key(self.supported(), ["file_sha256"], ["file_path"]))
+        """The supported files; of those with equal bytes, the first by name."""
+        return replace(self, manifest=first_per_key(self.supported(), ["file_sha256"], ["file_name"]))
 
     def for_catalog(self) -> DataFrame:
         """The distinct files under the column names of the dataset catalog."""
@@ -99,47 +120,63 @@ class TripFiles:
         return self.distinct().rows(lambda rows: normalize.normalize(rows, zones))
 
     def verify_unchanged(self) -> None:
-        """Fail if a file was replaced or removed since the scan. Call it after reading the rows."""
-        listed = checksums.list_files(self.manifest.sparkSession, self.folder, PATTERN)
-        if changed := absent_from(self.manifest, listed, checksums.FILE_VERSION).first():
+        """Hash the originals again, and fail if one was rewritten or removed since it was taken."""
+        now = checksums.with_checksums(self.supported())
+        if changed := absent_from(self.supported(), now, ["file_path", "file_sha256"]).first():
             raise UnusableSource(CHANGED_MESSAGE + changed.file_path)
 
 
-def _as_load_path(uri: str) -> str:
-    """Readers take plain paths, in which pattern characters must be escaped."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
-
-
-def _describe_footers(uris: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(
-        map(_describe_footer, uris), columns=["row_count", "column_types", "missing_columns"]
-    )
-
-
-def _describe_footer(uri: str) -> tuple[int, str | None, str | None]:
-    with checksums.open_in_task(uri) as file:
-        try:
-            footer = pq.read_metadata(file)
-        except pa.ArrowInvalid:
-            # Whatever this is, it is not Parquet, and so lacks every column.
-            return 0, None, ", ".join(normalize.missing_columns([]))
-    stored = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
+def _layout_name(column_types: str) -> str:
+    return hashlib.sha256(column_types.encode()).hexdigest()
+
+
+def _take_file(storage: TaskFiles, copies_uri: str, uri: str) -> tuple:
+    """A supported copy is named by its checksum, so taking a file again changes nothing."""
+    filesystem, copies = storage.locate(copies_uri)
+    draft = f"{copies}/_{uuid.uuid4().hex}"
+    filesystem.create_dir(copies)
+    with filesystem.open_output_stream(draft) as copy:
+        size, checksum = checksums.stream_file(storage, uri, copy)
+    with filesystem.open_input_file(draft) as copy:
+        row_count, types = _readable_columns(copy)
+    if missing := normalize.missing_columns(types):
+        return size, checksum, row_count, None, ", ".join(missing)
+
+    column_types = ", ".join(f"{name} {types[name]}" for name in SOURCE_VALUES)
+    layout = f"{copies}/{_layout_name(column_types)}"
+    filesystem.create_dir(layout)
+    filesystem.move(draft, f"{layout}/{checksum}.parquet")
+    return size, checksum, row_count, column_types, None
+
+
+def _readable_columns(file: pa.NativeFile) -> tuple[int, dict[str, str]]:
+    """The rows of a file, and the Spark type of each required column that can be read to its end."""
+    try:
+        parquet = pq.ParquetFile(file)
+        required = [field for field in parquet.schema_arrow if field.name.lower() in SOURCE_VALUES]
+        rows = sum(map(len, parquet.iter_batches(columns=[field.name for field in required], use_threads=False)))
+    except (pa.ArrowException, OSError) as error:
+        # Arrow reports damaged pages as OSError too, but unlike faults of storage without a number.
+        if getattr(error, "errno", None) or isinstance(error, MemoryError):
+            raise
+        return 0, {}
     # The legacy timestamp encoding holds instants, although Arrow shows it without a zone.
-    for column in footer.schema:
-        if column.physical_type == "INT96":
-            stored[column.path.lower()] = pa.timestamp("us", "UTC")
-
-    if missing := normalize.missing_columns(stored):
-        return footer.num_rows, None, ", ".join(missing)
-    schema = ", ".join(f"{name} {_spark_type(stored[name])}" for name in SOURCE_VALUES)
-    return footer.num_rows, schema, None
+    legacy = {column.path for column in parquet.schema if column.physical_type == "INT96"}
+    names = [field.name.lower() for field in required]
+    types = ("timestamp" if field.name in legacy else _spark_type(field.type) for field in required)
+    return rows, {name: kind for name, kind in zip(names, types) if kind and names.count(name) == 1}
 
 
-def _spark_type(stored: pa.DataType) -> str:
+def _spark_type(stored: pa.DataType) -> str | None:
     """Spark reads nanosecond times only as integers; a comment keeps what they stand for."""
-    kind = from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
-    in_nanoseconds = pa.types.is_timestamp(stored) and stored.unit == "ns"
-    return f"bigint COMMENT '{kind}'" if in_nanoseconds else kind
+    if pa.types.is_dictionary(stored):
+        return _spark_type(stored.value_type)
+    if pa.types.is_decimal(stored) and stored.precision <= 38:
+        return f"decimal({stored.precision},{stored.scale})"
+    if pa.types.is_timestamp(stored):
+        kind = "timestamp" if stored.tz else "timestamp_ntz"
+        return f"bigint COMMENT '{kind}'" if stored.unit == "ns" else kind
+    return SPARK_TYPES.get(stored)
 
 
 def _as_stored(field: StructField) -> Column:
