@@ -54,6 +54,19 @@ def test_replay_through_the_log(spark, command, tmp_path):
     command("consume-alerts --store @alerts --log @log")
     alerts = Store(spark, str(tmp_path / "alerts")).latest().read(ALERTS)
     assert tuples(alerts, "rule_id") == [("high_fare",)]
+    assert command("dead-letters --store @core --log @log") == []
+
+
+def test_a_swept_store_can_be_audited_and_traced(command):
+    [swept] = command("sweep SOURCE --store @core")
+    assert (swept["result"], swept["trip_count"]) == ("CREATED", 91)
+    assert [check["violations"] for check in command("audit --store @core --violations @found")] == [0] * 4
+    assert len(command("lineage --store @core")) == 101
+
+
+def test_every_row_of_a_result_is_printed(command, data_dir, duck):
+    [(alerts,)] = duck.sql("SELECT count(*) FROM alerts").fetchall()
+    assert len(command(f"query alert_pages --data {data_dir}")) >= 4 * alerts > 1000
 
 
 def test_queries_by_name_and_errors_as_exit_status(spark, command, data_dir, tmp_path):

@@ -3,13 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.samples import at, dataset, log_records, rule, run, trip_envelope
+from tests.support import settings, tuples
 from tripledger import execution
+from tripledger.api.ledgers import Ledgers
 from tripledger.errors import InvalidArgument
-from tripledger.model import RAW_EVENTS, TRIPS
-from tripledger.operators import envelope, keys, ordering
+from tripledger.jobs import ingest, lineage, totals
+from tripledger.model import DATASETS, OUTCOMES, RAW_EVENTS, RULES, RUNS, TRIPS
+from tripledger.operators import envelope, keys, log_admin, ordering, rules
+from tripledger.operators.dashboard import TimeRange
 from tripledger.plans import alerting, intake, operations, reading
-from tripledger.sources.tables import read_table
+from tripledger.sources import store as store_module
+from tripledger.sources.tables import literal_table, read_table
 
 # Makes Spark treat kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -70,6 +75,75 @@ def test_a_small_batch_narrows_the_scan_of_a_ledger(spark, data_dir, capsys):
     assert narrowed.count() == 5
 
 
+def test_a_large_batch_is_not_broadcast_and_still_finds_its_rows(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", 3)
+    trips = read_table(spark, data_dir, TRIPS)
+    batch = execution.checkpointed(trips.orderBy("event_id").limit(5))
+    narrowed = keys.narrow(trips, batch, TRIPS.key)
+    assert "Broadcast" not in plan_of(narrowed, capsys)
+    assert batch.exceptAll(narrowed).isEmpty()
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_measured_lookup_broadcasts_only_what_fits(skewed, monkeypatch, capsys, fits):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 32_000 if fits else 31_999)
+    joined = keys.measured_lookup(skewed, skewed.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+    assert ("Broadcast" in plan_of(joined, capsys)) == fits
+    assert largest_task_share(joined, "first") < 0.1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_trips_meet_each_rule_once_and_evenly(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    values = "id AS fare_cents", "id AS distance_milli_miles", "timestamp(0) AS pickup_at", "timestamp(id) AS dropoff_at"
+    versions = literal_table(spark, RULES, [rule(kind.name, kind=kind.name) for kind in rules.RULE_KINDS])
+    paired = rules.evaluate(skewed.where("id % 3 = 0").selectExpr("id", *values), rules.with_thresholds(versions))
+    assert largest_task_share(paired, "threshold") < 0.15
+
+
+def test_the_work_for_many_groups_is_not_records_times_groups(spark, skewed, capsys):
+    place = "'t' AS topic", "0L AS partition_id"
+    logged = skewed.selectExpr(*place, "id AS offset_id", "2 AS size")
+    starts = spark.range(0, ROWS + 1, 100).selectExpr(*place, "id AS offset_id")
+    counted = log_admin.records_from(logged, starts)
+    assert "Join" not in plan_of(counted, capsys)
+    assert tuples(counted, "offset_id", "records", "bytes") == [(n, ROWS - n, 2 * (ROWS - n)) for n in range(0, ROWS + 1, 100)]
+
+
+def test_work_on_one_dataset_reads_a_small_share_of_a_store(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 100_000)
+    ids = [f"{number:08d}-0000-0000-0000-000000000000" for number in range(200)]
+    rows = spark.range(600_000).selectExpr(
+        f"format_string('%08d{ids[0][8:]}', id % 200) AS dataset_id",
+        "dataset_id AS run_id",
+        "sha2(string(id), 256) AS event_id",
+        "'ACCEPTED' AS outcome",
+        "NULL AS reason_code",
+        *(f"abs(hash(id, '{name}')) AS {name}" for name, kind in TRIPS.columns.items() if kind != "string"),
+        "ingested_at AS recorded_at",
+    )
+    catalog = {
+        DATASETS: literal_table(spark, DATASETS, list(map(dataset, ids))),
+        RUNS: literal_table(spark, RUNS, [run(name, dataset_id=name) for name in ids]),
+    }
+    store.latest().commit({TRIPS: rows, OUTCOMES: rows, **catalog})
+    sizes = {name: sum(folders.values()) for name, folders in totals.rebuild_totals(store).folders.items()}
+
+    def bytes_read(action):
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        before = statistics.getLong("bytesRead")
+        # Hadoop does not count vectored reads.
+        with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            action()
+        return statistics.getLong("bytesRead") - before
+
+    batch = literal_table(spark, RAW_EVENTS, log_records([trip_envelope(7, DatasetID=ids[7], RunID=ids[7])]))
+    assert bytes_read(lambda: store.latest().read(TRIPS).selectExpr("max(hash(*))").first()) > 0.9 * sizes[TRIPS.name]
+    assert bytes_read(lambda: ingest.apply_records(store, batch)) < 0.1 * sum(sizes.values())
+    assert bytes_read(lambda: lineage.trace_run(store.latest(), ids[7]).collect()) < 0.1 * sum(sizes.values())
+    assert bytes_read(lambda: Ledgers(store).zone_hourly(ids[7], TimeRange(at(), at(days=300)))) < 0.1 * sizes["hourly_zone_stats"]
+
+
 def test_scans_are_pruned_and_filtered(spark, data_dir, capsys):
     plan = plan_of(intake.source_events(spark, data_dir), capsys)
     assert "fare_amount" in plan and "meter_note" not in plan

@@ -1,15 +1,17 @@
 """However a stream is cut, repeated or interrupted, its consumer ends with the same tables."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import at, log_records, trip_envelope
-from tests.support import assert_matches_sql, tuples
-from tripledger.model import OFFSET_SAMPLES, QUARANTINE, RAW_EVENTS, SOURCE_TRIPS, TOPIC, TRIPS, ZONES
+from tests.samples import at, log_records, source_row, trip_envelope
+from tests.support import assert_matches_sql, settings, tuples
+from tripledger.model import OFFSET_SAMPLES, PARTITION, QUARANTINE, RAW_EVENTS, SOURCE_TRIPS, TOPIC, TRIPS, ZONES
 from tripledger.operators import lag, log_admin
-from tripledger.plans import consumers, intake_sql, live_views_sql, operations_sql
+from tripledger.operators.normalize import normalize
+from tripledger.plans import consumers, consumers_sql, intake_sql, live_views_sql, operations_sql
 from tripledger.sources.event_log import EventLog, SegmentFolder
 from tripledger.sources.tables import literal_table, read_table, read_tables
 from tripledger.streaming import dedup, live_totals
@@ -95,16 +97,41 @@ def test_a_failed_reading_is_never_zero_lag(spark):
     ]
 
 
-def test_both_consumers_lag_when_a_segment_arrives_and_not_once_it_is_read(spark, data_dir, duck):
-    polls = consumers.stream_consumer_lag(spark, data_dir)
+def test_the_lag_of_both_consumers_falls_batch_by_batch(spark, data_dir, duck):
+    polls = tuples(consumers.stream_consumer_lag(spark, data_dir), "consumer_group", "batches_read", "total_lag")
     spans = "SELECT max(offset_id) - min(offset_id) + 1 FROM raw_events GROUP BY partition_id"
-    offsets = sum(span for (span,) in duck.sql(spans).fetchall())
-    assert tuples(polls.groupBy("consumer_group", "moment", "status").sum("total_lag")) == [
-        ("alerts-v1", "ARRIVED", "OK", offsets),
-        ("alerts-v1", "DRAINED", "OK", 0),
-        ("analytics-v1", "ARRIVED", "OK", offsets),
-        ("analytics-v1", "DRAINED", "OK", 0),
-    ]
+    for group in ("alerts-v1", "analytics-v1"):
+        whole, most, some, none = (lag_records for name, _, lag_records in polls if name == group)
+        assert sum(span for (span,) in duck.sql(spans).fetchall()) == whole > most > some > none == 0
+
+
+def test_a_backlog_in_several_batches_gives_the_same_results(spark, data_dir, duck, tmp_path):
+    bound = Path(data_dir, "raw_events.parquet").stat().st_size * 2 // 5
+    for query, sql in (
+        (consumers.stream_analytics_consumer, consumers_sql.LEDGER_TOTALS_AFTER_LOG_SQL),
+        (consumers.stream_alert_consumer, consumers_sql.ALERTS_FROM_LOG_SQL),
+    ):
+        root = tmp_path / query.__name__
+        assert_matches_sql(query(spark, data_dir, output=str(root), max_batch_bytes=bound).toArrow(), duck, sql)
+        assert len(list(root.glob("_positions/*/commits/[0-9]"))) == 3
+
+
+def test_no_batch_bound_loses_a_record_and_old_records_are_not_read_again(spark, store, zones, tmp_path):
+    rows = literal_table(spark, SOURCE_TRIPS, [source_row(number) for number in range(300)])
+    events = normalize(rows, zones).selectExpr("*", "'d1' AS dataset_id", "'r1' AS run_id")
+    log, reader = EventLog(spark, str(tmp_path / "log"), segment_records=150), GroupReader(store)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        log.publish(events)
+    reader.assign(log.bounds().selectExpr("'g' AS consumer_group", *PARTITION, "first_offset AS start_offset"))
+    taken = [state.read(READ_PROGRESS).groupBy().sum("records_read").first()[0] for state in reader.batches(log, 1)]
+    assert (len(taken), taken[0], taken[-1]) == (3, 150, 300)
+
+    # Damaged on purpose, so that reading any of them fails.
+    for file in tmp_path.glob("log/segments/*/*.parquet"):
+        file.write_bytes(b"torn")
+    log.publish(events.limit(6))
+    assert log.bounds().groupBy().sum("end_offset").first()[0] == 306
+    assert reader.drain(log.stream()).read(READ_PROGRESS).groupBy().sum("records_read").first()[0] == 306
 
 
 def test_a_second_start_from_stored_offsets_takes_nothing(spark, store, data_dir, duck, read_roughly):

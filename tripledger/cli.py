@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripledger import plans
 from tripledger.errors import InvalidArgument, TripLedgerError, UnusableSource
-from tripledger.jobs import admin, intake, recovery, replay, totals
+from tripledger.jobs import admin, audit, intake, landing, lineage, recovery, replay, totals, triage
 from tripledger.model import ALERTS_GROUP, ANALYTICS_GROUP, CONSUMER_OFFSETS
 from tripledger.operators import lag, log_admin
 from tripledger.session import build_session
@@ -28,9 +28,10 @@ from tripledger.sources.trip_files import TripFiles
 from tripledger.sources.zone_lookup import load_zone_lookup
 from tripledger.streaming.alerting import AlertConsumer
 from tripledger.streaming.analytics import AnalyticsConsumer
+from tripledger.streaming.consumer import Consumer
+from tripledger.streaming.resume import from_offsets
 
 KAFKA_SCHEME = "kafka://"
-MAX_PRINTED_ROWS = 1_000
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -81,27 +82,40 @@ def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     return replay.run_report(replay.replay_files(Store(spark, args.store), files, _zones(spark, args)))
 
 
+def _sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the files of a landing folder that no earlier sweep has taken."""
+    return landing.sweep_report(landing.sweep(Store(spark, args.store), args.files, _zones(spark, args)))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Open runs for trip files and publish their rows to the log."""
     files = _files(spark, args)
     events = files.events(_zones(spark, args))
     file_runs = replay.start_runs(Store(spark, args.store), files.for_catalog())
-    _log(spark, args).publish(replay.under_runs(events, file_runs))
-    files.verify_unchanged()
+    _log(spark, args).publish(replay.under_runs(events, file_runs), check=files.verify_unchanged)
     return file_runs
 
 
+def _consume(consumer: Consumer, log: EventLog | KafkaLog, interval: str | None) -> None:
+    """Work the backlog off in bounded batches. With an `interval`, follow the log from there on."""
+    if isinstance(log, EventLog):
+        consumer.work_off(log)
+    if isinstance(log, KafkaLog) or interval:
+        offsets = consumer.store.latest().read(CONSUMER_OFFSETS).where(F.col("consumer_group") == consumer.name)
+        consumer.start(from_offsets(log.stream(), offsets), interval).awaitTermination()
+
+
 def _consume_analytics(spark: SparkSession, args: Namespace) -> None:
     """Apply the log to the ledgers and hourly totals."""
     consumer = AnalyticsConsumer(Store(spark, args.store), args.group or ANALYTICS_GROUP)
-    consumer.start(_log(spark, args).stream(), args.interval).awaitTermination()
+    _consume(consumer, _log(spark, args), args.interval)
 
 
 def _consume_alerts(spark: SparkSession, args: Namespace) -> None:
     """Check the log's trips against the rules, adding the default rules if they are missing."""
     consumer = AlertConsumer(Store(spark, args.store), args.group or ALERTS_GROUP)
     admin.seed_rules(consumer.store)
-    consumer.start(_log(spark, args).stream(), args.interval).awaitTermination()
+    _consume(consumer, _log(spark, args), args.interval)
 
 
 def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,10 +127,28 @@ def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
 def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show how far a consumer group is behind the end of the log."""
     log, offsets = _log(spark, args), Store(spark, args.store).latest().read(CONSUMER_OFFSETS)
-    samples = log_admin.sample_offsets(log.read(), offsets, args.group or ANALYTICS_GROUP)
+    samples = log_admin.sample_offsets(log.bounds(), offsets, args.group or ANALYTICS_GROUP)
     return lag.poll_lag(samples, log.topic)
 
 
+def _dead_letters(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List a store's dead letters, newest first, with what the log holds at their positions."""
+    return triage.newest_first(triage.impact(Store(spark, args.store).latest(), _log(spark, args).read()))
+
+
+def _lineage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace the events of one run, of one dataset, or of the whole store."""
+    snapshot = Store(spark, args.store).latest()
+    if args.run:
+        return lineage.trace_run(snapshot, args.run)
+    return lineage.trace_dataset(snapshot, args.dataset) if args.dataset else lineage.trace(snapshot)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a store's hourly totals, run counters, dead letters and alert outcomes."""
+    return audit.audit_store(Store(spark, args.store).latest(), args.violations)
+
+
 def _rebuild_totals(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hourly totals from the trip ledger."""
     totals.rebuild_totals(Store(spark, args.store))
@@ -165,6 +197,9 @@ _OPTIONS = {
     "--group": {"help": "the consumer group"},
     "--interval": {"help": "keep running, e.g. '10 seconds'; without it, stop at the log's end"},
     "--to": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time with offset"},
+    "--dataset": {"help": "a dataset's id"},
+    "--run": {"help": "a run's id"},
+    "--violations": {"required": True, "help": "a new folder for the violations found"},
     "--keep": {"help": "where the query puts the tables and reports that it writes on its way"},
     "--output": {"help": "write the result as JSON to this new folder instead of printing it"},
 }
@@ -172,11 +207,15 @@ _SOURCE = ("--files", "--zones", "--zones-sha256")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "inspect": (_inspect, [*_SOURCE, "--output"]),
     "replay": (_replay, [*_SOURCE, "--store", "--output"]),
+    "sweep": (_sweep, [*_SOURCE, "--store", "--output"]),
     "publish": (_publish, [*_SOURCE, "--store", "--log", "--output"]),
     "consume-analytics": (_consume_analytics, ["--store", "--log", "--group", "--interval"]),
     "consume-alerts": (_consume_alerts, ["--store", "--log", "--group", "--interval"]),
     "complete": (_complete, ["--files", "--store", "--output"]),
     "lag": (_lag, ["--store", "--log", "--group", "--output"]),
+    "dead-letters": (_dead_letters, ["--store", "--log", "--output"]),
+    "lineage": (_lineage, ["--store", "--dataset", "--run", "--output"]),
+    "audit": (_audit, ["--store", "--violations", "--output"]),
     "rebuild-totals": (_rebuild_totals, ["--store"]),
     "backup": (_backup, ["--store", "--backup", "--output"]),
     "restore": (_restore, ["--backup", "--target"]),
@@ -198,11 +237,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _print(result: DataFrame) -> None:
     line = F.to_json(F.struct(*sorted(result.columns)), {"ignoreNullFields": "false"})
-    rows = result.select(line).take(MAX_PRINTED_ROWS + 1)
-    for row in rows[:MAX_PRINTED_ROWS]:
-        print(row[0])
-    if len(rows) > MAX_PRINTED_ROWS:
-        print("more rows follow; use --output to get them all", file=sys.stderr)
+    for (text,) in result.select(line).toLocalIterator():
+        print(text)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

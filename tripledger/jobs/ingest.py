@@ -34,6 +34,8 @@ CLAIMS = Table(
     "claims",
     key=OUTCOMES.key,
     columns={**OUTCOMES.columns, **TRIPS.columns, **REJECTIONS.columns, **POSITION},
+    # A run belongs to one dataset, so this order serves scans by dataset too.
+    owner="run_id",
 )
 _KIND_OF_LEDGER = {TRIPS: "TRIP", REJECTIONS: "SOURCE_REJECTION"}
 
@@ -92,12 +94,16 @@ def apply_records(store: Store, records: DataFrame, consumer_group: str = ANALYT
 
 
 def merge_ledger(store: Store, table: Table, records: DataFrame) -> DataFrame:
-    """Catch the trip or the rejection ledger alone up with a log. Returns the inserted rows."""
+    """Catch the trip or the rejection ledger up with a log. Returns the inserted rows.
+
+    Their outcomes and totals are committed with them, so a consumer can go on from this store.
+    """
     base = store.latest()
     claimed = ledger.claims(_admit(base, ledger.deliveries(records)), base.read(OUTCOMES))
     of_ledger = claimed.where(F.col("kind") == _KIND_OF_LEDGER[table])
-    added = ledger.stamped(ledger.settle(of_ledger, base.read(table))).where("is_new")
-    return base.commit({table: added}).read(table, since=base)
+    changes = ledger_changes(base, write_claims(base, ledger.settle(of_ledger, base.read(table))))
+    touched = (OUTCOMES, TRIPS, HOURLY_TOTALS) if table == TRIPS else (OUTCOMES, REJECTIONS)
+    return base.commit({each: changes[each] for each in touched}).read(table, since=base)
 
 
 def redrive(store: Store, records: DataFrame, version: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """The log's two consumers at work, and drills that show them surviving failures.
 
-An export has no order across its files, so it is either read as one catch-up batch or, where a
-consumer has to stop on the way, played back in segments of log order.
+An export has no order across its files. One that fits a batch is read as it is. A larger one, and
+any on which a consumer has to stop on the way, is first cut into segments of log order.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.execution import concurrently
+from tripledger.filesystem import Folder
+from tripledger.jobs import triage
 from tripledger.jobs.replay import complete_runs
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import (
@@ -34,10 +38,11 @@ from tripledger.model import (
 )
 from tripledger.operators import lag, log_admin, reconcile, runs
 from tripledger.operators.keys import absent_from, union_all, with_figures
-from tripledger.sources.store import Snapshot, working_store
-from tripledger.sources.tables import read_table, stream_table
+from tripledger.sources.store import Snapshot, Store, working_store
+from tripledger.sources.tables import read_table, stream_table, table_path
 from tripledger.streaming.alerting import AlertConsumer, RolloutConsumer
 from tripledger.streaming.analytics import AnalyticsConsumer
+from tripledger.streaming.consumer import MAX_BATCH_BYTES, Consumer
 from tripledger.streaming.drills import Playback, crash
 
 
@@ -48,25 +53,43 @@ def _analytics(
     return AnalyticsConsumer(store, group)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, RAW_EVENTS)
-
-
 def _playback(spark: SparkSession, data_dir: str, segments: int = 2) -> Playback:
     return Playback(read_table(spark, data_dir, RAW_EVENTS), RAW_EVENTS, "offset_id", segments)
 
 
+def read_log(consumer: Consumer, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> Snapshot:
+    """Let a consumer read the exported log, in as many ordered batches as its size calls for."""
+    spark = consumer.store.spark
+    batches = math.ceil(Folder(spark, table_path(data_dir, RAW_EVENTS)).size_bytes() / max_batch_bytes)
+    if batches <= 1:
+        return consumer.drain(stream_table(spark, data_dir, RAW_EVENTS))
+    log = _playback(spark, data_dir, batches)
+    log.finish()
+    return consumer.work_off(log.folder, max_batch_bytes)
+
+
+def consumed_store(spark: SparkSession, folder: str, root: str | None = None) -> Store:
+    """One store with the stored tables of a data folder, after both consumers have read its log."""
+    store = working_store(spark, folder, DATASETS, RUNS, OUTCOMES, TRIPS, REJECTIONS, RULES, ALERTS, root=root)
+    for consumer in (AnalyticsConsumer(store), AlertConsumer(store)):
+        read_log(consumer, folder)
+    return store
+
+
 def stream_analytics_consumer(
-    spark: SparkSession, data_dir: str, consumer_group: str = ANALYTICS_GROUP, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    consumer_group: str = ANALYTICS_GROUP,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The hourly totals of the whole trip ledger once the log has been applied to it."""
-    consumer = _analytics(spark, data_dir, output, consumer_group)
-    return stored_totals(consumer.drain(_log(spark, data_dir)))
+    return stored_totals(read_log(_analytics(spark, data_dir, output, consumer_group), data_dir, max_batch_bytes))
 
 
 def stream_analytics_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that the analytics consumer quarantines."""
-    done = _analytics(spark, data_dir, output).drain(_log(spark, data_dir))
+    done = read_log(_analytics(spark, data_dir, output), data_dir)
     return done.read(DEAD_LETTERS).drop("failed_at")
 
 
@@ -82,7 +105,7 @@ def stream_analytics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drain_and_complete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drain the log, then complete the open runs that have as many outcomes as their clients say."""
     consumer = _analytics(spark, data_dir, output)
-    drained = consumer.drain(_log(spark, data_dir))
+    drained = read_log(consumer, data_dir)
     expected = runs.expected_counts(read_table(spark, data_dir, REQUESTS))
     done = complete_runs(consumer.store, expected)
     were_open = drained.read(RUNS).where("state = 'RUNNING'")
@@ -97,7 +120,7 @@ def stream_full_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the ledgers' sizes before the log, after it, and after a new consumer read it again."""
     first = _analytics(spark, data_dir)
     second = AnalyticsConsumer(first.store, "analytics-replay")
-    passes = [first.store.latest(), *(each.drain(_log(spark, data_dir)) for each in (first, second))]
+    passes = [first.store.latest(), *(read_log(each, data_dir) for each in (first, second))]
 
     def measure(number: int, snapshot: Snapshot) -> DataFrame:
         tables = map(snapshot.read, (DATASETS, RUNS, TRIPS, REJECTIONS, OUTCOMES))
@@ -114,19 +137,23 @@ def stream_full_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_consumer(
-    spark: SparkSession, data_dir: str, consumer_group: str = ALERTS_GROUP, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    consumer_group: str = ALERTS_GROUP,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The alerts that the log adds to the stored ones."""
     store = working_store(spark, data_dir, RULES, ALERTS, root=output)
     before = store.latest()
-    done = AlertConsumer(store, consumer_group).drain(_log(spark, data_dir))
+    done = read_log(AlertConsumer(store, consumer_group), data_dir, max_batch_bytes)
     added = absent_from(done.read(ALERTS, since=before), before.read(ALERTS), ALERTS.key)
     return added.drop("created_at")
 
 
 def stream_alert_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that the alert consumer cannot read."""
-    done = AlertConsumer(working_store(spark, root=output)).drain(_log(spark, data_dir))
+    done = read_log(AlertConsumer(working_store(spark, root=output)), data_dir)
     return done.read(ALERT_DEAD_LETTERS).drop("failed_at")
 
 
@@ -140,7 +167,7 @@ def stream_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts_rule_rollout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each enabled rule version saw and raised of the records published since it exists."""
     consumer = RolloutConsumer(working_store(spark, data_dir, RULES, root=output))
-    consumer.drain(_log(spark, data_dir))
+    read_log(consumer, data_dir)
     return consumer.report()
 
 
@@ -159,7 +186,7 @@ def stream_independent_consumers(spark: SparkSession, data_dir: str) -> DataFram
     analytics.drain(log.stream())
     alerting.drain(log.stream())
 
-    sizes = log.read().groupBy(*PARTITION).agg(F.count_distinct("offset_id").alias("records"))
+    sizes = log.folder.read().groupBy(*PARTITION).agg(F.count_distinct("offset_id").alias("records"))
 
     def progress(snapshot: Snapshot, dead_letters: Table) -> DataFrame:
         failed = snapshot.read(dead_letters).groupBy(*PARTITION).agg(F.expr("count(*) dead_letters"))
@@ -179,23 +206,26 @@ def stream_independent_consumers(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def stream_consumer_lag(spark: SparkSession, data_dir: str, segments: int = 2) -> DataFrame:
-    """Both consumers' lag, from their stored offsets, as each segment arrives and once it is read."""
-    log = _playback(spark, data_dir, segments)
-    consumers = [_analytics(spark, data_dir), AlertConsumer(working_store(spark, data_dir, RULES))]
+def stream_consumer_lag(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Both consumers' lag before they start on a backlog, and after each batch that they take of it."""
+    log = _playback(spark, data_dir, batches)
+    log.finish()
 
-    def poll(segment: int, moment: str) -> DataFrame:
-        samples = union_all(
-            log_admin.sample_offsets(log.read(), each.store.latest().read(CONSUMER_OFFSETS), each.name)
-            for each in consumers
+    def polls(consumer: Consumer) -> DataFrame:
+        states = [consumer.store.latest(), *consumer.batches(log.folder, max_bytes=0)]
+        samples = (log_admin.sample_offsets(log.folder.bounds(), state.read(CONSUMER_OFFSETS), consumer.name) for state in states)
+        return union_all(
+            lag.poll_lag(poll).selectExpr(f"{number} AS batches_read", "* EXCEPT (observed_at)")
+            for number, poll in enumerate(samples)
         )
-        labels = [f"{segment} AS segment_number", f"'{moment}' AS moment"]
-        return lag.poll_lag(samples).selectExpr(*labels, "* EXCEPT (observed_at)")
-
-    polls = []
-    for segment in range(1, segments + 1):
-        log.advance()
-        polls.append(poll(segment, "ARRIVED"))
-        concurrently(spark, lambda consumer: consumer.drain(log.stream()), consumers)
-        polls.append(poll(segment, "DRAINED"))
-    return union_all(polls)
+
+    consumers = [_analytics(spark, data_dir), AlertConsumer(working_store(spark, data_dir, RULES))]
+    return union_all(concurrently(spark, polls, consumers))
+
+
+def dead_letter_impact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both consumers' dead letters: what each payload claims to be, and whether its event was stored."""
+    analytics = _analytics(spark, data_dir, output)
+    read_log(analytics, data_dir)
+    done = read_log(AlertConsumer(analytics.store), data_dir)
+    return triage.impact(done, read_table(spark, data_dir, RAW_EVENTS)).drop("failed_at")

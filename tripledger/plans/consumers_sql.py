@@ -117,3 +117,20 @@ SELECT consumer_group, topic, partition_id, count(*) AS records,
        count(*) FILTER (fate = 'skip') AS skipped, max(offset_id) + 1 AS next_offset
 FROM fates GROUP BY ALL
 """
+
+DEAD_LETTER_IMPACT_SQL = f"""
+WITH {RESOLVED_LOG},
+letters AS (
+    SELECT 'analytics-v1' AS consumer_group, topic, partition_id, offset_id, result AS reason
+    FROM resolved WHERE result NOT IN ('APPLIED', 'RETRY')
+    UNION ALL SELECT 'alerts-v1', topic, partition_id, offset_id, reason FROM loosely_read WHERE reason IS NOT NULL
+),
+ledgers AS (
+    SELECT event_id FROM trip_events UNION SELECT event_id FROM rejected_events UNION SELECT event_id FROM claims
+)
+SELECT letters.*, count(*) OVER (PARTITION BY topic, partition_id, offset_id) = 2 AS failed_in_both,
+       octet_length(payload) AS payload_bytes,
+       if(has_header AND t.well_typed AND r.well_typed, version, NULL) AS schema_version,
+       coalesce(message_key <> '' AND message_key IN (FROM ledgers), false) AS event_stored
+FROM letters JOIN opened USING (topic, partition_id, offset_id)
+"""

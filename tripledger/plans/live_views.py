@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.model import RAW_EVENTS, TRIPS
+from tripledger.model import TRIPS
+from tripledger.plans.consumers import read_log
 from tripledger.sources.store import working_store
 from tripledger.sources.tables import stream_table
 from tripledger.streaming import dedup, live_totals
@@ -13,7 +14,7 @@ from tripledger.streaming import dedup, live_totals
 def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first record of each logged trip."""
     consumer = dedup.ExactDeduplicator(working_store(spark, root=output))
-    return consumer.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(dedup.FIRST_TRIPS)
+    return read_log(consumer, data_dir).read(dedup.FIRST_TRIPS)
 
 
 def stream_bounded_dedup(
@@ -21,14 +22,14 @@ def stream_bounded_dedup(
 ) -> DataFrame:
     """The trips that a filter with a limited memory for repeats passes on to the ledger."""
     consumer = dedup.BoundedDeduplicator(working_store(spark, root=output), memory)
-    passed = consumer.drain(stream_table(spark, data_dir, RAW_EVENTS)).read(dedup.FILTERED_TRIPS)
+    passed = read_log(consumer, data_dir).read(dedup.FILTERED_TRIPS)
     return passed.drop(*dedup.FILTERED_TRIPS.key)
 
 
 def stream_hourly_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Provisional hourly zone totals straight from the log."""
     consumer = live_totals.ProvisionalTotals(working_store(spark, root=output))
-    done = consumer.drain(stream_table(spark, data_dir, RAW_EVENTS))
+    done = read_log(consumer, data_dir)
     return done.read(live_totals.PROVISIONAL_TOTALS)
 
 

@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.jobs import lineage
+from tripledger.jobs.totals import stored_totals
 from tripledger.model import (
     ALERTS,
     DATASETS,
@@ -17,11 +19,16 @@ from tripledger.model import (
     TRIPS,
 )
 from tripledger.operators import dashboard, paging, requests, runs, totals
+from tripledger.sources.store import Store, working_store
 from tripledger.sources.tables import read_table, read_tables
 
 
-def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.hourly_totals(read_table(spark, data_dir, TRIPS))
+def _requested_totals(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The totals that requests can touch: from a store that keeps them, or else from the trips."""
+    asked = read_table(spark, data_dir, REQUESTS)
+    if store:
+        return requests.requested(stored_totals(Store(spark, store).latest()), asked, "pickup_hour_utc")
+    return totals.hourly_totals(requests.requested(read_table(spark, data_dir, TRIPS), asked, "pickup_at"))
 
 
 def dashboard_summary(
@@ -40,16 +47,16 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.hourly_trend(read_table(spark, data_dir, TRIPS))
 
 
-def zone_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hourly_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The page of hourly zone totals that each request gets."""
     tables = read_tables(spark, data_dir, REQUESTS, DATASETS, RUNS)
-    return requests.hourly_pages(*tables, _hourly(spark, data_dir))
+    return requests.hourly_pages(*tables, _requested_totals(spark, data_dir, store))
 
 
-def range_totals_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_totals_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The totals of each requested range as a whole, beyond the page that was returned."""
     tables = read_tables(spark, data_dir, REQUESTS, DATASETS)
-    return requests.range_totals(*tables, _hourly(spark, data_dir))
+    return requests.range_totals(*tables, _requested_totals(spark, data_dir, store))
 
 
 def rejection_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +83,8 @@ def run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of alerts under every filter."""
     return paging.alert_pages(read_table(spark, data_dir, ALERTS))
+
+
+def event_lineage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the ledgers into a store, and trace each event from its file through runs and alerts."""
+    return lineage.trace(working_store(spark, root=output).load(data_dir, *lineage.TABLES))

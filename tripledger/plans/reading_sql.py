@@ -159,3 +159,23 @@ SELECT listing, alert_id, dataset_id, rule_id, rule_version,
        count(*) OVER (PARTITION BY listing, scope) AS total_alerts
 FROM listed WINDOW newest AS (PARTITION BY listing, scope ORDER BY created_at DESC, alert_id)
 """
+
+EVENT_LINEAGE_SQL = """
+WITH visits AS (
+    SELECT dataset_id, event_id, count(*) AS run_count, first(run_id ORDER BY recorded_at, run_id) AS first_run_id,
+           last(run_id ORDER BY recorded_at, run_id) AS last_run_id,
+           last(outcome ORDER BY recorded_at, run_id) AS last_outcome
+    FROM run_event_outcomes JOIN replay_runs USING (run_id) GROUP BY ALL
+),
+refusals AS (
+    SELECT dataset_id, event_id, min(source_row_number) AS first_row,
+           last(reason_code ORDER BY rejected_at, validation_policy_version) AS reason_code
+    FROM rejected_events GROUP BY ALL
+),
+raised AS (SELECT dataset_id, event_id, count(*) AS alert_count FROM alerts GROUP BY ALL)
+SELECT dataset_id, event_id, filename, coalesce(source_row_number, first_row) AS source_row_number,
+       pickup_at IS NOT NULL AS has_trip, coalesce(run_count, 0) AS run_count, first_run_id, last_run_id,
+       last_outcome, reason_code, coalesce(alert_count, 0) AS alert_count
+FROM trip_events FULL JOIN visits USING (dataset_id, event_id) FULL JOIN refusals USING (dataset_id, event_id)
+FULL JOIN raised USING (dataset_id, event_id) LEFT JOIN datasets USING (dataset_id)
+"""

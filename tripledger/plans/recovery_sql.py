@@ -1,6 +1,15 @@
 """The results of `recovery`, stated in DuckDB SQL."""
 
-from tripledger.plans.shared_sql import HOURLY, PICKUP_HOUR, TRIP_TOTALS
+from tripledger.plans.deliveries_sql import RESOLVED_LOG
+from tripledger.plans.shared_sql import (
+    ALERT_COLUMNS,
+    CATCHES,
+    HOURLY,
+    LOG_ORDER,
+    PICKUP_HOUR,
+    RULE_VERSIONS,
+    TRIP_TOTALS,
+)
 
 HOURLY_TOTALS_SQL = f"WITH {HOURLY} SELECT * FROM hourly"
 
@@ -42,3 +51,35 @@ SELECT dataset_id,
         WHERE dataset_id = d.dataset_id AND ingested_at > {_POINT}) AS trips_to_replay
 FROM datasets d WHERE created_at <= {_POINT}
 """
+
+# Every table after both consumers have read `raw_events`, which may be a part of `whole_log`.
+_CONSUMED_TABLES = f"""
+WITH {RESOLVED_LOG}, {RULE_VERSIONS},
+trips AS (FROM trip_events UNION ALL BY NAME FROM claims WHERE outcome = 'ACCEPTED'),
+raised AS (SELECT {ALERT_COLUMNS} FROM evaluated JOIN versions v ON enabled AND {CATCHES}),
+lags AS (
+    SELECT (SELECT max(offset_id) FROM whole_log w WHERE w.topic = r.topic AND w.partition_id = r.partition_id)
+           - max(offset_id) AS lag
+    FROM raw_events r GROUP BY topic, partition_id
+)
+SELECT 'datasets' AS table_name, count(*) AS row_count, NULL::BIGINT AS control_total FROM datasets
+UNION ALL SELECT 'replay_runs', count(*), NULL FROM replay_runs
+UNION ALL SELECT 'alert_rules', count(*), NULL FROM alert_rules
+UNION ALL SELECT 'trip_events', count(*), sum(fare_cents)::BIGINT FROM trips
+UNION ALL SELECT 'hourly_zone_stats', count(DISTINCT (dataset_id, pickup_zone_id, {PICKUP_HOUR})), count(*) FROM trips
+UNION ALL SELECT 'rejected_events', count(*) + (SELECT count(*) FROM added_rejections), NULL FROM rejected_events
+UNION ALL SELECT 'run_event_outcomes', count(*) + (SELECT count(*) FROM claims), NULL FROM run_event_outcomes
+UNION ALL SELECT 'alerts', count(*), NULL FROM (SELECT alert_id FROM alerts UNION SELECT alert_id FROM raised)
+UNION ALL SELECT 'alert_outcomes', count(*), NULL FROM evaluated
+UNION ALL SELECT 'analytics_dead_letters', count(*), NULL FROM resolved WHERE result NOT IN ('APPLIED', 'RETRY')
+UNION ALL SELECT 'alert_dead_letters', count(reason), NULL FROM loosely_read
+UNION ALL SELECT 'consumer_offsets', 2 * count(*), 2 * sum(lag)::BIGINT FROM lags
+"""
+
+RECOVERY_STAGES_SQL = f"""
+WITH whole_log AS (SELECT DISTINCT * FROM raw_events),
+first_half AS (FROM whole_log QUALIFY row_number() OVER (ORDER BY {LOG_ORDER}) <= count(*) OVER () // 2)
+SELECT unnest(['BACKED_UP', 'RESTORED']) AS stage, *
+FROM (WITH raw_events AS (FROM first_half) FROM ({_CONSUMED_TABLES}))
+UNION ALL SELECT 'RESUMED', * FROM ({_CONSUMED_TABLES})
+"""

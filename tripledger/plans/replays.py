@@ -49,7 +49,7 @@ def replay_to_ledger(
     """Replay files under their open runs, and report each run's outcomes."""
     store = working_store(spark, data_dir, DATASETS, RUNS, root=output)
     report = replay.replay_open_runs(store, source_events(spark, data_dir), dataset_id, run_id)
-    return write_report(report, store.folder.path("run_reports"))
+    return write_report(report, store.folder.path(f"run_reports/{store.latest().version:010d}"))
 
 
 def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +131,4 @@ def baseline_reconcile(spark: SparkSession, data_dir: str, output: str | None =
     done = replay.deliver(store, events, file_runs, order=())
     measured = reconcile.stored_measures(file_runs, done.read(OUTCOMES), done.read(HOURLY_TOTALS))
     report = reconcile.compare_metrics(reconcile.source_baseline(events), measured)
-    return write_report(report, store.folder.path("reconciliation"))
+    return write_report(report, store.folder.path(f"reconciliation/{done.version:010d}"))
