@@ -11,7 +11,7 @@ from tripledger.llm.byte_bpe import ByteBpe
 from tripledger.llm.linking import linked_groups, union_find
 from tripledger.llm.words import WORD_PATTERN, Words
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", " ", "a", "B", "'s", "'", "7", "é", "梦", "!", "<|endoftext|>", "w" * 31])
+FRAGMENTS = st.sampled_from([*" \n\t\x1c\x85\xa0\u2003\u3000aB7é梦!',.", "  ", "'s", "<|endoftext|>", "w" * 31])
 TEXTS = st.lists(st.none() | st.lists(FRAGMENTS, max_size=25).map("".join), min_size=1, max_size=6)
 examples = settings(deadline=None, database=None, max_examples=200)
 

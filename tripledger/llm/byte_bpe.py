@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import dataclass
-from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import offsets, to_binaries
-from tripledger.llm.segments import SegmentEncoder
+from tripledger.llm.arrays import from_binaries, offsets, to_binaries
+from tripledger.llm.segments import SegmentEncoder, segment_bounds, spans_segments
 
 SEGMENTS_PER_CALL = 64
 
@@ -49,28 +50,22 @@ class ByteBpe:
         """Gives the library's ids, without added special tokens."""
         return SegmentEncoder(self._encode_segments)
 
-    def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        """Encode segments many to a call, and tell their ids apart by the bytes that those cover."""
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode segments many to a call, and tell their ids apart by the bytes that those cover.
+
+        Neighbours share a call only if they would be cut apart at their joint.
+        """
+        # Spark gives a task one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, token_bytes = self.shared.value
+        data, bounds = from_binaries(segments)
+        starts_call = ~segment_bounds(data)[bounds]
+        starts_call[::SEGMENTS_PER_CALL] = True
         ids: list[int] = []
-        for group in batched(segments, SEGMENTS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(_joined(group), add_special_tokens=False)
-            ids += chain.from_iterable(encoding.ids for encoding in encodings)
+        for text in to_binaries(data, bounds[starts_call]).cast(pa.string()).to_numpy(False):
+            ids += tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         flat = np.array(ids, np.int32)
-        segment_bytes = np.fromiter(map(len, segments), np.int64)
-        bounds = np.searchsorted(offsets(token_bytes[flat]), offsets(segment_bytes))
-        return to_binaries(flat, 4 * bounds).to_numpy(False).tolist()
-
-
-def _joined(segments: tuple[bytes, ...]) -> list[str]:
-    """Join neighbours wherever the joint is a place at which segments are cut."""
-    texts = [segments[0]]
-    for segment in segments[1:]:
-        if segment[0] == 0x20 and 0x20 < texts[-1][-1] < 0x7F:
-            texts[-1] += segment
-        else:
-            texts.append(segment)
-    return [text.decode() for text in texts]
+        return flat, np.diff(np.searchsorted(offsets(token_bytes[flat]), bounds))
 
 
 def _require_plain_byte_level(definition: dict) -> None:
@@ -82,7 +77,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or spans_segments(token["content"].encode())
             for token in definition.get("added_tokens", ())
         )
     ):

@@ -24,7 +24,9 @@ PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "relevance double, ids binary"
 )
-SHARDS_PER_TASK = 12
+
+# A task's shards share its memory of words already tokenized.
+SHARDS_PER_TASK = 20
 
 # Documents with the same key term travel in parcels, of which this many fill a shard.
 PARCELS_PER_SHARD = 16

@@ -1,6 +1,6 @@
 """Tokenizing each distinct word once.
 
-Tokenizers whose tokens never reach from a word into the space after it can encode a text
+Tokenizers whose tokens never reach beyond the end of a word can encode a text
 segment by segment. Most segments of a corpus repeat, so most of the work can be remembered.
 """
 
@@ -12,13 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import from_binaries, offsets, ranges, to_binaries
+from tripledger.llm.arrays import from_binaries, offsets, sums, to_binaries
 
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 160 << 20
 BYTES_PER_ENTRY = 120
 
+# The bytes that stand next to last in the UTF-8 of white space beyond ASCII.
+MAY_BE_WHITE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file in `folder`, by default TOKENIZER_DIR. Only the submitting machine needs it."""
@@ -28,13 +32,28 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder, name).read_bytes()
 
 
-class SegmentEncoder:
-    """Cuts texts before each space that follows a visible ASCII character.
+def segment_bounds(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 text, its end included, whether a segment ends there.
 
-    `encode_new` gets UTF-8 segments and returns the ids of each as 32-bit integers in bytes.
+    One does before a space or line feed that follows no white space, and before a comma or full
+    stop that follows an ASCII letter.
     """
+    places = 1 + np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A) | (data[1:] == 0x2C) | (data[1:] == 0x2E))
+    last = data[places - 1]
+    is_visible = np.where(last < 0x80, last > 0x20, ~MAY_BE_WHITE_SPACE[data[places - 2]])
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[places] = np.where(data[places] <= 0x20, is_visible, (last | 0x20) - ord("a") < 26)
+    return is_bound
+
+
+def spans_segments(token: bytes) -> bool:
+    return bool(segment_bounds(np.frombuffer(token, np.uint8)).any())
+
+
+class SegmentEncoder:
+    """`encode_new` gets an array of UTF-8 segments, and returns their ids and how many each has."""
 
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._encode_new = encode_new
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
@@ -42,25 +61,27 @@ class SegmentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each has. A null text has none."""
         data, bounds = from_binaries(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut = segment_bounds(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = to_binaries(data, cuts).dictionary_encode()
 
-        encoded = pa.array(self._ids_of(segments.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        id_bytes, id_bounds = from_binaries(encoded)
+        id_bytes, id_bounds = from_binaries(self._ids_of(segments.dictionary))
         which = segments.indices.to_numpy()
-        lengths = (np.diff(id_bounds) // 4)[which]
-        ids = id_bytes.view(np.int32)[ranges((id_bounds // 4)[which], lengths)]
-        return ids, np.diff(offsets(lengths)[np.searchsorted(cuts, bounds)])
+        lengths = (np.diff(id_bounds) // 4).take(which)
+        ids, _ = from_binaries(to_binaries(id_bytes, id_bounds).take(which))
+        return ids.view(np.int32), sums(lengths, np.diff(np.searchsorted(cuts, bounds)))
 
-    def _ids_of(self, segments: list[bytes]) -> list[bytes]:
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as the bytes of 32-bit integers."""
         if self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [segment for segment in segments if segment not in known]
-        encoded = self._encode_new(new)
-        known.update(zip(new, encoded))
-        self._known_bytes += BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return [known[segment] for segment in segments]
+        found = pa.array(list(map(self._known.get, segments.to_numpy(False))), pa.binary())
+        if not found.null_count:
+            return found
+        new = segments.filter(found.is_null())
+        ids, counts = self._encode_new(new)
+        encoded = to_binaries(ids.astype(np.int32), 4 * offsets(counts))
+        self._known.update(zip(new.to_numpy(False), encoded.to_numpy(False)))
+        self._known_bytes += BYTES_PER_ENTRY * len(new) + new.nbytes + encoded.nbytes
+        return pc.replace_with_mask(found, found.is_null(), encoded)

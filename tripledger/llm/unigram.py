@@ -6,7 +6,6 @@ See Kudo, "Subword Regularization" (2018). Text is not normalized, so decoding g
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import from_binaries, offsets, text_spans, to_binaries, to_lists
+from tripledger.llm.arrays import from_binaries, from_lists, offsets, text_spans, to_binaries, to_lists
 from tripledger.llm.double_array import DoubleArray
-from tripledger.llm.segments import SegmentEncoder
+from tripledger.llm.segments import SegmentEncoder, spans_segments
 
 SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -68,7 +67,7 @@ class UnigramModel(NamedTuple):
                 scores[piece] = -math.log(rank * harmonic)
         worst = min((scores[piece] for piece in pieces.values()), default=0.0)
         prefix = " " if source.normalize("a").startswith(SPACE_MARKER) else ""
-        splits = not any(b" " in surface.lstrip(b" ") for surface in pieces)
+        splits = not spans_segments(b"\0".join(pieces))
         return cls(DoubleArray.of(pieces), scores, worst - UNKNOWN_PENALTY, byte_ids, surfaces, prefix, splits)
 
     def best_pieces(self, data: bytes) -> list[int]:
@@ -99,13 +98,14 @@ class UnigramModel(NamedTuple):
         return backwards[::-1]
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = SegmentEncoder(lambda segments: [array("i", self.best_pieces(data)).tobytes() for data in segments])
+        def search(parts: pa.Array) -> pa.Array:
+            return pa.array(map(self.best_pieces, parts.to_numpy(False)), pa.list_(pa.int32()))
+
+        words = SegmentEncoder(lambda segments: from_lists(search(segments)))
 
         def encode(texts: pa.Array) -> pa.Array:
-            spaced = [(text and self.prefix + text or "").encode() for text in texts.to_pylist()]
-            if self.splits_at_words:
-                return to_lists(*words.encode(pa.array(spaced, pa.binary())))
-            return pa.array(map(self.best_pieces, spaced), pa.list_(pa.int32()))
+            spaced = pa.array([self.prefix + text if text else "" for text in texts.to_pylist()], pa.binary())
+            return to_lists(*words.encode(spaced)) if self.splits_at_words else search(spaced)
 
         for texts in batches:
             ids = pa.concat_arrays([encode(texts[span]) for span in text_spans(texts, ENCODING_BYTES)])
