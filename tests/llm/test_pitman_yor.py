@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 from tests.support import records
 from tripledger.errors import InvalidArgument
+from tripledger.llm import pooling
 from tripledger.llm.arrays import rehash
 from tripledger.llm.pitman_yor import PitmanYor, score_documents
 from tripledger.llm.seating import draw_gamma, draw_tables
@@ -61,7 +62,9 @@ class SequentialFranchise:
         return [(gram[:-1], gram[-1]) for gram in zip(*(tokens[at:] for at in range(self.model.order)))]
 
 
-@pytest.mark.parametrize(("customers", "rate"), [(2, 0.3), (7, 2.0), (100, 0.01), (128, 60.0), (400, 5.0), (400, 900.0)])
+@pytest.mark.parametrize(
+    ("customers", "rate"), [(2, 0.3), (7, 2.0), (100, 0.01), (128, 60.0), (400, 5.0), (400, 900.0)]
+)
 def test_tables_follow_the_stirling_law(customers, rate):
     law = np.array([1.0])
     for seated in range(1, customers):
@@ -81,6 +84,27 @@ def test_gamma_draws_have_the_right_moments(shape):
     assert (drawn.mean(), drawn.var()) == pytest.approx((shape, shape), rel=0.06)
 
 
+@pytest.mark.parametrize(("fan_out", "levels"), [(256, 1), (3, 3)])
+def test_every_block_learns_the_sums_and_every_key_gets_one_owner(spark, monkeypatch, fan_out, levels):
+    monkeypatch.setattr(pooling, "MAX_FAN_OUT", fan_out)
+    chance, pool = np.random.default_rng(0), pooling.Pool.of(20)
+    offers = {
+        block: (chance.choice(90, 40, replace=False).astype(np.uint64), chance.poisson(0.1, (40, 2)))
+        for block in SEEDS[:20].view(np.int64).tolist()
+    }
+    expected, owners = np.zeros((90, 2), int), np.zeros(90, int)
+    for keys, values in offers.values():
+        expected[keys] += values
+
+    blocks = table(spark, [(block, pooling.pack(*offer)) for block, offer in offers.items()], pooling.BLOCKS)
+    for block, answer in pool.sum([blocks], tuple).collect():
+        keys, values = offers.pop(block)
+        totals, owned = pool.in_key_order(pooling.unpack(answer), keys)
+        assert np.array_equal(totals, expected[keys]) and values[owned].any(axis=1).all()
+        owners[keys] += owned
+    assert (pool.levels, offers, owners.tolist()) == (levels, {}, expected.any(axis=1).tolist())
+
+
 @pytest.mark.parametrize(("order", "burn_in"), [(1, 3), (2, 3), (3, 12)])
 def test_scores_agree_with_the_sequential_sampler(spark, order, burn_in):
     model = PitmanYor((0.5, 0.7, 0.8)[:order], (2.0, 3.0, 1.0)[:order], burn_in, block_bytes=8000)
@@ -88,7 +112,9 @@ def test_scores_agree_with_the_sequential_sampler(spark, order, burn_in):
     found = by_id(score_documents(documents(spark, texts), F.col("doc_id") >= 80, model))
 
     sampler = SequentialFranchise(model, 1 / (len(VOCABULARY) + 2))
-    training, held_out = ([event for text in part for event in sampler.events(text)] for part in (texts[:80], texts[80:]))
+    training, held_out = (
+        [event for text in part for event in sampler.events(text)] for part in (texts[:80], texts[80:])
+    )
     predictions = []
     for sweep in range(12):
         for event in training:

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from tripledger.errors import InvalidArgument
 from tripledger.llm.arrays import Batches, sums, text_slices
 from tripledger.llm.ngrams import Ngrams, Tokens
-from tripledger.llm.pooling import in_key_order, pack, per_block, pooled
+from tripledger.llm.pooling import BLOCKS, Arrays, Pool, block_row, pack, per_block
 from tripledger.llm.seating import GUESTS, TABLES, Franchise, dish_customers, tally
 from tripledger.llm.staging import staged
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
-Arrays = list[np.ndarray]
-
 
 @dataclass(frozen=True)
 class PitmanYor:
@@ -68,22 +66,23 @@ def score_documents(docs: DataFrame, held_out: Column, model: PitmanYor = Pitman
     A null `held_out` is false. Without training rows all scores are 0. No rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = staged(rows.mapInArrow(partial(_encode, model), "data binary").select(F.monotonically_increasing_id().alias("block"), "data"))
-    shards = max(texts.count(), 1)
-    counts = pooled([texts], partial(_training_counts, model), shards)
+    encoded = rows.mapInArrow(partial(_encode, model), "data binary")
+    texts = staged(encoded.select(F.xxhash64(F.monotonically_increasing_id()).alias("block"), "data"))
+    pool = Pool.of(texts.count())
+    counts = pool.sum([texts], partial(_training_counts, model))
 
     summary = "block long, repeated binary, first_seating binary, tokens long, words long"
-    dishes = staged(per_block([texts, counts], partial(_owned_dishes, model, shards), summary))
+    dishes = staged(per_block([texts, counts], partial(_owned_dishes, model, pool), summary))
     tokens, words = (total or 0 for total in dishes.select(F.sum("tokens"), F.sum("words")).first())
-    chain = _Chain(model, Franchise(model.discounts, model.strengths, 1 / (words + 1)), shards, tokens, words)
+    chain = _Chain(model, Franchise(model.discounts, model.strengths, 1 / (words + 1)), pool, tokens, words)
 
     repeated, first_seating = dishes.select("block", "repeated"), dishes.select("block", "first_seating")
-    first_totals = pooled([first_seating], tuple, shards)
-    start = staged(per_block([repeated, first_seating, first_totals], chain.start, "block long, data binary"))
+    first_totals = pool.sum([first_seating], tuple)
+    start = staged(per_block([repeated, first_seating, first_totals], chain.start, BLOCKS))
     gains: list[DataFrame] = []
     for sweep in range(1, model.burn_in + model.samples + model.order):
-        gains.append(pooled([start, *gains[-1:]], partial(chain.sweep, sweep), shards))
-    history = pooled([first_seating, start, *gains[model.burn_in - 1 :]], chain.history, shards)
+        gains.append(pool.sum([start, *gains[-1:]], partial(chain.sweep, sweep)))
+    history = pool.sum([first_seating, start, *gains[model.burn_in - 1 :]], chain.history)
 
     return per_block([texts, counts, history], chain.score, SCORES).select(
         "doc_id",
@@ -111,10 +110,10 @@ def _training_counts(model: PitmanYor, text: Arrays) -> tuple[np.ndarray, np.nda
     return ngrams.keys, ngrams.occurrences(longest[np.repeat(~held_out, tokens.lengths)])[:, None]
 
 
-def _owned_dishes(model: PitmanYor, shards: int, block: int, text: Arrays, answer: Arrays) -> pa.RecordBatch:
+def _owned_dishes(model: PitmanYor, pool: Pool, block: int, text: Arrays, answer: Arrays) -> pa.RecordBatch:
     """Seat each dish that the block owns at one table, and set apart those that could have more."""
     ngrams, _ = Ngrams.of(Tokens(*text[: len(Tokens._fields)]), model.order)
-    counts, owned = in_key_order(answer, ngrams.keys, shards)
+    counts, owned = pool.in_key_order(answer, ngrams.keys)
     counts = counts.ravel()
     own_counts, longest, words = counts * owned, ngrams.of_length(model.order), ngrams.of_length(1)
     totals = tally(ngrams, owned)
@@ -137,21 +136,21 @@ class _Chain:
 
     model: PitmanYor
     franchise: Franchise
-    shards: int
+    pool: Pool
     train_tokens: int
     train_words: int
 
     def start(self, block: int, repeated: Arrays, first_seating: Arrays, answer: Arrays) -> pa.RecordBatch:
         """Keep the first totals of just those n-grams that the sweeps touch."""
-        totals, _ = in_key_order(answer, first_seating[0], self.shards)
-        return pa.record_batch({"block": [block], "data": [pack(*repeated, totals[repeated[-1]])]})
+        totals, _ = self.pool.in_key_order(answer, first_seating[0])
+        return block_row(block, [*repeated, totals[repeated[-1]]])
 
     def sweep(self, number: int, start: Arrays, last_gain: Arrays | None = None) -> tuple[np.ndarray, np.ndarray]:
         *arrays, counts, owned, _, totals = start
         ngrams = Ngrams(*arrays)
         keys = ngrams.keys[: ngrams.shorter]
         if last_gain:
-            totals = totals + in_key_order(last_gain, keys, self.shards)[0]
+            totals = totals + self.pool.in_key_order(last_gain, keys)[0]
         tables = self.franchise.reseat(ngrams, counts, totals, number, ngrams.order)
         return keys, tally(ngrams, (tables - 1) * owned)
 
@@ -161,7 +160,7 @@ class _Chain:
         *_, numbers, _ = start
         shares = np.repeat(first[:, None], len(gains), axis=1)
         for sweep, answer in enumerate(gains):
-            gain, owned = in_key_order(answer, keys[numbers], self.shards)
+            gain, owned = self.pool.in_key_order(answer, keys[numbers])
             shares[numbers[owned], sweep] += gain[owned]
         return keys, shares.reshape(len(keys), -1)
 
@@ -169,8 +168,8 @@ class _Chain:
         *arrays, doc_ids, lacks_id, held_out = text
         tokens = Tokens(*arrays)
         ngrams, longest = Ngrams.of(tokens, self.model.order)
-        counts = in_key_order(count_answer[:1], ngrams.keys, self.shards)[0].ravel()
-        history = in_key_order(history_answer[:1], ngrams.keys[: ngrams.shorter], self.shards)[0]
+        counts = self.pool.in_key_order(count_answer[:1], ngrams.keys)[0].ravel()
+        history = self.pool.in_key_order(history_answer[:1], ngrams.keys[: ngrams.shorter])[0]
         probability = self._mean_prediction(ngrams, counts, history.reshape(ngrams.shorter, -1, 3).swapaxes(0, 1))
 
         word_counts, words = counts[ngrams.of_length(1)], tokens.stream[tokens.places(self.model.order)]

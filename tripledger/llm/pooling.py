@@ -1,15 +1,20 @@
 """Summing values by key over all blocks of a corpus, and handing the sums back to each block.
 
-A block is one row that holds numpy arrays of bounded size. It sends each of its distinct keys
-once, so however frequent a key is, its task gets one value per block. Keys travel in arrays and
-answers return by position, which costs a fraction of a join with a row for each key.
+A block is one row that holds numpy arrays of bounded size. Its keys travel in arrays and answers
+return by position, which costs a fraction of a join with a row for each key. Blocks meet in groups
+of bounded size, whose partial sums meet in turn, as in Zhao and Canny, "Kylix: A Sparse Allreduce
+for Commodity Clusters" (2014). So a task gets about a block's worth of keys and a bounded number
+of values for each, however large the corpus and however frequent the key.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -17,9 +22,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tripledger.llm.arrays import Batches, from_binaries, key_groups, mix, offsets, to_binaries
+from tripledger.llm.arrays import Batches, from_binaries, key_groups, offsets, rehash, to_binaries
 from tripledger.llm.staging import staged
 
+MAX_FAN_OUT = 256
+BLOCKS = "block long, data binary"
+_ANSWERS = "block long, shard long, data binary"
+
+Arrays = list[np.ndarray]
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays. Bytes of equal significance are put together, so small numbers shrink well."""
@@ -28,11 +39,15 @@ def pack(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(pickle.dumps(parts, pickle.HIGHEST_PROTOCOL), 1)
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
+def unpack(packed: bytes) -> Arrays:
     parts = pickle.loads(zstandard.decompress(packed))
     return [np.stack(list(plane), axis=1).view(kind).reshape(shape) for kind, shape, plane in parts]
 
 
+def block_row(block: int, arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block], "data": [pack(*arrays)]})
+
+
 def per_block(tables: list[DataFrame], compute: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Call `compute` with each block's id and, for each of these (`block`, `data`) tables, its arrays."""
     columns = [f"data{number}" for number in range(len(tables))]
@@ -46,73 +61,108 @@ def per_block(tables: list[DataFrame], compute: Callable[..., pa.RecordBatch], s
     return reduce(lambda left, right: left.join(right, "block"), named).mapInArrow(compute_all, schema)
 
 
-def pooled(tables: list[DataFrame], offer: Callable[..., tuple[np.ndarray, np.ndarray]], shards: int) -> DataFrame:
-    """Sum what the blocks offer, in `shards` groups of keys.
+@dataclass(frozen=True)
+class Pool:
+    """The way of keys through `levels` steps, of which this is number `level`.
 
-    `offer` gets a block's arrays and returns distinct unsigned 64-bit keys and a matrix of
-    integers with a row for each. The answer to the block is a matrix of the sums over all blocks,
-    in the same order, and for each key whether the block owns it. A key has one owner, among the
-    blocks that offered more than zeros for it.
+    Blocks and shards are numbered in base `fan_out`. Each step sends a key from a block to the
+    shard whose number differs in one digit, which the key's hash decides. The shards of one step
+    are the blocks of the next, so after the last all values of a key have met.
     """
 
-    def send(block: int, *arrays: list[np.ndarray]) -> pa.RecordBatch:
-        keys, values = offer(*arrays)
-        shard = _shard_of(keys, shards)
-        order, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
-        bounds = 8 * offsets(sizes[sizes > 0])
+    fan_out: int
+    levels: int
+    level: int = 0
+
+    @classmethod
+    def of(cls, blocks: int) -> Pool:
+        """For about this many blocks, whose ids must be evenly spread hashes."""
+        levels = math.ceil(math.log(max(blocks, 2), MAX_FAN_OUT))
+        return cls(math.ceil(max(blocks, 1) ** (1 / levels)), levels)
+
+    def sum(self, tables: list[DataFrame], offer: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """Sum what the blocks offer. Returns each block's answer, for `in_key_order`.
+
+        `offer` gets a block's arrays and returns distinct unsigned 64-bit keys and a matrix of
+        counts with a row for each.
+        """
+
+        def send(block: int, *arrays: Arrays) -> pa.RecordBatch:
+            return self._messages(block, *offer(*arrays))
+
+        messages = per_block(tables, send, "block long, shard long, keys binary, values binary")
+        arrived = messages.repartition("shard").sortWithinPartitions("shard")
+        if self.level + 1 == self.levels:
+            answers = arrived.mapInArrow(lambda batches: starmap(self._answers, _inboxes(batches)), _ANSWERS)
+        else:
+            inboxes = staged(arrived.mapInArrow(lambda batches: starmap(block_row, _inboxes(batches)), BLOCKS))
+            totals = self._next.sum([inboxes], lambda inbox: _merged(inbox)[1:])
+            answers = per_block([inboxes, totals], self._answers, _ANSWERS)
+        return staged(answers.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(_gather, BLOCKS))
+
+    def in_key_order(self, answer: Arrays, keys: np.ndarray) -> Arrays:
+        """For the keys that a block offered: the sums over all blocks, and whether it owns each key.
+
+        A key has one owner, among the blocks that offered more than zeros for it.
+        """
+        places = np.empty(len(keys), np.int64)
+        places[np.argsort(self._digits(keys), kind="stable")] = np.arange(len(keys))
+        return [array.take(places, 0) for array in answer]
+
+    @property
+    def _next(self) -> Pool:
+        return replace(self, level=self.level + 1)
+
+    def _digits(self, keys: np.ndarray) -> np.ndarray:
+        return ((rehash(keys, self.level) >> 32) * self.fan_out >> 32).astype(np.uint16)
+
+    def _messages(self, block: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        digits, stride = self._digits(keys), self.fan_out**self.level
+        order, sizes = np.argsort(digits, kind="stable"), np.bincount(digits)
+        bounds, number = 8 * offsets(sizes[sizes > 0]), block % self.fan_out**self.levels
         return pa.record_batch(
             {
                 "block": np.full(len(bounds) - 1, block),
-                "shard": np.flatnonzero(sizes),
+                "shard": number + stride * (np.flatnonzero(sizes) - number // stride % self.fan_out),
                 "keys": to_binaries(keys[order], bounds),
                 "values": to_binaries(values.astype(np.int64, copy=False).take(order, 0), values.shape[1] * bounds),
             }
         )
 
-    offers = per_block(tables, send, "block long, shard long, keys binary, values binary")
-    answers = (
-        offers.repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_sum_shards, "block long, shard long, data binary")
-    )
-    gathered = answers.repartition("block").sortWithinPartitions("block", "shard")
-    return staged(gathered.mapInArrow(_gather, "block long, data binary"))
-
-
-def in_key_order(answer: list[np.ndarray], keys: np.ndarray, shards: int) -> list[np.ndarray]:
-    """Line up the arrays of a `pooled` answer, which arrive shard by shard, with the keys offered."""
-    places = np.empty(len(keys), np.int64)
-    places[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(keys))
-    return [array.take(places, 0) for array in answer]
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    def _answers(self, shard: int, inbox: Arrays, further: Arrays | None = None) -> pa.RecordBatch:
+        senders, cuts, _, values = inbox
+        which, keys, totals = _merged(inbox)
+        givers = np.flatnonzero(values.any(axis=1))
+        owner = np.full(len(keys), -1)
+        np.maximum.at(owner, which[givers], givers)
+        if further:
+            totals, is_ours = self._next.in_key_order(further, keys)
+            owner[~is_ours] = -1
+        owned = owner[which] == np.arange(len(which))
+        answers = map(pack, np.split(totals.take(which, 0), cuts), np.split(owned, cuts))
+        return pa.record_batch({"block": senders, "shard": np.full(len(senders), shard), "data": list(answers)})
 
 
-def _sum_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for offers in key_groups(batches, "shard"):
+def _inboxes(batches: Batches) -> Iterator[tuple[int, Arrays]]:
+    """Per shard: the senders, where their messages part, and all their keys and values."""
+    for messages in key_groups(batches, "shard"):
+        shard = messages["shard"][0].as_py()
         # A fixed order makes a second attempt choose the same owners; one per shard spreads them.
-        offers = offers.take(np.argsort(mix(mix(_unsigned(offers["block"])) + _unsigned(offers["shard"]))))
-        key_bytes, bounds = from_binaries(offers["keys"])
-        which, distinct = pd.factorize(key_bytes.view(np.uint64))
-        values = from_binaries(offers["values"])[0].view(np.int64).reshape(len(which), -1)
-        totals = np.stack([np.bincount(which, column).astype(np.int64)[which] for column in values.T], axis=1)
+        messages = messages.take(np.argsort(rehash(messages["block"].to_numpy().view(np.uint64), shard)))
+        key_bytes, bounds = from_binaries(messages["keys"])
+        keys = key_bytes.view(np.uint64)
+        values = from_binaries(messages["values"])[0].view(np.int64).reshape(len(keys), -1)
+        yield shard, [messages["block"].to_numpy(), bounds[1:-1] // 8, keys, values]
 
-        givers = np.flatnonzero(values.any(axis=1))
-        owner = np.full(len(distinct), -1)
-        np.maximum.at(owner, which[givers], givers)
-        owned = owner[which] == np.arange(len(which))
-        cuts = bounds[1:-1] // 8
-        answers = list(map(pack, np.split(totals, cuts), np.split(owned, cuts)))
-        yield offers.select(["block", "shard"]).append_column("data", pa.array(answers, pa.binary()))
+
+def _merged(inbox: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which distinct key each entry has, those keys, and their sums."""
+    *_, keys, values = inbox
+    which, distinct = pd.factorize(keys)
+    return which, distinct, np.stack([np.bincount(which, column) for column in values.T], axis=1).astype(np.int64)
 
 
 def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
     for answers in key_groups(batches, "block"):
         parts = zip(*(unpack(answer.as_buffer()) for answer in answers["data"]))
-        yield pa.record_batch({"block": answers["block"][:1], "data": [pack(*map(np.concatenate, parts))]})
-
-
-def _unsigned(numbers: pa.Array) -> np.ndarray:
-    return numbers.to_numpy().view(np.uint64)
+        yield block_row(answers["block"][0].as_py(), list(map(np.concatenate, parts)))
