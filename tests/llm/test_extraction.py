@@ -31,10 +31,14 @@ def page(layout, seed):
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
-        links="".join(f"<li><a href='/{number}'>{prose(3, (seed, 'link', number))}</a>" for number in range(seed % 5 + 1)),
+        links="".join(
+            f"<li><a href='/{number}'>{prose(3, (seed, 'link', number))}</a>" for number in range(seed % 5 + 1)
+        ),
         notice=prose(150, "notice"),
         advert=prose(12, ("advert", seed % 4)),
-        comments="".join(f"<div class=c><p>{prose(40, (seed, 'said', number))}</p></div>" for number in range(seed % 3)),
+        comments="".join(
+            f"<div class=c><p>{prose(40, (seed, 'said', number))}</p></div>" for number in range(seed % 3)
+        ),
     )
     return f"<html><head><title>{title}</title></head><body>{html}", " ".join([title, *paragraphs])
 
@@ -51,7 +55,9 @@ def test_simple_tree_matching_keeps_ancestry_and_order():
     right = tree("r", tree("a", tree("y"), tree("z")), tree("b"), tree("d"), tree("c"))
     size, pairs = match_trees(left, right)
     assert size == 5
-    assert [(first, second) for first, second, _ in pairs] == [(left.children[2], right.children[0]), (left.children[3], right.children[3])]
+    assert [(first, second) for first, second, _ in pairs] == [
+        (left.children[2], right.children[0]), (left.children[3], right.children[3])
+    ]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -78,7 +84,10 @@ def test_copies_and_versions_of_one_article_do_not_become_template():
         ("plain &amp; simple&#33; &eacute;&#x68a6; &lt;p&gt; &amp;lt; &bogus;", "plain & simple! é梦 <p> &lt; &bogus;"),
         ("<p>in<b>line</b>\n\t text<br>broken<p><i>unclosed<p>a < b", "inline text broken unclosed a < b"),
         ("<script>x='</p><p>no'</script><style>p{}</style><!-- <p>no --><p>yes<![if x]><![bad <p>", "yes"),
-        ("<article><p>a <a href=x>link</a> stays<span hidden>no</span><ul><li>one<li>two</ul></article>", "a link stays one two"),
+        (
+            "<article><p>a <a href=x>link</a> stays<span hidden>no</span><ul><li>one<li>two</ul></article>",
+            "a link stays one two",
+        ),
         ("<article><p>Figures<table><tr><td>1<td>2<tr><td>3<td>4</table><p>end</article>", "Figures 1 2 3 4 end"),
         ("<div><span class=ad>never closed</div><p>the rest", "the rest"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
@@ -95,12 +104,20 @@ def test_hosts_are_learned_apart_and_a_large_one_in_groups(spark):
     made = [(f"{site}/{seed}?x=1", *page(layout, seed)) for site, layout, count in sites for seed in range(count)]
     pages = table(spark, [(number, url, html) for number, (url, html, _) in enumerate(made)], PAGES)
     found = by_id(extract_main_text(with_clashing_columns(pages), group_pages=40), "page_id")
-    assert [(found[number]["url"], found[number]["text"]) for number in range(len(made))] == [(url, text) for url, _, text in made]
+    assert [(found[number]["url"], found[number]["text"]) for number in range(len(made))] == [
+        (url, text) for url, _, text in made
+    ]
 
 
 def test_nulls_long_pages_repeated_rows_and_no_rows(spark):
     paragraphs = [prose(20, number) for number in range(5000)]
-    rows = [(1, None, None), (2, "no url", ""), (None, None, "<p>x"), (None, None, "<p>x"), (3, "//a", "<p>".join(paragraphs))]
+    rows = [
+        (1, None, None),
+        (2, "no url", ""),
+        (None, None, "<p>x"),
+        (None, None, "<p>x"),
+        (3, "//a", "<p>".join(paragraphs)),
+    ]
     assert tuples(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == [
         (None, "x"), (None, "x"), (1, ""), (2, ""), (3, " ".join(paragraphs)),
     ]

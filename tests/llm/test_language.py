@@ -31,7 +31,9 @@ def test_scores_equal_a_word_by_word_backoff(model):
 
     def word_score(word, language):
         for length in (0, 5, 4, 3, 2, 1):
-            known = [one for one in features(word, length) if any(counts[other, length][one] for other in model.languages)]
+            known = [
+                one for one in features(word, length) if any(counts[other, length][one] for other in model.languages)
+            ]
             own = counts[language, length]
             if known:
                 return np.mean([math.log10(own[one] / own.total()) if own[one] else -8 for one in known])
@@ -60,7 +62,9 @@ def test_odd_texts_and_the_whole_of_a_long_one(spark, model):
 
 
 def test_the_sample_and_the_model_are_bounded(spark):
-    labelled = table(spark, [(prose(50, seed, language), language) for language in SYLLABLES for seed in range(200)], LABELLED)
+    labelled = table(
+        spark, [(prose(50, seed, language), language) for language in SYLLABLES for seed in range(200)], LABELLED
+    )
     small, sampled = LanguageModel.fit(labelled, max_entries=900), LanguageModel.fit(labelled, sample_bytes=4000)
     assert len(small.gains) <= 900 < len(sampled.gains) < len(LanguageModel.fit(labelled).gains) / 2
     assert small.predict(pa.array([prose(9, "new", "south")])).field("lang").to_pylist() == ["south"]

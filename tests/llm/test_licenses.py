@@ -53,7 +53,9 @@ def test_odd_texts(spark):
 
 
 def test_own_catalogue_ties_repeated_rows_and_no_rows(spark):
-    catalogue = table(spark, [("B", "Do as you like."), ("A", "do as you like"), ("C", None)], "license_id string, text string")
+    catalogue = table(
+        spark, [("B", "Do as you like."), ("A", "do as you like"), ("C", None)], "license_id string, text string"
+    )
     docs = table(spark, [(1, "DO AS YOU LIKE"), (1, "DO AS YOU LIKE"), (None, None)], "doc_id long, text string")
     assert tuples(scan_licenses(docs, catalogue), "doc_id", "license_id") == [(None, None), (1, "A")]
     assert by_id(scan_licenses(documents(spark, []))) == {}

@@ -61,7 +61,9 @@ def test_neighbours_in_a_sequence_share_their_topic_across_shards(spark, tokeniz
         topical = random.Random(number).choices([f"topic{number % 40}{letter}" for letter in "abc"], [6, 2, 1], k=12)
         return " ".join(topical + random.Random(number).choices(words(30, "common"), k=15))
 
-    pieces = pack_documents(documents(spark, list(map(article, range(800)))), tokenizer_json, window=512, shard_bytes=100_000)
+    pieces = pack_documents(
+        documents(spark, list(map(article, range(800)))), tokenizer_json, window=512, shard_bytes=100_000
+    )
     ordered = records(pieces, "sequence_id", "offset")
     assert len({piece["sequence_id"] >> 32 for piece in ordered}) >= 3
     pairs = [(a, b) for a, b in zip(ordered, ordered[1:]) if b["offset"]]
@@ -78,7 +80,9 @@ def test_a_crowd_of_copies_is_spread_and_ties_go_by_id(spark, tokenizer_json, te
         shards[piece["sequence_id"] >> 32].append(piece["doc_id"])
     assert max(len(set(ids)) for ids in shards.values()) < 150
     assert all(ids == sorted(ids) for ids in shards.values())
-    assert pieces == records(pack_documents(docs.repartition(5), tokenizer_json, shard_bytes=20_000), "sequence_id", "offset")
+    assert pieces == records(
+        pack_documents(docs.repartition(5), tokenizer_json, shard_bytes=20_000), "sequence_id", "offset"
+    )
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark, tokenizer_json, library_ids):

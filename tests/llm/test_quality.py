@@ -39,7 +39,10 @@ def test_a_line_must_also_be_common_within_its_host(spark):
 def test_odd_texts_and_values_at_the_limits(spark, tmp_path):
     distinct = [f"w{letter}{other}" for letter in "abcdefghij" for other in "abcdefghij"]
     texts = [*ODD_TEXTS, prose(60_000, "long"), "again " * 60_000, "line\n" * 5000]
-    texts += [" ".join(part) for part in (distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:26])]
+    texts += [
+        " ".join(part)
+        for part in (distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:26])
+    ]
     docs = with_clashing_columns(documents(spark, texts, lang=None, source=None))
     judged = with_quality(docs)
     assert judged.columns == docs.columns

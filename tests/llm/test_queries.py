@@ -55,7 +55,9 @@ def test_held_out_languages_are_right(spark, data_dir, docs):
     assert {number: row["held_out"] for number, row in found.items()} == {
         number: zlib.crc32(str(number).encode()) % 4 == 2 for number in docs
     }
-    assert np.mean([row["lang_pred"] == docs[number]["lang"] for number, row in found.items() if row["held_out"]]) > 0.98
+    assert np.mean(
+        [row["lang_pred"] == docs[number]["lang"] for number, row in found.items() if row["held_out"]]
+    ) > 0.98
 
 
 def test_pages_give_their_articles(spark, data_dir):
@@ -75,7 +77,9 @@ def test_every_document_survives_the_piece_round_trip(spark, data_dir, docs):
 
 def test_licence_lines_are_found_and_other_documents_left_alone(spark, data_dir, docs):
     found = {number for number, row in by_id(queries.document_licenses(spark, data_dir)).items() if row["licenses"]}
-    notice = re.compile(r"^(Licensed under|Released under|This work is licensed|All rights reserved).*\.$", re.MULTILINE)
+    notice = re.compile(
+        r"^(Licensed under|Released under|This work is licensed|All rights reserved).*\.$", re.MULTILINE
+    )
     assert found == {number for number, row in docs.items() if notice.search(row["text"])} != set()
 
 

@@ -16,7 +16,9 @@ def all_pairs(texts, width):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in split]
     pairs = itertools.combinations([number for number, shingles in enumerate(sets) if shingles], 2)
-    least = least_reachable(range(len(sets)), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    least = least_reachable(
+        range(len(sets)), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    )
     return [(number, len(sets[number]), root, root == number) for number, root in least.items()]
 
 

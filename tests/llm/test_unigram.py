@@ -26,7 +26,10 @@ def model_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
 
     pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback))]
     pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
-    listed = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in pieces)
+    listed = (
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for text, score, kind in pieces
+    )
     keep_white_space = field(1, b"identity") + b"\x20\x00"
     return b"".join(listed) + field(2, b"\x98\x02" + bytes([byte_fallback])) + field(3, keep_white_space)
 
@@ -37,7 +40,10 @@ def model():
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.lists(st.sampled_from([0, 1, 97, 98, 255]), min_size=1, max_size=5).map(bytes), max_size=60), st.binary(max_size=3))
+@given(
+    st.sets(st.lists(st.sampled_from([0, 1, 97, 98, 255]), min_size=1, max_size=5).map(bytes), max_size=60),
+    st.binary(max_size=3),
+)
 def test_the_trie_finds_exactly_the_keys_that_begin_at_a_place(keys, noise):
     values = {key: number for number, key in enumerate(keys)}
     trie, data = DoubleArray.of(values), noise.join(keys)
@@ -64,7 +70,8 @@ def test_no_segmentation_scores_higher(model):
         return max((model.scores[pieces[head]] + best(data[len(head) :]) for head in heads), default=0)
 
     for word in (" unbelievable", " the", "Straßenbahn", "    x"):
-        assert sum(model.scores[piece] for piece in model.best_pieces(word.encode())) == pytest.approx(best(word.encode()))
+        found = model.best_pieces(word.encode())
+        assert sum(model.scores[piece] for piece in found) == pytest.approx(best(word.encode()))
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, model):
@@ -79,7 +86,9 @@ def test_odd_and_long_texts_make_the_round_trip(spark, model):
 
 
 def test_odd_ids_repeated_rows_and_no_rows(spark, model):
-    rows = table(spark, [([1, model.byte_ids[0xFF], 2],)] * 2 + [([model.byte_ids[65], None, -1, 10**6, 0],)], "ids array<int>")
+    rows = table(
+        spark, [([1, model.byte_ids[0xFF], 2],)] * 2 + [([model.byte_ids[65], None, -1, 10**6, 0],)], "ids array<int>"
+    )
     assert [row["text"] for row in records(with_decoded_text(rows, model))] == ["�", "�", "A" + " ⁇ " * 4]
     assert with_decoded_text(with_piece_ids(documents(spark, []), model), model).collect() == []
 

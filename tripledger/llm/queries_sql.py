@@ -59,7 +59,8 @@ repeats AS (
     GROUP BY doc_id
 ),
 lines AS (
-    SELECT doc_id, source, version, length(squeezed) AS chars, regexp_replace(lower(squeezed), '[0-9]+', '0', 'g') AS line
+    SELECT doc_id, source, version, length(squeezed) AS chars,
+           regexp_replace(lower(squeezed), '[0-9]+', '0', 'g') AS line
     FROM (
         SELECT doc_id, source, md5(text) AS version,
                regexp_replace(unnest(lines), '[\x20\x09-\x0D]', '', 'g') AS squeezed
@@ -86,7 +87,8 @@ FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN removed USING (doc_id)"""
 UNIGRAM_SCORES_SQL = f"""
 WITH
 tokens AS (
-    SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' end')) AS token FROM documents JOIN folds USING (doc_id)
+    SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' end')) AS token
+    FROM documents JOIN folds USING (doc_id)
 ),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 sizes AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)

@@ -160,7 +160,8 @@ def _confirmed(tiles: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         group = tile["component_id"].to_numpy()
         common = _intersections(shingles, sizes, left, right)
         union = sizes[left, None] + sizes[right] - common
-        rows, columns = np.nonzero((100 * common >= resemblance.min_percent * union) & (group[left, None] != group[right]))
+        resembles = 100 * common >= resemblance.min_percent * union
+        rows, columns = np.nonzero(resembles & (group[left, None] != group[right]))
         if not len(rows):
             return None
         ids, roots = union_find(group[left[rows]], group[right[columns]])

@@ -96,14 +96,14 @@ def _encode_chunks(batches: Batches, bpe: ByteBpe, overlap: int) -> Iterator[pa.
 
 def _encode_chunk(bpe: ByteBpe, chunk: str, start: int, overlap: int) -> tuple[int, list, list]:
     encoding = bpe.tokenizer.encode(chunk, add_special_tokens=False)
-    tokens_before, last_word = {}, None
+    tokens_before, last_word, margin = {}, None, bpe.longest_special
     for token, (word, (position, _)) in enumerate(zip(encoding.word_ids, encoding.offsets)):
         if word != last_word:
             tokens_before[position], last_word = token, word
 
     def boundaries(first: int) -> list[tuple[int, int]]:
-        places = STABLE_BOUNDARY.finditer(chunk, first + bpe.longest_special, max(first + overlap - bpe.longest_special, 0))
-        return [(start + place.start(), tokens_before[place.start()]) for place in places if place.start() in tokens_before]
+        found = STABLE_BOUNDARY.finditer(chunk, first + margin, max(first + overlap - margin, 0))
+        return [(start + place, tokens_before[place]) for place in {at.start() for at in found} & tokens_before.keys()]
 
     return len(encoding), boundaries(0), boundaries(max(len(chunk) - overlap, 0))
 

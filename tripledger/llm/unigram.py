@@ -123,7 +123,8 @@ class UnigramModel(NamedTuple):
             return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
 
         for lists in batches:
-            yield pa.concat_arrays([decode(lists.slice(row, DECODED_ROWS)) for row in range(0, len(lists), DECODED_ROWS)])
+            starts = range(0, len(lists), DECODED_ROWS)
+            yield pa.concat_arrays([decode(lists.slice(row, DECODED_ROWS)) for row in starts])
 
 
 def with_piece_ids(docs: DataFrame, model: UnigramModel, *, text: str = "text", output: str = "ids") -> DataFrame:
