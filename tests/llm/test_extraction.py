@@ -1,5 +1,7 @@
 """All sites, articles and reader comments here are made up."""
 
+import re
+
 import pytest
 
 from tests.llm.corpus import by_id, prose, table, with_clashing_columns
@@ -10,13 +12,16 @@ from tripledger.llm.wrappers import main_texts, match_trees
 
 PAGES = "page_id long, url string, html string"
 
-# The first three layouts give no hint, by tag or name, of what is the article.
+# The first five layouts give no hint, by tag or name, of what is the article.
 LAYOUTS = {
     "opaque names": """<div class=k>{links}</div><div class=q>{notice}</div><div class=w><div class=m><h1>{title}</h1>
         <div class=t>{body}<p>Tell your friends.</p><div class=z>{advert}</div></div><div class=r>{comments}</div></div>
         <div class=s>{advert}</div></div><div class=f>{notice}</div>""",
     "bare blocks": "<div>{links}</div><div>{notice}</div><div><h1>{title}</h1>{body}</div><div>{advert}</div>",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{notice}</table>",
+    "boxed paragraphs": """<div class=k>{links}</div><div class=m><h1>{title}</h1>{boxes}</div>
+        <div class=s>{advert}</div><div class=f>{notice}</div>""",
+    "listed comments": "<div class=m><h1>{title}</h1>{body}</div><div class=r><h2>Your say</h2><ol>{items}</ol></div>",
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>
         {body}<aside>{advert}</aside><form><label>Mail</label><input></form></article>
         <section id=comments>{comments}</section></main><footer>{notice}</footer>""",
@@ -34,6 +39,8 @@ def page(layout, seed):
         links="".join(
             f"<li><a href='/{number}'>{prose(3, (seed, 'link', number))}</a>" for number in range(seed % 5 + 1)
         ),
+        boxes="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+        items="".join(f"<li><p>{prose(40, (seed, 'item', number))}" for number in range(seed % 4)),
         notice=prose(150, "notice"),
         advert=prose(12, ("advert", seed % 4)),
         comments="".join(
@@ -71,6 +78,11 @@ def test_it_takes_other_pages_to_see_that_a_long_notice_is_template():
     assert extracted(html) != [article] == extracted(html, other)[:1]
 
 
+def test_a_page_that_shows_only_template_has_no_text():
+    htmls = [page("opaque names", seed)[0] for seed in range(0, 60, 3)]
+    assert extracted(re.sub("<h1>.*</h1>|<p>[^T].*?</p>", "", htmls[0]), *htmls)[0] == ""
+
+
 def test_copies_and_versions_of_one_article_do_not_become_template():
     html, article = page("semantic", 3)
     assert extracted(*(html.replace("The Site", f"Visit {number}") for number in range(9))) == [article] * 9

@@ -15,6 +15,7 @@ PROSE_TAGS = frozenset(
 LAYOUT_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table td tr".split()
 )
+LIST_TAGS = PROSE_TAGS | {"article", "section"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -42,7 +43,7 @@ FURNITURE_WORDS = frozenset(
 
 # As in browsers, elements nested deeper than this become part of their ancestor.
 MAX_DEPTH = 128
-# More unnamed siblings of one tag than this are a list, not different parts of the layout.
+# Unnamed siblings of one layout tag are different parts of the page, unless there are more than this.
 MAX_DISTINCT_SIBLINGS = 8
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -89,7 +90,7 @@ def _folded(element: Element) -> Element:
     firsts, children = {}, []
     for child in element.children:
         tag, name = child.label
-        is_list = name or tag in PROSE_TAGS or tag == "section" or occurrences[child.label] > MAX_DISTINCT_SIBLINGS
+        is_list = name or tag in LIST_TAGS or occurrences[child.label] > MAX_DISTINCT_SIBLINGS
         first = firsts.setdefault((child.label, child.is_furniture), child) if is_list else child
         if first is child:
             children.append(child)

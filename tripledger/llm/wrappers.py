@@ -68,6 +68,10 @@ class Slot:
         least = max(MIN_CONSTANT_PAGES, CONSTANT_SHARE * self.pages)
         return {text for text, pages in self.texts.items() if pages >= least}
 
+    @cached_property
+    def is_constant(self) -> bool:
+        return 2 * sum(len(text) * self.texts[text] for text in self.constants) > self.chars
+
     @property
     def is_links(self) -> bool:
         return self.link_chars > MAX_LINK_SHARE * self.chars
@@ -76,14 +80,19 @@ class Slot:
     def rotates(self) -> bool:
         return self.pages >= MIN_ROTATION_PAGES and self.novelty < MIN_NOVELTY
 
+    @property
+    def varies(self) -> bool:
+        return not (self.is_constant or self.rotates or self.is_links)
+
     @cached_property
     def article(self) -> Slot | None:
         return next((slot for slot in self.lineage if slot.tag == "article"), None)
 
     @cached_property
     def is_record(self) -> bool:
-        """Whether the slot lies in a layout element that pages repeat, as comments and teasers do."""
-        return any(slot.is_repeated and slot.tag != "section" for slot in self.container.lineage)
+        """Whether the slot lies in a box or a structured item that pages repeat, as comments and teasers do."""
+        boxes = (slot for slot in self.lineage if slot.tag not in PROSE_TAGS or slot.tag == "li" and slot.children)
+        return any(slot.is_repeated and slot.tag != "section" for slot in boxes)
 
     @cached_property
     def weight(self) -> float:
@@ -135,7 +144,13 @@ def main_texts(pages: Sequence[Outline]) -> list[str]:
                 slot.texts[run.text] += 1
                 slot.link_chars += run.link_chars
         seen.add(story)
-    return [" ".join(_content(runs)) if runs else "" for runs in placed]
+    bodies = [_body(runs) for runs in placed]
+    # Where other pages have articles, one that shows only template has none.
+    has_articles = any(body and body.varies for body in bodies)
+    return [
+        " ".join(_content(runs, body)) if body and (body.varies or body.article or not has_articles) else ""
+        for runs, body in zip(placed, bodies)
+    ]
 
 
 def _merge(slot: Slot, element: Element, pairs: list) -> Iterator[tuple[int, Slot]]:
@@ -165,32 +180,45 @@ def _furniture(slots: list[Slot], page: Outline) -> set[Slot]:
     return {slot for slot, own in marks.items() if not void.issuperset(own)}
 
 
-def _content(runs: list[tuple[Slot, str]]) -> Iterator[str]:
-    """The main container's article, or else the containers like it, and the lead from its headline on."""
-    slots = dict.fromkeys(slot for slot, _ in runs)
+def _container_weights(runs: list[tuple[Slot, str]]) -> Counter[Slot]:
     weights = Counter()
-    for slot in slots:
+    for slot in dict(runs):
         weights[slot.container] += slot.weight
-    main = max(weights, key=weights.__getitem__)
-    regions = {main.article or main}
-    if not main.article:
-        least = MIN_COMPANION_WEIGHT * weights[main]
-        regions |= {part for part in weights if part.parent is main.parent and weights[part] >= least}
-    inside = {slot for slot in slots if not regions.isdisjoint(slot.lineage)}
-
-    first = next(number for number, (slot, _) in enumerate(runs) if slot in inside)
-    last = max(number for number, (slot, _) in enumerate(runs) if slot.container is main)
-    has_headline = any(slot.tag == "h1" for slot in inside)
-    headlines = [number for number, (slot, text) in enumerate(runs[:first]) if slot.tag == "h1" and slot.novelty]
-    lead = range(0) if has_headline or not headlines else range(headlines[-1], first)
-    body = max((slot for slot in slots if slot.container is main), key=lambda slot: slot.weight)
-    # Where the body itself is mostly constant, the pages are versions of one article.
-    are_versions = 2 * sum(len(text) * body.texts[text] for text in body.constants) > body.chars
-
-    for number, (slot, text) in enumerate(runs):
-        is_prose = slot is body or slot.tag in HEADING_TAGS or slot.tag in CELL_TAGS
+    return weights
+
+
+def _body(runs: list[tuple[Slot, str]]) -> Slot | None:
+    """The heaviest slot of a page's heaviest container."""
+    weights = _container_weights(runs)
+    return max(dict(runs), key=lambda slot: (weights[slot.container], slot.weight), default=None)
+
+
+def _regions(runs: list[tuple[Slot, str]], main: Slot) -> set[Slot]:
+    """The main container's article, or else the container and those of its siblings that are like it."""
+    if main.article:
+        return {main.article}
+    weights = _container_weights(runs)
+    least = MIN_COMPANION_WEIGHT * weights[main]
+    siblings = (part for part in weights if part.parent is main.parent)
+    # A container without children is one of the paragraphs of a site that writes those as boxes.
+    return {part for part in siblings if weights[part] >= least or part.label == main.label and not main.children}
+
+
+def _content(runs: list[tuple[Slot, str]], body: Slot) -> Iterator[str]:
+    """What varies between the headline and the end of the body's regions."""
+    main = body.container
+    regions = _regions(runs, main)
+    inside = [number for number, (slot, _) in enumerate(runs) if not regions.isdisjoint(slot.lineage)]
+    last_main = max(number for number in inside if runs[number][0].container is main)
+    headlines = [number for number, (slot, _) in enumerate(runs[:last_main]) if slot.tag == "h1" and slot.novelty]
+
+    for number in range(min([inside[0], *headlines[-1:]]), inside[-1] + 1):
+        slot, text = runs[number]
+        is_prose = slot is body or slot.tag in CELL_TAGS and main in slot.lineage
+        is_prose |= slot.tag == "h1" or slot.tag in HEADING_TAGS and (number < last_main or slot.container is main)
         is_prose |= slot.container is main and not slot.label[1] and not slot.is_links
-        is_aside = slot.is_links or slot.rotates or slot.is_record and number > last
-        is_template = text in slot.constants and not are_versions and not (slot.article and slot.tag == "h1")
-        if (slot in inside or number in lead) and not is_template and (is_prose or not is_aside):
+        is_aside = slot.is_links or slot.rotates or slot.is_record and number > last_main
+        # Where the body itself is constant, the pages are versions of one article.
+        is_template = text in slot.constants and not body.is_constant and not (slot.article and slot.tag == "h1")
+        if not is_template and (is_prose or not is_aside):
             yield text
