@@ -18,7 +18,7 @@ from tripledger.llm.unigram import UnigramModel, with_decoded_text, with_piece_i
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
-def model_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
+def model_file(scores: dict[str, float], byte_fallback: bool = True, squeezes_spaces: bool = False) -> bytes:
     """A unigram model of made-up pieces, in protocol-buffer encoding."""
 
     def field(number, content):
@@ -30,8 +30,8 @@ def model_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
         field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
     )
-    keep_white_space = field(1, b"identity") + b"\x20\x00"
-    return b"".join(listed) + field(2, b"\x98\x02" + bytes([byte_fallback])) + field(3, keep_white_space)
+    normalizer = field(1, b"identity") + bytes([0x20, squeezes_spaces])
+    return b"".join(listed) + field(2, b"\x98\x02" + bytes([byte_fallback])) + field(3, normalizer)
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +52,12 @@ def test_the_trie_finds_exactly_the_keys_that_begin_at_a_place(keys, noise):
         assert trie.prefixes(data, start) == expected
 
 
-@pytest.mark.parametrize("across_words", [[], ["a▁ka", "▁ul▁"]])
-def test_ids_equal_those_of_the_library_on_a_unigram_model(spark, across_words):
+@pytest.mark.parametrize(("across_words", "squeezes"), [([], False), (["a▁ka", "▁ul▁"], True)])
+def test_ids_equal_those_of_the_library_on_a_unigram_model(spark, across_words, squeezes):
     chance, syllables = random.Random(3), SYLLABLES["north"] + SYLLABLES["east"]
     pieces = {"▁", "▁▁", *"karstovi", *syllables, *(a + b for a in [*syllables, "▁"] for b in syllables), *across_words}
-    definition = model_file({piece: -chance.randrange(1024, 8192) / 1024 for piece in sorted(pieces)})
+    scores = {piece: -chance.randrange(1024, 8192) / 1024 for piece in sorted(pieces)}
+    definition = model_file(scores, squeezes_spaces=squeezes)
     texts = [prose(30, seed, language) for language in SYLLABLES for seed in range(30)] + ["  ka\n\tul  梦 "]
     found = records(with_piece_ids(documents(spark, texts), UnigramModel.load(definition)), "doc_id")
     assert [row["ids"] for row in found] == SentencePieceProcessor(model_proto=definition).encode(texts)

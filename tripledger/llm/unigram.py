@@ -1,6 +1,7 @@
 """SentencePiece encoding by unigram Viterbi search, and decoding.
 
-See Kudo, "Subword Regularization" (2018). Text is not normalized, so decoding gives it back exactly.
+See Kudo, "Subword Regularization" (2018). Unless the model normalizes text, decoding gives it
+back exactly.
 """
 
 from __future__ import annotations
@@ -28,12 +29,18 @@ DECODED_ROWS = 512
 # As in the SentencePiece library: how far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
+# Text that every standard normalization of SentencePiece changes.
+NORMALIZER_PROBE = "A  \uff46e\u0301\xe9\t "
+
 # The length of a UTF-8 character by its first byte.
 CHARACTER_BYTES = bytes(1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256))
 
 
 class UnigramModel(NamedTuple):
-    """`surfaces` holds the bytes that each id stands for, with the white-space marker as a space."""
+    """`surfaces` holds the bytes that each id stands for, with the white-space marker as a space.
+
+    `normalizer` is the model's file if that has rules for rewriting text, which the library applies.
+    """
 
     trie: DoubleArray
     scores: list[float]
@@ -42,6 +49,7 @@ class UnigramModel(NamedTuple):
     surfaces: list[bytes]
     prefix: str
     splits_at_words: bool
+    normalizer: bytes | None
 
     @classmethod
     def load(cls, model_file: bytes) -> UnigramModel:
@@ -68,7 +76,9 @@ class UnigramModel(NamedTuple):
         worst = min((scores[piece] for piece in pieces.values()), default=0.0)
         prefix = " " if source.normalize("a").startswith(SPACE_MARKER) else ""
         splits = not spans_segments(b"\0".join(pieces))
-        return cls(DoubleArray.of(pieces), scores, worst - UNKNOWN_PENALTY, byte_ids, surfaces, prefix, splits)
+        rewrites = source.normalize(NORMALIZER_PROBE).replace(SPACE_MARKER, " ") != prefix + NORMALIZER_PROBE
+        trie, normalizer = DoubleArray.of(pieces), model_file if rewrites else None
+        return cls(trie, scores, worst - UNKNOWN_PENALTY, byte_ids, surfaces, prefix, splits, normalizer)
 
     def best_pieces(self, data: bytes) -> list[int]:
         """The ids with the highest total score. Of equal paths, that with the longest last piece wins.
@@ -102,9 +112,13 @@ class UnigramModel(NamedTuple):
             return pa.array(map(self.best_pieces, parts.to_numpy(False)), pa.list_(pa.int32()))
 
         words = SegmentEncoder(lambda segments: from_lists(search(segments)))
+        library = SentencePieceProcessor(model_proto=self.normalizer) if self.normalizer else None
+
+        def prepared(text: str) -> str:
+            return library.normalize(text).replace(SPACE_MARKER, " ") if self.normalizer else self.prefix + text
 
         def encode(texts: pa.Array) -> pa.Array:
-            spaced = pa.array([self.prefix + text if text else "" for text in texts.to_pylist()], pa.binary())
+            spaced = pa.array([prepared(text) if text else "" for text in texts.to_pylist()], pa.binary())
             return to_lists(*words.encode(spaced)) if self.splits_at_words else search(spaced)
 
         for texts in batches:
