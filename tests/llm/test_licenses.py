@@ -2,11 +2,17 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 from tests.support import records, tuples
 from tripledger.llm.license_texts import MIT, TEXTS
-from tripledger.llm.licenses import canonical_digest, known_licenses, scan_licenses
+from tripledger.llm.licenses import digested, known_licenses, scan_licenses
+
+# Where Debian and its relatives keep the long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts):
@@ -14,8 +20,7 @@ def scanned(spark, texts):
 
 
 def test_no_two_licences_of_the_catalogue_share_a_digest(spark):
-    known = known_licenses(spark)
-    pairs = set(known.select(canonical_digest(known["text"]), "license_id").collect())
+    pairs = set(known_licenses(spark).select("digest", "license_id").collect())
     assert len(pairs) == len(dict(pairs)) and None not in dict(pairs)
 
 
@@ -34,6 +39,13 @@ def test_layout_case_copyright_lines_and_spellings_do_not_matter(spark):
     assert [row["license_id"] for row in scanned(spark, list(variants))] == list(variants.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    texts = ["Copyright 2024 Ada Example\n\n" + (SYSTEM_LICENSES / name).read_text().upper() for name in files]
+    assert [row["license_id"] for row in scanned(spark, texts)] == list(files.values())
+
+
 def test_a_changed_or_extended_licence_is_no_match(spark):
     texts = [MIT.replace("and/or sell", "but not sell"), MIT + "\nNot for use on Tuesdays.", MIT[:-30]]
     assert [(row["license_id"], row["licenses"]) for row in scanned(spark, texts)] == [(None, [])] * 3
@@ -57,5 +69,5 @@ def test_own_catalogue_ties_repeated_rows_and_no_rows(spark):
         spark, [("B", "Do as you like."), ("A", "do as you like"), ("C", None)], "license_id string, text string"
     )
     docs = table(spark, [(1, "DO AS YOU LIKE"), (1, "DO AS YOU LIKE"), (None, None)], "doc_id long, text string")
-    assert tuples(scan_licenses(docs, catalogue), "doc_id", "license_id") == [(None, None), (1, "A")]
+    assert tuples(scan_licenses(docs, digested(catalogue)), "doc_id", "license_id") == [(None, None), (1, "A")]
     assert by_id(scan_licenses(documents(spark, []))) == {}

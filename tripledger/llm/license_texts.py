@@ -1,4 +1,4 @@
-"""Short public licences and standard notices, by SPDX identifier."""
+"""Public licences and standard notices, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -138,6 +138,23 @@ TEXTS = {
     "Zlib": ZLIB,
 }
 
+# The canonical digests of long licences, as their stewards publish them.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "6a2d70b366f532b90bb35502d4674220f3f7fe02f95382ac24a0eed986fc679e",
+    "Artistic-1.0-Perl": "633dffbaa84135a5b4d08e2e0c4cf4a0ebed2b88227dc5bbe92c415bca47caa7",
+    "CC0-1.0": "0da7c62c1d80d3d9e3439d4707f050c8ea14b3341fee0f0443e0f37945fb0503",
+    "GFDL-1.2-only": "a099c5cf0e7b54855b683853a82bde726591c6575a00246a4a34a4a6fde88f35",
+    "GFDL-1.3-only": "e3f2c440475a8addb07ae4652f0cae5750bd39f447687f23cffec88a2d387106",
+    "GPL-1.0-only": "94d7ce009237dd9345ed9dcc7fe0bef9be754a53519e81b3caa0431a575b9144",
+    "GPL-2.0-only": "77691a37c9bff5f43324ae5699842e3b01f2b5ec8b8b4cc7335f0c11ce172410",
+    "GPL-3.0-only": "88280a28dc9ec2cf497528c99b8217ecdea27218523e6024cb96296e614b1744",
+    "LGPL-2.0-only": "1a39e1cb8987f9678239908666bb5be9d4493267e6b260cf2e606d862ff8842c",
+    "LGPL-2.1-only": "ebefd35d7a2106b6c8b81ba96178decab4fa0a148980ccff720dae5db2169e7e",
+    "LGPL-3.0-only": "8b3616b18ee236664c27b58adce29f47a30a70843403da36421bf0ba5f616d05",
+    "MPL-1.1": "19f0c50a29739997bc8738a4ce8c32c568e8b3bace1dd04f29bd25fa9410e7a7",
+    "MPL-2.0": "fe8cc7bc7f4345735b29263f49073932a3ce75dfdb88ea9b7ee79ccc45e59e93",
+}
+
 # What licences are commonly called, in titles and notices.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],

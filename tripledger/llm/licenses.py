@@ -5,13 +5,15 @@ The canonical form follows the SPDX License List Matching Guidelines.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.evaluation import once
-from tripledger.llm.license_texts import EQUIVALENT_SPELLINGS, known_texts
+from tripledger.llm.license_texts import EQUIVALENT_SPELLINGS, LONG_TEXT_DIGESTS, known_texts
 from tripledger.llm.staging import staged
 from tripledger.operators.keys import measured_lookup
 
@@ -45,13 +47,23 @@ def canonical_digest(text: Column) -> Column:
     return F.transform(F.array(words), digest)[0]
 
 
+def digested(licenses: DataFrame) -> DataFrame:
+    """Turn (`license_id`, `text`) rows into a catalogue of (`license_id`, `digest`)."""
+    return licenses.select("license_id", once(canonical_digest(F.col("text"))).alias("digest"))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as (`license_id`, `text`). Add further rows to recognize more."""
-    return spark.createDataFrame(known_texts(), "license_id string, text string")
+    """The built-in catalogue. To recognize more, add `digested` texts of your own to it."""
+
+    def listed(rows: Iterable[tuple[str, str]], column: str) -> DataFrame:
+        entries = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
+        return spark.tvf.explode(entries).selectExpr("col[0] AS license_id", f"col[1] AS {column}")
+
+    return digested(listed(known_texts(), "text")).union(listed(LONG_TEXT_DIGESTS.items(), "digest"))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look each (`doc_id`, `text`) up in a (`license_id`, `text`) catalogue, whole and line by line.
+    """Look each (`doc_id`, `text`) up in a (`license_id`, `digest`) catalogue, whole and line by line.
 
     Returns `doc_id`, the whole text's `digest`, `license_id` (the licence that the whole text is,
     or null) and `licenses` (sorted: that one, and those whose text or notice fills a line). A
@@ -62,22 +74,17 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     whole. Repeated rows give one result, a null `doc_id` is kept, and no rows give no rows.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    digests = staged(
-        catalogue.select("license_id", once(canonical_digest(F.col("text"))).alias("digest"))
-        .where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("license_id").alias("license_id"))
-    )
+    digests = staged(catalogue.groupBy("digest").agg(F.min("license_id").alias("license_id")))
     # Part 0 is the whole text.
     parts = F.posexplode(F.array_prepend(F.split(F.coalesce("text", F.lit("")), "\n"), F.col("text")))
-    digested = (
+    candidates = (
         docs.select("doc_id", "text", once(F.xxhash64("text")).alias("version"))
         .select("doc_id", "version", parts.alias("part", "content"))
         .select("doc_id", "version", "part", once(canonical_digest(F.col("content"))).alias("digest"))
         .where("part = 0 OR digest IS NOT NULL")
     )
     return (
-        measured_lookup(digested, digests, ["digest"])
+        measured_lookup(candidates, digests, ["digest"])
         .where("part = 0 OR license_id IS NOT NULL")
         .groupBy("doc_id", "version")
         .agg(
