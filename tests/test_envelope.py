@@ -183,6 +183,8 @@ def test_times_are_compared_to_their_last_digit(spark):
         for start, end in fractions
     ]
     logged = literal_table(spark, RAW_EVENTS, log_records(payloads))
-    assert [row["fault"] for row in records(envelope.validate(logged), "offset_id")] == ["BAD_TIME", None, None, "BAD_TIME"]
+    assert [row["fault"] for row in records(envelope.validate(logged), "offset_id")] == [
+        "BAD_TIME", None, None, "BAD_TIME"
+    ]
     durations = alerts.deliveries(logged).select("offset_id", duration_seconds())
     assert tuples(durations) == [(0, -1), (1, 0), (2, 0), (3, -1)]

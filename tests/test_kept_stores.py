@@ -113,12 +113,18 @@ def test_an_audit_names_each_planted_fault(store, tmp_path):
 
 def test_triage_tells_lost_events_from_those_that_were_stored_anyway(spark, store):
     commit(store, {DATASETS: [dataset()], RUNS: [run()]})
-    payloads = [{**trip_envelope("e"), "schema_version": "v9"}, trip_envelope("e"), trip_envelope("f", RunID="gone"), None]
+    payloads = [
+        {**trip_envelope("e"), "schema_version": "v9"}, trip_envelope("e"), trip_envelope("f", RunID="gone"), None
+    ]
     keys = [digest("e"), digest("e"), digest("f"), None]
-    logged = literal_table(spark, RAW_EVENTS, [{**row, "message_key": key} for row, key in zip(log_records(payloads), keys)] * 2)
+    logged = literal_table(
+        spark, RAW_EVENTS, [{**row, "message_key": key} for row, key in zip(log_records(payloads), keys)] * 2
+    )
     ingest.apply_records(store, logged)
     letters = triage.impact(alerting_jobs.evaluate_records(store, logged), logged)
-    shown = triage.newest_first(letters).select("consumer_group", "offset_id", "failed_in_both", "schema_version", "event_stored")
+    shown = triage.newest_first(letters).select(
+        "consumer_group", "offset_id", "failed_in_both", "schema_version", "event_stored"
+    )
     assert shown.collect() == [
         ("alerts-v1", 3, True, None, False),
         ("alerts-v1", 0, True, "v9", True),

@@ -95,7 +95,8 @@ def test_a_measured_lookup_broadcasts_only_what_fits(skewed, monkeypatch, capsys
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_trips_meet_each_rule_once_and_evenly(spark, skewed, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    values = "id AS fare_cents", "id AS distance_milli_miles", "timestamp(0) AS pickup_at", "timestamp(id) AS dropoff_at"
+    values = "id AS fare_cents", "id AS distance_milli_miles"
+    values += "timestamp(0) AS pickup_at", "timestamp(id) AS dropoff_at"
     versions = literal_table(spark, RULES, [rule(kind.name, kind=kind.name) for kind in rules.RULE_KINDS])
     paired = rules.evaluate(skewed.where("id % 3 = 0").selectExpr("id", *values), rules.with_thresholds(versions))
     assert largest_task_share(paired, "threshold") < 0.15
@@ -107,7 +108,9 @@ def test_the_work_for_many_groups_is_not_records_times_groups(spark, skewed, cap
     starts = spark.range(0, ROWS + 1, 100).selectExpr(*place, "id AS offset_id")
     counted = log_admin.records_from(logged, starts)
     assert "Join" not in plan_of(counted, capsys)
-    assert tuples(counted, "offset_id", "records", "bytes") == [(n, ROWS - n, 2 * (ROWS - n)) for n in range(0, ROWS + 1, 100)]
+    assert tuples(counted, "offset_id", "records", "bytes") == [
+        (n, ROWS - n, 2 * (ROWS - n)) for n in range(0, ROWS + 1, 100)
+    ]
 
 
 def test_work_on_one_dataset_reads_a_small_share_of_a_store(spark, store, monkeypatch):
@@ -141,7 +144,9 @@ def test_work_on_one_dataset_reads_a_small_share_of_a_store(spark, store, monkey
     assert bytes_read(lambda: store.latest().read(TRIPS).selectExpr("max(hash(*))").first()) > 0.9 * sizes[TRIPS.name]
     assert bytes_read(lambda: ingest.apply_records(store, batch)) < 0.1 * sum(sizes.values())
     assert bytes_read(lambda: lineage.trace_run(store.latest(), ids[7]).collect()) < 0.1 * sum(sizes.values())
-    assert bytes_read(lambda: Ledgers(store).zone_hourly(ids[7], TimeRange(at(), at(days=300)))) < 0.1 * sizes["hourly_zone_stats"]
+    assert bytes_read(
+        lambda: Ledgers(store).zone_hourly(ids[7], TimeRange(at(), at(days=300)))
+    ) < 0.1 * sizes["hourly_zone_stats"]
 
 
 def test_scans_are_pruned_and_filtered(spark, data_dir, capsys):

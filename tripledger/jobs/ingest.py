@@ -25,7 +25,7 @@ from tripledger.operators import ledger
 from tripledger.operators.keys import absent_from, lookup, union_all
 from tripledger.operators.log_admin import advanced_offsets
 from tripledger.operators.totals import hourly_totals
-from tripledger.sources.store import Changes, Snapshot, Staged, Store
+from tripledger.sources.store import Snapshot, Staged, Store
 from tripledger.sources.tables import empty_table
 
 # A claim is written once, with the columns of all three ledgers, and each ledger lists the files
@@ -48,15 +48,15 @@ def write_claims(base: Snapshot, settled: DataFrame) -> Staged:
     return base.stage(CLAIMS, rows, F.expr(part), [TRIPS.name, REJECTIONS.name, "repeats"])
 
 
-def ledger_changes(base: Snapshot, claims: Staged) -> Changes:
+def ledger_changes(base: Snapshot, claims: Staged) -> dict[Table, DataFrame | Staged]:
     """What written claims add to the three ledgers and the hourly totals. Commit it as a whole."""
     trips = claims.only(TRIPS.name)
-    if base.has(HOURLY_TOTALS):
-        totals = raised_totals(base, trips.read(TRIPS))
-    else:
-        totals = hourly_totals(trips.read(TRIPS).union(base.read(TRIPS)))
-    rejections = claims.only(REJECTIONS.name)
-    return {OUTCOMES: claims, TRIPS: trips, REJECTIONS: rejections, HOURLY_TOTALS: totals}
+    changes = {OUTCOMES: claims, TRIPS: trips, REJECTIONS: claims.only(REJECTIONS.name)}
+    if not base.has(HOURLY_TOTALS):
+        changes[HOURLY_TOTALS] = hourly_totals(trips.read(TRIPS).union(base.read(TRIPS)))
+    elif trips.folders:
+        changes[HOURLY_TOTALS] = raised_totals(base, trips.read(TRIPS))
+    return changes
 
 
 def _admit(base: Snapshot, delivered: DataFrame) -> DataFrame:
@@ -78,19 +78,16 @@ def apply_records(store: Store, records: DataFrame, consumer_group: str = ANALYT
         outcomes = base.read_for(OUTCOMES, admitted)
         claims = _settle(base, admitted, outcomes)
         applied = claims.read(CLAIMS)
-        refused = absent_from(
-            ledger.dead_letters(admitted, applied, outcomes, consumer_group),
-            base.read_for(DEAD_LETTERS, admitted, LOG_ORDER),
-            DEAD_LETTERS.key,
-        )
-        offsets = base.read(CONSUMER_OFFSETS)
-        return base.commit(
-            {
-                **ledger_changes(base, claims),
-                DEAD_LETTERS: refused.withColumn("failed_at", F.current_timestamp()),
-                CONSUMER_OFFSETS: advanced_offsets(offsets, consumer_group, admitted, applied),
-            }
-        )
+        offsets = advanced_offsets(base.read(CONSUMER_OFFSETS), consumer_group, admitted, applied)
+        changes = {**ledger_changes(base, claims), CONSUMER_OFFSETS: offsets}
+        if not admitted.where("refusal IS NOT NULL").isEmpty():
+            refused = absent_from(
+                ledger.dead_letters(admitted, applied, outcomes, consumer_group),
+                base.read_for(DEAD_LETTERS, admitted, LOG_ORDER),
+                DEAD_LETTERS.key,
+            )
+            changes[DEAD_LETTERS] = refused.withColumn("failed_at", F.current_timestamp())
+        return base.commit(changes)
 
 
 def merge_ledger(store: Store, table: Table, records: DataFrame) -> DataFrame:
@@ -102,8 +99,10 @@ def merge_ledger(store: Store, table: Table, records: DataFrame) -> DataFrame:
     claimed = ledger.claims(_admit(base, ledger.deliveries(records)), base.read(OUTCOMES))
     of_ledger = claimed.where(F.col("kind") == _KIND_OF_LEDGER[table])
     changes = ledger_changes(base, write_claims(base, ledger.settle(of_ledger, base.read(table))))
-    touched = (OUTCOMES, TRIPS, HOURLY_TOTALS) if table == TRIPS else (OUTCOMES, REJECTIONS)
-    return base.commit({each: changes[each] for each in touched}).read(table, since=base)
+    del changes[REJECTIONS if table == TRIPS else TRIPS]
+    if table == REJECTIONS:
+        changes.pop(HOURLY_TOTALS, None)
+    return base.commit(changes).read(table, since=base)
 
 
 def redrive(store: Store, records: DataFrame, version: str) -> DataFrame:

@@ -54,7 +54,8 @@ def sweep(store: Store, folder: str, zones: DataFrame) -> Snapshot:
     outcomes = delivered.read_for(OUTCOMES, file_runs, ["run_id"])
     number = base.marks.get(SWEEP_MARK, 0) + 1
     report = (
-        files.manifest.selectExpr("file_name AS filename", "file_sha256", "missing_columns", f"{number} AS sweep_number")
+        files.manifest.selectExpr("file_name AS filename", "file_sha256", "missing_columns")
+        .withColumn("sweep_number", F.lit(number))
         .join(runs.with_counters(file_runs, outcomes), "filename", "left")
         .fillna("REFUSED", "result")
     )

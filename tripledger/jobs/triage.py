@@ -30,7 +30,7 @@ def impact(snapshot: Snapshot, records: DataFrame) -> DataFrame:
     """
     letters = dead_letters(snapshot)
     fetched = measured_lookup(records.select(*POSITION, "payload"), letters.select(*POSITION), POSITION, "left_semi")
-    payloads = with_claimed_version(fetched).selectExpr(*POSITION, "bigint(length(payload)) AS payload_bytes", "schema_version")
+    payloads = with_claimed_version(fetched).withColumn("payload_bytes", F.length("payload").cast("bigint"))
 
     keys = materialized(letters.where("message_key <> ''").select("message_key").distinct())
     stored = union_all(snapshot.read(table).selectExpr("event_id AS message_key") for table in (TRIPS, REJECTIONS))
@@ -38,6 +38,7 @@ def impact(snapshot: Snapshot, records: DataFrame) -> DataFrame:
 
     # A position has at most one dead letter for each consumer group.
     compared = letters.withColumn("failed_in_both", F.count("*").over(Window.partitionBy(*LOG_ORDER)) > 1)
-    return flag_present(lookup(compared, payloads.distinct(), POSITION), reached, ["message_key"], "event_stored").select(
-        "consumer_group", *POSITION, "reason", "failed_in_both", "payload_bytes", "schema_version", "event_stored", "failed_at"
-    )
+    described = lookup(compared, payloads.drop("payload").distinct(), POSITION)
+    findings = "failed_in_both", "payload_bytes", "schema_version", "event_stored"
+    traced = flag_present(described, reached, ["message_key"], "event_stored")
+    return traced.select("consumer_group", *POSITION, "reason", *findings, "failed_at")

@@ -69,6 +69,7 @@ def clipped_fares(trips: DataFrame) -> DataFrame:
 def _moments(histogram: DataFrame) -> DataFrame:
     """Sums are taken above each zone's least fare, which keeps them small and well conditioned."""
     lows = histogram.groupBy("pickup_zone_id").agg(F.min("fare_cents").alias("least"))
+    spread = "try_multiply(kept_count, squares) - try_multiply(rises, rises)"
     return (
         lookup(histogram, lows, ["pickup_zone_id"])
         .withColumn("rise", F.expr(_RISE.format(fare="fare_cents")))
@@ -80,8 +81,7 @@ def _moments(histogram: DataFrame) -> DataFrame:
             F.expr("try_sum(try_multiply(count * rise, rise)) AS squares"),
             F.expr("sum(count * pow(rise, 2)) AS rough_squares"),
         )
-        .withColumn("is_exact", F.expr("kept_count * rough_squares < 1e37"))
-        .withColumn("spread", F.expr("if(is_exact, try_multiply(kept_count, squares) - try_multiply(rises, rises), NULL)"))
+        .withColumn("spread", F.expr(f"if(kept_count * rough_squares < 1e37, {spread}, NULL)"))
         .selectExpr(
             "*",
             "double(kept_count * CAST(least AS decimal(20, 0)) + rises) / kept_count AS mean_cents",

@@ -7,6 +7,7 @@ any on which a consumer has to stop on the way, is first cut into segments of lo
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,13 +212,13 @@ def stream_consumer_lag(spark: SparkSession, data_dir: str, batches: int = 3) ->
     log = _playback(spark, data_dir, batches)
     log.finish()
 
+    def poll(consumer: Consumer, number: int, state: Snapshot) -> DataFrame:
+        samples = log_admin.sample_offsets(log.folder.bounds(), state.read(CONSUMER_OFFSETS), consumer.name)
+        return lag.poll_lag(samples).selectExpr(f"{number} AS batches_read", "* EXCEPT (observed_at)")
+
     def polls(consumer: Consumer) -> DataFrame:
-        states = [consumer.store.latest(), *consumer.batches(log.folder, max_bytes=0)]
-        samples = (log_admin.sample_offsets(log.folder.bounds(), state.read(CONSUMER_OFFSETS), consumer.name) for state in states)
-        return union_all(
-            lag.poll_lag(poll).selectExpr(f"{number} AS batches_read", "* EXCEPT (observed_at)")
-            for number, poll in enumerate(samples)
-        )
+        states = chain([consumer.store.latest()], consumer.batches(log.folder, max_bytes=0))
+        return union_all(poll(consumer, number, state) for number, state in enumerate(states))
 
     consumers = [_analytics(spark, data_dir), AlertConsumer(working_store(spark, data_dir, RULES))]
     return union_all(concurrently(spark, polls, consumers))
