@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,16 @@ class Folder:
         self._fs.mkdirs(self._locate(name))
         return self.path(name)
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed with all in it at the end of the block."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        path = self.make(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     def count_numbered(self, name_of: Callable[[int], str]) -> int:
         """How many entries there are that are numbered from 0 without gaps, found without a listing."""
         beyond = 1
