@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import BYTES_PER_ROW, Batches, key_groups, offsets, ranges, text_slices, to_binaries
+from tripledger.llm.arrays import BYTES_PER_ROW, Batches, offsets, ranges, text_slices, to_binaries
 from tripledger.llm.bm25 import TERM_BITS, TERMS, CorpusStatistics, Postings, ShardIndex
 from tripledger.llm.byte_bpe import ByteBpe
 
@@ -26,7 +26,7 @@ PIECES = (
 )
 
 # A task's shards share its memory of words already tokenized.
-SHARDS_PER_TASK = 20
+SHARDS_PER_TASK = 16
 
 # Documents with the same key term travel in parcels, of which this many fill a shard.
 PARCELS_PER_SHARD = 16
@@ -73,19 +73,22 @@ def pack_documents(
     shards = max(1, math.ceil((statistics.text_bytes + BYTES_PER_ROW * statistics.documents) / shard_bytes))
     tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
 
-    def pack_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.encoder()
-        for shard in map(_without_repeats, key_groups(batches, "shard")):
-            ids, counts = encoder.encode(shard["text"])
-            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
-            pieces = fill_windows(ShardIndex(shard["text"], statistics), counts.tolist(), window)
-            yield _piece_rows(shard, ids, counts, list(pieces))
+    # Every task gets a copy of its own, which lasts for all its shards.
+    encoder = bpe.encoder()
+
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        shard = _distinct_in_order(rows)
+        ids, counts = encoder.encode(shard["text"])
+        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        pieces = fill_windows(ShardIndex(shard["text"], statistics), counts.tolist(), window)
+        return _piece_rows(shard, ids, counts, list(pieces))
 
     return (
         _with_shard(texts, statistics, shards, shard_bytes / PARCELS_PER_SHARD)
-        .repartitionById(tasks, F.pmod("shard", F.lit(tasks)).cast("int"))
-        .sortWithinPartitions("shard", "doc_id", "text")
-        .mapInArrow(pack_shards, PIECES)
+        .withColumn("task", F.pmod("shard", F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
+        .applyInArrow(pack_shard, PIECES)
     )
 
 
@@ -144,7 +147,8 @@ def _with_shard(texts: DataFrame, statistics: CorpusStatistics, shards: int, par
     return keyed.select("doc_id", "text", F.pmod(F.xxhash64("term", parcel), F.lit(shards)).alias("shard"))
 
 
-def _without_repeats(shard: pa.RecordBatch) -> pa.RecordBatch:
+def _distinct_in_order(rows: pa.Table) -> pa.RecordBatch:
+    shard = pa.concat_batches(rows.to_batches()).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     doc_ids, texts = shard["doc_id"].to_numpy(), shard["text"]
     is_new = np.append(True, doc_ids[1:] != doc_ids[:-1])
     for row in np.flatnonzero(~is_new).tolist():
@@ -152,11 +156,11 @@ def _without_repeats(shard: pa.RecordBatch) -> pa.RecordBatch:
     return shard if is_new.all() else shard.filter(is_new)
 
 
-def _piece_rows(shard: pa.RecordBatch, ids: np.ndarray, counts: np.ndarray, pieces: list[Piece]) -> pa.RecordBatch:
+def _piece_rows(shard: pa.RecordBatch, ids: np.ndarray, counts: np.ndarray, pieces: list[Piece]) -> pa.Table:
     *numbers, relevance = zip(*pieces)
     row, start, length, sequence, offset = np.array(numbers, np.int64)
     piece_ids = ids[ranges(offsets(counts)[row] + start, length)].astype("<u4")
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": shard["doc_id"].take(row),
             "start": start,

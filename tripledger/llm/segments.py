@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tripledger.errors import InvalidArgument
 from tripledger.llm.arrays import from_binaries, offsets, sums, to_binaries
 
-MAX_REMEMBERED_BYTES = 160 << 20
+MAX_REMEMBERED_BYTES = 128 << 20
 BYTES_PER_ENTRY = 120
 
 # The bytes that stand next to last in the UTF-8 of white space beyond ASCII.
