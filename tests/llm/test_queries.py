@@ -8,10 +8,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id
-from tests.support import assert_matches_sql, records
+from tests.support import assert_matches_sql, records, tuples
 from tripledger.llm import queries, queries_sql
+from tripledger.llm.extraction import extract_main_text
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,12 @@ def test_pages_give_their_articles(spark, data_dir):
     assert not pages
 
 
+def test_the_wrapper_finds_the_same_articles_without_telling_tags_and_names(spark, data_dir):
+    plain = F.expr("regexp_replace(replace(html, ' class=\"ad\"'), '<(/?)(nav|article|footer)>', '<$1div>')")
+    found = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet").withColumn("html", plain))
+    assert tuples(found) == tuples(queries.page_main_texts(spark, data_dir).drop("n_chars"))
+
+
 def test_every_document_survives_the_piece_round_trip(spark, data_dir, docs):
     found = by_id(queries.piece_round_trip(spark, data_dir))
     assert found.keys() == docs.keys()
