@@ -21,7 +21,7 @@ from tripledger.llm.arrays import Batches, sums, text_slices
 from tripledger.llm.ngrams import Ngrams, Tokens
 from tripledger.llm.pooling import BLOCKS, Arrays, Pool, block_row, pack, per_block
 from tripledger.llm.seating import GUESTS, TABLES, Franchise, dish_customers, tally
-from tripledger.llm.staging import staged
+from tripledger.llm.staging import Stage, passing_tables, staged
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -72,19 +72,17 @@ def score_documents(docs: DataFrame, held_out: Column, model: PitmanYor = Pitman
     counts = pool.sum([texts], partial(_training_counts, model))
 
     summary = "block long, repeated binary, first_seating binary, tokens long, words long"
-    dishes = staged(per_block([texts, counts], partial(_owned_dishes, model, pool), summary))
-    tokens, words = (total or 0 for total in dishes.select(F.sum("tokens"), F.sum("words")).first())
-    chain = _Chain(model, Franchise(model.discounts, model.strengths, 1 / (words + 1)), pool, tokens, words)
-
-    repeated, first_seating = dishes.select("block", "repeated"), dishes.select("block", "first_seating")
-    first_totals = pool.sum([first_seating], tuple)
-    start = staged(per_block([repeated, first_seating, first_totals], chain.start, BLOCKS))
-    gains: list[DataFrame] = []
-    for sweep in range(1, model.burn_in + model.samples + model.order):
-        gains.append(pool.sum([start, *gains[-1:]], partial(chain.sweep, sweep)))
-    history = pool.sum([first_seating, start, *gains[model.burn_in - 1 :]], chain.history)
-
-    return per_block([texts, counts, history], chain.score, SCORES).select(
+    with passing_tables(docs.sparkSession) as passing:
+        dishes = passing(per_block([texts, counts], partial(_owned_dishes, model, pool), summary))
+        tokens, words = (total or 0 for total in dishes.select(F.sum("tokens"), F.sum("words")).first())
+        chain = _Chain(model, Franchise(model.discounts, model.strengths, 1 / (words + 1)), pool, tokens, words)
+
+        first_seating = dishes.selectExpr("block", "first_seating AS data")
+        first_totals = pool.sum([first_seating], tuple)
+        kept_gains = chain.run([dishes.select("block", "repeated"), first_seating, first_totals], passing)
+        gains = pool.sum([first_seating.union(kept_gains)], chain.ask_or_tell)
+
+    return per_block([texts, counts, first_totals, gains], chain.score, SCORES).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -140,6 +138,18 @@ class _Chain:
     train_tokens: int
     train_words: int
 
+    @property
+    def kept_sweeps(self) -> int:
+        return self.model.samples + self.model.order
+
+    def run(self, first_tables: list[DataFrame], stage: Stage) -> DataFrame:
+        """Take all sweeps, and return the gains of those that scoring needs."""
+        with passing_tables(first_tables[0].sparkSession) as passing:
+            start, gains = passing(per_block(first_tables, self.start, BLOCKS)), []
+            for sweep in range(1, self.model.burn_in + self.kept_sweeps):
+                gains.append(self.pool.sum([start, *gains[-1:]], partial(self.sweep, sweep), passing))
+            return stage(per_block([start, *gains[-self.kept_sweeps :]], self.owned_gains, BLOCKS))
+
     def start(self, block: int, repeated: Arrays, first_seating: Arrays, answer: Arrays) -> pa.RecordBatch:
         """Keep the first totals of just those n-grams that the sweeps touch."""
         totals, _ = self.pool.in_key_order(answer, first_seating[0])
@@ -154,23 +164,30 @@ class _Chain:
         tables = self.franchise.reseat(ngrams, counts, totals, number, ngrams.order)
         return keys, tally(ngrams, (tables - 1) * owned)
 
-    def history(self, first_seating: Arrays, start: Arrays, *gains: Arrays) -> tuple[np.ndarray, np.ndarray]:
-        """The block's share of the totals after each of these sweeps, side by side."""
-        keys, first = first_seating
-        *_, numbers, _ = start
-        shares = np.repeat(first[:, None], len(gains), axis=1)
-        for sweep, answer in enumerate(gains):
-            gain, owned = self.pool.in_key_order(answer, keys[numbers])
-            shares[numbers[owned], sweep] += gain[owned]
-        return keys, shares.reshape(len(keys), -1)
-
-    def score(self, _: int, text: Arrays, count_answer: Arrays, history_answer: Arrays) -> pa.RecordBatch:
+    def owned_gains(self, block: int, start: Arrays, *answers: Arrays) -> pa.RecordBatch:
+        """The gains that the block owns, sweep by sweep, as a new block beside it."""
+        ngrams = Ngrams(*start[: len(Ngrams._fields)])
+        keys = ngrams.keys[: ngrams.shorter]
+        sweeps = (self.pool.in_key_order(answer, keys) for answer in answers)
+        gains = np.stack([gain * owned[:, None] for gain, owned in sweeps], axis=1)
+        has_gained = gains.any(axis=(1, 2))
+        return block_row(~block, [keys[has_gained], gains[has_gained]])
+
+    def ask_or_tell(self, block: Arrays) -> tuple[np.ndarray, np.ndarray]:
+        """A block of `owned_gains` offers them. A first seating offers zeros, to learn those of its keys."""
+        keys, figures = block
+        shape = len(keys), self.kept_sweeps * figures.shape[-1]
+        return keys, figures.reshape(shape) if figures.ndim == 3 else np.zeros(shape, np.int64)
+
+    def score(self, _: int, text: Arrays, count_answer: Arrays, *seating_answers: Arrays) -> pa.RecordBatch:
         *arrays, doc_ids, lacks_id, held_out = text
         tokens = Tokens(*arrays)
         ngrams, longest = Ngrams.of(tokens, self.model.order)
         counts = self.pool.in_key_order(count_answer[:1], ngrams.keys)[0].ravel()
-        history = self.pool.in_key_order(history_answer[:1], ngrams.keys[: ngrams.shorter])[0]
-        probability = self._mean_prediction(ngrams, counts, history.reshape(ngrams.shorter, -1, 3).swapaxes(0, 1))
+        keys = ngrams.keys[: ngrams.shorter]
+        first, gains = (self.pool.in_key_order(answer[:1], keys)[0] for answer in seating_answers)
+        history = first + gains.reshape(len(keys), self.kept_sweeps, -1).swapaxes(0, 1)
+        probability = self._mean_prediction(ngrams, counts, history)
 
         word_counts, words = counts[ngrams.of_length(1)], tokens.stream[tokens.places(self.model.order)]
         add_one = np.log10((word_counts + 1) / (self.train_tokens + self.train_words + 1))

@@ -14,7 +14,6 @@ import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -22,14 +21,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tripledger.llm.arrays import Batches, from_binaries, key_groups, offsets, rehash, to_binaries
-from tripledger.llm.staging import staged
+from tripledger.llm.arrays import Batches, from_binaries, offsets, rehash, to_binaries
+from tripledger.llm.staging import Stage, passing_tables, staged
 
 MAX_FAN_OUT = 256
 BLOCKS = "block long, data binary"
 _ANSWERS = "block long, shard long, data binary"
 
 Arrays = list[np.ndarray]
+Offer = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -58,7 +58,11 @@ def per_block(tables: list[DataFrame], compute: Callable[..., pa.RecordBatch], s
             for row, block in enumerate(batch["block"].to_pylist()):
                 yield compute(block, *(unpack(batch[column][row].as_buffer()) for column in columns))
 
-    return reduce(lambda left, right: left.join(right, "block"), named).mapInArrow(compute_all, schema)
+    if len(named) == 1:
+        return named[0].mapInArrow(compute_all, schema)
+    # The join has grouped the rows already. As groups they reach Python one at a time.
+    joined = reduce(lambda left, right: left.join(right, "block"), named).groupBy("block")
+    return joined.applyInArrow(lambda row: pa.Table.from_batches(compute_all(row.to_batches())), schema)
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ class Pool:
         levels = math.ceil(math.log(max(blocks, 2), MAX_FAN_OUT))
         return cls(math.ceil(max(blocks, 1) ** (1 / levels)), levels)
 
-    def sum(self, tables: list[DataFrame], offer: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def sum(self, tables: list[DataFrame], offer: Offer, stage: Stage = staged) -> DataFrame:
         """Sum what the blocks offer. Returns each block's answer, for `in_key_order`.
 
         `offer` gets a block's arrays and returns distinct unsigned 64-bit keys and a matrix of
@@ -90,15 +94,15 @@ class Pool:
         def send(block: int, *arrays: Arrays) -> pa.RecordBatch:
             return self._messages(block, *offer(*arrays))
 
-        messages = per_block(tables, send, "block long, shard long, keys binary, values binary")
-        arrived = messages.repartition("shard").sortWithinPartitions("shard")
-        if self.level + 1 == self.levels:
-            answers = arrived.mapInArrow(lambda batches: starmap(self._answers, _inboxes(batches)), _ANSWERS)
-        else:
-            inboxes = staged(arrived.mapInArrow(lambda batches: starmap(block_row, _inboxes(batches)), BLOCKS))
-            totals = self._next.sum([inboxes], lambda inbox: _merged(inbox)[1:])
-            answers = per_block([inboxes, totals], self._answers, _ANSWERS)
-        return staged(answers.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(_gather, BLOCKS))
+        arrived = per_block(tables, send, "block long, shard long, keys binary, values binary").groupBy("shard")
+        with passing_tables(tables[0].sparkSession) as passing:
+            if self.level + 1 == self.levels:
+                answers = arrived.applyInArrow(lambda messages: pa.table(self._answers(*_inbox(messages))), _ANSWERS)
+            else:
+                inboxes = passing(arrived.applyInArrow(lambda messages: pa.table(block_row(*_inbox(messages))), BLOCKS))
+                totals = self._next.sum([inboxes], lambda inbox: _merged(inbox)[1:], passing)
+                answers = per_block([inboxes, totals], self._answers, _ANSWERS)
+            return stage(answers.groupBy("block").applyInArrow(_gather, BLOCKS))
 
     def in_key_order(self, answer: Arrays, keys: np.ndarray) -> Arrays:
         """For the keys that a block offered: the sums over all blocks, and whether it owns each key.
@@ -143,16 +147,15 @@ class Pool:
         return pa.record_batch({"block": senders, "shard": np.full(len(senders), shard), "data": list(answers)})
 
 
-def _inboxes(batches: Batches) -> Iterator[tuple[int, Arrays]]:
-    """Per shard: the senders, where their messages part, and all their keys and values."""
-    for messages in key_groups(batches, "shard"):
-        shard = messages["shard"][0].as_py()
-        # A fixed order makes a second attempt choose the same owners; one per shard spreads them.
-        messages = messages.take(np.argsort(rehash(messages["block"].to_numpy().view(np.uint64), shard)))
-        key_bytes, bounds = from_binaries(messages["keys"])
-        keys = key_bytes.view(np.uint64)
-        values = from_binaries(messages["values"])[0].view(np.int64).reshape(len(keys), -1)
-        yield shard, [messages["block"].to_numpy(), bounds[1:-1] // 8, keys, values]
+def _inbox(arrived: pa.Table) -> tuple[int, Arrays]:
+    """A shard's number, and its senders, where their messages part, and all their keys and values."""
+    shard, senders = arrived["shard"][0].as_py(), arrived["block"].to_numpy()
+    # A fixed order makes a second attempt choose the same owners; one per shard spreads them.
+    order = np.argsort(rehash(senders.view(np.uint64), shard))
+    key_bytes, bounds = from_binaries(arrived["keys"].take(order).combine_chunks())
+    value_bytes, _ = from_binaries(arrived["values"].take(order).combine_chunks())
+    keys = key_bytes.view(np.uint64)
+    return shard, [senders[order], bounds[1:-1] // 8, keys, value_bytes.view(np.int64).reshape(len(keys), -1)]
 
 
 def _merged(inbox: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +165,6 @@ def _merged(inbox: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return which, distinct, np.stack([np.bincount(which, column) for column in values.T], axis=1).astype(np.int64)
 
 
-def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for answers in key_groups(batches, "block"):
-        parts = zip(*(unpack(answer.as_buffer()) for answer in answers["data"]))
-        yield block_row(answers["block"][0].as_py(), list(map(np.concatenate, parts)))
+def _gather(answers: pa.Table) -> pa.Table:
+    parts = zip(*(unpack(answer.as_buffer()) for answer in answers.sort_by("shard")["data"]))
+    return pa.table(block_row(answers["block"][0].as_py(), list(map(np.concatenate, parts))))

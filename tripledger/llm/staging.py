@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from tripledger.execution import work_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from tripledger.execution import shared_folder, work_folder
+from tripledger.filesystem import Folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a compressed table that outlives any executor.
+    """Compute `rows` once into a compressed table that outlives any executor."""
+    return _written(rows, work_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a function like `staged`, whose tables are removed at the end of the block."""
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing needs the shuffles behind a table afterwards, so Spark is asked to release them at once.
 
-    Nothing needs the shuffles behind the table afterwards, so Spark is asked to release them at
-    once. A job of many steps then takes the disk space of its largest step, not of all of them.
+    A job of many steps then takes the shuffle space of its largest step, not of all of them.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "corpus")
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
