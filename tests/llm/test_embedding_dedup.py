@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import by_id, least_reachable, table, with_clashing_columns
 from tripledger.llm import embedding_dedup
-from tripledger.llm.cap_filters import CapFilters, list_decode, unit_vectors
+from tripledger.llm.cap_filters import CapFilters, unit_vectors
 from tripledger.llm.embedding_dedup import near_duplicate_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -19,12 +19,12 @@ def at_cosine(units, cosine, random):
 
 def test_list_decoding_finds_exactly_the_directions_above_the_height():
     filters = CapFilters(64, 5000, 0.98, 0.01, seed=1)
-    code, units = filters.codes[0], unit_vectors(np.random.default_rng(0).standard_normal((50, 64)))
-    directions = np.array([sum(words) for words in itertools.product(*code.transpose(0, 2, 1))])
+    code, units = filters.codes[0], unit_vectors(np.random.default_rng(0).standard_normal((300, 64)))
+    directions = np.array(list(map(np.concatenate, itertools.product(*code.words.transpose(0, 2, 1)))))
     assert np.linalg.norm(directions, axis=1) == pytest.approx(1)
-    expected = np.nonzero(units @ directions.T >= filters.height)
+    expected = np.nonzero(units[:, code.coordinates.ravel()] @ directions.T >= filters.height)
     assert len(expected[0]) > 50
-    assert np.array_equal(list_decode(code, units, filters.height), expected)
+    assert np.array_equal(code.list_decode(units, filters.height), expected)
 
 
 @pytest.mark.parametrize(("dimensions", "size"), [(3, 10**3), (64, 10**6), (64, 10**10), (301, 10**6)])

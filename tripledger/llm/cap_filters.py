@@ -10,23 +10,54 @@ few hundred inner products.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 # Fewer dimensions are padded with zeros, so that every block has room for distinct code words.
 MIN_DIMENSIONS = 64
 MIN_BLOCK_WORDS, MAX_BLOCK_WORDS = 64, 512
-CALIBRATION_PAIRS = 2000
+CALIBRATION_PAIRS = 4000
 
-# The share of all directions that one code's caps cover.
-COVERAGE = 0.75
+# The share of the sphere that one code's caps cover. The filters that a vector passes in one code
+# are much alike, so many sparse codes reach a given recall with fewer of them than a few dense ones.
+COVERAGE = 0.25
+
+
+class ProductCode(NamedTuple):
+    """`coordinates` deals the coordinates into blocks; `words` is indexed by block, coordinate and word."""
+
+    coordinates: np.ndarray
+    words: np.ndarray
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """By block, vector and word: what the word adds to the vector's inner product with a direction."""
+        return vectors[:, self.coordinates].transpose(1, 0, 2) @ self.words
+
+    def list_decode(self, vectors: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a vector's row and a direction's number whose inner product reaches `height`.
+
+        Directions are built block by block. A beginning is given up once the best words of the
+        remaining blocks could not lift it to the height, so the work follows the size of the answer.
+        """
+        products = self.products(vectors)
+        best = products.max(axis=2)
+        slack = best.sum(axis=0) - height
+        rows = np.flatnonzero(slack >= 0)
+        numbers, slack = np.zeros(len(rows), np.int64), slack[rows]
+        for block_products, block_best in zip(products, best):
+            remaining = (slack - block_best[rows])[:, None] + block_products[rows]
+            beginning, word = np.nonzero(remaining >= 0)
+            rows, slack = rows[beginning], remaining[beginning, word]
+            numbers = numbers[beginning] * products.shape[2] + word
+        return rows, numbers
 
 
 class CapFilters:
-    """Enough independent codes that a pair at `min_cosine` shares no filter in `miss_rate` of cases.
+    """Enough codes that a pair at `min_cosine` shares no filter in about `miss_rate` of cases.
 
     Each code has `filters` directions or more. Height and number of codes are measured on random
-    pairs. That holds for any data, since each code has a random rotation of its own.
+    pairs. That holds for any data, since vectors are first rotated at random.
     """
 
     def __init__(self, dimensions: int, filters: int, min_cosine: float, miss_rate: float, seed: int):
@@ -34,53 +65,34 @@ class CapFilters:
         self._blocks = max(2, math.ceil(math.log(filters, MAX_BLOCK_WORDS)))
         self._words = max(MIN_BLOCK_WORDS, math.ceil(filters ** (1 / self._blocks)))
         self._padded = self._blocks * math.ceil(max(dimensions, MIN_DIMENSIONS) / self._blocks)
+        self._rotation, _ = np.linalg.qr(self._random.standard_normal((self._padded, dimensions)))
         self.height, hit_rate = self._calibrate(min_cosine)
-        count = math.ceil(math.log(miss_rate) / math.log1p(-hit_rate))
-        self.codes = [self._draw_code()[:, :dimensions] for _ in range(count)]
+        self.codes = [self._draw_code() for _ in range(math.ceil(math.log(miss_rate) / math.log1p(-hit_rate)))]
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all filters that each unit vector passes, and how many those are."""
-        decoded = [list_decode(code, units, self.height) for code in self.codes]
+        rotated = (units @ self._rotation.T).astype(np.float32)
+        decoded = [code.list_decode(rotated, self.height) for code in self.codes]
         rows = np.concatenate([rows for rows, _ in decoded])
-        filters = np.concatenate([words * len(decoded) + code for code, (_, words) in enumerate(decoded)])
+        filters = np.concatenate([numbers * len(decoded) + code for code, (_, numbers) in enumerate(decoded)])
         return filters[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(units))
 
-    def _draw_code(self) -> np.ndarray:
-        """By block, dimension and word: the code words in unrotated coordinates."""
-        rotation, _ = np.linalg.qr(self._random.standard_normal((self._padded, self._padded)))
-        width = self._padded // self._blocks
-        words = unit_vectors(self._random.standard_normal((self._blocks, self._words, width)))
-        rotated = words @ rotation.reshape(self._blocks, width, self._padded)
-        return rotated.transpose(0, 2, 1) / math.sqrt(self._blocks)
+    def _draw_code(self) -> ProductCode:
+        coordinates = self._random.permutation(self._padded).reshape(self._blocks, -1)
+        words = unit_vectors(self._random.standard_normal((self._blocks, self._words, coordinates.shape[1])))
+        return ProductCode(coordinates, (words.transpose(0, 2, 1) / math.sqrt(self._blocks)).astype(np.float32))
 
     def _calibrate(self, min_cosine: float) -> tuple[float, float]:
         code = self._draw_code()
         first, other = unit_vectors(self._random.standard_normal((2, CALIBRATION_PAIRS, self._padded)))
         across = unit_vectors(other - first * np.sum(first * other, axis=1, keepdims=True))
-        second = min_cosine * first + math.sqrt(1 - min_cosine**2) * across
-        height = float(np.quantile((first @ code).max(axis=2).sum(axis=0), 1 - COVERAGE))
-        of_first, of_second = (set(zip(*list_decode(code, side, height))) for side in (first, second))
+        pairs = np.array([first, min_cosine * first + math.sqrt(1 - min_cosine**2) * across], np.float32)
+        height = float(np.quantile(code.products(pairs[0]).max(axis=2).sum(axis=0), 1 - COVERAGE))
+        of_first, of_second = (set(zip(*code.list_decode(side, height))) for side in pairs)
         hits = len({row for row, _ in of_first & of_second})
         return height, max(hits, 1) / CALIBRATION_PAIRS
 
 
-def list_decode(code: np.ndarray, units: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a vector's row and a direction of `code` whose inner product reaches `height`.
-
-    Directions are built block by block. A beginning is given up once the best words of the
-    remaining blocks could not lift it to the height, so the work follows the size of the answer.
-    """
-    products = units @ code
-    best = products.max(axis=2)
-    rows, words = np.arange(len(units)), np.zeros(len(units), np.int64)
-    slack = best.sum(axis=0) - height
-    for block_products, block_best in zip(products, best):
-        remaining = (slack - block_best[rows])[:, None] + block_products[rows]
-        beginning, word = np.nonzero(remaining >= 0)
-        rows, words, slack = rows[beginning], words[beginning] * code.shape[2] + word, remaining[beginning, word]
-    return rows, words
-
-
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors at length 1 in double precision, however large or small they are."""
     scaled = vectors.astype(float) / np.abs(vectors).max(axis=-1, keepdims=True)

@@ -96,11 +96,27 @@ def _with_buckets(vectors: DataFrame, code: partial[CapFilters]) -> DataFrame:
 
 
 def _tiles(originals: DataFrame) -> DataFrame:
-    """Only ids go to all buckets; a vector follows its id where the bucket has other members."""
+    """Only ids go to all buckets. A vector follows its id into those that hold other vectors too.
+
+    Of buckets with the same members, one is enough.
+    """
     members = originals.select("vec_id", F.explode("buckets").alias("bucket"))
-    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    loaded = shared.join(originals, "vec_id").selectExpr(
-        "vec_id", "copies", "embedding", "bucket", "count", "filter(buckets, other -> other < bucket) AS earlier"
+    needed = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("vec_id")).alias("company"))
+        .where("count > 1")
+        .groupBy("company", "count")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    shared = (
+        lookup(members, needed, ["bucket"], "inner")
+        .groupBy("vec_id")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("shared"))
+    )
+    loaded = (
+        shared.join(originals, "vec_id")
+        .selectExpr("*", "posexplode(shared) AS (place, own)")
+        .selectExpr("vec_id", "copies", "embedding", "own.*", "slice(shared.bucket, 1, place) AS earlier")
     )
     blocks = F.ceil(F.col("count") / BLOCK_VECTORS)
     return tiled(loaded, F.pmod(F.xxhash64("vec_id"), blocks), blocks).drop("bucket", "count")
