@@ -80,6 +80,8 @@ def pack_documents(
         shard = _distinct_in_order(rows)
         ids, counts = encoder.encode(shard["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        # Arrow would hold on to what tokenizing has freed, beside all that the index takes.
+        pa.default_memory_pool().release_unused()
         pieces = fill_windows(ShardIndex(shard["text"], statistics), counts.tolist(), window)
         return _piece_rows(shard, ids, counts, list(pieces))
 

@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import from_binaries, offsets, sums, to_binaries
+from tripledger.llm.arrays import from_binaries, offsets, to_binaries
 
-MAX_REMEMBERED_BYTES = 128 << 20
-BYTES_PER_ENTRY = 120
+MAX_REMEMBERED_BYTES = 48 << 20
+REMEMBERED = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
 
 # The bytes that stand next to last in the UTF-8 of white space beyond ASCII.
 MAY_BE_WHITE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -55,8 +55,7 @@ class SegmentEncoder:
 
     def __init__(self, encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = REMEMBERED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each has. A null text has none."""
@@ -66,22 +65,20 @@ class SegmentEncoder:
         cuts = np.flatnonzero(is_cut)
         segments = to_binaries(data, cuts).dictionary_encode()
 
-        id_bytes, id_bounds = from_binaries(self._ids_of(segments.dictionary))
-        which = segments.indices.to_numpy()
-        lengths = (np.diff(id_bounds) // 4).take(which)
-        ids, _ = from_binaries(to_binaries(id_bytes, id_bounds).take(which))
-        return ids.view(np.int32), sums(lengths, np.diff(np.searchsorted(cuts, bounds)))
+        encoded = self._ids_of(segments.dictionary)
+        ids, id_bounds = from_binaries(encoded.take(segments.indices))
+        return ids.view(np.int32), np.diff(id_bounds[np.searchsorted(cuts, bounds)]) // 4
 
     def _ids_of(self, segments: pa.Array) -> pa.Array:
-        """The ids of each segment, as the bytes of 32-bit integers."""
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = pa.array(list(map(self._known.get, segments.to_numpy(False))), pa.binary())
-        if not found.null_count:
-            return found
-        new = segments.filter(found.is_null())
+        """The ids of each of these distinct segments, as the bytes of 32-bit integers."""
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = REMEMBERED.empty_table()
+        places = pc.index_in(self._known["segment"], value_set=segments)
+        found = places.drop_null().to_numpy()
+        parts = self._known["ids"].filter(places.is_valid()).chunks
+        missing = np.delete(np.arange(len(segments)), found)
+        new = segments.take(missing)
         ids, counts = self._encode_new(new)
-        encoded = to_binaries(ids.astype(np.int32), 4 * offsets(counts))
-        self._known.update(zip(new.to_numpy(False), encoded.to_numpy(False)))
-        self._known_bytes += BYTES_PER_ENTRY * len(new) + new.nbytes + encoded.nbytes
-        return pc.replace_with_mask(found, found.is_null(), encoded)
+        parts.append(to_binaries(ids.astype(np.int32), 4 * offsets(counts)))
+        self._known = pa.concat_tables([self._known, pa.table([new, parts[-1]], schema=REMEMBERED)])
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([found, missing])))
