@@ -57,7 +57,7 @@ def count_tokens(
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(encoder.encode(batch["text"])[1]))
 
     whole = texts.where(~is_huge).mapInArrow(count_whole, texts.drop("text").schema.add("n_tokens", "long"))
-    huge = staged(texts.where(is_huge).withColumn("digest", F.md5("text")))
+    huge = staged(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
     spliced = _spliced_counts(huge.select("digest", "text").dropDuplicates(["digest"]), bpe, chunk_chars, overlap_chars)
     return whole.unionByName(lookup(huge.drop("text"), spliced, ["digest"]).drop("digest"))
 
