@@ -12,7 +12,7 @@ from tripledger.errors import InvalidArgument
 from tripledger.llm.double_array import DoubleArray
 from tripledger.llm.queries import PIECE_VOCABULARY
 from tripledger.llm.segments import read_vocabulary
-from tripledger.llm.unigram import UnigramModel, with_decoded_text, with_piece_ids
+from tripledger.llm.unigram import UnigramModel, encode_and_verify, with_decoded_text, with_piece_ids
 
 # Kinds of pieces in a SentencePiece model file.
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
@@ -80,6 +80,8 @@ def test_odd_and_long_texts_make_the_round_trip(spark, model):
     docs = with_clashing_columns(documents(spark, texts, lang=None, source=None))
     found = by_id(with_decoded_text(with_piece_ids(docs, model), model, output="decoded"))
     assert [found[number]["decoded"] for number in range(len(texts))] == texts
+    verified = records(encode_and_verify(docs, model), "doc_id")
+    assert [(row["ids"], row["round_trip"]) for row in verified] == [(found[n]["ids"], True) for n in sorted(found)]
     assert (found[0]["ids"], found[1]["ids"]) == (None, [])
     assert found[len(texts) - 1]["ids"][1:] == [model.byte_ids[byte] for byte in texts[-1].encode()]
     library = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_VOCABULARY))

@@ -19,7 +19,7 @@ from tripledger.llm.quality import with_quality
 from tripledger.llm.segments import read_vocabulary
 from tripledger.llm.text_dedup import Resemblance, near_duplicate_groups
 from tripledger.llm.token_counts import count_tokens
-from tripledger.llm.unigram import UnigramModel, with_decoded_text, with_piece_ids
+from tripledger.llm.unigram import UnigramModel, encode_and_verify
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -70,10 +70,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives its text back."""
     model = UnigramModel.load(read_vocabulary(PIECE_VOCABULARY, tokenizer_dir))
-    encoded = with_piece_ids(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return with_decoded_text(encoded, model, output="decoded").selectExpr(
-        "doc_id", "ids", "CAST(coalesce(array_size(ids), 0) AS long) AS n_tokens", "decoded <=> text AS round_trip"
-    )
+    encoded = encode_and_verify(read_documents(spark, data_dir), model)
+    return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("ids")).cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,27 @@ back exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import from_binaries, from_lists, offsets, text_spans, to_binaries, to_lists
+from tripledger.llm.arrays import (
+    Batches,
+    from_binaries,
+    from_lists,
+    offsets,
+    text_slices,
+    text_spans,
+    to_binaries,
+    to_lists,
+)
 from tripledger.llm.double_array import DoubleArray
 from tripledger.llm.segments import SegmentEncoder, spans_segments
 
@@ -107,7 +117,9 @@ class UnigramModel(NamedTuple):
             end = start
         return backwards[::-1]
 
-    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """Turns texts into lists of ids, and remembers the words that it has searched."""
+
         def search(parts: pa.Array) -> pa.Array:
             return pa.array(map(self.best_pieces, parts.to_numpy(False)), pa.list_(pa.int32()))
 
@@ -117,28 +129,33 @@ class UnigramModel(NamedTuple):
         def prepared(text: str) -> str:
             return library.normalize(text).replace(SPACE_MARKER, " ") if self.normalizer else self.prefix + text
 
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode_span(texts: pa.Array) -> pa.Array:
             spaced = pa.array([prepared(text) if text else "" for text in texts.to_pylist()], pa.binary())
             return to_lists(*words.encode(spaced)) if self.splits_at_words else search(spaced)
 
-        for texts in batches:
-            ids = pa.concat_arrays([encode(texts[span]) for span in text_spans(texts, ENCODING_BYTES)])
-            yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        def encode(texts: pa.Array) -> pa.Array:
+            ids = pa.concat_arrays([encode_span(texts[span]) for span in text_spans(texts, ENCODING_BYTES)])
+            return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+
+        return encode
 
-    def decode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoder(self) -> Callable[[pa.Array], pa.Array]:
+        """Turns lists of ids into texts."""
         unknown = len(self.surfaces)
         surfaces = pa.array([*self.surfaces, UNKNOWN_TEXT.encode()])
 
-        def decode(lists: pa.Array) -> pa.Array:
+        def decode_rows(lists: pa.Array) -> pa.Array:
             ids = lists.flatten().fill_null(unknown).to_numpy()
             data, bounds = from_binaries(surfaces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
             joined = to_binaries(data, bounds[offsets(lists.value_lengths().fill_null(0).to_numpy())])
             texts = [text.decode(errors="replace").removeprefix(self.prefix) for text in joined.to_pylist()]
             return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
 
-        for lists in batches:
+        def decode(lists: pa.Array) -> pa.Array:
             starts = range(0, len(lists), DECODED_ROWS)
-            yield pa.concat_arrays([decode(lists.slice(row, DECODED_ROWS)) for row in starts])
+            return pa.concat_arrays([decode_rows(lists.slice(row, DECODED_ROWS)) for row in starts])
+
+        return decode
 
 
 def with_piece_ids(docs: DataFrame, model: UnigramModel, *, text: str = "text", output: str = "ids") -> DataFrame:
@@ -151,7 +168,7 @@ def with_piece_ids(docs: DataFrame, model: UnigramModel, *, text: str = "text",
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _restored(shared.value).encode_batches(batches)
+        return map(_restored(shared.value).encoder(), batches)
 
     return docs.withColumn(output, encode(text))
 
@@ -166,11 +183,29 @@ def with_decoded_text(rows: DataFrame, model: UnigramModel, *, ids: str = "ids",
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _restored(shared.value).decode_batches(batches)
+        return map(_restored(shared.value).decoder(), batches)
 
     return rows.withColumn(output, decode(ids))
 
 
+def encode_and_verify(docs: DataFrame, model: UnigramModel) -> DataFrame:
+    """For each (`doc_id`, `text`) row, its `ids` and whether they decode to its text, in one pass.
+
+    Odd rows fare as in `with_piece_ids`; a null text counts as having made the `round_trip`.
+    """
+    shared, texts = docs.sparkSession.sparkContext.broadcast(_plain(model)), docs.select("doc_id", "text")
+
+    def there_and_back(batches: Batches) -> Iterator[pa.RecordBatch]:
+        local = _restored(shared.value)
+        encode, decode = local.encoder(), local.decoder()
+        for batch in text_slices(batches, ENCODING_BYTES):
+            ids = encode(batch["text"])
+            is_same = pc.equal(decode(ids), batch["text"]).fill_null(True)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": is_same})
+
+    return texts.mapInArrow(there_and_back, f"doc_id {texts.dtypes[0][1]}, ids array<int>, round_trip boolean")
+
+
 def _plain(model: UnigramModel) -> tuple:
     """A model is the size of its vocabulary. As plain tuples it needs no package on executors."""
     return tuple(model.trie), *model[1:]
