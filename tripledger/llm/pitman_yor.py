@@ -142,6 +142,10 @@ class _Chain:
     def kept_sweeps(self) -> int:
         return self.model.samples + self.model.order
 
+    def depth(self, sweep: int) -> int:
+        """The last sweeps reseat only the shorter n-grams, which completes the last sample."""
+        return min(self.model.order, self.model.burn_in + self.kept_sweeps - sweep)
+
     def run(self, first_tables: list[DataFrame], stage: Stage) -> DataFrame:
         """Take all sweeps, and return the gains of those that scoring needs."""
         with passing_tables(first_tables[0].sparkSession) as passing:
@@ -161,7 +165,7 @@ class _Chain:
         keys = ngrams.keys[: ngrams.shorter]
         if last_gain:
             totals = totals + self.pool.in_key_order(last_gain, keys)[0]
-        tables = self.franchise.reseat(ngrams, counts, totals, number, ngrams.order)
+        tables = self.franchise.reseat(ngrams, counts, totals, number, self.depth(number))
         return keys, tally(ngrams, (tables - 1) * owned)
 
     def owned_gains(self, block: int, start: Arrays, *answers: Arrays) -> pa.RecordBatch:
@@ -212,10 +216,10 @@ class _Chain:
         seatings: list[list] = [[] for _ in range(samples)]
         total = np.zeros(len(ngrams.keys))
         for step, (before, after) in enumerate(zip(history, history[1:])):
-            depth = min(order, order + samples - 1 - step)
-            tables = self.franchise.reseat(ngrams, counts, before, self.model.burn_in + step + 1, depth)
+            sweep = self.model.burn_in + step + 1
+            tables = self.franchise.reseat(ngrams, counts, before, sweep, self.depth(sweep))
             customers = dish_customers(ngrams, counts, before)
-            for length in range(max(1, order - step), depth + 1):
+            for length in range(max(1, order - step), self.depth(sweep) + 1):
                 dishes = ngrams.of_length(length)
                 level = customers[dishes], tables[dishes], before[:, GUESTS], after[:, TABLES]
                 seatings[step - order + length].insert(0, level)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -26,6 +26,8 @@ CUSTOMERS, GUESTS, TABLES = range(3)
 
 # Up to this many customers the law of the tables is enumerated; beyond, it is close to normal.
 ENUMERATED_CUSTOMERS = 128
+# So many weights stay in the processor's cache.
+WEIGHTS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -102,22 +104,40 @@ def draw_tables(customers: np.ndarray, rate: np.ndarray, discount: float, seeds:
 
     S is the generalized Stirling number: the weight of all ways to seat them at so many tables.
     """
-    tables = np.ones(len(customers), np.int64)
+    tables = np.empty(len(customers), np.int64)
     log_rate = np.log(np.maximum(rate, 1e-30))
-    sizes = np.minimum(customers, ENUMERATED_CUSTOMERS + 1).astype(np.uint16)
-    cuts = np.cumsum(np.bincount(sizes, minlength=ENUMERATED_CUSTOMERS + 2))[:-1]
-    *by_size, crowded = np.split(np.argsort(sizes, kind="stable"), cuts)
-
-    log_stirling = np.zeros(1)
-    for size, dishes in enumerate(by_size[2:], 2):
-        joined = log_stirling + np.log(size - 1 - discount * np.arange(1, size))
-        log_stirling = np.logaddexp(np.append(joined, -np.inf), np.append(-np.inf, log_stirling))
-        weights = np.outer(np.arange(size, dtype=np.float32), log_rate[dishes].astype(np.float32))
-        weights += log_stirling.astype(np.float32)[:, None]
-        weights -= weights.max(axis=0)
-        below = np.exp(np.maximum(weights, -60, out=weights), out=weights).cumsum(axis=0)
-        tables[dishes] += (below[:-1] < below[-1] * _uniform(seeds[dishes], 0).astype(np.float32)).sum(axis=0)
-    tables[crowded] = _draw_many_tables(customers[crowded], log_rate[crowded], discount, seeds[crowded])
+    by_size = np.argsort(np.minimum(customers, ENUMERATED_CUSTOMERS + 1).astype(np.uint8), kind="stable")
+    few, many = np.split(by_size, [np.count_nonzero(customers <= ENUMERATED_CUSTOMERS)])
+    for dishes, draw in ((few, _draw_few_tables), (many, _draw_many_tables)):
+        tables[dishes] = draw(customers[dishes], log_rate[dishes], discount, seeds[dishes])
+    return tables
+
+
+def _log_stirling(discount: float) -> np.ndarray:
+    """The logarithm of S(c, t), by c and t."""
+    numbers = np.full((ENUMERATED_CUSTOMERS + 1,) * 2, -np.inf)
+    numbers[1, 1] = 0
+    for seated in range(1, ENUMERATED_CUSTOMERS):
+        tables = np.arange(1, seated + 1)
+        numbers[seated + 1, tables] = numbers[seated, tables] + np.log(seated - discount * tables)
+        numbers[seated + 1, 1:] = np.logaddexp(numbers[seated + 1, 1:], numbers[seated, :-1])
+    return numbers.astype(np.float32)
+
+
+def _draw_few_tables(customers: np.ndarray, log_rate: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
+    """Invert the exact law, for dishes in ascending order of their customers."""
+    tables, log_stirling = np.ones(len(customers), np.uint8), _log_stirling(discount)
+    log_rate, chance = log_rate.astype(np.float32), _uniform(seeds, 0).astype(np.float32)
+    steps, running_sum = np.arange(len(log_stirling), dtype=np.float32), np.tri(len(log_stirling), dtype=np.float32)
+    bounds = np.searchsorted(customers, np.arange(2, ENUMERATED_CUSTOMERS + 2)).tolist()
+    for size, (first, last) in enumerate(pairwise(bounds), 2):
+        for start in range(first, last, WEIGHTS_AT_ONCE // size):
+            dishes = slice(start, min(start + WEIGHTS_AT_ONCE // size, last))
+            weights = steps[:size, None] * log_rate[dishes]
+            weights += log_stirling[size, 1 : size + 1, None]
+            weights -= weights.max(axis=0)
+            below = running_sum[:size, :size] @ np.exp(weights.clip(-60, 0, out=weights), out=weights)
+            tables[dishes] += (below[:-1] < below[-1] * chance[dishes]).view(np.uint8).sum(axis=0, dtype=np.uint8)
     return tables
 
 
