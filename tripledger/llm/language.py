@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tripledger.errors import InvalidArgument
 from tripledger.functions.evaluation import once
 from tripledger.llm.arrays import Batches, offsets, ranges, rehash, row_numbers, text_slices, text_spans
+from tripledger.llm.staging import staged
 from tripledger.llm.words import Words
+from tripledger.operators.keys import measured_lookup
 
 UNDETERMINED = "und"
 WHOLE_WORD, LONGEST_GRAM = 0, 5
@@ -128,18 +130,21 @@ def with_language(docs: DataFrame, model: LanguageModel, *, output: str = "langu
 
 
 def _frequent_features(sample: DataFrame, limit: int) -> DataFrame:
-    """Each window below holds the features of one language's sample at most."""
+    """Per language and length, the features down to the lowest count at which they number `limit` at most."""
     counted = sample.mapInArrow(_count_features, "language int, length int, feature long, count double")
+    features = staged(counted.groupBy("feature", "language", "length").agg(F.sum("count").alias("count")))
+    # The windows see one row for each distinct count, not the features.
     peers = Window.partitionBy("language", "length")
-    gain = F.log10(F.col("count") / F.sum("count").over(peers)) - UNSEEN_LOG_FREQUENCY
-    rank = F.row_number().over(peers.orderBy(F.desc("count"), "feature"))
-    return (
-        counted.groupBy("feature", "language", "length")
-        .agg(F.sum("count").alias("count"))
-        .select("feature", "language", gain.cast("float").alias("gain"), rank.alias("rank"))
-        .where((F.col("rank") <= limit) & (F.col("gain") > 0))
-        .drop("rank")
+    frequency = F.col("count") / F.sum(F.col("count") * F.col("features")).over(peers)
+    gains = (
+        features.groupBy("language", "length", "count")
+        .agg(F.count("*").alias("features"))
+        .withColumn("gain", (F.log10(frequency) - UNSEEN_LOG_FREQUENCY).cast("float"))
+        .withColumn("features", F.sum("features").over(peers.orderBy(F.desc("count"))))
+        .where((F.col("features") <= limit) & (F.col("gain") > 0))
     )
+    kept = measured_lookup(features, staged(gains), ["language", "length", "count"], "inner")
+    return kept.select("feature", "language", "gain")
 
 
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
