@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.evaluation import once
 from tripledger.llm.staging import staged
 from tripledger.llm.words import WHITE_SPACE, WORD_PATTERN
-from tripledger.operators.keys import lookup
+from tripledger.operators.keys import lookup, measured_lookup
 
 SYMBOL_PATTERN = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -50,19 +50,21 @@ def with_quality(
     host. A null text is measured as an empty one, fails, and stays null. A value exactly at a
     limit passes. Texts of any length are measured whole, and no rows give no rows.
     """
-    measured = docs.withColumn(output, once(_measures(F.coalesce("text", F.lit("")))))
-    identity, version = F.xxhash64(measured["doc_id"]), F.xxhash64(measured[host], measured["text"])
-    found = _boilerplate(docs.select(identity, version, F.xxhash64(host), "text"), limits)
-    # Unlike the version alone, this key spreads a crowd of copies evenly.
-    joined = measured.join(found, (identity == found["identity"]) & (version == found["version"]), "left")
-
-    measures = measured[output]
+    # Unlike the version alone, this key spreads a crowd of copies evenly. It is worked out before
+    # the join, so that texts are shuffled only if the caller goes on to use them.
+    identity, version = F.xxhash64("doc_id").alias("identity"), F.xxhash64(host, "text").alias("version")
+    keyed = F.struct(identity, version, _measures(F.coalesce("text", F.lit(""))).alias("measures"))
+    measured = docs.withColumn(output, once(keyed))
+    found = _boilerplate(docs.select(identity, version, F.xxhash64(host).alias("host"), "text"), limits)
+    joined = measured.join(found, [measured[output][key] == found[key] for key in ("identity", "version")], "left")
+
+    measures = measured[output]["measures"]
     words, repeats = measures["n_words"], measures["n_repeat_words"]
     removed_chars = F.coalesce(found["removed_chars"], F.lit(0))
     base_failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
     depleted = 100 * removed_chars > limits.max_removed_percent * measures["word_chars"]
     verdict = F.struct(
-        f"{output}.*",
+        f"{output}.measures.*",
         base_failed.alias("base_failed"),
         F.coalesce(F.array_size(found["removed"]), F.lit(0)).cast("long").alias("n_removed_lines"),
         removed_chars.alias("removed_chars"),
@@ -77,8 +79,7 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document that has any, the numbers of its boilerplate lines and their size."""
     squeezed = F.regexp_replace("text", f"[{WHITE_SPACE}&&[^\\n]]+", "")
     lines = staged(
-        rows.toDF("identity", "version", "host", "text")
-        .select("identity", "version", "host", F.posexplode(F.split(squeezed, "\n")).alias("number", "line"))
+        rows.select("identity", "version", "host", F.posexplode(F.split(squeezed, "\n")).alias("number", "line"))
         .where("line <> ''")
         .withColumn("chars", F.length("line"))
         .withColumn("line", F.xxhash64("host", F.regexp_replace(F.lower("line"), "[0-9]+", "0")))
@@ -93,7 +94,7 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
         F.col("documents") > limits.max_line_share * F.col("host_documents")
     )
     return (
-        lookup(lines, staged(frequent.select("line")), ["line"], "left_semi")
+        measured_lookup(lines, staged(frequent.select("line")), ["line"], "left_semi")
         .groupBy("identity", "version")
         .agg(F.collect_set(F.struct("number", "chars")).alias("found"))
         .selectExpr(

@@ -86,7 +86,9 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures, how much of it is its source's boilerplate, and whether it stays."""
-    return with_quality(read_documents(spark, data_dir)).select("doc_id", "quality.*").drop("clean_text")
+    # Only if the field is dropped before the struct is unpacked does Spark see that no text is needed.
+    verdict = F.col("quality").dropFields("clean_text").alias("verdict")
+    return with_quality(read_documents(spark, data_dir)).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
