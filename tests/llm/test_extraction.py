@@ -27,6 +27,12 @@ LAYOUTS = {
         <section id=comments>{comments}</section></main><footer>{notice}</footer>""",
     "all in a form": """<form><div class="page has-sidebar"><ul class=mainMenu>{links}</ul>
         <div class=post><h1>{title}</h1>{body}</div><div class=sidebar>{advert}</div></div></form>""",
+    "form without a headline": """<form><ul class=menu>{links}</ul><div class=post><h2>{title}</h2>{body}</div>
+        <div class=sidebar>{advert}</div></form>""",
+    "framed main": """<header><h1>The Site</h1></header><div class="layout sidebar-left">
+        <main><h2>{title}</h2>{body}</main><aside>{advert}</aside></div>""",
+    "described boxes": """<div class="content with-sidebar"><div class="post tag-social has-comments">
+        <h2>{title}</h2>{body}</div><div class=sidebar-with-ads>{advert}</div></div><footer>{notice}</footer>""",
 }
 
 
@@ -104,6 +110,8 @@ def test_copies_and_versions_of_one_article_do_not_become_template():
         ("<div><span class=ad>never closed</div><p>the rest", "the rest"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
+        ("<nav>menu</nav><form><h2>Sign in</h2><p>Enter your name<input></form>", ""),
+        ("<main><p>short<div class=comments><p>a reader had much more to say</div></main>", "short"),
     ],
     ids=lambda value: value[:20],
 )

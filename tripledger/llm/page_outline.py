@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that structure running text, and elements that lay a page out. All others are inline.
@@ -40,6 +42,8 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe toolbar""".split()
 )
+# From one of these words on, a name tells what a box has or is about, as in "has-sidebar" and "tag-social".
+DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 
 # As in browsers, elements nested deeper than this become part of their ancestor.
 MAX_DEPTH = 128
@@ -199,4 +203,10 @@ def _is_marked_furniture(attrs: dict) -> bool:
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDING_STYLE.search(attrs.get("style") or ""):
         return True
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    return any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(names))
+    return any(map(_names_furniture, names.split()))
+
+
+@lru_cache(maxsize=4096)
+def _names_furniture(name: str) -> bool:
+    words = map(str.lower, NAME_WORD.findall(name))
+    return not FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in DESCRIBING_WORDS, words))

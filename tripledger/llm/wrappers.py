@@ -169,17 +169,26 @@ def _merge(slot: Slot, element: Element, pairs: list) -> Iterator[tuple[int, Slo
 
 
 def _furniture(slots: list[Slot], page: Outline) -> set[Slot]:
-    """The slots that a page marks as no article. A mark around its headline and most text is void."""
+    """The slots that a page marks as no article. A mark on a frame around most of its text is void."""
     marks = {slot: [ancestor for ancestor in slot.lineage if ancestor.is_furniture] for slot in slots}
     chars, total = Counter(), sum(len(run.text) for run in page.runs)
     for slot, run in zip(slots, page.runs):
         for mark in marks[slot]:
             chars[mark] += len(run.text)
-    headlines = [slot for slot in marks if slot.tag == "h1"]
-    void = {mark for mark in chars if 2 * chars[mark] > total and headlines and mark in marks[headlines[-1]]}
+    void = {frame for frame in _frames(marks) if 2 * chars[frame] > total}
     return {slot for slot, own in marks.items() if not void.issuperset(own)}
 
 
+def _frames(marks: dict[Slot, list[Slot]]) -> set[Slot]:
+    """What encloses a page's headline or `main` element, and a form around both its menus and all the rest."""
+    headlines = [slot for slot in marks if slot.tag == "h1"]
+    mains = {ancestor for slot in marks for ancestor in slot.lineage if ancestor.tag == "main"}
+    frames = {ancestor for centre in [*headlines[-1:], *mains] for ancestor in centre.lineage}
+    if all(marks.values()):
+        frames |= {own[-1] for own in marks.values() if len(own) > 1 and own[-1].tag == "form"}
+    return frames
+
+
 def _container_weights(runs: list[tuple[Slot, str]]) -> Counter[Slot]:
     weights = Counter()
     for slot in dict(runs):
