@@ -55,6 +55,26 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert largest_task_share(keys.lookup(skewed, firsts, ["key"]), "first") < 0.1
 
 
+def test_a_lookup_too_large_to_broadcast_salts_its_hot_key(spark, skewed, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    names = spark.range(1000).selectExpr("int(id) AS key", "id AS name")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(keys.lookup(skewed, names, ["key"], "inner"), "name") > 1 / 3
+        assert largest_task_share(keys.measured_lookup(skewed, names, ["key"], "inner"), "name") < 0.1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_changes_no_row(spark, how):
+    rows = spark.range(300, numPartitions=2).selectExpr(
+        "id DIV 2 AS salt", "if(id % 3 = 0, 1, nullif(id % 40, 0)) AS key", "map(1, id) AS extra"
+    )
+    other = spark.range(40, numPartitions=1).selectExpr("nullif(id % 30, 0) AS key", "id AS count")
+    salted, plain = (join(rows, other, ["key"], how) for join in (keys.salted_lookup, keys.lookup))
+    assert salted.dtypes == plain.dtypes
+    assert tuples(salted.drop("extra")) == tuples(plain.drop("extra"))
+    assert keys.salted_lookup(rows.limit(0), other, ["key"], how).isEmpty()
+
+
 @pytest.mark.parametrize("by_value", [True, False])
 def test_ranking_spreads_a_hot_group(skewed, by_value):
     ranked = ordering.numbered(skewed, ["key"], ["id"], ordering.integer_blocks("id") if by_value else None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 MAX_PUSHED_VALUES = 2_000
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+# Salts land in tasks by their hash, so it takes several for each task to fill the tasks evenly.
+SALTS_PER_TASK = 8
 
 
 def finest_first(key: Iterable[str]) -> list[str]:
@@ -74,9 +78,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def measured_lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "left") -> DataFrame:
     """A `lookup` that measures `other` first and broadcasts it if it fits, sparing `rows` a shuffle.
 
-    `other` is read twice, so it should be a stored or cached table.
+    Otherwise hot keys are salted, except in a stream, whose keys cannot be counted ahead. `other`
+    is read twice, so it should be a stored or cached table.
     """
-    return lookup(rows, F.broadcast(other) if fits_broadcast(other) else other, key, how)
+    if fits_broadcast(other):
+        return lookup(rows, F.broadcast(other), key, how)
+    return lookup(rows, other, key, how) if rows.isStreaming else salted_lookup(rows, other, key, how)
+
+
+def salted_lookup(rows: DataFrame, other: DataFrame, key: Iterable[str], how: str = "left") -> DataFrame:
+    """A shuffled `lookup` ("left", "inner" or "left_semi") that deals hot keys over many tasks.
+
+    A first pass over `rows` finds the heaviest keys, as many as there are shuffle tasks; no other
+    key can exceed a task's fair share. Each gets salts in proportion to its rows, and only its
+    rows of `other` are copied. A row's salt follows from its values, so a retried task repeats it.
+    """
+    key = list(key)
+    salt = "_" * (1 + max(map(len, [*rows.columns, *other.columns])))
+    # Equal numbers of different widths would hash apart.
+    salts = _salt_count(rows, F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)))
+    plain = [f"`{name}`" for name, kind in rows.dtypes if name in key or kind != "binary" and "<" not in kind]
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(*plain), salts).cast("int"))
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [salt, *key], how).drop(salt)
+
+
+def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
+    """How many salts a key gets. Only powers of two occur, so a few set probes tell for any row."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = dict(rows.groupBy(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").take(tasks))
+    rows_per_salt = math.ceil(sum(heaviest.values()) / (tasks * SALTS_PER_TASK))
+    hashes = defaultdict(list)
+    for value, count in heaviest.items():
+        hashes[1 << (count // rows_per_salt).bit_length()].append(value)
+    return F.coalesce(*(F.when(key_hash.isin(values), salts) for salts, values in hashes.items()), F.lit(1))
 
 
 def flag_present(rows: DataFrame, other: DataFrame, key: Iterable[str], flag: str) -> DataFrame:
