@@ -1,3 +1,5 @@
+import pytest
+
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 from tests.support import assert_matches_sql, duckdb_over, tuples
 from tripledger.llm.quality import QualityLimits, with_quality
@@ -36,6 +38,22 @@ def test_a_line_must_also_be_common_within_its_host(spark):
     assert verdicts(docs, QualityLimits(max_line_share=0.24))[0]["n_removed_lines"] == 1
 
 
+@pytest.mark.parametrize("host_size", [500, 100_000])
+def test_a_shared_line_goes_on_a_host_of_any_size(spark, host_size):
+    passage = prose(80, "passage")
+    docs = spark.range(host_size).selectExpr(
+        "id AS doc_id",
+        "'site' AS source",
+        f"""concat_ws(
+            '\\n', translate(string(id), '0123456789', 'abcdefghij'),
+            if(id < 20, '{passage}', NULL), if(id < 4, 'Back to top.', NULL), if(id < 20, 'So it goes.', NULL)
+        ) AS text""",
+    )
+    found = [row["quality"] for _, row in sorted(by_id(with_quality(docs).where("doc_id < 20")).items())]
+    assert [(one["base_failed"], one["depleted"], one["kept"]) for one in found] == [(False, True, False)] * 20
+    assert found[0]["clean_text"] == ("a" if host_size == 500 else "a\nSo it goes.")
+
+
 def test_odd_texts_and_values_at_the_limits(spark, tmp_path):
     distinct = [f"w{letter}{other}" for letter in "abcdefghij" for other in "abcdefghij"]
     texts = [*ODD_TEXTS, prose(60_000, "long"), "again " * 60_000, "line\n" * 5000]

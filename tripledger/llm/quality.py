@@ -22,13 +22,18 @@ REPEAT_WINDOW = 3
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate when it is above both line limits within its host."""
+    """A line is boilerplate when more than `max_line_documents` texts of its host have it, on any host.
+
+    Lines of up to `short_line_chars` without white space, such as "Yes.", recur by chance in
+    proportion to a host's size. Only they must also be in more than `max_line_share` of its texts.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 3
     max_line_share: float = 0.005
     max_removed_percent: int = 50
+    short_line_chars: int = 9
 
 
 def with_quality(
@@ -87,11 +92,12 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
     common = (
         lines.groupBy("line", "host")
-        .agg(F.count_distinct("version").alias("documents"))
+        .agg(F.count_distinct("version").alias("documents"), F.min("chars").alias("shortest"))
         .where(F.col("documents") > limits.max_line_documents)
     )
     frequent = lookup(common, hosts, ["host"]).where(
-        F.col("documents") > limits.max_line_share * F.col("host_documents")
+        (F.col("shortest") > limits.short_line_chars)
+        | (F.col("documents") > limits.max_line_share * F.col("host_documents"))
     )
     return (
         measured_lookup(lines, staged(frequent.select("line")), ["line"], "left_semi")

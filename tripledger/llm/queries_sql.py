@@ -69,8 +69,10 @@ lines AS (
 ),
 removed AS (
     SELECT doc_id, count(*) AS n, sum(chars)::BIGINT AS chars FROM (
-        FROM lines QUALIFY count(DISTINCT version) OVER (PARTITION BY source, line)
-                           > greatest(3, 0.005 * count(DISTINCT version) OVER (PARTITION BY source))
+        FROM lines QUALIFY count(DISTINCT version) OVER (PARTITION BY source, line) > if(
+            min(chars) OVER (PARTITION BY source, line) > 9,
+            3, greatest(3, 0.005 * count(DISTINCT version) OVER (PARTITION BY source))
+        )
     ) GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words,
