@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words
 from tests.support import records
 from tripledger.errors import InvalidArgument
+from tripledger.llm import packing, retrieval
 from tripledger.llm.bm25 import CorpusStatistics, ShardIndex
 from tripledger.llm.packing import pack_documents, sequences
 from tripledger.llm.segments import read_vocabulary
@@ -71,6 +72,21 @@ def test_neighbours_in_a_sequence_share_their_topic_across_shards(spark, tokeniz
     assert all(a["relevance"] is None or a["relevance"] >= b["relevance"] for a, b in pairs)
 
 
+def test_a_seed_gets_its_best_neighbours_from_all_shards(spark, tokenizer_json, monkeypatch):
+    # Short pages make the seed ask again, and a small fan-in makes tasks merge rankings.
+    monkeypatch.setattr(packing, "PAGE", 16)
+    monkeypatch.setattr(retrieval, "FAN_IN", 4)
+    texts = [prose(30, seed) for seed in range(40)]
+    docs = documents(spark, texts)
+    scores = ShardIndex(pa.array(texts), CorpusStatistics.of(docs)).scores(0)
+    best = sorted(range(1, 40), key=lambda number: -scores[number])[:20]
+    pieces = records(pack_documents(docs, tokenizer_json, window=8192, shard_bytes=12_000), "sequence_id", "offset")
+    sequence = next(piece["sequence_id"] for piece in pieces if piece["doc_id"] == 0)
+    found = [piece for piece in pieces if piece["sequence_id"] == sequence][1:21]
+    assert [piece["doc_id"] for piece in found] == best
+    assert [piece["relevance"] for piece in found] == pytest.approx(scores[best])
+
+
 @pytest.mark.parametrize("text", [prose(40, "copied"), None])
 def test_a_crowd_of_copies_is_spread_and_ties_go_by_id(spark, tokenizer_json, text):
     docs = documents(spark, [text] * 600)

@@ -1,9 +1,10 @@
-"""BM25 retrieval: statistics of a whole corpus, and the inverted index of one shard of it."""
+"""BM25 retrieval: statistics of a whole corpus, the index of one shard of it, and queries to that."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ K1, B = 1.2, 0.75
 TERM_BITS = 22
 TERMS = 1 << TERM_BITS
 
+# Which terms are summed by a matrix product. This decides speed and memory, not scores.
+MATRIX_SHARE, MAX_MATRIX_TERMS = 0.08, 1024
+
 
 @dataclass(frozen=True)
 class Postings:
@@ -78,24 +82,53 @@ def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
 
 
+class Queries:
+    """Sets of terms, inverted so that texts are scored for all of them at once.
+
+    Terms that many queries have are summed by a matrix product, the others along their lists.
+    """
+
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray):
+        distinct, lists, sizes = np.unique(terms, return_inverse=True, return_counts=True)
+        queries = row_numbers(lengths)
+        self.count = len(lengths)
+        # One more list, which is empty, stands for the terms that no query has.
+        self._lists = np.full(TERMS, len(distinct), np.int32)
+        self._lists[distinct] = np.arange(len(distinct))
+        self._starts, self._sizes = offsets(sizes), np.append(sizes, 0)
+        self._queries = queries[np.argsort(lists)]
+
+        common = np.argsort(-sizes)[: min(MAX_MATRIX_TERMS, np.sum(sizes > MATRIX_SHARE * self.count))]
+        self._columns = np.full(len(distinct) + 1, -1)
+        self._columns[common], self._sizes[common] = np.arange(len(common)), 0
+        columns = self._columns[lists]
+        self._matrix = np.zeros((len(common), self.count))
+        self._matrix[columns[columns >= 0], queries[columns >= 0]] = 1
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A row for each of the texts that have `lengths` of these entries, and a column for each query."""
+        rows, lists = row_numbers(lengths), self._lists[terms]
+        columns, starts, sizes = self._columns[lists], self._starts[lists], self._sizes[lists]
+        common = np.zeros((len(lengths), len(self._matrix)))
+        common[rows[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
+        scores = common @ self._matrix
+        for row, (start, end) in enumerate(pairwise(offsets(lengths).tolist())):
+            own = slice(start, end)
+            hits = self._queries[ranges(starts[own], sizes[own])]
+            scores[row] += np.bincount(hits, np.repeat(weights[own].astype(float), sizes[own]), self.count)
+        return scores.astype(np.float32)
+
+
 class ShardIndex:
-    """An inverted index of some texts, weighted by the statistics of the whole corpus."""
+    """The terms of some texts, weighted by the statistics of the whole corpus."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         postings = Postings.of(texts)
-        by_term = np.sort(postings.terms << 32 | np.arange(len(postings.terms))) & 0xFFFFFFFF
-        self._size = len(texts)
-        self._rows, self._weights = postings.rows[by_term], statistics.weights(postings)[by_term]
-
-        list_starts = np.flatnonzero(np.diff(postings.terms[by_term], prepend=-1))
-        list_lengths = np.diff(list_starts, append=len(by_term))
-        lists = np.empty_like(by_term)
-        lists[by_term] = row_numbers(list_lengths)
-        self._list_starts, self._list_lengths = list_starts[lists], list_lengths[lists]
-        self._entries = offsets(np.bincount(postings.rows, minlength=len(texts)))
+        self.terms = postings.terms.astype(np.int32)
+        self.weights = statistics.weights(postings).astype(np.float32)
+        self.lengths = np.bincount(postings.rows, minlength=len(texts))
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every text for the query that consists of all terms of text `seed`."""
-        own = slice(self._entries[seed], self._entries[seed + 1])
-        hits = ranges(self._list_starts[own], self._list_lengths[own])
-        return np.bincount(self._rows[hits], self._weights[hits], self._size).astype(float, copy=False)
+        query = Queries(self.terms[row_numbers(self.lengths) == seed], self.lengths[[seed]])
+        return query.scores(self.terms, self.weights, self.lengths)[:, 0]

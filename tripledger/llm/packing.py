@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -16,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
-from tripledger.llm.arrays import BYTES_PER_ROW, Batches, offsets, ranges, text_slices, to_binaries
-from tripledger.llm.bm25 import TERM_BITS, TERMS, CorpusStatistics, Postings, ShardIndex
+from tripledger.llm.arrays import BYTES_PER_ROW, from_binaries, offsets, to_binaries
+from tripledger.llm.bm25 import CorpusStatistics, ShardIndex
 from tripledger.llm.byte_bpe import ByteBpe
+from tripledger.llm.retrieval import CorpusIndex, Ranking
+from tripledger.llm.staging import staged
+from tripledger.operators.keys import measured_lookup, union_all
 
-PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "relevance double, ids binary"
-)
+INDEXED = "doc_id long, variant int, doc_tokens int, size int, terms binary, weights binary, ids binary"
+PLACES = "doc_id long, variant int, start long, length long, sequence_id long, offset long, relevance double"
 
 # A task's shards share its memory of words already tokenized.
 SHARDS_PER_TASK = 16
 
-# Documents with the same key term travel in parcels, of which this many fill a shard.
-PARCELS_PER_SHARD = 16
+# One search serves this many seeds, or seeds of about this much text, with a page of neighbours each.
+# A seed that uses up its page asks again in the next search.
+SEARCH_SEEDS, SEARCH_BYTES, PAGE = 2048, 32 << 20, 1024
+
+PIECES_PER_WRITE = 250_000
 
 
 class Piece(NamedTuple):
@@ -41,6 +47,16 @@ class Piece(NamedTuple):
     relevance: float | None
 
 
+@dataclass
+class Chain:
+    """Sequences of which each begins where the one before it was cut."""
+
+    number: int
+    seed: int = -1
+    tokens: int = 0
+    size: int = 0
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: bytes,
@@ -51,10 +67,14 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the tokens of every (`doc_id`, `text`), followed by `end_id`, into pieces of sequences.
 
-    Each document goes to the index shard of its key term: its weightiest term that another
-    document has too. Shards hold about `shard_bytes` of text whatever the corpus's size. In a
-    shard, a seed is followed by its unused neighbours, best first. The one that overflows the
-    window is cut, and its rest seeds the next, so only a shard's last sequence needs padding.
+    A seed is followed by its unused neighbours in the whole corpus, best first. The one that
+    overflows the window is cut, and its rest seeds the next. Such a chain of sequences ends after
+    about `shard_bytes` of text, which is also the size of an index shard, and only its last
+    sequence needs padding. Chains grow side by side. As documents run out, some stop at a cut, and
+    the rest of that document counts as unused again.
+
+    The search is exact, so its work grows with seeds times documents. Scores are computed by the
+    cluster; the submitting process hands out the documents and keeps about 30 bytes for each.
 
     Returns per piece: `doc_id`, `start` and `length` among the document's `doc_tokens`,
     `sequence_id` (unique, not consecutive), `offset` in that sequence, `relevance` (its BM25 score
@@ -67,6 +87,99 @@ def pack_documents(
     if window < 1 or shard_bytes < 1:
         raise InvalidArgument("window and shard_bytes must be positive")
     spark = docs.sparkSession
+    indexed = staged(_indexed(docs, tokenizer_json, end_id, shard_bytes))
+    listed = indexed.select("doc_id", "variant", "doc_tokens", "size").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
+    index = CorpusIndex(indexed, listed["doc_id"].to_numpy())
+    pieces = fill_windows(index, listed["doc_tokens"].to_numpy(), listed["size"].to_numpy(), window, shard_bytes)
+    places = [
+        staged(spark.createDataFrame(_place_rows(listed, part), PLACES)) for part in batched(pieces, PIECES_PER_WRITE)
+    ]
+    return measured_lookup(
+        indexed.select("doc_id", "variant", "doc_tokens", "ids"),
+        union_all(places or [spark.createDataFrame([], PLACES)]),
+        ["variant", "doc_id"],
+        "inner",
+    ).selectExpr(
+        "doc_id", "start", "length", "CAST(doc_tokens AS long)", "sequence_id", "offset", "relevance",
+        "substring(ids, 4 * start + 1, 4 * length) AS ids",
+    )
+
+
+def sequences(pieces: DataFrame) -> DataFrame:
+    """Put pieces together: per `sequence_id` its `doc_ids`, their `lengths` and all `ids`."""
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(ordered.alias("pieces"))
+        .selectExpr(
+            "sequence_id",
+            "pieces.doc_id AS doc_ids",
+            "pieces.length AS lengths",
+            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
+        )
+    )
+
+
+def fill_windows(
+    index: CorpusIndex, doc_tokens: np.ndarray, sizes: np.ndarray, window: int, chain_bytes: int
+) -> Iterator[Piece]:
+    """Place all documents, in the order of choice. A new chain starts with the first unused one."""
+    left = doc_tokens.copy()
+    chains, numbers = [], count()
+
+    def place(chain: Chain, row: int, score: float | None, stop_at_cut: bool = False) -> Iterator[Piece]:
+        chain.size += int(sizes[row])
+        while rest := int(left[row]):
+            sequence, offset = divmod(chain.tokens, window)
+            if offset == 0:
+                if stop_at_cut and rest < window:
+                    return
+                chain.seed, score = row, None
+            length = min(rest, window - offset)
+            yield Piece(row, int(doc_tokens[row]) - rest, length, chain.number << 32 | sequence, offset, score)
+            left[row] -= length
+            chain.tokens += length
+
+    def has_ended(chain: Chain, stop_at_cut: bool) -> bool:
+        return chain.size >= chain_bytes or stop_at_cut and chain.tokens % window == 0
+
+    def extend(chain: Chain, rankings: dict[int, Ranking], stop_at_cut: bool) -> Iterator[Piece]:
+        while chain.seed in rankings and not has_ended(chain, stop_at_cut):
+            rows, scores = rankings[chain.seed]
+            unused = np.flatnonzero(left[rows])
+            if not len(unused):
+                return
+            yield from place(chain, int(rows[unused[0]]), float(scores[unused[0]]), stop_at_cut)
+
+    def fits_one_search() -> bool:
+        return np.count_nonzero(left) <= PAGE and sizes[left > 0].sum() <= SEARCH_BYTES
+
+    def chains_wanted(windows_each: int) -> int:
+        # A long document goes to one chain, so its length does not help the others.
+        windows = np.minimum(left, 2 * window).sum() // window
+        return 1 if fits_one_search() else int(np.clip(windows // windows_each, 1, SEARCH_SEEDS))
+
+    while left.any():
+        # Every open chain needs tokens to fill its last window, so there are fewer toward the end.
+        for row in np.flatnonzero(left)[: max(chains_wanted(8) - len(chains), 0)].tolist():
+            chains.append(Chain(next(numbers)))
+            yield from place(chains[-1], row, None)
+        if not left.any():
+            return
+        seeds = [chain.seed for chain in chains]
+        seeds = seeds[: np.searchsorted(offsets(sizes[seeds]), SEARCH_BYTES)]
+        if fits_one_search():
+            seeds += np.flatnonzero(left).tolist()
+        rankings, staying = index.neighbours(seeds, left > 0, PAGE), chains_wanted(5)
+        for at in reversed(range(len(chains))):
+            yield from extend(chains[at], rankings, at >= staying)
+        chains = [chain for at, chain in enumerate(chains) if not has_ended(chain, at >= staying)]
+
+
+def _indexed(docs: DataFrame, tokenizer_json: bytes, end_id: int, shard_bytes: int) -> DataFrame:
+    """Each distinct row's token ids and weighted terms."""
+    spark = docs.sparkSession
     bpe = ByteBpe.share(spark, tokenizer_json)
     texts = docs.selectExpr("CAST(doc_id AS long)", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
     statistics = CorpusStatistics.of(texts)
@@ -76,79 +189,35 @@ def pack_documents(
     # Every task gets a copy of its own, which lasts for all its shards.
     encoder = bpe.encoder()
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
+    def index_shard(rows: pa.Table) -> pa.Table:
         shard = _distinct_in_order(rows)
+        doc_ids = shard["doc_id"].to_numpy()
         ids, counts = encoder.encode(shard["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
         # Arrow would hold on to what tokenizing has freed, beside all that the index takes.
         pa.default_memory_pool().release_unused()
-        pieces = fill_windows(ShardIndex(shard["text"], statistics), counts.tolist(), window)
-        return _piece_rows(shard, ids, counts, list(pieces))
+        index = ShardIndex(shard["text"], statistics)
+        return pa.table(
+            {
+                "doc_id": doc_ids,
+                "variant": (np.arange(len(shard)) - np.searchsorted(doc_ids, doc_ids)).astype(np.int32),
+                "doc_tokens": counts.astype(np.int32),
+                "size": (np.diff(from_binaries(shard["text"])[1]) + BYTES_PER_ROW).astype(np.int32),
+                "terms": to_binaries(index.terms, 4 * offsets(index.lengths)),
+                "weights": to_binaries(index.weights, 4 * offsets(index.lengths)),
+                "ids": to_binaries(ids.astype("<u4"), 4 * offsets(counts)),
+            }
+        )
 
     return (
-        _with_shard(texts, statistics, shards, shard_bytes / PARCELS_PER_SHARD)
+        texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
         .withColumn("task", F.pmod("shard", F.lit(tasks)).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "shard")
-        .applyInArrow(pack_shard, PIECES)
+        .applyInArrow(index_shard, INDEXED)
     )
 
 
-def sequences(pieces: DataFrame) -> DataFrame:
-    """Put pieces together: per `sequence_id` its `doc_ids`, their `lengths` and all `ids`."""
-    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(ordered.alias("pieces"))
-        .selectExpr(
-            "sequence_id",
-            "pieces.doc_id AS doc_ids",
-            "pieces.length AS lengths",
-            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-        )
-    )
-
-
-def fill_windows(index: ShardIndex, doc_tokens: list[int], window: int) -> Iterator[Piece]:
-    """Place all texts of a shard. The first one is the first seed."""
-    used = np.zeros(len(doc_tokens), bool)
-    scores = np.zeros(len(doc_tokens))
-    placed = 0
-    for _ in doc_tokens:
-        row = int(scores.argmax())
-        start, is_seed = 0, False
-        while start < doc_tokens[row]:
-            sequence, offset = divmod(placed, window)
-            length = min(doc_tokens[row] - start, window - offset)
-            is_seed = offset == 0
-            yield Piece(row, start, length, sequence, offset, None if is_seed else scores[row])
-            start, placed = start + length, placed + length
-        if is_seed:
-            scores = index.scores(row)
-        used[row] = True
-        scores[used] = -np.inf
-
-
-def _with_shard(texts: DataFrame, statistics: CorpusStatistics, shards: int, parcel_bytes: float) -> DataFrame:
-    """A key term is salted by how many documents can have it, so that copies fill many shards."""
-
-    def add_key_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            postings = Postings.of(batch["text"])
-            is_shared = statistics.document_frequency(postings.terms) > 1
-            merit = (1024 * statistics.weights(postings) * is_shared).astype(np.int64)
-            best = np.zeros(len(batch), np.int64)
-            np.maximum.at(best, postings.rows, merit << TERM_BITS | postings.terms)
-            terms = best & TERMS - 1
-            holders = np.where(postings.text_words, statistics.document_frequency(terms), statistics.documents)
-            yield batch.append_column("term", pa.array(terms)).append_column("holders", pa.array(holders))
-
-    parcels = F.ceil(F.col("holders") * (F.octet_length("text") + BYTES_PER_ROW) / parcel_bytes)
-    parcel = F.pmod(F.xxhash64("doc_id"), F.greatest(parcels, F.lit(1)))
-    keyed = texts.mapInArrow(add_key_terms, "doc_id long, text string, term long, holders float")
-    return keyed.select("doc_id", "text", F.pmod(F.xxhash64("term", parcel), F.lit(shards)).alias("shard"))
-
-
 def _distinct_in_order(rows: pa.Table) -> pa.RecordBatch:
     shard = pa.concat_batches(rows.to_batches()).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     doc_ids, texts = shard["doc_id"].to_numpy(), shard["text"]
@@ -158,19 +227,17 @@ def _distinct_in_order(rows: pa.Table) -> pa.RecordBatch:
     return shard if is_new.all() else shard.filter(is_new)
 
 
-def _piece_rows(shard: pa.RecordBatch, ids: np.ndarray, counts: np.ndarray, pieces: list[Piece]) -> pa.Table:
+def _place_rows(listed: pa.Table, pieces: tuple[Piece, ...]) -> pa.Table:
     *numbers, relevance = zip(*pieces)
     row, start, length, sequence, offset = np.array(numbers, np.int64)
-    piece_ids = ids[ranges(offsets(counts)[row] + start, length)].astype("<u4")
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(row),
+            "doc_id": listed["doc_id"].take(row),
+            "variant": listed["variant"].take(row),
             "start": start,
             "length": length,
-            "doc_tokens": counts[row],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
+            "sequence_id": sequence,
             "offset": offset,
             "relevance": pa.array(relevance, pa.float64()),
-            "ids": to_binaries(piece_ids, 4 * offsets(length)),
         }
     )
