@@ -38,6 +38,8 @@ class LanguageModel:
     """For each of `features`, `bounds` delimits its entries: a language and its log frequency there.
 
     Log frequencies are kept as `gains` over that of an unseen feature, so a missing entry is 0.
+    `coverage` is, per language, the share of a new text's words that it can expect to know: that of
+    its training words which are kept and occurred more than once (the Good-Turing estimate).
     """
 
     languages: list[str]
@@ -45,6 +47,7 @@ class LanguageModel:
     bounds: np.ndarray
     entry_languages: np.ndarray
     gains: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
     def fit(
@@ -70,9 +73,10 @@ class LanguageModel:
         table = entries.toArrow().sort_by("feature")
         features, counts = np.unique(table["feature"].to_numpy(), return_counts=True)
         columns = (table[name].to_numpy() for name in ("language", "gain"))
-        return cls(list(sizes), pd.Index(features), offsets(counts), *columns)
+        coverage = np.bincount(table["language"].to_numpy(), table["coverage"].to_numpy(), max(len(sizes), 1))
+        return cls(list(sizes), pd.Index(features), offsets(counts), *columns, coverage)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array, min_fit: float = 0.0) -> pa.StructArray:
         """The language whose mean log frequency over a text's words is highest, and a confidence."""
         words = _letter_words(texts)
         which, examples = _distinct(words)
@@ -82,8 +86,12 @@ class LanguageModel:
         # The words of a text are far from independent, so n of them count as the root of n.
         odds = 10.0 ** ((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(False)
-        decided = has_letter & bool(self.languages)
-        choice = np.where(decided, totals.argmax(axis=0), len(self.languages))
+        decided, winners = has_letter & bool(self.languages), totals.argmax(axis=0)
+        if min_fit:
+            whole, _ = self._mean_gains(words.hashes[examples], np.arange(len(examples)), len(examples))
+            known = np.bincount(rows, whole[winners[rows], which] > 0, len(texts))
+            decided &= known >= min_fit * self.coverage[winners] * words.counts
+        choice = np.where(decided, winners, len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, pa.array(decided / odds.sum(axis=0))], ["lang", "score"])
 
@@ -111,12 +119,17 @@ class LanguageModel:
         return totals / np.maximum(known, 1), known > 0
 
 
-def with_language(docs: DataFrame, model: LanguageModel, *, output: str = "language") -> DataFrame:
+def with_language(
+    docs: DataFrame, model: LanguageModel, *, output: str = "language", min_fit: float = 0.0
+) -> DataFrame:
     """Add or replace the struct column `output`: the `lang` of each whole `text`, and a `score`.
 
     The score runs from 0 to 1. A text that is null or has no letter, and any text under a model
     that learned from no rows, gets "und" and 0. Ties go to the language that sorts first. Each
     row is judged alone, by its text only, so repeated rows get equal results.
+
+    The score only compares the learned languages. A text also gets "und" and 0 if the share of its
+    words that the best of them knows is below `min_fit` times that language's `coverage`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     span_bytes = PREDICTION_BYTES // (1 + len(model.languages) // 32)
@@ -124,7 +137,7 @@ def with_language(docs: DataFrame, model: LanguageModel, *, output: str = "langu
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         local = LanguageModel(**shared.value)
-        return pa.concat_arrays([local.predict(texts[span]) for span in text_spans(texts, span_bytes)])
+        return pa.concat_arrays([local.predict(texts[span], min_fit) for span in text_spans(texts, span_bytes)])
 
     return docs.withColumn(output, once(identify("text")))
 
@@ -136,15 +149,17 @@ def _frequent_features(sample: DataFrame, limit: int) -> DataFrame:
     # The windows see one row for each distinct count, not the features.
     peers = Window.partitionBy("language", "length")
     frequency = F.col("count") / F.sum(F.col("count") * F.col("features")).over(peers)
+    is_recurring_word = (F.col("length") == WHOLE_WORD) & (F.col("count") > 1)
     gains = (
         features.groupBy("language", "length", "count")
         .agg(F.count("*").alias("features"))
         .withColumn("gain", (F.log10(frequency) - UNSEEN_LOG_FREQUENCY).cast("float"))
+        .withColumn("coverage", F.when(is_recurring_word, frequency).otherwise(0).cast("float"))
         .withColumn("features", F.sum("features").over(peers.orderBy(F.desc("count"))))
         .where((F.col("features") <= limit) & (F.col("gain") > 0))
     )
     kept = measured_lookup(features, staged(gains), ["language", "length", "count"], "inner")
-    return kept.select("feature", "language", "gain")
+    return kept.select("feature", "language", "gain", "coverage")
 
 
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
