@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -17,6 +17,11 @@ from tripledger.errors import InvalidArgument
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Hex digests make up most of what is written. This codec halves them; Spark's default leaves them whole.
+COMPRESSION = "zstd"
+# A task that writes to a few folders keeps a file open in each, instead of sorting all its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,16 +50,50 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpointed`, but as Parquet, whose true size Spark knows when it plans a join.
 
     A small result can then be broadcast before the join's large side has been shuffled in vain.
+    Rows that differ in the columns `apart_by` go to different files.
     """
     path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    write_unsorted(rows, path, apart_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_unsorted(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
+    """Write rows in the order in which they come, with a folder for each value of `apart_by`.
+
+    That takes a session of its own: a write in another thread would fail if the setting changed under it.
+    """
+    if not apart_by:
+        return rows.write.parquet(path, compression=COMPRESSION)
+    spark, view = rows.sparkSession, f"unsorted_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **UNSORTED_WRITES}.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        shared = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.write.partitionBy(*apart_by).parquet(path, compression=COMPRESSION)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def planned_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Other threads see them too, so they must not affect any result."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a plain scan among all cores ahead of costly work, if it has far fewer partitions.
 

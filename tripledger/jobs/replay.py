@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
@@ -13,7 +13,7 @@ from tripledger.jobs.ingest import ledger_changes, write_claims
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
 from tripledger.operators import catalog, inspection, ledger, normalize, runs
-from tripledger.operators.keys import absent_from, first_per_key, lookup, union_all, with_figures
+from tripledger.operators.keys import absent_from, first_per_key, lookup, measured_lookup, union_all, with_figures
 from tripledger.operators.totals import summed_totals
 from tripledger.sources.store import Snapshot, Store
 from tripledger.sources.trip_files import TripFiles
@@ -50,9 +50,10 @@ def start_runs(store: Store, files: DataFrame) -> DataFrame:
 
 
 def under_runs(events: DataFrame, file_runs: DataFrame) -> DataFrame:
-    """Each event once for every run of its file."""
-    named = file_runs.select("source_sha256", "dataset_id", *RUN_ORDER)
-    return lookup(events, named, ["source_sha256"], "inner")
+    """Each event once for every run of its file. `turn` numbers a file's runs, the oldest first."""
+    turn = F.row_number().over(Window.partitionBy("source_sha256").orderBy(*RUN_ORDER))
+    named = checkpointed(file_runs.select("source_sha256", "dataset_id", *RUN_ORDER, turn.alias("turn")))
+    return measured_lookup(events, named, ["source_sha256"], "inner")
 
 
 def deliver(

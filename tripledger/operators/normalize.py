@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.errors import UnusableSource
@@ -22,6 +22,7 @@ from tripledger.model import (
     TRIP_VALUES,
     VALIDATION_POLICY,
 )
+from tripledger.operators.ordering import integer_blocks
 
 # The explanations stored with rejections.
 TIME_REQUIRED = "timestamp is required"
@@ -66,9 +67,20 @@ def require_columns(rows: DataFrame) -> None:
 
 
 def distinct_rows(source: DataFrame) -> DataFrame:
-    """Each source row once, reduced to its place and the six columns that a replay reads."""
+    """Each source row once, reduced to its place and the six columns that a replay reads.
+
+    Rows travel in blocks of their file and come out in its order, so whatever is shuffled or written
+    later repeats a file's long identifiers in runs that compress to almost nothing.
+    """
     require_columns(source)
-    return source.select(*SOURCE_ROW, *SOURCE_VALUES).distinct()
+    copies = Window.partitionBy("source_sha256", "_block", "source_row_number", *SOURCE_VALUES).orderBy("_block")
+    return (
+        source.select(*SOURCE_ROW, *SOURCE_VALUES, integer_blocks("source_row_number").alias("_block"))
+        .repartition("source_sha256", "_block")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_block", "_copy")
+    )
 
 
 def approved_zone_ids(zones: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.execution import checkpointed
-from tripledger.operators.keys import union_all
+from tripledger.execution import checkpointed, materialized
+from tripledger.operators.keys import measured_lookup, union_all
 
 INTEGER_BLOCK_BITS = 14
 
@@ -117,6 +117,20 @@ def numbered(
     return running(rows, group, order, block, position=sum_before(one), group_size=group_sum(one))
 
 
+def numbered_in_place(rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Add each row's zero-based `position` in its group, without shuffling any row.
+
+    Rows are stored apart by `group` and `order`, which should therefore have few values. A position
+    is then a row's index in its file plus the rows of the files before it. Ties stand in any order.
+    """
+    key = [*group, *order]
+    stored = materialized(rows, key).selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    files = stored.groupBy(*key, "_file").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy(*order, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = checkpointed(files.select("_file", F.zeroifnull(F.sum("_size").over(earlier)).alias("_start")))
+    return measured_lookup(stored, starts, ["_file"]).select(*rows.columns, F.expr("_start + _index AS position"))
+
+
 def seek(
     items: DataFrame, probes: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -87,7 +87,7 @@ def replay_publish_to_log(spark: SparkSession, data_dir: str, output: str | None
     """Publish the files of all open runs to a log, and return its records."""
     open_runs = runs.open_runs(*read_tables(spark, data_dir, RUNS, DATASETS))
     log = EventLog(spark, output or work_folder(spark, "log"))
-    log.publish(replay.under_runs(source_events(spark, data_dir), open_runs), RUN_ORDER)
+    log.publish(replay.under_runs(source_events(spark, data_dir), open_runs), ["turn"])
     return (
         log.read()
         .withColumn("payload", F.col("payload").cast("string"))

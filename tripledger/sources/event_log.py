@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.errors import InvalidArgument
-from tripledger.execution import materialized
+from tripledger.execution import write_unsorted
 from tripledger.filesystem import Folder
 from tripledger.model import PARTITION, RAW_EVENTS, TOPIC, Table
 from tripledger.operators import envelope
 from tripledger.operators.keys import measured_lookup, union_all
 from tripledger.operators.log_admin import partition_bounds
-from tripledger.operators.ordering import running, sum_before
+from tripledger.operators.ordering import numbered_in_place
 from tripledger.sources.tables import empty_table
 
 DEFAULT_PARTITIONS = 6
@@ -79,7 +79,7 @@ class SegmentFolder:
         """Write rows aside by their `segment` number. Returns what to `release` for 0, 1, and so on."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         numbered = rows.select(*self.table.columns, segment.alias("segment"))
-        numbered.write.partitionBy("segment").parquet(self._folder.path(draft))
+        write_unsorted(numbered, self._folder.path(draft), ["segment"])
         return (f"{draft}/segment={number}" for number in itertools.count())
 
     def release(self, staged: str) -> None:
@@ -89,7 +89,7 @@ class SegmentFolder:
 
     def append(self, rows: DataFrame) -> None:
         draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.select(*self.table.columns).write.parquet(self._folder.path(draft))
+        write_unsorted(rows.select(*self.table.columns), self._folder.path(draft))
         self.release(draft)
 
 
@@ -134,22 +134,19 @@ class EventLog(SegmentFolder):
     def publish(self, events: DataFrame, order: Sequence[str] = (), check: Callable[[], None] | None = None) -> None:
         """Append events as envelopes keyed by event id, in segments of consecutive offsets.
 
-        Equal keys share a partition and follow each other there by the columns `order`. `check`
-        runs before any record shows, and can stop them all by raising an error.
+        Equal keys share a partition and follow each other there by the columns `order`, which
+        should have few values, as the `turn` of a run has. Otherwise records stay in the order in
+        which they come, where those of one file compress well. `check` runs before any record
+        shows, and can stop them all by raising an error.
         """
-        partition = {"topic": F.lit(self.topic), "partition_id": F.pmod(F.xxhash64("event_id"), F.lit(self.partitions))}
-        # Offsets take two passes, of which the first needs only the ids of the stored events.
+        partition = F.pmod(F.xxhash64("event_id"), F.lit(self.partitions))
         carried = [name for name in events.columns if name in (*envelope.EVENT_COLUMNS, *order)]
-        keyed = materialized(events.select(*carried)).withColumns(partition)
-        # Records are free to stand in any order of keys, so a second hash cuts each partition
-        # into as many even blocks as the session has shuffle tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        block = F.pmod(F.hash("event_id"), F.lit(tasks))
-        queued = running(keyed, PARTITION, ["event_id", *order], block, ahead=sum_before(F.lit(1)))
+        keyed = events.select(*carried, partition.alias("partition_id"))
+        queued = numbered_in_place(keyed, ["partition_id"], order).withColumn("topic", F.lit(self.topic))
         placed = measured_lookup(queued, self.bounds(), PARTITION).withColumns(
-            {"offset_id": F.expr("coalesce(end_offset, 0) + ahead"), "published_at": F.current_timestamp()}
+            {"offset_id": F.expr("coalesce(end_offset, 0) + position"), "published_at": F.current_timestamp()}
         )
-        segments = self.stage(envelope.encode(placed), F.expr(f"ahead DIV {self._segment_offsets}"))
+        segments = self.stage(envelope.encode(placed), F.expr(f"position DIV {self._segment_offsets}"))
         if check:
             check()
         for staged in itertools.takewhile(self._folder.exists, segments):
