@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.execution import cached, checkpointed
+from tripledger.execution import cached, checkpointed, planned_with
 from tripledger.jobs.totals import raised_totals
 from tripledger.model import (
     ANALYTICS_GROUP,
@@ -23,6 +23,7 @@ from tripledger.model import (
 )
 from tripledger.operators import ledger
 from tripledger.operators.keys import absent_from, lookup, union_all
+from tripledger.operators.lanes import JOIN_WITHIN_LANES, LANE
 from tripledger.operators.log_admin import advanced_offsets
 from tripledger.operators.totals import hourly_totals
 from tripledger.sources.store import Snapshot, Staged, Store
@@ -45,7 +46,9 @@ def write_claims(base: Snapshot, settled: DataFrame) -> Staged:
     part = f"if(is_new, if(kind = 'TRIP', '{TRIPS.name}', '{REJECTIONS.name}'), 'repeats')"
     # Claims that did not come through the log get null positions.
     rows = union_all([ledger.stamped(settled), empty_table(settled.sparkSession, CLAIMS)])
-    return base.stage(CLAIMS, rows, F.expr(part), [TRIPS.name, REJECTIONS.name, "repeats"])
+    parts = [TRIPS.name, REJECTIONS.name, "repeats"]
+    with planned_with(settled.sparkSession, JOIN_WITHIN_LANES):
+        return base.stage(CLAIMS, rows, F.expr(part), parts, gathered=LANE in settled.columns)
 
 
 def ledger_changes(base: Snapshot, claims: Staged) -> dict[Table, DataFrame | Staged]:

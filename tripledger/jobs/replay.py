@@ -14,6 +14,7 @@ from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
 from tripledger.operators import catalog, inspection, ledger, normalize, runs
 from tripledger.operators.keys import absent_from, first_per_key, lookup, measured_lookup, union_all, with_figures
+from tripledger.operators.lanes import Lanes, within_lanes
 from tripledger.operators.totals import summed_totals
 from tripledger.sources.store import Snapshot, Store
 from tripledger.sources.trip_files import TripFiles
@@ -70,14 +71,27 @@ def deliver(
     the commit by raising an error.
     """
     base = store.latest()
-    file_runs = file_runs.join(base.read(RUNS).where("state = 'RUNNING'"), "run_id", "left_semi")
+    file_runs = materialized(file_runs.join(base.read(RUNS).where("state = 'RUNNING'"), "run_id", "left_semi"))
+    sent, stored = under_runs(events, file_runs), _ledger_entries(base, file_runs)
     outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
-    stored = (base.read_for(table, file_runs, ["dataset_id"]) for table in (TRIPS, REJECTIONS))
-    claimed = absent_from(under_runs(events, file_runs), outcomes, OUTCOMES.key)
-    claims = write_claims(base, ledger.settle(claimed, *stored, order=order))
+    outcomes = measured_lookup(outcomes, file_runs.select("run_id", "dataset_id"), ["run_id"], "inner")
+    if "expected_input_count" in file_runs.columns:
+        lanes = Lanes.measure(file_runs, "expected_input_count")
+    else:
+        lanes = Lanes.measure(union_all(rows.select("dataset_id") for rows in (sent, stored)))
+    sent = lanes.deal(sent)
+    claimed = absent_from(sent, lanes.deal(outcomes), within_lanes(sent, OUTCOMES.key))
+    claims = write_claims(base, ledger.settle(claimed, lanes.deal(stored), order=order))
     return base.commit(ledger_changes(base, claims), check=check)
 
 
+def _ledger_entries(base: Snapshot, file_runs: DataFrame) -> DataFrame:
+    """The stored trips and rejections of the runs' datasets, each with its file's checksum."""
+    entries = union_all(base.read_for(table, file_runs, ["dataset_id"]) for table in (TRIPS, REJECTIONS))
+    files = file_runs.groupBy("dataset_id").agg(F.min("source_sha256").alias("source_sha256"))
+    return measured_lookup(entries, files, ["dataset_id"], "inner")
+
+
 def complete_runs(store: Store, expected: DataFrame) -> Snapshot:
     """Complete the RUNNING runs whose stored outcomes number their `expected_input_count`.
 

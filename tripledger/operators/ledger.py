@@ -30,6 +30,7 @@ from tripledger.operators.keys import (
     lookup,
     union_all,
 )
+from tripledger.operators.lanes import within_lanes
 
 # The two moments at which a producer hears back, by their wire names.
 PUBLISHED_STAGE = "ACK_STAGE_KAFKA_PUBLISHED"
@@ -76,12 +77,12 @@ def settle(claimed: DataFrame, *stored: DataFrame, order: Sequence[str] = LOG_OR
 
     `stored` are the trip ledger, the rejection ledger or both. `order` ranks the claims that
     several runs have on one event, at most one each. Leave it empty where each dataset has a
-    single run; that saves a shuffle.
+    single run; that saves a sort. Either all tables are dealt by the same `Lanes`, or none is.
     """
     # A trip is keyed like a rejection under no policy, so one join serves both ledgers.
-    key = finest_first(["policy", *TRIPS.key])
+    key = finest_first(within_lanes(claimed, ["policy", *TRIPS.key]))
     policy = F.expr("coalesce('under ' || validation_policy_version, '')")
-    entries = union_all([claimed.select(*REJECTIONS.key).limit(0), *stored])
+    entries = union_all([claimed.select(*within_lanes(claimed, REJECTIONS.key)).limit(0), *stored])
     known = entries.withColumn("policy", policy).selectExpr(*key, "true AS is_stored")
     is_new = F.col("is_stored").isNull()
     if order:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict, NotFound
-from tripledger.execution import concurrently, materialized, work_folder
+from tripledger.execution import COMPRESSION, concurrently, materialized, work_folder
 from tripledger.filesystem import Folder
 from tripledger.model import Table
 from tripledger.operators.keys import last_per_key, narrow
@@ -79,11 +79,16 @@ class Snapshot:
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*table.columns)
 
-    def stage(self, layout: Table, rows: DataFrame, part: Column, parts: Sequence[str]) -> Staged:
-        """Write rows once, split by `part`, for several tables of the next commit to share."""
+    def stage(
+        self, layout: Table, rows: DataFrame, part: Column, parts: Sequence[str], gathered: bool = False
+    ) -> Staged:
+        """Write rows once, split by `part`, for several tables of the next commit to share.
+
+        Rows that are `gathered` by their owner already are not shuffled again.
+        """
         name, folder = self._new_folder(layout), self.store.folder
         split = rows.withColumn("part", part).selectExpr(*self._stored_columns(layout), "part")
-        _laid_out(layout, split, "part").parquet(folder.path(name))
+        _laid_out(layout, split, "part", gathered=gathered).parquet(folder.path(name))
         folders = {value: f"{name}/part={value}" for value in parts}
         return Staged(self, {value: path for value, path in folders.items() if folder.exists(path)})
 
@@ -172,12 +177,13 @@ def described(definitions: list[dict]) -> dict[str, Table]:
     return {table["name"]: Table(**{**table, "key": tuple(table["key"])}) for table in definitions}
 
 
-def _laid_out(table: Table, rows: DataFrame, *parts: str) -> DataFrameWriter:
+def _laid_out(table: Table, rows: DataFrame, *parts: str, gathered: bool = False) -> DataFrameWriter:
     """Rebalancing gathers each owner's rows, but lets those of a large one fill many files."""
     if not table.owner:
-        return rows.write.partitionBy(*parts)
-    gathered = rows.hint("rebalance", table.owner).sortWithinPartitions(*parts, table.owner)
-    writer = gathered.write.partitionBy(*parts).option("parquet.page.row.count.limit", PAGE_ROWS)
+        return rows.write.partitionBy(*parts).option("compression", COMPRESSION)
+    ordered = (rows if gathered else rows.hint("rebalance", table.owner)).sortWithinPartitions(*parts, table.owner)
+    writer = ordered.write.partitionBy(*parts).option("compression", COMPRESSION)
+    writer.option("parquet.page.row.count.limit", PAGE_ROWS)
     if table.key[0] != table.owner:
         # Such a table is also probed by a key that its order says nothing about.
         writer.option(f"parquet.bloom.filter.enabled#{table.key[0]}", True)
