@@ -22,8 +22,8 @@ from tripledger.model import (
     Table,
 )
 from tripledger.operators import ledger
-from tripledger.operators.keys import absent_from, lookup, union_all
-from tripledger.operators.lanes import JOIN_WITHIN_LANES, LANE
+from tripledger.operators.keys import absent_from, lookup, measured_lookup, union_all
+from tripledger.operators.lanes import JOIN_WITHIN_LANES, LANE, Lanes
 from tripledger.operators.log_admin import advanced_offsets
 from tripledger.operators.totals import hourly_totals
 from tripledger.sources.store import Snapshot, Staged, Store
@@ -67,8 +67,13 @@ def _admit(base: Snapshot, delivered: DataFrame) -> DataFrame:
 
 
 def _settle(base: Snapshot, admitted: DataFrame, outcomes: DataFrame) -> Staged:
-    stored = (base.read_for(table, admitted) for table in (TRIPS, REJECTIONS))
-    return write_claims(base, ledger.settle(ledger.claims(admitted, outcomes), *stored))
+    admissible = admitted.where("refusal IS NULL")
+    stored = union_all(base.read_for(table, admitted) for table in (TRIPS, REJECTIONS))
+    running = base.read(RUNS).where("state = 'RUNNING'").select("run_id", "dataset_id")
+    answered = measured_lookup(outcomes, running, ["run_id"], "inner")
+    lanes = Lanes.measure(union_all(rows.select("dataset_id") for rows in (admissible, stored)))
+    claimed = ledger.claims(lanes.deal(admissible), lanes.deal(answered))
+    return write_claims(base, ledger.settle(claimed, lanes.deal(stored)))
 
 
 def apply_records(store: Store, records: DataFrame, consumer_group: str = ANALYTICS_GROUP) -> Snapshot:

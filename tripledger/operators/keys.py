@@ -114,10 +114,14 @@ def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
     return F.coalesce(*(F.when(key_hash.isin(values), salts) for salts, values in hashes.items()), F.lit(1))
 
 
-def flag_present(rows: DataFrame, other: DataFrame, key: Iterable[str], flag: str) -> DataFrame:
-    """Add boolean `flag`: whether `other`, which holds each key at most once, has the row's key."""
+def flag_present(rows: DataFrame, other: DataFrame, key: Iterable[str], flag: str, measure: bool = False) -> DataFrame:
+    """Add boolean `flag`: whether `other`, which holds each key at most once, has the row's key.
+
+    With `measure`, the keys of `other` are measured first and broadcast if they fit.
+    """
     key = list(key)
-    marked = lookup(rows, other.selectExpr(*key, f"true AS {flag}"), key)
+    marks = other.selectExpr(*key, f"true AS {flag}")
+    marked = lookup(rows, F.broadcast(marks) if measure and fits_broadcast(marks) else marks, key)
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 

@@ -53,14 +53,14 @@ def admit(delivered: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFra
     What only a dead letter needs is dropped from the others, as the result is usually cached.
     """
     running = runs.where("state = 'RUNNING'")
-    checked = flag_present(delivered, running, ["dataset_id", "run_id"], "run_is_open")
-    checked = flag_present(checked, datasets, ["dataset_id", "source_sha256"], "source_matches")
+    checked = flag_present(delivered, running, ["dataset_id", "run_id"], "run_is_open", measure=True)
+    checked = flag_present(checked, datasets, ["dataset_id", "source_sha256"], "source_matches", measure=True)
     refusal = """CASE WHEN fault IS NOT NULL THEN 'INVALID_RECORD'
                       WHEN NOT run_is_open THEN 'RUN_NOT_RUNNING'
                       WHEN kind = 'TRIP' AND NOT source_matches THEN 'SOURCE_MISMATCH' END"""
     return checked.withColumn("refusal", F.expr(refusal)).selectExpr(
         *POSITION,
-        *_CLAIM_COLUMNS,
+        *envelope.EVENT_COLUMNS,
         "refusal",
         *(f"if(refusal IS NULL, NULL, {name}) AS {name}" for name in _FAILURE_COLUMNS),
     )
@@ -68,8 +68,9 @@ def admit(delivered: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFra
 
 def claims(admitted: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The first admissible delivery in log order of each (run, event) without stored outcome."""
-    admissible = admitted.where("refusal IS NULL").select(*POSITION, *_CLAIM_COLUMNS)
-    return absent_from(first_per_key(admissible, OUTCOMES.key, LOG_ORDER), outcomes, OUTCOMES.key)
+    key = within_lanes(admitted, OUTCOMES.key)
+    admissible = admitted.where("refusal IS NULL").select(*within_lanes(admitted, POSITION), *_CLAIM_COLUMNS)
+    return absent_from(first_per_key(admissible, key, LOG_ORDER), outcomes, key)
 
 
 def settle(claimed: DataFrame, *stored: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
