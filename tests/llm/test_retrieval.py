@@ -1,8 +1,34 @@
 import numpy as np
+import pytest
 
+from tests.volumes import shuffled_bytes
+from tripledger.llm import retrieval
 from tripledger.llm.retrieval import CorpusIndex
 
 
+def index_of(spark, weights):
+    """Row `n` of `weights` has document `n`'s weight for each term. A task holds consecutive documents."""
+    rows = [
+        (number, 0, np.flatnonzero(own).astype(np.int32).tobytes(), own[own > 0].tobytes())
+        for number, own in enumerate(weights)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, variant int, terms binary, weights binary")
+    return CorpusIndex(table, np.arange(len(rows)))
+
+
+def random_weights(documents, terms, share):
+    draw = np.random.default_rng(0).random
+    return draw((documents, terms), np.float32) * (draw((documents, terms)) < share)
+
+
+def assert_exact(rankings, weights, seeds, count):
+    assert sorted(rankings) == seeds
+    for seed, (numbers, scores) in rankings.items():
+        expected = (weights.astype(float) @ (weights[seed] > 0)).astype(np.float32)
+        best = np.argsort(-expected, kind="stable")[:count]
+        assert numbers.tolist() == best.tolist() and scores.tolist() == expected[best].tolist()
+
+
 def test_the_caller_receives_one_ranking_per_seed_however_many_tasks_search(spark, monkeypatch):
     rows = [(number, 0, np.int32(7).tobytes(), np.float32(1 + number).tobytes()) for number in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, variant int, terms binary, weights binary").repartition(8)
@@ -18,3 +44,19 @@ def test_the_caller_receives_one_ranking_per_seed_however_many_tasks_search(spar
     for numbers, scores in rankings.values():
         assert numbers.tolist() == list(range(789, 739, -1)) and scores.tolist() == list(range(790, 740, -1))
     assert sum(part.nbytes for part in received) < 1.2 * 100 * 50 * 8
+
+
+def test_a_task_shuffles_little_more_than_its_share_of_a_ranking(spark):
+    weights, seeds, rankings = random_weights(8192, 64, 0.3), list(range(64)), {}
+    index = index_of(spark, weights)
+    moved = shuffled_bytes(spark, lambda: rankings.update(index.neighbours(seeds, np.ones(8192, bool), 1000)))
+    assert_exact(rankings, weights, seeds, 1000)
+    assert 0 < moved < 3 * 64 * 1000 * 8
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_a_ranking_is_exact_when_one_task_holds_all_of_it(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(retrieval, "FAN_IN", fan_in)
+    weights, seeds = random_weights(4096, 32, 0.3), [0, 1, 2000, 4095]
+    weights[:, 0], weights[0] = 100 * (np.arange(4096) >= 3800), 0
+    assert_exact(index_of(spark, weights).neighbours(seeds, np.ones(4096, bool), 250), weights, seeds, 250)
