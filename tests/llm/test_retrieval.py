@@ -60,3 +60,18 @@ def test_a_ranking_is_exact_when_one_task_holds_all_of_it(spark, monkeypatch, fa
     weights, seeds = random_weights(4096, 32, 0.3), [0, 1, 2000, 4095]
     weights[:, 0], weights[0] = 100 * (np.arange(4096) >= 3800), 0
     assert_exact(index_of(spark, weights).neighbours(seeds, np.ones(4096, bool), 250), weights, seeds, 250)
+
+
+def test_documents_that_are_no_longer_needed_are_no_longer_read(spark, monkeypatch):
+    weights, seeds, read = random_weights(6000, 32, 0.3), [0, 7], []
+    index, needed, frame = index_of(spark, weights), np.arange(6000) < 500, type(spark.range(1))
+    index.keep_only(needed)
+    map_in_arrow = frame.mapInArrow
+
+    def measured(rows, *arguments):
+        read.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+    assert_exact(index.neighbours(seeds, needed, 20), weights[:500], seeds, 20)
+    assert set(read) == {500}
