@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 from tests.support import tuples
 from tests.volumes import shuffled_bytes, source_rows
 from tripledger.jobs import landing
+from tripledger.model import OUTCOMES, REJECTIONS, RUNS, TRIPS
 
 
 def test_a_sweep_shuffles_the_rows_of_a_file_and_its_copy_once(spark, store, zones, tmp_path):
@@ -13,3 +14,29 @@ def test_a_sweep_shuffles_the_rows_of_a_file_and_its_copy_once(spark, store, zon
     assert 0 < shuffled_bytes(spark, lambda: landing.sweep(store, str(folder), zones)) < 70 * 12_000
     report = tuples(landing.sweep_report(store.latest()), "filename", "accepted_count", "duplicate_count")
     assert report == [("a.parquet", 6000, 0), ("b.parquet", 0, 6000)]
+
+
+def test_a_sweep_does_not_shuffle_the_rows_of_a_new_file(spark, store, zones, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    pq.write_table(source_rows(spark, 40_000, files=1).toArrow(), folder / "a.parquet")
+    assert 0 < shuffled_bytes(spark, lambda: landing.sweep(store, str(folder), zones)) < 3 * 40_000
+    assert tuples(landing.sweep_report(store.latest()), "accepted_count", "trip_count") == [(40_000, 40_000)]
+
+
+def test_a_resent_file_is_compared_row_by_row_beside_a_new_one_that_is_not_shuffled(spark, store, zones, tmp_path):
+    folder, rows = tmp_path / "landing", source_rows(spark, 35, files=1).toArrow()
+    folder.mkdir()
+    pq.write_table(rows, folder / "a.parquet")
+    landing.sweep(store, str(folder), zones.where("location_id <> 7"))
+    pq.write_table(rows, folder / "again.parquet")
+    pq.write_table(source_rows(spark, 40_000, files=1).toArrow(), folder / "new.parquet")
+    assert 0 < shuffled_bytes(spark, lambda: landing.sweep(store, str(folder), zones)) < 3 * 40_000
+    done, counts = store.latest(), ["accepted_count", "duplicate_count", "rejected_count", "trip_count"]
+    assert tuples(landing.sweep_report(done), "filename", *counts) == [
+        ("a.parquet", 30, 0, 5, 35),
+        ("again.parquet", 5, 30, 0, 35),
+        ("new.parquet", 40_000, 0, 0, 40_000),
+    ]
+    assert [done.read(table).count() for table in (TRIPS, REJECTIONS, OUTCOMES)] == [40_035, 5, 40_070]
+    assert tuples(done.read(RUNS), "state") == [("COMPLETED",)] * 3

@@ -61,13 +61,13 @@ def materialized(rows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_unsorted(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
+def write_unsorted(rows: DataFrame, path: str, apart_by: Sequence[str] = (), **options: int) -> None:
     """Write rows in the order in which they come, with a folder for each value of `apart_by`.
 
     That takes a session of its own: a write in another thread would fail if the setting changed under it.
     """
     if not apart_by:
-        return rows.write.parquet(path, compression=COMPRESSION)
+        return rows.write.options(**options).parquet(path, compression=COMPRESSION)
     spark, view = rows.sparkSession, f"unsorted_{uuid.uuid4().hex}"
     own = spark.newSession()
     for name, value in {**spark.conf.getAll, **UNSORTED_WRITES}.items():
@@ -76,7 +76,7 @@ def write_unsorted(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) ->
     rows.createGlobalTempView(view)
     try:
         shared = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        shared.write.partitionBy(*apart_by).parquet(path, compression=COMPRESSION)
+        shared.write.options(**options).partitionBy(*apart_by).parquet(path, compression=COMPRESSION)
     finally:
         spark.catalog.dropGlobalTempView(view)
 

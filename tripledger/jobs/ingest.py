@@ -41,14 +41,17 @@ CLAIMS = Table(
 _KIND_OF_LEDGER = {TRIPS: "TRIP", REJECTIONS: "SOURCE_REJECTION"}
 
 
-def write_claims(base: Snapshot, settled: DataFrame) -> Staged:
-    """Write settled claims, with those that are new to a ledger in a part named after it."""
+def write_claims(base: Snapshot, settled: DataFrame, in_order: bool = False) -> Staged:
+    """Write settled claims, with those that are new to a ledger in a part named after it.
+
+    Claims that come `in_order`, one dataset or run after the other, are written as they come.
+    """
     part = f"if(is_new, if(kind = 'TRIP', '{TRIPS.name}', '{REJECTIONS.name}'), 'repeats')"
     # Claims that did not come through the log get null positions.
     rows = union_all([ledger.stamped(settled), empty_table(settled.sparkSession, CLAIMS)])
     parts = [TRIPS.name, REJECTIONS.name, "repeats"]
     with planned_with(settled.sparkSession, JOIN_WITHIN_LANES):
-        return base.stage(CLAIMS, rows, F.expr(part), parts, gathered=LANE in settled.columns)
+        return base.stage(CLAIMS, rows, F.expr(part), parts, gathered=LANE in settled.columns, in_order=in_order)
 
 
 def ledger_changes(base: Snapshot, claims: Staged) -> dict[Table, DataFrame | Staged]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.execution import materialized
-from tripledger.jobs.replay import deliver
+from tripledger.jobs.replay import deliver_files
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, RUN_COUNTERS, RUNS, SOURCE_TYPE, Table
 from tripledger.operators import catalog, runs
@@ -50,7 +50,7 @@ def sweep(store: Store, folder: str, zones: DataFrame) -> Snapshot:
         return base
 
     file_runs = _open_runs(base, files)
-    delivered = deliver(store, files.events(zones), file_runs)
+    delivered = deliver_files(store, files, zones, file_runs)
     outcomes = delivered.read_for(OUTCOMES, file_runs, ["run_id"])
     number = base.marks.get(SWEEP_MARK, 0) + 1
     report = (

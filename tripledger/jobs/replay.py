@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict
-from tripledger.execution import checkpointed, materialized
+from tripledger.execution import checkpointed, materialized, planned_with
 from tripledger.jobs.ingest import ledger_changes, write_claims
 from tripledger.jobs.totals import stored_totals
 from tripledger.model import DATASETS, OUTCOMES, REJECTIONS, RUN_ORDER, RUNS, SOURCE_TYPE, TRIPS
@@ -19,6 +19,9 @@ from tripledger.operators.totals import summed_totals
 from tripledger.sources.store import Snapshot, Store
 from tripledger.sources.trip_files import TripFiles
 
+# Judging and writing a row costs far more than reading it, so large files are cut finer than is usual.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+
 
 def source_files(source: DataFrame) -> DataFrame:
     """Describe the files of a table of source rows, which keeps neither their names nor sizes."""
@@ -71,18 +74,59 @@ def deliver(
     the commit by raising an error.
     """
     base = store.latest()
-    file_runs = materialized(file_runs.join(base.read(RUNS).where("state = 'RUNNING'"), "run_id", "left_semi"))
-    sent, stored = under_runs(events, file_runs), _ledger_entries(base, file_runs)
-    outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
-    outcomes = measured_lookup(outcomes, file_runs.select("run_id", "dataset_id"), ["run_id"], "inner")
+    file_runs = _still_running(base, file_runs)
+    settled = _compared(events, file_runs, _ledger_entries(base, file_runs), _run_outcomes(base, file_runs), order)
+    return base.commit(ledger_changes(base, write_claims(base, settled)), check=check)
+
+
+def deliver_files(
+    store: Store,
+    files: TripFiles,
+    zones: DataFrame,
+    file_runs: DataFrame,
+    check: Callable[[], None] | None = None,
+) -> Snapshot:
+    """`deliver` the rows of trip files, the oldest run of a file first.
+
+    A dataset of which no ledger holds a row has nothing to be compared with, and its file keeps its
+    rows together. So the task that reads them writes them, and only other files' rows are shuffled.
+    """
+    base = store.latest()
+    file_runs = _still_running(base, file_runs)
+    stored, outcomes = _ledger_entries(base, file_runs), _run_outcomes(base, file_runs)
+    known = materialized(union_all(rows.select("dataset_id") for rows in (stored, outcomes)).distinct())
+    first, again = absent_from(file_runs, known, ["dataset_id"]), file_runs.join(known, "dataset_id", "left_semi")
+    settled = [ledger.with_outcome(under_runs(files.only(first).events(zones), first), F.col("turn") == 1)]
+    if not known.isEmpty():
+        compared = _compared(files.only(again).events(zones), again, stored, outcomes, RUN_ORDER)
+        settled.append(compared.sortWithinPartitions("run_id"))
+    with planned_with(store.spark, SMALL_SPLITS):
+        claims = write_claims(base, union_all(settled), in_order=True)
+    return base.commit(ledger_changes(base, claims), check=check)
+
+
+def _compared(
+    events: DataFrame, file_runs: DataFrame, stored: DataFrame, outcomes: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Settle events against the `stored` entries of their datasets and the `outcomes` of their runs."""
+    sent = under_runs(events, file_runs)
     if "expected_input_count" in file_runs.columns:
         lanes = Lanes.measure(file_runs, "expected_input_count")
     else:
         lanes = Lanes.measure(union_all(rows.select("dataset_id") for rows in (sent, stored)))
     sent = lanes.deal(sent)
     claimed = absent_from(sent, lanes.deal(outcomes), within_lanes(sent, OUTCOMES.key))
-    claims = write_claims(base, ledger.settle(claimed, lanes.deal(stored), order=order))
-    return base.commit(ledger_changes(base, claims), check=check)
+    return ledger.settle(claimed, lanes.deal(stored), order=order)
+
+
+def _still_running(base: Snapshot, file_runs: DataFrame) -> DataFrame:
+    return materialized(file_runs.join(base.read(RUNS).where("state = 'RUNNING'"), "run_id", "left_semi"))
+
+
+def _run_outcomes(base: Snapshot, file_runs: DataFrame) -> DataFrame:
+    """The stored outcomes of the runs, each with its dataset."""
+    outcomes = base.read_for(OUTCOMES, file_runs, ["run_id"])
+    return measured_lookup(outcomes, file_runs.select("run_id", "dataset_id"), ["run_id"], "inner")
 
 
 def _ledger_entries(base: Snapshot, file_runs: DataFrame) -> DataFrame:
@@ -126,9 +170,9 @@ def replay_rows(store: Store, source: DataFrame, zones: DataFrame) -> Snapshot:
 
 def replay_files(store: Store, files: TripFiles, zones: DataFrame) -> Snapshot:
     """Replay every supported trip file. No row is committed if a file changes meanwhile."""
-    events = files.events(zones)
+    approved = normalize.approved_zone_ids(zones)
     file_runs = start_runs(store, files.for_catalog())
-    deliver(store, events, file_runs, order=(), check=files.verify_unchanged)
+    deliver_files(store, files, approved, file_runs, check=files.verify_unchanged)
     return complete_runs(store, file_runs)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.model import (
@@ -88,14 +88,14 @@ def settle(claimed: DataFrame, *stored: DataFrame, order: Sequence[str] = LOG_OR
     is_new = F.col("is_stored").isNull()
     if order:
         is_new &= F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
+    compared = claimed.withColumn("policy", policy).join(known, key, "left")
+    return with_outcome(compared, is_new).drop("policy", "is_stored")
+
+
+def with_outcome(claimed: DataFrame, is_new: Column) -> DataFrame:
+    """Add `is_new`, and the `outcome` that follows from it."""
     outcome = "if(kind = 'TRIP', if(is_new, 'ACCEPTED', 'DUPLICATE'), 'REJECTED')"
-    return (
-        claimed.withColumn("policy", policy)
-        .join(known, key, "left")
-        .withColumn("is_new", is_new)
-        .withColumn("outcome", F.expr(outcome))
-        .drop("policy", "is_stored")
-    )
+    return claimed.withColumn("is_new", is_new).withColumn("outcome", F.expr(outcome))
 
 
 def stamped(settled: DataFrame) -> DataFrame:

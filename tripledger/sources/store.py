@@ -5,7 +5,7 @@ transaction across tables. So every write goes to a new folder, and a small comm
 last lists the folders of each table. A job that dies earlier leaves nothing that a reader
 follows. Nothing is overwritten or deleted, so older commits stay readable.
 
-Each write gathers the rows of one dataset or run and sorts them, so Parquet's own statistics let
+Each write keeps the rows of one dataset or run together, so Parquet's own statistics let
 a scan for that dataset or run skip nearly all other rows.
 
 A store has one writer at a time; a commit on top of an outdated snapshot is refused.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.errors import Conflict, NotFound
-from tripledger.execution import COMPRESSION, concurrently, materialized, work_folder
+from tripledger.execution import COMPRESSION, concurrently, materialized, work_folder, write_unsorted
 from tripledger.filesystem import Folder
 from tripledger.model import Table
 from tripledger.operators.keys import last_per_key, narrow
@@ -80,15 +80,25 @@ class Snapshot:
         return rows.select(*table.columns)
 
     def stage(
-        self, layout: Table, rows: DataFrame, part: Column, parts: Sequence[str], gathered: bool = False
+        self,
+        layout: Table,
+        rows: DataFrame,
+        part: Column,
+        parts: Sequence[str],
+        gathered: bool = False,
+        in_order: bool = False,
     ) -> Staged:
         """Write rows once, split by `part`, for several tables of the next commit to share.
 
-        Rows that are `gathered` by their owner already are not shuffled again.
+        Rows that are `gathered` by their owner already are not shuffled again. Those that come
+        `in_order`, one dataset or run after the other, are not sorted either.
         """
         name, folder = self._new_folder(layout), self.store.folder
         split = rows.withColumn("part", part).selectExpr(*self._stored_columns(layout), "part")
-        _laid_out(layout, split, "part", gathered=gathered).parquet(folder.path(name))
+        if in_order:
+            write_unsorted(split, folder.path(name), ["part"], **_skipping_options(layout))
+        else:
+            _laid_out(layout, split, "part", gathered=gathered).parquet(folder.path(name))
         folders = {value: f"{name}/part={value}" for value in parts}
         return Staged(self, {value: path for value, path in folders.items() if folder.exists(path)})
 
@@ -184,13 +194,17 @@ def _laid_out(table: Table, rows: DataFrame, *parts: str, gathered: bool = False
     if not table.owner:
         return rows.write.partitionBy(*parts).option("compression", COMPRESSION)
     ordered = (rows if gathered else rows.hint("rebalance", table.owner)).sortWithinPartitions(*parts, table.owner)
-    writer = ordered.write.partitionBy(*parts).option("compression", COMPRESSION)
-    writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+    return ordered.write.partitionBy(*parts).options(compression=COMPRESSION, **_skipping_options(table))
+
+
+def _skipping_options(table: Table) -> dict[str, int]:
+    """The Parquet options that let a scan skip the rows of other owners."""
+    options = {"parquet.page.row.count.limit": PAGE_ROWS}
     if table.key[0] != table.owner:
         # Such a table is also probed by a key that its order says nothing about.
-        writer.option(f"parquet.bloom.filter.enabled#{table.key[0]}", True)
-        writer.option("parquet.bloom.filter.adaptive.enabled", True)
-    return writer
+        options[f"parquet.bloom.filter.enabled#{table.key[0]}"] = True
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+    return options
 
 
 def _take_small_folders(sizes: dict[str, int]) -> list[str]:

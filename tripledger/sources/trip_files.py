@@ -106,6 +106,11 @@ class TripFiles:
         """The supported files; of those with equal bytes, the first by name."""
         return replace(self, manifest=first_per_key(self.supported(), ["file_sha256"], ["file_name"]))
 
+    def only(self, chosen: DataFrame) -> TripFiles:
+        """The files whose checksum is a `source_sha256` of `chosen`."""
+        wanted = chosen.selectExpr("source_sha256 AS file_sha256")
+        return replace(self, manifest=self.manifest.join(wanted, "file_sha256", "left_semi"))
+
     def for_catalog(self) -> DataFrame:
         """The distinct files under the column names of the dataset catalog."""
         return self.distinct().manifest.selectExpr(
