@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.llm.test_retrieval import assert_exact, index_of, random_weights
+from tests.support import records
 from tripledger.execution import planned_with
-from tripledger.llm import retrieval
+from tripledger.llm import packing, retrieval
 from tripledger.llm.bm25 import Queries
 from tripledger.llm.packing import pack_documents
 
@@ -85,3 +86,22 @@ def test_all_cores_search_like_shares_of_the_documents(spark, tokenizer_json, mo
     with planned_with(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}):
         pack_documents(docs, tokenizer_json, window=1 << 20, shard_bytes=100_000)
     assert len(shares) == cores and max(shares) < 500
+
+
+def test_a_placed_long_document_is_no_longer_read_while_most_others_still_wait(spark, tokenizer_json, monkeypatch):
+    # Short pages make a small corpus take several searches.
+    monkeypatch.setattr(packing, "PAGE", 16)
+    docs = documents(spark, [prose(20_000, "long"), *(prose(30, seed) for seed in range(40))])
+    expected = records(pack_documents(docs, tokenizer_json, window=512), "sequence_id", "offset")
+    frame, read = type(docs), []
+    map_in_arrow = frame.mapInArrow
+
+    def measured(rows, function, schema):
+        if schema == retrieval.RANKINGS:
+            read.append({row.doc_id for row in rows.select("doc_id").collect()})
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+    monkeypatch.setattr(retrieval, "SMALL_TABLE_ROWS", 0)
+    assert records(pack_documents(docs, tokenizer_json, window=512), "sequence_id", "offset") == expected
+    assert 0 in read[0] and 0 not in read[1] and len(read[1]) > 20
